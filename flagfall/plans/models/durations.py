@@ -31,16 +31,17 @@ _BENDS_KM = (0, 1, 3, 8, 20)
 _MAX_KM = 60.0
 
 
-def fit_duration_model(trips: DataFrame) -> LinearRegressionModel:
-    """Learn from the typed trips with a plausible duration, a valid start and both places."""
+def train_duration_model(trips: DataFrame, model_path: str) -> None:
+    """Learn from the typed trips with a plausible duration, start and places; save the model."""
     examples = _with_features(_plausible(trips)).withColumn("label", F.log("trip_seconds"))
-    return LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+    LinearRegression(solver="normal", regParam=1e-4).fit(examples).save(model_path)
 
 
-def predict_durations(trips: DataFrame, model: LinearRegressionModel) -> DataFrame:
+def predict_durations(trips: DataFrame, model_path: str) -> DataFrame:
     """The trips with a valid start and both places, with `started_at` and `predicted_seconds`."""
     seconds = F.greatest(F.exp("prediction"), F.lit(SHORT_TRIP_SECONDS))
     predicted = F.least(seconds, F.lit(LONGEST_TRIP_SECONDS)).alias("predicted_seconds")
+    model = LinearRegressionModel.load(model_path)
     return model.transform(_with_features(trips)).select(*trips.columns, "started_at", predicted)
 
 
@@ -49,9 +50,9 @@ def trip_duration_model(
 ) -> DataFrame:
     """Actual and predicted durations of the later trips, by a saved model of the earlier ones."""
     training, held_out = split_by_start(load(spark, data_dir, "trip_telemetry"), first_held_out)
-    model = fit_duration_model(training)
-    model.save(new_work_folder(spark, "duration-model"))
-    return predict_durations(_plausible(held_out), model).select(
+    model_path = new_work_folder(spark, "duration-model")
+    train_duration_model(training, model_path)
+    return predict_durations(_plausible(held_out), model_path).select(
         "trip_id", "started_at", F.col("trip_seconds").alias("actual_seconds"), "predicted_seconds"
     )
 

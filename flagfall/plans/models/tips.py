@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,8 @@ _CATEGORIES = ["payment", "fare_band", "quarter_of_day"]
 _FEATURES = 4096
 
 
-def fit_tip_model(trips: DataFrame) -> PipelineModel:
-    """Learn from the typed trips that have a valid start, a fare and a known tip.
+def train_tip_model(trips: DataFrame, model_path: str) -> None:
+    """Learn from the typed trips with a valid start, a fare and a known tip, and save the model.
 
     All features are categories, so one pass reduces the trips to weighted combinations, and the
     solver iterates over those alone.
@@ -30,15 +29,16 @@ def fit_tip_model(trips: DataFrame) -> PipelineModel:
     tipped = (F.col("tips") > 0).cast("double").alias("label")
     examples = _with_categories(trips.where(has_fare_and_tips()))
     combinations = materialize(examples.groupBy(*_CATEGORIES, tipped).count())
-    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="features", numFeatures=_FEATURES)
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(combinations)
+    regression.fit(_with_features(combinations)).save(model_path)
 
 
-def predict_tips(trips: DataFrame, model: PipelineModel) -> DataFrame:
+def predict_tips(trips: DataFrame, model_path: str) -> DataFrame:
     """The trips with a valid start, with `started_at` and `tip_probability`."""
     chance = vector_to_array(F.col("probability"))[1].alias("tip_probability")
-    return model.transform(_with_categories(trips)).select(*trips.columns, "started_at", chance)
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(_with_features(_with_categories(trips)))
+    return scored.select(*trips.columns, "started_at", chance)
 
 
 def tip_likelihood_model(
@@ -46,9 +46,9 @@ def tip_likelihood_model(
 ) -> DataFrame:
     """Actual and predicted tipping of the later trips, by a saved model of the earlier ones."""
     training, held_out = split_by_start(load(spark, data_dir, "trip_telemetry"), first_held_out)
-    model = fit_tip_model(training)
-    model.save(new_work_folder(spark, "tip-model"))
-    return predict_tips(held_out.where(has_fare_and_tips()), model).select(
+    model_path = new_work_folder(spark, "tip-model")
+    train_tip_model(training, model_path)
+    return predict_tips(held_out.where(has_fare_and_tips()), model_path).select(
         "trip_id", "started_at", (F.col("tips") > 0).alias("tipped"), "tip_probability"
     )
 
@@ -61,3 +61,8 @@ def _with_categories(trips: DataFrame) -> DataFrame:
             "quarter_of_day": F.floor(utc_hour("started_at") / 6).cast("string"),
         }
     )
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="features", numFeatures=_FEATURES)
+    return hasher.transform(rows)
