@@ -44,7 +44,7 @@ def reconcile(source: DataFrame, bronze: DataFrame) -> DataFrame:
     return trips.where(F.col("source_rows") > 0).withColumn("status", status)
 
 
-def backfill(source: DataFrame, bronze: Table, clock: datetime | None = None) -> int:
+def add_missing_trips(source: DataFrame, bronze: Table, clock: datetime | None = None) -> int:
     """Append the distinct source rows whose trip id bronze lacks. Returns how many were added.
 
     They look as if they had been replayed at the clock's time. A second run adds nothing.
@@ -70,8 +70,8 @@ def bronze_backfill_missing_trips(
 ) -> DataFrame:
     """The rows that a backfill adds to a copy of bronze. A second run confirms none is left."""
     source, bronze = load(spark, data_dir, "cleaned_trips"), bronze_copy(spark, data_dir)
-    backfill(source, bronze, clock)
-    if left_over := backfill(source, bronze, clock):
+    add_missing_trips(source, bronze, clock)
+    if left_over := add_missing_trips(source, bronze, clock):
         raise RuntimeError(f"{left_over} trips were still missing after the backfill.")
     return bronze.read().where(F.col(STAMP) == format_stamp(clock_instant(clock)))
 

@@ -1,29 +1,39 @@
 """Raw exports rewritten under snake_case headers, with every cell's text left as it is.
 
-The output has a folder for each accepted export, and the report on all of them:
+The output has a folder for each distinct clean header, which any CSV reader can read as a whole,
+and the report on all exports:
 
-    file_id=<export's name>/part=0/part-....txt    headed CSV
-    _report/files/                                 Parquet: file_id, clean_names, rejection
+    csv-layout=<digest>/csv-source=<export's name>/csv-part=0/part-....txt
+    _report/files/    Parquet: file_id, clean_names, rejection, layout
 """
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from flagfall.functions.csv_text import fit_cells, join_cells, split_cells
+from flagfall.functions.text import named
 from flagfall.operators.joins import lookup_join
 from flagfall.plans.exports.headers import file_headers, is_data, is_header
 from flagfall.schemas import TRIP_COLUMNS, text_schema
-from flagfall.sources.csv_files import READ_OPTIONS, replacing_folder
-from flagfall.sources.csv_records import read_csv_records, write_csv_records
-from flagfall.sources.files import Location
+from flagfall.sources.csv_files import READ_OPTIONS
+from flagfall.sources.csv_records import (
+    LAYOUT_FOLDER,
+    PART_FOLDER,
+    SOURCE_FOLDER,
+    layout_id,
+    read_csv_records,
+    write_csv_records,
+)
+from flagfall.sources.files import Location, replacing_folder
 
 logger = logging.getLogger(__name__)
 
 _REPORT = "_report/files"
-_REPORT_SCHEMA = "file_id string, clean_names array<string>, rejection string"
+_REPORT_SCHEMA = "file_id string, clean_names array<string>, rejection string, layout string"
 
 
 def clean_exports(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -34,11 +44,11 @@ def clean_exports(spark: SparkSession, input_path: str, output_path: str) -> Dat
     """
     with replacing_folder(spark, output_path) as staged:
         records = read_csv_records(spark, input_path)
-        file_headers(records).write.parquet(f"{staged}/{_REPORT}")
+        header = join_cells("clean_names")
+        report = file_headers(records).withColumn("layout", layout_id(header))
+        report.write.parquet(f"{staged}/{_REPORT}")
         accepted = _accepted(cleaning_report(spark, staged)).select(
-            "file_id",
-            join_cells("clean_names").alias("header_text"),
-            F.size("clean_names").alias("width"),
+            "file_id", header.alias("header_text"), F.size("clean_names").alias("width")
         )
         kept = lookup_join(records.where(is_header() | is_data()), accepted, ["file_id"])
         fitted = join_cells(fit_cells(split_cells("line_text"), F.col("width")))
@@ -46,7 +56,7 @@ def clean_exports(spark: SparkSession, input_path: str, output_path: str) -> Dat
         write_csv_records(kept.withColumn("line_text", text), staged)
 
     report = cleaning_report(spark, output_path)
-    for file_id, clean_names, rejection in report.toLocalIterator():
+    for file_id, clean_names, rejection, _ in report.toLocalIterator():
         if rejection:
             logger.warning("Rejected %s: %s", file_id, rejection)
         else:
@@ -64,13 +74,16 @@ def is_cleaned_folder(spark: SparkSession, path: str) -> bool:
     return (Location(spark, path) / _REPORT).exists()
 
 
-def read_cleaned(spark: SparkSession, cleaned_path: str) -> DataFrame:
+def read_cleaned(
+    spark: SparkSession, cleaned_path: str, source_column: str | None = None
+) -> DataFrame:
     """The cleaned records as one table of text, with columns matched by name.
 
-    The columns are `file_id`, the trip columns, and any others that some file has. An empty cell
-    is the empty string, and a column that a file lacks is null.
+    The columns are the trip columns and any others that some file has, after the export's name
+    if a `source_column` is asked for. An empty cell is the empty string, and a column that a
+    file lacks is null.
     """
-    return _by_name(spark, spark.read, str(cleaned_path))
+    return _by_name(spark, spark.read, str(cleaned_path), source_column)
 
 
 def stream_cleaned(
@@ -80,30 +93,29 @@ def stream_cleaned(
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _by_name(spark, reader, str(cleaned_path))
+    return _by_name(spark, reader, str(cleaned_path), None)
 
 
 def _by_name(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    source_column: str | None,
 ) -> DataFrame:
-    """Read all files by position, then pick each file's cells by the places of its own header."""
-    files = _accepted(cleaning_report(spark, path))
-    all_names = files.select(F.explode("clean_names").alias("name")).agg(F.collect_set("name"))
-    names = [*TRIP_COLUMNS, *sorted(set(all_names.first()[0]) - set(TRIP_COLUMNS))]
-    places = F.transform(F.lit(names), lambda name: F.array_position("clean_names", name) - 1)
-
-    cells = [f"cell_{place}" for place in range(len(names))]
-    schema = text_schema([*cells, "file_id", "part"])
-    rows = reader.schema(schema).options(**READ_OPTIONS).csv(path).fillna("")
-    placed = lookup_join(
-        rows.select("file_id", F.array(*cells).alias("cells")),
-        files.select("file_id", places.cast("array<int>").alias("places")),
-        ["file_id"],
-    )
-    return placed.select(
-        "file_id",
-        *(F.get("cells", F.col("places")[index]).alias(name) for index, name in enumerate(names)),
-    )
+    """One scan per layout, each with its own header as schema, lined up by column name."""
+    layouts = _accepted(cleaning_report(spark, path)).select("layout", "clean_names").distinct()
+    reader = reader.options(**READ_OPTIONS)
+    scans = [
+        reader.schema(text_schema([*names, SOURCE_FOLDER])).csv(f"{path}/{LAYOUT_FOLDER}={layout}")
+        for layout, names in sorted(layouts.collect())
+    ] or [reader.schema(text_schema([SOURCE_FOLDER])).csv(path)]
+    line_up = partial(DataFrame.unionByName, allowMissingColumns=True)
+    rows = reduce(line_up, (scan.fillna("") for scan in scans)).drop(PART_FOLDER)
+
+    lacking = {name: F.lit(None).cast("string") for name in set(TRIP_COLUMNS) - set(rows.columns)}
+    further = sorted(set(rows.columns) - {SOURCE_FOLDER, *TRIP_COLUMNS})
+    source = [named(SOURCE_FOLDER).alias(source_column)] if source_column else []
+    return rows.withColumns(lacking).select(*source, *TRIP_COLUMNS, *further)
 
 
 def _accepted(report: DataFrame) -> DataFrame:

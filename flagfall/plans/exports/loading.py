@@ -22,7 +22,7 @@ def load_exports(
     cleaned_path = f"{state_path}/cleaned"
     if not is_cleaned_folder(spark, cleaned_path):
         clean_exports(spark, input_path, cleaned_path)
-    trips = stream_cleaned(spark, cleaned_path).drop("file_id")
+    trips = stream_cleaned(spark, cleaned_path)
     sent = Replay(trips, topic, StreamRun(f"{state_path}/replay", interval=None), clock).wait()
     start_ingest(topic, bronze, StreamRun(f"{state_path}/ingest", interval=None)).awaitTermination()
     return sent

@@ -1,17 +1,11 @@
 """Headed UTF-8 CSV files, read and written without changing any cell's text."""
 
-import logging
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from datetime import UTC, datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.schemas import text_schema
-from flagfall.sources.files import Location
-
-logger = logging.getLogger(__name__)
+from flagfall.sources.files import replacing_folder
 
 # A file that may hold quoted line breaks is read by one task, so written files are kept small.
 RECORDS_PER_FILE = 500_000
@@ -65,32 +59,9 @@ def csv_sink(rows: DataFrame, path: str) -> None:
     """Write a folder of headed files in place of an earlier one. Nulls become empty cells."""
     # A record of one unquoted empty cell would be a blank line, which readers skip.
     empty_cell = '""' if len(rows.columns) == 1 else ""
+    writer = rows.write.options(**_WRITE_OPTIONS, emptyValue=empty_cell, nullValue=empty_cell)
     with replacing_folder(rows.sparkSession, path) as staged:
-        rows.write.options(**_WRITE_OPTIONS, emptyValue=empty_cell, nullValue=empty_cell).csv(staged)
-
-
-@contextmanager
-def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a folder to write to, which takes the place of `path` once the block has succeeded.
-
-    A failed run leaves the earlier output as it was. A successful one keeps it beside the new
-    one under a hidden name. A folder that Spark did not write is never replaced.
-    """
-    target = Location(spark, path)
-    if target.exists() and not (target / "_SUCCESS").exists():
-        if not target.is_folder() or target.glob("*"):
-            raise FileExistsError(f"{path} holds files that are not the output of an earlier run.")
-    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staged = target.parent / f"_{target.name}.staged-{run}"
-    try:
-        yield str(staged)
-        if target.exists():
-            backup = target.parent / f"_{target.name}.replaced-{run}"
-            target.move_to(backup)
-            logger.info("The earlier content of %s is kept in %s", target, backup)
-        staged.move_to(target)
-    finally:
-        staged.remove()
+        writer.csv(staged)
 
 
 def _same_header_options(multi_line: bool) -> dict:

@@ -17,6 +17,9 @@ from flagfall.sources.csv_files import RECORDS_PER_FILE
 from flagfall.sources.files import Location
 from flagfall.sources.workspace import materialize
 
+# The folder levels of written files. The hyphens keep them apart from any snake_case column.
+LAYOUT_FOLDER, SOURCE_FOLDER, PART_FOLDER = "csv-layout", "csv-source", "csv-part"
+
 # Quoted text of this length lies between two stray quotes; it is not a cell.
 _IMPLAUSIBLE_CELL_BYTES = 64 * 2**20
 
@@ -49,18 +52,27 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv_records(records: DataFrame, path: str) -> None:
-    """Write records in order, to a folder `file_id=...` per file, in one job for all headers.
+    """Add records to a folder as headed files, in order, in one job for all headers.
 
     Each record comes with its file's header in `header_text`. A long file is written as several
     parts, each of which begins with that header.
     """
-    parts = records.withColumn("part", floor_div("line_no", RECORDS_PER_FILE))
-    is_first = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1
+    folders = {
+        LAYOUT_FOLDER: layout_id(F.col("header_text")),
+        SOURCE_FOLDER: F.col("file_id"),
+        PART_FOLDER: floor_div("line_no", RECORDS_PER_FILE),
+    }
+    part = list(map(named, folders))
+    is_first = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
     heading = F.when(is_first & (F.col("line_no") != 0), F.col("header_text"))
-    headed = parts.withColumn("line_text", F.concat_ws("\n", heading, "line_text"))
-    ordered = headed.sortWithinPartitions("file_id", "part", "line_no")
-    writer = ordered.select("file_id", "part", "line_text").write.partitionBy("file_id", "part")
-    writer.mode("append").text(path)
+    headed = records.withColumns(folders).withColumn("text", F.concat_ws("\n", heading, "line_text"))
+    lines = headed.sortWithinPartitions(*part, "line_no").select(*part, "text")
+    lines.write.partitionBy(*folders).mode("append").text(path)
+
+
+def layout_id(header_text: Column) -> Column:
+    """The name that `write_csv_records` gives the folder of all files with this header."""
+    return F.substring(F.sha2(header_text, 256), 1, 16)
 
 
 def _lines_by_block(spark: SparkSession, path: str) -> DataFrame:
@@ -99,4 +111,5 @@ def _relative_file_path(root: Location) -> Column:
     while not root.is_folder():
         root = root.parent
     scheme_and_root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{root.depth}}}/"
-    return F.regexp_replace("_metadata.file_path", scheme_and_root, "")
+    relative_url = F.regexp_replace("_metadata.file_path", scheme_and_root, "")
+    return F.url_decode(F.replace(relative_url, F.lit("+"), F.lit("%2B")))

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import json
+import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class Location:
     """A file or folder, reached through Hadoop so that local and cluster paths work alike."""
@@ -43,6 +50,11 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def make_folder(self) -> None:
+        """Create a folder here, unless something is here already."""
+        if not self.exists():
+            self._system.mkdirs(self._path)
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern, relative to it and sorted."""
         levels = pattern.count("/") + 1
@@ -89,3 +101,27 @@ class Location:
 
     def _java_class(self, name: str) -> Any:
         return getattr(self._spark._jvm, name)
+
+
+@contextmanager
+def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a folder to write to, which takes the place of `path` once the block has succeeded.
+
+    A failed run leaves the earlier output as it was. A successful one keeps it beside the new
+    one under a hidden name. A folder that Spark did not write is never replaced.
+    """
+    target = Location(spark, path)
+    if target.exists() and not (target / "_SUCCESS").exists():
+        if not target.is_folder() or target.glob("*"):
+            raise FileExistsError(f"{path} holds files that are not the output of an earlier run.")
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged = target.parent / f"_{target.name}.staged-{run}"
+    try:
+        yield str(staged)
+        if target.exists():
+            backup = target.parent / f"_{target.name}.replaced-{run}"
+            target.move_to(backup)
+            logger.info("The earlier content of %s is kept in %s", target, backup)
+        staged.move_to(target)
+    finally:
+        staged.remove()
