@@ -16,7 +16,7 @@ from flagfall.plans.exports.cleaning import is_cleaned_folder, read_cleaned
 from flagfall.schemas import PARTITION_COLUMNS, TRIP_TOPIC
 from flagfall.sources.csv_files import csv_scan_raw
 from flagfall.sources.delta_table import DeltaTable
-from flagfall.sources.files import Location, replacing_folder
+from flagfall.sources.files import replacing_folder
 from flagfall.sources.parquet_table import ParquetTable
 from flagfall.sources.tables import Table
 from flagfall.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -100,14 +100,14 @@ class Job:
 
     def stream(self, start: Callable[..., StreamingQuery], *inputs: Any, **settings: Any) -> None:
         """Run a stream over the topic until it ends or the process is asked to stop."""
-        options = self.options
-        if not options.once and not options.log.startswith(_KAFKA):
+        options, topic = self.options, self.topic()
+        if not options.once:
             # A receiver that keeps running may be started before the first sender.
-            Location(self.spark, options.log).make_folder()
+            topic.create()
         record = metrics_recorder(self.table(options.metrics)) if options.metrics else None
         run = StreamRun(options.checkpoint, None if options.once else options.interval)
         with stop_on_signal() as stop:
-            follow(start(self.topic(), *inputs, run, **settings), record, stop)
+            follow(start(topic, *inputs, run, **settings), record, stop)
 
     def show(self, result: DataFrame) -> None:
         """Print the first rows of a result, after saving all of it if that was asked for."""

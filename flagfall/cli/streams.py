@@ -1,7 +1,6 @@
 """Subcommands that keep further tables current from the topic."""
 
 from flagfall.cli.job import BRONZE, STREAM, Commands, Job, required
-from flagfall.schemas import PARTITION_COLUMNS
 from flagfall.streaming import monitors, resends, routing, taxis
 
 commands = Commands()

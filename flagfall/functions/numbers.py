@@ -13,6 +13,8 @@ from flagfall.functions.text import ColumnOrName, as_column
 
 DECIMAL_PATTERN = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
+# The usual form of a number. It is quicker to match, and too short to overflow a double.
+_PLAIN_NUMBER = r"\A-?+[0-9]{1,99}+(?:\.[0-9]*+)?+\z"
 _NUMBER = rf"\A *{DECIMAL_PATTERN} *\z"
 _NUMBER_OR_INFINITY = rf"\A *(?:{DECIMAL_PATTERN}|[+-]?(?i:inf|infinity)) *\z"
 _INTEGER = r"\A *[+-]?\d++ *\z"
@@ -31,7 +33,8 @@ def finite(value: ColumnOrName) -> Column:
 
 def to_number(text: ColumnOrName) -> Column:
     """The number as a double; null for '', 'n/a', '1,200', '$5.25', 'NaN' and infinities."""
-    return F.when(as_column(text).rlike(_NUMBER), finite(safe_numeric_cast(text)))
+    text, value = as_column(text), safe_numeric_cast(text)
+    return F.when(text.rlike(_PLAIN_NUMBER), value).when(text.rlike(_NUMBER), finite(value))
 
 
 def to_number_or_infinity(text: ColumnOrName) -> Column:

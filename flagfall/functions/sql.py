@@ -46,7 +46,8 @@ def is_short(text: str) -> str:
 
 def time(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS TIMESTAMP) END"
+    parsed = f"TRY_CAST({text} AS TIMESTAMP)"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {parsed} END"
 
 
 def utc(instant: str) -> str:

@@ -1,50 +1,71 @@
-"""A Bloom filter held as a table, so that neither building nor probing it has a size limit.
+"""Bloom filters held as tables, so that neither building nor probing one has a size limit.
 
-The filter is split into blocks of eight 64-bit words. A key belongs to one block and sets one bit
+A filter is split into blocks of eight 64-bit words. A key belongs to one block and sets one bit
 in each of its words, so a probe is an equi-join on the block number.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORDS = [f"word_{number}" for number in range(8)]
+from flagfall.functions.text import all_of
+
+_WORDS = [f"_word_{number}" for number in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
+# About 10 MB when every block is in use, which is enough for some ten million keys.
+_PREFILTER_BLOCKS = 2**17
 
 
-def build_bloom_filter(rows: DataFrame, key: str, capacity: int, bits_per_key: int = 20) -> DataFrame:
-    """The filter of a column's values, sized for `capacity` distinct ones.
+def build_bloom_filter(keys: DataFrame, capacity: int, bits_per_key: int = 20) -> DataFrame:
+    """The filter of some keys, sized for `capacity` distinct ones. All columns form the key.
 
     At 20 bits per key about 3 in 10,000 absent keys are taken for present.
     """
-    blocks = F.lit(max(1, math.ceil(capacity * bits_per_key / _BLOCK_BITS))).cast("bigint")
-    words = [F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, _bits())]
-    filled = _hashed(rows, key, blocks).groupBy("block_no").agg(*words)
-    return filled.withColumn("blocks", blocks)
+    blocks = max(1, math.ceil(capacity * bits_per_key / _BLOCK_BITS))
+    return _filled_blocks(keys, blocks).withColumn("_blocks", F.lit(blocks).cast("bigint"))
 
 
-def probe_bloom_filter(rows: DataFrame, key: str, bloom_filter: DataFrame, result: str) -> DataFrame:
+def probe_bloom_filter(
+    rows: DataFrame, key: Sequence[str], bloom_filter: DataFrame, result: str
+) -> DataFrame:
     """Add a boolean column that is false only where the key is certainly not in the filter.
 
     Give it one row per key: distinct keys spread evenly over the blocks.
     """
-    sized = bloom_filter.select("blocks").first()
-    hashed = _hashed(rows, key, F.lit(sized["blocks"] if sized else 1))
-    all_set = F.col("blocks").isNotNull()
-    for word, bit in zip(_WORDS, _bits()):
-        all_set &= F.col(word).bitwiseAND(bit) != 0
-    return hashed.join(bloom_filter, "block_no", "left").select(*rows.columns, all_set.alias(result))
+    (blocks,) = bloom_filter.select("_blocks").first() or (1,)
+    probed = _hashed(rows, key, blocks).join(bloom_filter, "_block", "left")
+    return probed.select(*rows.columns, F.coalesce(_all_bits_set(), F.lit(False)).alias(result))
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most rows that match none of `keys`, without a shuffle, to spare later steps work.
+
+    Every matching row stays. The filter that is broadcast has a fixed size, so the more keys
+    there are, the more other rows stay too. The key columns must have equal names and types.
+    """
+    bloom_filter = F.broadcast(_filled_blocks(keys, _PREFILTER_BLOCKS))
+    probed = _hashed(rows, keys.columns, _PREFILTER_BLOCKS).join(bloom_filter, "_block")
+    return probed.where(_all_bits_set()).select(*rows.columns)
 
 
-def _hashed(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
+def _filled_blocks(keys: DataFrame, blocks: int) -> DataFrame:
+    words = [F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, _bits())]
+    return _hashed(keys, keys.columns, blocks).groupBy("_block").agg(*words)
+
+
+def _hashed(rows: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:
     return rows.withColumns(
-        {"block_no": F.pmod(F.xxhash64(key), blocks), "_bits": F.xxhash64(F.lit("bits"), key)}
+        {"_block": F.pmod(F.xxhash64(*key), blocks), "_bits": F.xxhash64(F.lit("bits"), *key)}
     )
 
 
 def _bits() -> list[Column]:
     """A key's bit in each word, chosen by six bits of its hash."""
-    places = (F.shiftright("_bits", 6 * word).bitwiseAND(63) for word in range(len(_WORDS)))
-    one = F.lit(1).cast("bigint")
-    return [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+    places = (f"int(shiftright(_bits, {6 * number}) & 63)" for number in range(len(_WORDS)))
+    return [F.expr(f"shiftleft(1L, {place})") for place in places]
+
+
+def _all_bits_set() -> Column:
+    return all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits()))

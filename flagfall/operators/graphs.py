@@ -4,7 +4,7 @@ Each runs until its result stops changing, and stores its state between passes,
 plans short and lets the job outlive its executors. Edges have the columns `source` and `target`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flagfall.operators.joins import lookup_join
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.unionByName(roots).select("node", F.col("parent").alias("component"))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """One row per `node` with `weight_out`, `weight_in` and `score`; the scores sum to 1.
 
     `edges` has one row per ordered pair of nodes, with a positive `weight`. From a node without
@@ -51,25 +51,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     shares = lookup_join(edges, leaving, ["source"]).select("source", "target", share)
     moves = materialize(shares.unionByName(_weightless_loops(nodes)))
 
-    state = nodes.withColumn("score", F.lit(1 / graph["nodes"]))
-    stranded = graph["dead_ends"] / graph["nodes"]
+    # Jumps bring every node the same, so each step adds 1 and the scores are scaled to a sum of 1
+    # at the end. Starting a pass with the total that this inflow sustains speeds convergence.
+    arriving = (1 + damping * F.sum(F.col("score") * F.col("weight"))).alias("score")
+    state = nodes.withColumn("score", F.lit(1.0))
+    total, stranded = graph["nodes"], graph["dead_ends"]
     while True:
-        # The jump is held fixed within a pass. That scales the solution but does not distort it.
-        jump = (1 - damping + damping * stranded) / graph["nodes"]
-        arriving = (jump + damping * F.sum(F.col("score") * F.col("weight"))).alias("score")
-        scores = state
+        scale = graph["nodes"] / (total - damping * (total - stranded))
+        state = scores = state.withColumn("score", F.col("score") * scale)
         for _ in range(_RANK_STEPS_PER_PASS):
             scores = _follow(scores, moves).agg(arriving)
         state, measured = materialize_measured(
-            state.withColumnRenamed("score", "earlier").join(scores, "node"),
+            state.select(*nodes.columns, F.col("score").alias("earlier")).join(scores, "node"),
             total=F.sum("score"),
             stranded=F.sum(F.when(is_dead_end, F.col("score")).otherwise(0.0)),
             change=F.sum(F.abs(F.col("score") - F.col("earlier"))),
         )
-        state = state.drop("earlier").withColumn("score", F.col("score") / measured["total"])
-        stranded = measured["stranded"] / measured["total"]
-        if measured["change"] <= tolerance:
-            return state
+        total, stranded = measured["total"], measured["stranded"]
+        if measured["change"] <= tolerance * total:
+            return state.select(*nodes.columns, (F.col("score") / total).alias("score"))
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
             return state.where(F.col("best").isNotNull()).select("node", "best.*")
 
 
-def _follow(state: DataFrame, moves: DataFrame):
+def _follow(state: DataFrame, moves: DataFrame) -> GroupedData:
     """Each node's state sent along its moves, grouped by the node where it arrives."""
     sent = moves.join(state.withColumnRenamed("node", "source"), "source")
     return sent.groupBy(F.col("target").alias("node"))

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from flagfall.operators.bloom import prefilter
 from flagfall.sources.workspace import materialize, materialize_measured
 
 _FIELD_BYTES = 8
+# Salts are hashed to tasks, so a hot key needs many small portions to come out even.
+_MIN_SALTS = 16
 
 
 def lookup_join(
@@ -23,18 +26,11 @@ def lookup_join(
     stored, is_small = _measure(lookup)
     if is_small:
         return rows.join(F.broadcast(stored), list(on), how)
+    if how == "left_semi":
+        rows = prefilter(rows, stored.select(*on).to(rows.select(*on).schema.toNullable()))
     return salted_join(rows, stored, on, how)
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that match none of `keys`, if that is possible without shuffling them.
-
-    With too many keys to broadcast, all rows stay. So use it only to spare later steps work.
-    """
-    stored, is_small = _measure(keys.distinct())
-    return rows.join(F.broadcast(stored), keys.columns, "left_semi") if is_small else rows
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -45,9 +41,9 @@ def salted_join(
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    portion = sizes.agg(F.sum("_rows") / (2 * tasks)).scalar()
+    portion = sizes.agg(F.sum("_rows") / (2 * tasks * _MIN_SALTS)).scalar()
     salts_needed = sizes.select(*on, F.ceil(F.col("_rows") / portion).alias("_salts"))
-    hot_keys = F.broadcast(materialize(salts_needed.where(F.col("_salts") > 1)))
+    hot_keys = F.broadcast(materialize(salts_needed.where(F.col("_salts") > _MIN_SALTS)))
 
     salts = F.coalesce("_salts", F.lit(1))
     # A retried task must salt its rows as before, so the salt is a hash, not a random number.

@@ -44,16 +44,19 @@ def struct_flatten(rows: DataFrame, struct: str, keep: Sequence[str] = ()) -> Da
     return rows.select(f"{struct}.*", *keep)
 
 
-def typed_trips(rows: DataFrame) -> DataFrame:
-    """Trip text as the 22 typed fields. Unreadable values and absent columns give null."""
+def with_text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add those of the named text columns that the rows lack, as nulls."""
+    absent = [name for name in names if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
-    def typed(name: str) -> Column:
-        data_type = TYPED_TRIP_SCHEMA[name].dataType
-        if name not in rows.columns:
-            return F.lit(None).cast(data_type)
-        return _READERS.get(data_type, F.col)(name)
 
-    return rows.select([typed(name).alias(name) for name in TYPED_TRIP_SCHEMA.names])
+def typed_trips(rows: DataFrame) -> DataFrame:
+    """Trip text as the 22 typed fields. Unreadable values and absent columns give null."""
+    fields = [
+        _READERS.get(field.dataType, F.col)(field.name).alias(field.name)
+        for field in TYPED_TRIP_SCHEMA
+    ]
+    return with_text_columns(rows, TYPED_TRIP_SCHEMA.names).select(fields)
 
 
 def has_required_ids() -> Column:

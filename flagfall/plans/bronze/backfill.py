@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.text import digest, is_filled
 from flagfall.functions.times import clock_instant, format_stamp
-from flagfall.operators.joins import lookup_join, prefilter
+from flagfall.operators.bloom import prefilter
+from flagfall.operators.joins import lookup_join
 from flagfall.operators.messages import date_partitions, ingestion_date, stamp_ingestion
+from flagfall.operators.projections import with_text_columns
 from flagfall.schemas import BRONZE_COLUMNS, RECORD_TIME, STAMP, TRIP_COLUMNS
 from flagfall.sources.datasets import FIXED_CLOCK, bronze_copy, load
 from flagfall.sources.tables import Table
@@ -50,8 +52,7 @@ def add_missing_trips(source: DataFrame, bronze: Table, clock: datetime | None =
     They look as if they had been replayed at the clock's time. A second run adds nothing.
     """
     clock = clock or datetime.now(UTC)
-    ids = _ids(source).distinct()
-    landed = prefilter(bronze.read().select("trip_id"), ids).distinct().join(ids, "trip_id")
+    landed = prefilter(bronze.read().select("trip_id"), _ids(source)).distinct()
     missing = lookup_join(_identified_text(source), landed, ["trip_id"], "left_anti").distinct()
     missing, measured = materialize_measured(missing, count=F.count("*"))
     if measured["count"]:
@@ -81,4 +82,5 @@ def _ids(source: DataFrame) -> DataFrame:
 
 
 def _identified_text(rows: DataFrame) -> DataFrame:
-    return rows.where(is_filled("trip_id")).select(*TRIP_COLUMNS).fillna("")
+    trips = with_text_columns(rows, TRIP_COLUMNS).select(*TRIP_COLUMNS)
+    return trips.where(is_filled("trip_id")).fillna("")

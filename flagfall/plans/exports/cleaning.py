@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from flagfall.functions.csv_text import fit_cells, join_cells, split_cells
+from flagfall.functions.csv_text import fit_record, join_cells
 from flagfall.functions.text import named
 from flagfall.operators.joins import lookup_join
+from flagfall.operators.projections import with_text_columns
 from flagfall.plans.exports.headers import file_headers, is_data, is_header
 from flagfall.schemas import TRIP_COLUMNS, text_schema
 from flagfall.sources.csv_files import READ_OPTIONS
@@ -51,7 +52,7 @@ def clean_exports(spark: SparkSession, input_path: str, output_path: str) -> Dat
             "file_id", header.alias("header_text"), F.size("clean_names").alias("width")
         )
         kept = lookup_join(records.where(is_header() | is_data()), accepted, ["file_id"])
-        fitted = join_cells(fit_cells(split_cells("line_text"), F.col("width")))
+        fitted = fit_record("line_text", F.col("width"))
         text = F.when(is_header(), F.col("header_text")).otherwise(fitted)
         write_csv_records(kept.withColumn("line_text", text), staged)
 
@@ -112,10 +113,9 @@ def _by_name(
     line_up = partial(DataFrame.unionByName, allowMissingColumns=True)
     rows = reduce(line_up, (scan.fillna("") for scan in scans)).drop(PART_FOLDER)
 
-    lacking = {name: F.lit(None).cast("string") for name in set(TRIP_COLUMNS) - set(rows.columns)}
     further = sorted(set(rows.columns) - {SOURCE_FOLDER, *TRIP_COLUMNS})
     source = [named(SOURCE_FOLDER).alias(source_column)] if source_column else []
-    return rows.withColumns(lacking).select(*source, *TRIP_COLUMNS, *further)
+    return with_text_columns(rows, TRIP_COLUMNS).select(*source, *TRIP_COLUMNS, *further)
 
 
 def _accepted(report: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.geo import centroid, distance_m, is_usable
@@ -29,12 +29,20 @@ from flagfall.sources.workspace import new_work_folder
 _BENDS_KM = (0, 1, 3, 8, 20)
 # A longer distance is more likely a misplaced coordinate than a ride.
 _MAX_KM = 60.0
+_USUAL_SECONDS = 600
 
 
 def train_duration_model(trips: DataFrame, model_path: str) -> None:
     """Learn from the typed trips with a plausible duration, start and places; save the model."""
-    examples = _with_features(_plausible(trips)).withColumn("label", F.log("trip_seconds"))
-    LinearRegression(solver="normal", regParam=1e-4).fit(examples).save(model_path)
+    examples = _with_features(_plausible(trips)).select(
+        "features", F.log("trip_seconds").alias("label"), F.lit(1.0).alias("weight")
+    )
+    # A faint prior keeps the fit defined without any trips, and is drowned out by the first one.
+    prior = trips.sparkSession.range(1, numPartitions=1).select(
+        array_to_vector(F.lit([0.0] * len(_features()))), F.log(F.lit(_USUAL_SECONDS)), F.lit(1e-6)
+    )
+    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    regression.fit(examples.union(prior)).save(model_path)
 
 
 def predict_durations(trips: DataFrame, model_path: str) -> DataFrame:
@@ -64,17 +72,19 @@ def _plausible(trips: DataFrame) -> DataFrame:
 def _with_features(trips: DataFrame) -> DataFrame:
     pickup, dropoff = centroid("pickup"), centroid("dropoff")
     located = with_start(trips.where(is_usable(pickup) & is_usable(dropoff)))
-    km = F.col("km")
+    measured = located.withColumn("km", distance_m(pickup, dropoff) / 1000)
+    return measured.withColumn("features", array_to_vector(F.array(*_features())))
+
+
+def _features() -> list[Column]:
+    km, weekend, waves = F.col("km"), is_weekend(), time_of_day_waves(4)
     reach = F.log1p(F.least(km, F.lit(_MAX_KM)))
     # Where tracts are withheld the places are area centres, so a distance of 0 means less.
     same_place, coarse = km == 0, is_blank("pickup_census_tract")
-    waves = time_of_day_waves(4)
-    features = [
+    return [
         *(F.greatest(reach - math.log1p(bend), F.lit(0.0)) for bend in _BENDS_KM),
         *(flag.cast("double") for flag in (same_place, coarse, same_place & coarse, km > _MAX_KM)),
-        is_weekend(),
+        weekend,
         *waves,
-        *(wave * is_weekend() for wave in waves),
+        *(wave * weekend for wave in waves),
     ]
-    measured = located.withColumn("km", distance_m(pickup, dropoff) / 1000)
-    return measured.withColumn("features", array_to_vector(F.array(*features)))

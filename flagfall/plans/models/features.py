@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.times import DAY_SECONDS, date_of_time, to_time, utc_date
+from flagfall.operators.projections import select_once
 
 # On a dataset, models learn from the days before this one and are judged on the rest.
 FIRST_HELD_OUT_DAY = date(2023, 12, 4)
@@ -14,7 +15,7 @@ FIRST_HELD_OUT_DAY = date(2023, 12, 4)
 
 def with_start(trips: DataFrame) -> DataFrame:
     """The trips whose start is a valid time, with that time as `started_at`."""
-    started = trips.withColumn("started_at", to_time("trip_start_timestamp"))
+    started = select_once(trips, "*", to_time("trip_start_timestamp").alias("started_at"))
     return started.dropna(subset="started_at")
 
 

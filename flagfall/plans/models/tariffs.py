@@ -30,7 +30,9 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     spread = F.var_pop(miles) * F.var_pop(minutes)
     shared = F.covar_pop(miles, minutes)
     determinant = spread - shared * shared
-    determinant = F.when(determinant > _COLLINEAR * spread, determinant)
+    # The variance of a constant comes out as rounding noise, so constants are told by their range.
+    both_vary = (F.min(miles) < F.max(miles)) & (F.min(minutes) < F.max(minutes))
+    determinant = F.when(both_vary & (determinant > _COLLINEAR * spread), determinant)
     with_miles, with_minutes = F.covar_pop(fare, miles), F.covar_pop(fare, minutes)
     per_mile = (with_miles * F.var_pop(minutes) - with_minutes * shared) / determinant
     per_minute = (with_minutes * F.var_pop(miles) - with_miles * shared) / determinant

@@ -28,7 +28,12 @@ def train_tip_model(trips: DataFrame, model_path: str) -> None:
     """
     tipped = (F.col("tips") > 0).cast("double").alias("label")
     examples = _with_categories(trips.where(has_fare_and_tips()))
-    combinations = materialize(examples.groupBy(*_CATEGORIES, tipped).count())
+    counts = examples.groupBy(*_CATEGORIES, tipped).count()
+    # Laplace smoothing keeps the fit defined where all trips have a tip, or none has.
+    smoothing = trips.sparkSession.range(2).selectExpr("double(id) AS label", "1 AS count")
+    combinations = materialize(
+        counts.unionByName(smoothing, allowMissingColumns=True).hint("rebalance")
+    )
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4)
     regression.fit(_with_features(combinations)).save(model_path)
 

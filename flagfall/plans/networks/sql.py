@@ -36,7 +36,8 @@ best(tract, path) USING KEY (tract) AS (
     SELECT source, [0, 0]::BIGINT[] FROM origin
     UNION ALL
     SELECT target, min([best.path[1] + secs, best.path[2] + 1]) AS offered
-    FROM best JOIN hops ON source = best.tract LEFT JOIN recurring.best known ON known.tract = target
+    FROM best JOIN hops ON source = best.tract
+    LEFT JOIN recurring.best known ON known.tract = target
     GROUP BY target, known.path HAVING known.path IS NULL OR offered < known.path
 )
 SELECT tract, (FROM origin) AS origin_tract, path[1] AS travel_seconds, path[2]::INTEGER AS legs

@@ -1,17 +1,17 @@
 """Plausibility rules for single trips."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.geo import is_usable
 from flagfall.functions.numbers import to_number
 from flagfall.functions.text import all_of
 from flagfall.functions.times import to_time
-from flagfall.operators.projections import select_once
 from flagfall.schemas import LONGEST_TRIP_SECONDS
 from flagfall.sources.datasets import load
 from flagfall.sources.parquet_table import work_table
 from flagfall.sources.tables import Table
+from flagfall.sources.workspace import materialize
 
 # No taxi covers a mile in fewer seconds than this.
 _FASTEST_SECONDS_PER_MILE = 32
@@ -42,35 +42,30 @@ RULES = {
 }
 
 
-def rule_failures(bronze: DataFrame) -> DataFrame:
-    """The rows that break any rule, with the names of those rules in `broken_rules`."""
-    breaks = {name: F.col(f"breaks.{name}") for name in RULES}
-    names = F.array_compact(F.array(*(F.when(broken, name) for name, broken in breaks.items())))
-    failing = _judged(bronze, bronze.columns).where(F.greatest(*breaks.values()))
-    return failing.withColumn("broken_rules", names).drop("breaks")
+def validate(bronze: DataFrame, failures: Table) -> DataFrame:
+    """Store the failing rows with their `broken_rules`, and score each ingestion date.
 
+    The scores have one row per date and rule: the rows checked, the failures among them, and the
+    rows that lack a value which the rule needs. Bronze is read once for both results.
+    """
+    breaks = {name: F.col(f"breaks.{name}") for name in RULES}
+    failing_row = F.when(F.greatest(*breaks.values()), F.struct(*bronze.columns)).alias("row")
+    judged = materialize(_judged(bronze).select("ingestion_date", "breaks", failing_row))
 
-def rule_scores(bronze: DataFrame) -> DataFrame:
-    """Per ingestion date and rule: the rows checked, the failures among them, and the others."""
+    names = F.array_compact(F.array(*(F.when(broken, name) for name, broken in breaks.items())))
+    failures.overwrite(judged.dropna(subset="row").select("row.*", names.alias("broken_rules")))
 
-    def score(name: str) -> Column:
-        breaks = F.col(f"breaks.{name}")
-        return F.struct(
+    scores = [
+        F.struct(
             F.lit(name).alias("rule_name"),
-            F.count(breaks).alias("checked_rows"),
-            F.count_if(breaks).alias("failed_rows"),
-            F.count_if(breaks.isNull()).alias("unchecked_rows"),
+            F.count(broken).alias("checked_rows"),
+            F.count_if(broken).alias("failed_rows"),
+            F.count_if(broken.isNull()).alias("unchecked_rows"),
         )
-
-    days = _judged(bronze, ["ingestion_date"]).groupBy("ingestion_date")
-    scored = days.agg(F.array(*map(score, RULES)).alias("scores"))
-    return scored.select("ingestion_date", F.inline("scores"))
-
-
-def validate(bronze: DataFrame, failures: Table) -> DataFrame:
-    """Store the failing rows in place of earlier ones, and return the scores."""
-    failures.overwrite(failures.clustered(rule_failures(bronze)))
-    return rule_scores(bronze)
+        for name, broken in breaks.items()
+    ]
+    days = judged.groupBy("ingestion_date").agg(F.array(*scores).alias("scores"))
+    return days.select("ingestion_date", F.inline("scores"))
 
 
 def trip_rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +73,13 @@ def trip_rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(load(spark, data_dir, "bronze_trips"), work_table(spark, "rule-failures"))
 
 
-def _judged(bronze: DataFrame, keep: list[str]) -> DataFrame:
-    """`keep` and the struct `breaks`, with null for a rule that cannot read all of its values."""
+def _judged(bronze: DataFrame) -> DataFrame:
+    """Add the struct `breaks`, in which a rule that cannot read all of its values is null."""
     needed = dict.fromkeys(column for columns, _ in RULES.values() for column in columns)
-    read = [(to_time if name in _TIMES else to_number)(name).alias(name) for name in needed]
+    read = {f"read_{name}": (to_time if name in _TIMES else to_number)(name) for name in needed}
     verdicts = []
     for name, (columns, is_broken) in RULES.items():
-        values = [F.col(f"read.{column}") for column in columns]
+        values = [F.col(f"read_{column}") for column in columns]
         all_readable = all_of(value.isNotNull() for value in values)
         verdicts.append(F.when(all_readable, is_broken(*values)).alias(name))
-    rows = select_once(bronze, *keep, F.struct(*read).alias("read"))
-    return rows.select(*keep, F.struct(*verdicts).alias("breaks"))
+    return bronze.withColumns(read).withColumn("breaks", F.struct(*verdicts))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from flagfall.functions.numbers import to_number
 from flagfall.functions.text import ColumnOrName, is_filled
 from flagfall.functions.times import HOUR_SECONDS, to_time, utc_date
-from flagfall.operators.joins import lookup_join
 from flagfall.operators.projections import has_required_ids, select_once
 from flagfall.operators.scans import scan_groups, slice_evenly
 from flagfall.schemas import SHORT_TRIP_SECONDS
@@ -71,23 +70,24 @@ def overlapping_trips(bronze: DataFrame) -> DataFrame:
     """The trips that overlap others of the same taxi, with the number of those others.
 
     That number is the trips started before this one's end, less those ended by its start, less
-    the trip itself. Two running counts per taxi give it without pairing any trips.
+    the trip itself. One pass along each taxi's starts and ends gives it without pairing any trips.
     """
     timed = _timed(bronze.where(has_required_ids()), "taxi_id", "trip_id")
-    trips = materialize(timed.where(F.col("ended_at") > F.col("started_at")).distinct())
-    counts = scan_groups(
-        _events(trips, "taxi_id"),
+    trips = timed.where(F.col("ended_at") > F.col("started_at")).distinct()
+    is_start = F.col("is_start")
+    events = trips.withColumn("is_start", F.explode(F.lit([True, False])))
+    at = F.when(is_start, F.col("started_at")).otherwise(F.col("ended_at"))
+    # At one instant the ends come first, so trips that merely touch do not overlap.
+    counted = scan_groups(
+        slice_evenly(events, ["taxi_id", at, is_start, "trip_id", "started_at", "ended_at"]),
         by=["taxi_id"],
-        order_by=["at"],
-        slice_by=utc_date("at"),
-        sum_before={"started_before": "starts", "ended_before": "ends"},
+        order_by=["position"],
+        slice_by="slice_no",
+        sum_before={"started": is_start.cast("int"), "ended": (~is_start).cast("int")},
     )
-    counts = materialize(counts.withColumn("ended_by", F.col("ended_before") + F.col("ends")))
-    for instant, count in (("started_at", "ended_by"), ("ended_at", "started_before")):
-        at_instant = counts.select("taxi_id", F.col("at").alias(instant), count)
-        trips = lookup_join(trips, at_instant, ["taxi_id", instant])
-    others = (F.col("started_before") - F.col("ended_by") - 1).alias("overlap_count")
-    return trips.select(*timed.columns, others).where(F.col("overlap_count") > 0)
+    others = F.sum(F.when(is_start, -F.col("ended")).otherwise(F.col("started"))) - 1
+    overlaps = counted.groupBy(*trips.columns).agg(others.alias("overlap_count"))
+    return overlaps.where(F.col("overlap_count") > 0)
 
 
 def waits_by_area(trips: DataFrame, max_wait_seconds: int = BREAK_SECONDS) -> DataFrame:
@@ -173,11 +173,11 @@ def _timed(rows: DataFrame, *keep: str) -> DataFrame:
     ).where(F.col("ended_at") >= F.col("started_at"))
 
 
-def _events(trips: DataFrame, *by: str) -> DataFrame:
+def _events(trips: DataFrame) -> DataFrame:
     """The number of `starts` and `ends` at each instant that has any."""
-    instants = trips.unpivot(list(by), ["started_at", "ended_at"], "event", "at")
+    instants = trips.unpivot([], ["started_at", "ended_at"], "event", "at")
     is_start = F.col("event") == "started_at"
-    return instants.groupBy(*by, "at").agg(
+    return instants.groupBy("at").agg(
         F.count_if(is_start).alias("starts"), F.count_if(~is_start).alias("ends")
     )
 

@@ -76,7 +76,8 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
         F.count("*").alias("trips"),
         F.expr(f"approx_top_k_accumulate(route, {counters})").alias("sketch"),
     )
-    merged = groups.agg(
+    # Without a group key, Spark 4.1 fails to combine sketches in a task that has none.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.sum("trips").alias("total_trips"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )
@@ -93,14 +94,14 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 def trip_id_filter(bronze: DataFrame) -> DataFrame:
     """A Bloom filter of the trip ids in bronze, at about three bytes per row."""
-    return build_bloom_filter(bronze.where(is_filled("trip_id")), "trip_id", bronze.count())
+    return build_bloom_filter(bronze.where(is_filled("trip_id")).select("trip_id"), bronze.count())
 
 
 def screen_trip_ids(source: DataFrame, id_filter: DataFrame) -> DataFrame:
     """Each trip id of a CSV with its rows. Where `maybe_known` is false, bronze surely lacks it."""
     ids = source.where(is_filled("trip_id")).groupBy("trip_id")
     counted = ids.agg(F.count("*").alias("source_rows"))
-    return probe_bloom_filter(counted, "trip_id", id_filter, "maybe_known")
+    return probe_bloom_filter(counted, ["trip_id"], id_filter, "maybe_known")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ WITH starts AS (
     FROM trip_telemetry JOIN community_areas ON pickup_community_area = area_id
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(trip_date), max(trip_date), INTERVAL 1 DAY))::DATE AS trip_date
+    SELECT unnest(generate_series(min(trip_date), max(trip_date), to_days(1)))::DATE AS trip_date
     FROM starts
 ),
 series AS (

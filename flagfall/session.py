@@ -11,14 +11,32 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics that time filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM does not compile larger methods, which a projection that parses many columns makes.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column operation triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str = "flagfall", settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Master and sizing come from `spark-submit`."""
-    return SparkSession.builder.appName(name).config(map={**_SETTINGS, **settings}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    if is_local(spark):
+        # Spark's defaults suit a cluster. One machine needs fewer tasks, and lists files faster
+        # than it can start a job to list them.
+        local_defaults = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+        }
+        for key, value in local_defaults.items():
+            spark.conf.set(key, spark.conf.get(key, None) or value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

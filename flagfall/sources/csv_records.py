@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import floor_div
+from flagfall.functions.text import named
 from flagfall.operators.joins import lookup_join
 from flagfall.sources.csv_files import RECORDS_PER_FILE
 from flagfall.sources.files import Location
@@ -65,7 +66,8 @@ def write_csv_records(records: DataFrame, path: str) -> None:
     part = list(map(named, folders))
     is_first = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
     heading = F.when(is_first & (F.col("line_no") != 0), F.col("header_text"))
-    headed = records.withColumns(folders).withColumn("text", F.concat_ws("\n", heading, "line_text"))
+    text = F.concat_ws("\n", heading, "line_text")
+    headed = records.withColumns(folders).withColumn("text", text)
     lines = headed.sortWithinPartitions(*part, "line_no").select(*part, "text")
     lines.write.partitionBy(*folders).mode("append").text(path)
 

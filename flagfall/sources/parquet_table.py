@@ -12,7 +12,9 @@ The file system must rename folders atomically, as HDFS and local disks do.
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -81,14 +83,19 @@ class _State:
 class ParquetTable(Table):
     """A table of Parquet folders. Appends may run beside each other and beside a rewrite.
 
-    Retired files stay in place for readers that still use them; see `retired_paths`. Plain
-    Parquet data without commits can be read through this class, but not changed.
+    Retired files stay in place for readers that still use them; see `retired_paths`. A writer
+    that keeps running removes those it wrote itself once `keep_retired_seconds` have passed.
+    Plain Parquet data without commits can be read through this class, but not changed.
     """
 
+    keep_retired_seconds = 3600
+
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path, partition_by)
         self._root = Location(spark, self.path)
         self._known = _State()
+        self._own_commits: set[int] = set()
+        self._own_retired: deque[tuple[float, _Folder]] = deque()
 
     def exists(self) -> bool:
         return self._latest().commit_no >= 0
@@ -181,10 +188,20 @@ class ParquetTable(Table):
                     commit["earlier"] = sorted(state.folders)
                 if self._publish(staged, commit, state.commit_no + 1):
                     self._known = state.after(commit)
+                    self._own_commits.add(self._known.commit_no)
+                    self._expire_own_files(retired)
                     return
         finally:
             staged.remove()
 
+    def _expire_own_files(self, newly_retired: frozenset[_Folder]) -> None:
+        now, waiting = time.monotonic(), self._own_retired
+        waiting.extend((now, folder) for folder in newly_retired if folder[0] in self._own_commits)
+        while waiting and now - waiting[0][0] >= self.keep_retired_seconds:
+            folder = Location(self.spark, self._path_of(*waiting.popleft()[1]))
+            for name in folder.glob("*.parquet"):
+                (folder / name).remove()
+
     def _check_layout(self, base: _State, schema: StructType) -> None:
         if base.commit_no < 0:
             if any(not name.startswith("commit_no=") for name in self._root.glob("[!_.]*")):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.times import clock_instant
 from flagfall.schemas import RECORD_SCHEMA, TRIP_TOPIC
+from flagfall.sources.files import Location
 from flagfall.sources.parquet_table import ParquetTable
 from flagfall.sources.tables import Batch
 
@@ -42,6 +43,9 @@ class Topic(ABC):
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> int:
         """Append each row's `record_value` as a keyless message. Returns the number sent."""
 
+    def create(self) -> None:
+        """Make the topic readable before its first message. A broker does this by itself."""
+
     def offsets_at(self, time: datetime) -> Offsets:
         """Each partition's lowest offset recorded at or after a time, or else its end."""
         offset = F.col("record_offset")
@@ -68,6 +72,9 @@ class FolderTopic(Topic):
         self._max_files_per_batch = max_files_per_batch
         self._ends: dict[int, int] | None = None
 
+    def create(self) -> None:
+        Location(self.spark, self._log.path).make_folder()
+
     def read(self) -> DataFrame:
         return self._log.read().where(F.col("topic") == self.name)
 
@@ -150,10 +157,8 @@ class KafkaTopic(Topic):
 
 def records_from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source with the names and types of `RECORD_SCHEMA`."""
-    return rows.select(
-        F.col(column.name.removeprefix("record_")).cast(column.dataType).alias(column.name)
-        for column in RECORD_SCHEMA
-    )
+    names = {name.removeprefix("record_"): name for name in RECORD_SCHEMA.names}
+    return rows.withColumnsRenamed(names).to(RECORD_SCHEMA)
 
 
 def _end_offsets(records: DataFrame) -> dict[int, int]:

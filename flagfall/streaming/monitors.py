@@ -51,7 +51,8 @@ def start_demand_windows(topic: Topic, table: Table, run: StreamRun) -> Streamin
     windows = pickups.groupBy(window_start, "pickup_area").agg(
         F.count("*").alias("pickups"), F.sum("fare").alias("fares")
     )
-    filed = windows.withColumn("window_month", F.trunc(utc_date("window_start"), "month"))
+    day = utc_date("window_start")
+    filed = windows.withColumn("window_month", F.year(day) * 100 + F.month(day))
     return start_upserts(filed, ["window_start", "pickup_area"], table, run)
 
 

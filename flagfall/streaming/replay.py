@@ -26,6 +26,7 @@ class Replay:
     ):
         self.sent = 0
         self._topic = topic
+        topic.create()
         self.query = start_batches(json_encode(stamp_ingestion(rows, clock)), self._send, run)
 
     def wait(self, stop: Event | None = None, on_progress: ProgressHandler | None = None) -> int:
