@@ -19,7 +19,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flagfall.schemas import (
-    PARTITION_COLUMNS,
     RECORD_SCHEMA,
     RECORD_TIME,
     TEXT_COLUMNS,
@@ -38,9 +37,14 @@ TABLES = (
 )
 NOON = datetime(2024, 1, 10, 12, tzinfo=UTC)
 
-BRONZE_SCHEMA = text_schema(TEXT_COLUMNS).add(RECORD_TIME, "timestamp").add("ingestion_date", "date")
-for _name in PARTITION_COLUMNS:
-    BRONZE_SCHEMA.add(_name, "integer")
+BRONZE_SCHEMA = (
+    text_schema(TEXT_COLUMNS)
+    .add(RECORD_TIME, "timestamp")
+    .add("ingestion_date", "date")
+    .add("ingestion_year", "integer")
+    .add("ingestion_month", "integer")
+    .add("ingestion_day", "integer")
+)
 
 
 def dataset(name: str) -> str:
