@@ -44,6 +44,7 @@ def clean(job: Job) -> None:
     CHECKPOINT,
     optional("--files-per-batch", "most files to send between two reports", type=int, default=1000),
     optional("--interval", "keep running, with this time between batches, e.g. '5 seconds'"),
+    switch("--single-line", "no cell holds a line break, so large plain files can be split"),
 )
 def replay(job: Job) -> None:
     """Send each row of cleaned CSV files to a topic as a stamped JSON message.
@@ -54,7 +55,8 @@ def replay(job: Job) -> None:
     if is_cleaned_folder(job.spark, options.csv):
         rows = stream_cleaned(job.spark, options.csv, max_files_per_batch=limit)
     else:
-        rows = csv_stream(job.spark, options.csv, max_files_per_batch=limit)
+        multi_line = not options.single_line
+        rows = csv_stream(job.spark, options.csv, multi_line=multi_line, max_files_per_batch=limit)
     with stop_on_signal() as stop:
         Replay(rows, job.topic(), StreamRun(options.checkpoint, options.interval)).wait(stop)
 

@@ -47,11 +47,13 @@ REPORTS = {
     "record-count": (log.count_records, "records"),
     "progress-marks": (log.progress_marks, "records"),
     "offset-gaps": (log.offset_gaps, "records"),
+    "positions": (log.audit_positions, "records", "bronze"),
     "payload-keys": (payloads.key_types, "records"),
     "uncleaned-trips": (payloads.recover_uncleaned, "records"),
     "partitions": (browsing.partition_inventory, "bronze"),
     "reconciliation": (backfill.reconcile, "csv", "bronze"),
     "columns": (profile.column_profile, "bronze"),
+    "blank-drift": (profile.blank_value_drift, "bronze"),
     "centroids": (profile.centroid_agreement, "bronze"),
     "duplicates": (delivery.duplicate_trips, "bronze"),
     "ingest-lag": (delivery.ingest_lag, "bronze"),

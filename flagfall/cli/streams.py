@@ -1,7 +1,8 @@
 """Subcommands that keep further tables current from the topic."""
 
 from flagfall.cli.job import BRONZE, STREAM, Commands, Job, required
-from flagfall.streaming import monitors, resends, routing, taxis
+from flagfall.plans.silver.trips import SILVER_PARTITION
+from flagfall.streaming import monitors, resends, routing, silver, taxis
 
 commands = Commands()
 
@@ -21,6 +22,12 @@ def stream_late(job: Job) -> None:
     job.stream(routing.start_late_routing, job.bronze(), job.table(job.options.late), marks)
 
 
+@commands.add(_OUTPUT, *STREAM)
+def stream_silver(job: Job) -> None:
+    """Merge new and corrected trips into the silver table as they arrive."""
+    job.stream(silver.start_silver_merge, job.table(job.options.output, SILVER_PARTITION))
+
+
 @commands.add(_OUTPUT, *STREAM)
 def stream_dedup(job: Job) -> None:
     """Store each version of a trip once, dropping retried and replayed copies."""

@@ -30,6 +30,7 @@ from flagfall.sources.csv_records import (
     write_csv_records,
 )
 from flagfall.sources.files import Location, replacing_folder
+from flagfall.sources.workspace import work_scope
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ def clean_exports(spark: SparkSession, input_path: str, output_path: str) -> Dat
     A file whose header cannot be cleaned is rejected whole. In the others, empty records are
     skipped and ragged ones are cut or padded to the width of the header.
     """
-    with replacing_folder(spark, output_path) as staged:
+    with replacing_folder(spark, output_path) as staged, work_scope(spark):
         records = read_csv_records(spark, input_path)
         header = join_cells("clean_names")
         report = file_headers(records).withColumn("layout", layout_id(header))

@@ -8,7 +8,7 @@ import math
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +41,7 @@ def train_duration_model(trips: DataFrame, model_path: str) -> None:
     prior = trips.sparkSession.range(1, numPartitions=1).select(
         array_to_vector(F.lit([0.0] * len(_features()))), F.log(F.lit(_USUAL_SECONDS)), F.lit(1e-6)
     )
-    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    regression = GeneralizedLinearRegression(family="gaussian", regParam=1e-4, weightCol="weight")
     regression.fit(examples.union(prior)).save(model_path)
 
 
@@ -49,7 +49,7 @@ def predict_durations(trips: DataFrame, model_path: str) -> DataFrame:
     """The trips with a valid start and both places, with `started_at` and `predicted_seconds`."""
     seconds = F.greatest(F.exp("prediction"), F.lit(SHORT_TRIP_SECONDS))
     predicted = F.least(seconds, F.lit(LONGEST_TRIP_SECONDS)).alias("predicted_seconds")
-    model = LinearRegressionModel.load(model_path)
+    model = GeneralizedLinearRegressionModel.load(model_path)
     return model.transform(_with_features(trips)).select(*trips.columns, "started_at", predicted)
 
 

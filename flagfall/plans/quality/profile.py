@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.geo import centroid, point_place
 from flagfall.functions.numbers import to_number
-from flagfall.functions.text import blank_to_null
-from flagfall.schemas import SIDES, TEXT_COLUMNS
+from flagfall.functions.text import blank_to_null, is_blank
+from flagfall.schemas import SIDES, TEXT_COLUMNS, TRIP_COLUMNS
 from flagfall.sources.datasets import load
 
 _DEGREE_TOLERANCE = 0.000001
+# How far a day's share of blank values must exceed the usual one to raise an alert.
+_DRIFT_MARGIN = 0.02
+_DRIFT_STANDARD_ERRORS = 4
 
 
 def column_profile(bronze: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
@@ -47,6 +50,33 @@ def column_profile(bronze: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) ->
     )
 
 
+def blank_value_drift(bronze: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """Per ingestion date and column: the share of blank values, against that of the other days.
+
+    A sender that renames or drops a key causes no error, only nulls. `alert` marks the days whose
+    share is higher both by a margin that matters and by more than chance explains.
+    """
+    blanks = [F.count_if(is_blank(name)).alias(name) for name in columns]
+    dated = bronze.dropna(subset="ingestion_date")
+    days = dated.groupBy("ingestion_date").agg(F.count("*").alias("row_count"), *blanks)
+    cells = days.unpivot(["ingestion_date", "row_count"], None, "column_name", "blank_rows")
+
+    rows, blank = F.col("row_count"), F.col("blank_rows")
+    all_rows, all_blank = (F.sum(n).over(Window.partitionBy("column_name")) for n in (rows, blank))
+    share, usual = blank / rows, F.try_divide(all_blank - blank, all_rows - rows)
+    pooled = all_blank / all_rows
+    error = F.sqrt(pooled * (1 - pooled) * (1 / rows + F.try_divide(F.lit(1), all_rows - rows)))
+    alert = share - usual > F.greatest(F.lit(_DRIFT_MARGIN), _DRIFT_STANDARD_ERRORS * error)
+    return cells.select(
+        "ingestion_date",
+        "column_name",
+        rows,
+        share.alias("blank_share"),
+        usual.alias("usual_share"),
+        F.coalesce(alert, F.lit(False)).alias("alert"),
+    )
+
+
 def centroid_agreement(bronze: DataFrame) -> DataFrame:
     """Per end of the trip, how many rows have point text that matches their coordinate columns."""
 
@@ -78,6 +108,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(load(spark, data_dir, "bronze_trips"))
 
 
+def bronze_blank_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a trip column of the bronze table was blank unusually often."""
+    return blank_value_drift(load(spark, data_dir, "bronze_trips"))
+
+
 def centroid_text_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would be lost by dropping the point text, as the typed record does."""
     return centroid_agreement(load(spark, data_dir, "bronze_trips"))

@@ -6,6 +6,7 @@ from flagfall.functions.sql import (
     STARTED_AT,
     TEXT,
     TRIP,
+    TRIP_NAMES,
     filled,
     number,
     stamp_micros,
@@ -38,6 +39,30 @@ SELECT column_name,
 FROM names LEFT JOIN counts USING (column_name) GROUP BY column_name
 """
 
+BLANK_VALUE_DRIFT = f"""
+WITH cells AS (
+    SELECT ingestion_date, unnest({TRIP_NAMES}) AS column_name, unnest([{TRIP}]) AS cell
+    FROM bronze_trips WHERE ingestion_date IS NOT NULL
+),
+days AS MATERIALIZED (
+    SELECT ingestion_date, column_name, count(*) AS n, count(*) FILTER (NOT {filled("cell")}) AS k
+    FROM cells GROUP BY ALL
+),
+compared AS (
+    SELECT one.*, sum(other.n) AS other_n, sum(other.k) AS other_k,
+           (one.k + other_k) / (one.n + other_n) AS pooled
+    FROM days one LEFT JOIN days other
+      ON one.column_name = other.column_name AND one.ingestion_date <> other.ingestion_date
+    GROUP BY one.ingestion_date, one.column_name, one.n, one.k
+)
+SELECT ingestion_date, column_name, n AS row_count, k / n AS blank_share,
+       other_k / other_n AS usual_share,
+       (blank_share - usual_share
+           > greatest(0.02, 4 * sqrt(pooled * (1 - pooled) * (1 / n + 1 / other_n)))
+       ) IS TRUE AS alert
+FROM compared
+"""
+
 CENTROID_AGREEMENT = f"""
 WITH ends AS (
     SELECT unnest(['pickup', 'dropoff']) AS side,

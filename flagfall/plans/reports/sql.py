@@ -1,4 +1,4 @@
-"""The exact reports on revenue, demand and the fleet stated in DuckDB SQL."""
+"""The exact reports, and the true values behind the approximate ones, stated in DuckDB SQL."""
 
 from flagfall.functions.sql import (
     ENDED_AT,
@@ -185,3 +185,31 @@ SELECT instant::DATE AS trip_date, sum(starts)::BIGINT AS trips_started,
        max(under_way) AS peak_trips, first(instant ORDER BY under_way DESC, instant) AS peak_at
 FROM levels GROUP BY ALL
 """
+
+EXACT_DISTINCT_IDS = f"""
+WITH periods AS (
+    SELECT *, unnest(['day', 'month', 'all']) AS grain,
+           unnest([ingestion_date, date_trunc('month', ingestion_date)::DATE]) AS period_start
+    FROM bronze_trips
+)
+SELECT grain, period_start, count(*) AS row_count,
+       count(DISTINCT {unless_blank("trip_id")}) AS trips,
+       count(DISTINCT {unless_blank("taxi_id")}) AS taxis
+FROM periods WHERE grain = 'all' OR period_start IS NOT NULL GROUP BY ALL
+"""
+
+DURATIONS_BY_AREA = f"""
+SELECT {whole("pickup_community_area")} AS pickup_area, list({number("trip_seconds")}) AS durations
+FROM bronze_trips WHERE {number("trip_seconds")} >= 0 GROUP BY ALL
+"""
+
+TRIP_ROUTES = f"""
+SELECT pickup_census_tract AS pickup_tract, dropoff_census_tract AS dropoff_tract
+FROM trip_telemetry WHERE {filled("pickup_tract")} AND {filled("dropoff_tract")}
+"""
+
+KNOWN_TRIP_IDS = f"""
+SELECT trip_id, count(*) AS source_rows,
+       EXISTS (FROM bronze_trips b WHERE b.trip_id = c.trip_id) AS known
+FROM cleaned_trips c WHERE {filled("trip_id")} GROUP BY trip_id
+"""

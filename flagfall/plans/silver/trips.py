@@ -2,17 +2,20 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flagfall.functions.times import date_of_time, stamp_instant
 from flagfall.operators.joins import lookup_join
 from flagfall.operators.projections import has_required_ids, required_ids, typed_trips
 from flagfall.operators.versions import greatest_per_key
-from flagfall.schemas import RECORD_TIME, STAMP, TEXT_COLUMNS, TYPED_COLUMNS
+from flagfall.schemas import RECORD_TIME, STAMP, TEXT_COLUMNS, TYPED_COLUMNS, TYPED_TRIP_SCHEMA
 from flagfall.sources.datasets import load
 from flagfall.sources.parquet_table import work_table
 from flagfall.sources.tables import Table
 
 SILVER_PARTITION = ("trip_date",)
+# `outcome` appears with the first import or merge.
+SILVER_SCHEMA = StructType([*TYPED_TRIP_SCHEMA]).add("trip_date", "date").add("outcome", "string")
 
 
 def split_by_ids(bronze: DataFrame, valid: Table, rejected: Table) -> None:
@@ -46,7 +49,7 @@ def merge_into_silver(bronze: DataFrame, silver: Table) -> None:
     how a row got into the table: 'inserted' or 'updated' by a merge, else 'kept' or null.
     """
     incoming = typed_trips(bronze.where(has_required_ids()))
-    silver.add_columns(_dated(incoming).withColumn("outcome", F.lit("inserted")).schema)
+    silver.add_columns(SILVER_SCHEMA)
     affected = lookup_join(
         silver.read().select("trip_id", *silver.partition_by),
         incoming.select("trip_id").distinct(),

@@ -50,6 +50,31 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     return within.union(_gaps(slices, F.lag("last").over(in_partition), F.col("first")))
 
 
+def audit_positions(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per partition of one topic: its records that a table holds once, repeatedly or not at all.
+
+    The table must have been ingested with log positions. `not_on_topic` counts its positions that
+    the topic does not hold, usually because they have expired there.
+    """
+    sides = records.select(*POSITION_COLUMNS, F.lit(True).alias("is_record")).union(
+        stored.select(*POSITION_COLUMNS, F.lit(False)).dropna()
+    )
+    positions = sides.groupBy(*POSITION_COLUMNS).agg(
+        F.bool_or("is_record").alias("on_topic"), F.count_if(~F.col("is_record")).alias("copies")
+    )
+    on_topic, copies = F.col("on_topic"), F.col("copies")
+    missing_offset = F.when(copies == 0, F.col("record_offset"))
+    return positions.groupBy("record_partition").agg(
+        F.count_if(on_topic).alias("records"),
+        F.count_if(on_topic & (copies == 1)).alias("stored_once"),
+        F.count_if(on_topic & (copies > 1)).alias("repeated"),
+        F.count(missing_offset).alias("missing"),
+        F.min(missing_offset).alias("first_missing"),
+        F.max(missing_offset).alias("last_missing"),
+        F.count_if(~on_topic).alias("not_on_topic"),
+    )
+
+
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records in each topic of the log."""
     return count_records(load(spark, data_dir, "topic_records"))

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ Offsets = Mapping[int, int]
 
 # The bits of `monotonically_increasing_id` that count the rows within a task.
 _ROW_IN_TASK = 2**33 - 1
+# Without a bound, Spark reads each Kafka partition in one task, however large its backlog.
+_KAFKA_RECORDS_PER_TASK = 500_000
 
 
 class Topic(ABC):
@@ -83,10 +86,12 @@ class FolderTopic(Topic):
         if self._max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._max_files_per_batch)
         records = reader.parquet(self._log.path).where(F.col("topic") == self.name)
-        if start:
-            wanted = F.col("record_offset") >= _offset_of(start, F.col("record_partition"))
-            records = records.where(F.coalesce(wanted, F.lit(True)))
-        return records
+        if not start:
+            return records
+        # One row per topic partition, which this process already holds in memory.
+        firsts = self.spark.createDataFrame(pa.table({"of": [*start], "first": [*start.values()]}))
+        known = records.join(F.broadcast(firsts), F.col("record_partition") == F.col("of"), "left")
+        return known.where("first IS NULL OR record_offset >= first").select(*records.columns)
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> int:
         if self._log.holds(batch):
@@ -95,12 +100,13 @@ class FolderTopic(Topic):
         if before is None:
             before = _end_offsets(self.read()) if self._log.exists() else {}
         # Each task extends the topic partition of its own number, so nothing is shuffled.
-        partition = F.spark_partition_id().cast("bigint")
-        first_offset = F.coalesce(_offset_of(before, partition), F.lit(0))
+        partition = F.spark_partition_id()
+        ends = [before.get(number, 0) for number in range(max(before, default=0) + 1)]
+        end = F.zeroifnull(F.get(F.from_json(F.lit(json.dumps(ends)), "array<bigint>"), partition))
         position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         records = messages.select(
-            (first_offset + position).alias("record_offset"),
-            partition.alias("record_partition"),
+            (end + position).alias("record_offset"),
+            partition.cast("bigint").alias("record_partition"),
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("binary").alias("record_key"),
             "record_value",
@@ -129,19 +135,20 @@ class KafkaTopic(Topic):
         self._max_records_per_batch = max_records_per_batch
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._connection, subscribe=self.name)
+        reader = self.spark.read.format("kafka").options(**self.read_options())
         return records_from_kafka(reader.load())
 
     def read_stream(self, start: Offsets | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.stream_options(start))
+        reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
         return records_from_kafka(reader.load())
 
-    def stream_options(self, start: Offsets | None = None) -> dict[str, str]:
-        """The connector options that `read_stream` uses."""
+    def read_options(self, start: Offsets | None = None) -> dict[str, str]:
+        """The connector options for reading. A batch read ignores the limit per batch."""
         options = {
             **self._connection,
             "subscribe": self.name,
             "startingOffsets": json.dumps({self.name: start}) if start else "earliest",
+            "maxRecordsPerPartition": str(_KAFKA_RECORDS_PER_TASK),
         }
         if self._max_records_per_batch:
             options["maxOffsetsPerTrigger"] = str(self._max_records_per_batch)
@@ -167,8 +174,3 @@ def _end_offsets(records: DataFrame) -> dict[int, int]:
 
 def _offsets(records: DataFrame, offset: Column) -> dict[int, int]:
     return dict(records.groupBy("record_partition").agg(offset).collect())
-
-
-def _offset_of(offsets: Offsets, partition: Column) -> Column:
-    by_partition = F.from_json(F.lit(json.dumps(offsets)), "map<string,bigint>")
-    return F.try_element_at(by_partition, partition.cast("string"))

@@ -4,6 +4,8 @@ Jobs cut long or reused lineage by writing Parquet below `spark.checkpoint.dir`.
 survives the loss of any executor, and reading it back gives the planner its true size.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -64,6 +66,8 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="flagfall-"))
+        own_folder = tempfile.mkdtemp(prefix="flagfall-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")

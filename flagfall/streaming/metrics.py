@@ -2,8 +2,10 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
@@ -48,7 +50,8 @@ def metrics_recorder(table: Table) -> ProgressHandler:
     table.add_columns(METRICS_SCHEMA)
 
     def record(reports: list[StreamingQueryProgress]) -> None:
-        rows = table.spark.createDataFrame(list(map(_metrics, reports)), METRICS_SCHEMA)
+        measured = pa.Table.from_pylist([*map(_metrics, reports)], to_arrow_schema(METRICS_SCHEMA))
+        rows = table.spark.createDataFrame(measured, METRICS_SCHEMA)
         table.append(table.clustered(rows), Batch(str(reports[-1].id), reports[-1].batchId))
 
     return record

@@ -23,16 +23,22 @@ from flagfall.streaming.running import StreamRun, fresh_run, start_stored_batche
 # Both revenue tables are filed by trip date, so that a batch rewrites only the days it changes.
 REVENUE_PARTITION = ("trip_date",)
 
+_DEDUP_SALTS = 1024
+
 
 def start_resend_dedup(topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
     """Append each version of a trip when it is first seen, however far apart its copies arrive.
 
-    The state is one 32-byte digest per version.
+    The state holds 32-byte digests instead of rows. Spark sends all copies of a key to one task,
+    so copies are first dropped within salted groups, which leaves a bounded number of each.
     """
-    trips = _identified(topic, TRIP_COLUMNS).select(*TRIP_COLUMNS)
-    first_seen = trips.withColumn("version", digest(*TRIP_COLUMNS)).dropDuplicates(["version"])
-    table.add_columns(trips.schema)
-    return start_stored_batches(first_seen.drop("version"), table.append, run)
+    trips = _identified(topic, TRIP_COLUMNS).withColumns(
+        {"version": digest(*TRIP_COLUMNS), "salt": F.pmod(F.hash(*POSITION_COLUMNS), _DEDUP_SALTS)}
+    )
+    thinned = trips.select(*TRIP_COLUMNS, "version", "salt").dropDuplicates(["version", "salt"])
+    first_seen = thinned.dropDuplicates(["version"]).select(*TRIP_COLUMNS)
+    table.add_columns(first_seen.schema)
+    return start_stored_batches(first_seen, table.append, run)
 
 
 def start_known_trip_check(

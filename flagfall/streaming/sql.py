@@ -8,6 +8,7 @@ from flagfall.functions.sql import (
     STARTED_AT,
     TRIP,
     TRIP_NAMES,
+    TYPED,
     each,
     filled,
     number,
@@ -16,6 +17,7 @@ from flagfall.functions.sql import (
     usable,
     whole,
 )
+from flagfall.schemas import TYPED_COLUMNS
 
 _NEWEST_RECORD_FIRST = "record_timestamp DESC, record_partition DESC, record_offset DESC"
 
@@ -141,3 +143,22 @@ FROM dropoffs
 WHERE {filled("taxi_id")} AND ended_at IS NOT NULL AND {usable("latitude", "longitude")}
 QUALIFY row_number() OVER (PARTITION BY taxi_id ORDER BY ended_at DESC, {_NEWEST_RECORD_FIRST}) = 1
 """
+
+NEWEST_TYPED_TRIPS = f"""
+WITH {MESSAGES}, typed AS (SELECT {TYPED} FROM messages WHERE {HAS_IDS})
+SELECT *, ({STARTED_AT})::DATE AS trip_date FROM typed
+QUALIFY row_number() OVER (
+    PARTITION BY trip_id
+    ORDER BY {stamp_micros("ingestion_timestamp")} DESC NULLS LAST,
+             {each("{0} DESC NULLS LAST", TYPED_COLUMNS)}
+) = 1
+"""
+
+AUDIT_OF_REWOUND_ROWS = f"""
+WITH {MESSAGES}, stored AS (SELECT record_partition, record_offset, 1 AS copy FROM ({REWOUND_ROWS}))
+SELECT record_partition, count(*) AS records, count(copy) AS stored_once,
+       0::BIGINT AS repeated, count(*) - count(copy) AS missing,
+       min(record_offset) FILTER (copy IS NULL) AS first_missing,
+       max(record_offset) FILTER (copy IS NULL) AS last_missing, 0::BIGINT AS not_on_topic
+FROM messages LEFT JOIN stored USING (record_partition, record_offset) GROUP BY record_partition
+"""

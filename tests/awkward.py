@@ -94,7 +94,7 @@ def _trip(random: Random) -> dict:
         "trip_end_timestamp": _mostly(random, f"{end:%Y-%m-%d %H:%M:%S}", ODD_TIMES),
         "trip_seconds": _mostly(random, seconds, ODD_NUMBERS),
         "payment_type": _mostly(random, random.choice(["Cash", "CASH ", "Card"]), BLANKS),
-        "company": _mostly(random, random.choice(COMPANIES), BLANKS),
+        "company": _mostly(random, random.choice(COMPANIES[:1] * 5 + COMPANIES), BLANKS),
     }
     for name in ("trip_miles", "fare", "tips", "tolls", "extras", "trip_total"):
         trip[name] = _mostly(random, random.choice(["0", "2.50", "2.5", "7.5"]), ODD_NUMBERS[:-2])

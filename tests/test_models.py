@@ -6,42 +6,33 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.functions.sql import STARTED_AT, filled, finite, usable
-from flagfall.plans.models import behaviour, durations, forecast, tariffs, tips
+from flagfall.plans.models import behaviour, durations, forecast, sql, tariffs, tips
 from flagfall.plans.models.features import FIRST_HELD_OUT_DAY
-from flagfall.schemas import SIDES
 from flagfall.sources.datasets import load
 from tests.support import bag, dataset, frame, rows_of, run_sql, time_text, typed_frame
 
 each_scale = pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 
 
-def split_rows(scale, outcome, condition):
+def split_rows(scale, statement):
     """Trip id, start and outcome of the training rows and of the held-out rows."""
-    statement = f"""
-        SELECT trip_id, {STARTED_AT} AS started_at, {outcome} FROM trip_telemetry
-        WHERE started_at IS NOT NULL AND {condition}
-    """
     rows = rows_of(run_sql(statement, dataset(scale)))
     training = [row for row in rows if row[1].date() < FIRST_HELD_OUT_DAY]
     return training, [row for row in rows if row[1].date() >= FIRST_HELD_OUT_DAY]
 
 
-def test_tariffs_equal_least_squares(spark):
-    statement = f"""
-        SELECT company, list([1, trip_miles, trip_seconds / 60, fare]) FROM trip_telemetry
-        WHERE {filled("company")} AND trip_seconds BETWEEN 100 AND 21600
-          AND trip_miles > 0 AND trip_miles <= 100 AND fare > 0 AND fare <= 500
-        GROUP BY company HAVING count(*) >= 30
-    """
-    expected = {}
-    for company, rows in rows_of(run_sql(statement, dataset("sf0.1"))):
-        inputs, fares = np.array(rows)[:, :3], np.array(rows)[:, 3]
-        rates = np.linalg.lstsq(inputs, fares)[0]
-        rmse = np.sqrt(np.mean((inputs @ rates - fares) ** 2))
-        expected[company] = pytest.approx((len(rows), *rates, rmse), rel=1e-8)
-    fitted = rows_of(tariffs.fare_tariff_fit(spark, dataset("sf0.1")))
-    assert {row[0]: row[1:] for row in fitted} == expected
+def test_a_tariff_equals_least_squares(spark):
+    random = np.random.default_rng(1)
+    miles, seconds = random.uniform(1, 20, 200), random.integers(100, 4000, 200)
+    inputs = np.column_stack([np.ones(200), miles, seconds / 60])
+    fares = inputs @ [3, 2, 0.3] + random.normal(size=200)
+    rates = np.linalg.lstsq(inputs, fares)[0]
+    rmse = np.sqrt(np.mean((inputs @ rates - fares) ** 2))
+
+    unusable = [(np.nan, 600, 9.0), (1.0, 99, 9.0), (1.0, 600, np.inf), (1.0, None, 9.0)]
+    rows = [("Cab", *row) for row in [*zip(miles, seconds, fares), *unusable]]
+    trips = frame(spark, rows, "company string, trip_miles double, trip_seconds long, fare double")
+    assert rows_of(tariffs.fit_tariffs(trips)) == [pytest.approx(("Cab", 200, *rates, rmse))]
 
 
 def test_a_tariff_without_a_unique_solution_is_null(spark):
@@ -64,9 +55,7 @@ def test_a_tariff_without_a_unique_solution_is_null(spark):
 
 @each_scale
 def test_durations_beat_the_median_on_held_out_trips(spark, scale):
-    places = [usable(f"{s}_centroid_latitude", f"{s}_centroid_longitude") for s in SIDES]
-    condition = " AND ".join(["trip_seconds BETWEEN 100 AND 21600", *places])
-    training, held_out = split_rows(scale, "trip_seconds", condition)
+    training, held_out = split_rows(scale, sql.TRIP_DURATIONS)
     result = rows_of(durations.trip_duration_model(spark, dataset(scale)))
     assert bag(row[:3] for row in result) == bag(held_out)
 
@@ -78,8 +67,7 @@ def test_durations_beat_the_median_on_held_out_trips(spark, scale):
 
 @each_scale
 def test_tip_chances_beat_the_base_rate_on_held_out_trips(spark, scale):
-    condition = f"{finite('fare')} > 0 AND {finite('tips')} >= 0"
-    training, held_out = split_rows(scale, "tips > 0", condition)
+    training, held_out = split_rows(scale, sql.TRIPS_TIPPED)
     result = rows_of(tips.tip_likelihood_model(spark, dataset(scale)))
     assert bag(row[:3] for row in result) == bag(held_out)
 
@@ -98,15 +86,8 @@ def test_held_out_trips_teach_a_model_nothing(spark, awkward_dir, job):
 
 @each_scale
 def test_clusters_explain_three_quarters_of_the_spread(spark, scale):
-    shares = f"""
-        SELECT taxi_id, count(*), avg((hour({STARTED_AT}) NOT BETWEEN 6 AND 19)::INTEGER),
-               avg((trip_miles > 8)::INTEGER), avg((trip_seconds < 100)::INTEGER)
-        FROM trip_telemetry
-        WHERE {filled("taxi_id")} AND {STARTED_AT} IS NOT NULL
-          AND trip_seconds IS NOT NULL AND isfinite(trip_miles)
-        GROUP BY taxi_id HAVING count(*) >= 10
-    """
-    expected = {row[0]: pytest.approx(row[1:]) for row in rows_of(run_sql(shares, dataset(scale)))}
+    shares = rows_of(run_sql(sql.WORKING_PATTERNS, dataset(scale)))
+    expected = {row[0]: pytest.approx(row[1:]) for row in shares}
     result = rows_of(behaviour.taxi_behaviour_clusters(spark, dataset(scale)))
     assert {row[0]: row[1:5] for row in result} == expected
 
@@ -128,11 +109,7 @@ def test_fewer_patterns_than_clusters(spark, patterns):
 
 @each_scale
 def test_the_forecast_beats_repeating_last_week(spark, scale):
-    counts = f"""
-        SELECT pickup_community_area, ({STARTED_AT})::DATE, count(*)
-        FROM trip_telemetry GROUP BY ALL
-    """
-    pickups = {row[:2]: row[2] for row in rows_of(run_sql(counts, dataset(scale)))}
+    pickups = {row[:2]: row[2] for row in rows_of(run_sql(sql.DAILY_PICKUPS, dataset(scale)))}
     result = forecast.area_demand_forecast(spark, dataset(scale))
     assert result.count() == 14 * load(spark, dataset(scale), "community_areas").count()
     for area, day, actual, baseline, predicted in rows_of(result):

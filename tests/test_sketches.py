@@ -5,8 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.functions.sql import filled, number, unless_blank, whole
-from flagfall.plans.reports import sketches
+from flagfall.plans.reports import sketches, sql
 from flagfall.sources.datasets import load
 from flagfall.sources.parquet_table import work_table
 from tests.support import dataset, rows_of, run_sql, typed_frame
@@ -27,26 +26,14 @@ def assert_heavy_routes(reported, counts):
 
 
 def test_distinct_counts(spark, data_dir):
-    ids = ", ".join(f"count(DISTINCT {unless_blank(name)})" for name in ("trip_id", "taxi_id"))
-    exact = f"""
-        SELECT grain, period, count(*), {ids} FROM (
-            SELECT *, unnest(['day', 'month', 'all']) AS grain,
-                   unnest([ingestion_date, date_trunc('month', ingestion_date)::DATE]) AS period
-            FROM bronze_trips
-        ) WHERE grain = 'all' OR period IS NOT NULL GROUP BY ALL
-    """
-    counts = rows_of(run_sql(exact, data_dir))
+    counts = rows_of(run_sql(sql.EXACT_DISTINCT_IDS, data_dir))
     expected = {row[:3]: pytest.approx(row[3:], rel=0.05, abs=2) for row in counts}
     estimates = rows_of(sketches.approx_distinct_counts(spark, data_dir))
     assert {row[:3]: row[3:] for row in estimates} == expected
 
 
 def test_duration_quantiles(spark, data_dir):
-    exact = f"""
-        SELECT {whole("pickup_community_area")}, list({number("trip_seconds")})
-        FROM bronze_trips WHERE {number("trip_seconds")} >= 0 GROUP BY ALL
-    """
-    durations = dict(rows_of(run_sql(exact, data_dir)))
+    durations = dict(rows_of(run_sql(sql.DURATIONS_BY_AREA, data_dir)))
     estimates = rows_of(sketches.approx_duration_quantiles(spark, data_dir))
     assert {row[0]: row[1] for row in estimates} == {a: len(d) for a, d in durations.items()}
     for area, rows, *quantiles in estimates:
@@ -57,12 +44,8 @@ def test_duration_quantiles(spark, data_dir):
 
 
 def test_heavy_routes(spark, data_dir):
-    routes = f"""
-        SELECT pickup_census_tract AS pickup, dropoff_census_tract AS dropoff
-        FROM trip_telemetry WHERE {filled("pickup")} AND {filled("dropoff")}
-    """
     reported = rows_of(sketches.approx_heavy_routes(spark, data_dir))
-    assert_heavy_routes(reported, Counter(rows_of(run_sql(routes, data_dir))))
+    assert_heavy_routes(reported, Counter(rows_of(run_sql(sql.TRIP_ROUTES, data_dir))))
 
 
 def test_heavy_routes_among_more_routes_than_the_sketch_can_count(spark, as_if_large):
@@ -78,11 +61,7 @@ def test_no_trips_give_no_routes(spark):
 
 
 def test_known_trip_screen(spark, data_dir):
-    exact = f"""
-        SELECT trip_id, count(*), EXISTS (FROM bronze_trips b WHERE b.trip_id = c.trip_id)
-        FROM cleaned_trips c WHERE {filled("trip_id")} GROUP BY trip_id
-    """
-    known = {row[:2]: row[2] for row in rows_of(run_sql(exact, data_dir))}
+    known = {row[:2]: row[2] for row in rows_of(run_sql(sql.KNOWN_TRIP_IDS, data_dir))}
     maybe = {row[:2]: row[2] for row in rows_of(sketches.approx_known_trip_screen(spark, data_dir))}
     assert maybe.keys() == known.keys()
     outcomes = Counter((known[key], maybe[key]) for key in known)

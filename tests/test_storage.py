@@ -164,13 +164,14 @@ def test_a_time_maps_to_the_first_offset_reached_or_the_end(spark, tmp_path):
 
 def test_kafka_options_and_columns(spark):
     topic = KafkaTopic(spark, "broker:9092", "trips", max_records_per_batch=10)
-    assert topic.stream_options() == {
+    assert topic.read_options() == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "trips",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "500000",
         "maxOffsetsPerTrigger": "10",
     }
-    assert json.loads(topic.stream_options({0: 7})["startingOffsets"]) == {"trips": {"0": 7}}
+    assert json.loads(topic.read_options({0: 7})["startingOffsets"]) == {"trips": {"0": 7}}
 
     columns = "key binary, value binary, topic string, partition int, offset long, "
     columns += "timestamp timestamp, timestampType int"

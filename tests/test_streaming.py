@@ -17,7 +17,7 @@ from flagfall.sources.csv_files import csv_stream
 from flagfall.sources.datasets import load
 from flagfall.sources.parquet_table import ParquetTable
 from flagfall.sources.topics import FolderTopic
-from flagfall.streaming import monitors, resends, routing, sql, taxis
+from flagfall.streaming import monitors, resends, routing, silver, sql, taxis
 from flagfall.streaming.ingest import start_ingest, starting_offsets, stream_batch_metrics
 from flagfall.streaming.metrics import metrics_recorder
 from flagfall.streaming.replay import Replay
@@ -134,6 +134,20 @@ def test_a_correction_moves_its_trip_and_a_stale_message_does_not(spark, tmp_pat
     assert rows_of(stream.table(1).read()) == [(NOON.date(), None, 1, 7.0)]
 
 
+def test_the_silver_stream_applies_corrections_through_a_failure(spark, tmp_path):
+    def version(number, stamp_minute):
+        trip = {"trip_id": "t", "taxi_id": "x", "fare": number}
+        return [record(number, trip | {STAMP: minutes(stamp_minute).isoformat()})]
+
+    stream = Stream(spark, tmp_path, silver.start_silver_merge, silver.SILVER_PARTITION)
+    stream.run(version(1, 0), version(2, 5))
+    # Without this file, Spark takes the last batch for unfinished and offers it again.
+    for commit in (tmp_path / "checkpoint/commits").glob("*1*"):
+        commit.unlink()
+    stream.run(version(3, -5))
+    assert rows_of(stream.table().read().select("fare", "outcome")) == [(2.0, "updated")]
+
+
 def test_the_start_time_applies_only_to_a_new_checkpoint(spark, tmp_path):
     stream = Stream(spark, tmp_path, start_ingest, PARTITION_COLUMNS)
     first = [record(n, {"trip_id": n}, minutes(time)) for n, time in enumerate([-5, 1, -9])]
