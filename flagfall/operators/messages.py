@@ -30,9 +30,8 @@ ANY_KEYS = MapType(StringType(), StringType())
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
+    "columnNameOfCorruptRecord": "_corrupt",
 }
-_END_MARK = "_end_of_message"
 
 
 def stamp_ingestion(
@@ -70,19 +69,15 @@ def envelope_decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def json_parse(messages: DataFrame, shape: StructType | MapType) -> DataFrame:
     """Add `payload`: the `json_payload` text read in a shape, or null if it is not one object."""
-    # `from_json` overlooks text after the first value, and does not tell `null` from `{}`. So
-    # the text is parsed as the first element of an array, and an end mark must be the second.
-    is_struct = isinstance(shape, StructType)
-    element = StructType([*shape]).add(_END_MARK, "string") if is_struct else shape
-    wrapper = StructType().add("_message", ArrayType(element)).add("corrupt", "string")
-    wrapped = F.concat(F.lit('{"_message":['), "json_payload", F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    # `from_json` overlooks whatever follows the first value, and reads `null` like `{}`. Inside
+    # an array that has a known last element and a known key after it, both become visible.
+    wrapped = F.concat(F.lit('{"_values":['), "json_payload", F.lit(',null],"_ended":true}'))
+    wrapper = StructType().add("_values", ArrayType(shape)).add("_ended", "boolean")
+    parsed = F.from_json(wrapped, wrapper.add("_corrupt", "string"), _STRICT_JSON)
+    is_whole = F.col("_ended") & F.col("_corrupt").isNull() & (F.array_size("_values") == 2)
     # The generator keeps later filters from each getting their own copy of the parse.
-    parse_once = F.explode(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)))
-
-    first, second = (F.get("_parsed._message", index) for index in (0, 1))
-    is_whole = F.col("_parsed.corrupt").isNull() & second[_END_MARK].isNotNull()
-    payload = F.when(is_whole, first.dropFields(_END_MARK) if is_struct else first)
-    return messages.withColumn("_parsed", parse_once).withColumn("payload", payload).drop("_parsed")
+    once = messages.select("*", F.inline(F.array(parsed)))
+    return once.withColumn("payload", F.when(is_whole, F.get("_values", 0))).drop(*wrapper.names)
 
 
 def payload_fields(

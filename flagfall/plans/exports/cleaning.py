@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from flagfall.functions.csv_text import fit_record, join_cells
-from flagfall.functions.text import named
-from flagfall.operators.joins import lookup_join
 from flagfall.operators.projections import with_text_columns
 from flagfall.plans.exports.headers import file_headers, is_data, is_header
 from flagfall.schemas import TRIP_COLUMNS, text_schema
@@ -52,10 +50,8 @@ def clean_exports(spark: SparkSession, input_path: str, output_path: str) -> Dat
         accepted = _accepted(cleaning_report(spark, staged)).select(
             "file_id", header.alias("header_text"), F.size("clean_names").alias("width")
         )
-        kept = lookup_join(records.where(is_header() | is_data()), accepted, ["file_id"])
-        fitted = fit_record("line_text", F.col("width"))
-        text = F.when(is_header(), F.col("header_text")).otherwise(fitted)
-        write_csv_records(kept.withColumn("line_text", text), staged)
+        kept = records.where(is_header() | is_data())
+        write_csv_records(kept, accepted, staged, text=fit_record("line_text", F.col("width")))
 
     report = cleaning_report(spark, output_path)
     for file_id, clean_names, rejection, _ in report.toLocalIterator():
@@ -115,7 +111,7 @@ def _by_name(
     rows = reduce(line_up, (scan.fillna("") for scan in scans)).drop(PART_FOLDER)
 
     further = sorted(set(rows.columns) - {SOURCE_FOLDER, *TRIP_COLUMNS})
-    source = [named(SOURCE_FOLDER).alias(source_column)] if source_column else []
+    source = [F.col(SOURCE_FOLDER).alias(source_column)] if source_column else []
     return with_text_columns(rows, TRIP_COLUMNS).select(*source, *TRIP_COLUMNS, *further)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import floor_div
-from flagfall.functions.text import named
+from flagfall.functions.text import ColumnOrName, as_column
 from flagfall.operators.joins import lookup_join
 from flagfall.sources.csv_files import RECORDS_PER_FILE
 from flagfall.sources.files import Location
@@ -34,7 +34,8 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     `quotes_pair_up` is false, and each line is a record.
     """
     lines = materialize(_lines_by_block(spark, str(path)))
-    placed = lookup_join(lines, _block_states(lines), ["file_id", "block"])
+    blocks = _block_states(lines).withColumn("file_id", _relative_path(Location(spark, path)))
+    placed = lookup_join(lines, blocks, ["file_path", "block"])
 
     odd_before = F.col("odd_carried") + F.col("odd_before")
     is_whole = ((odd_before % 2 == 0) & (F.col("is_odd") == 0)) | ~F.col("quotes_pair_up")
@@ -52,24 +53,26 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
 
 
-def write_csv_records(records: DataFrame, path: str) -> None:
+def write_csv_records(
+    records: DataFrame, headers: DataFrame, path: str, text: ColumnOrName = "line_text"
+) -> None:
     """Add records to a folder as headed files, in order, in one job for all headers.
 
-    Each record comes with its file's header in `header_text`. A long file is written as several
-    parts, each of which begins with that header.
+    `headers` has the `header_text` of each `file_id` to write, and `text` may use its columns as
+    well as those of the records. A long file becomes several parts that each begin with the header.
     """
-    folders = {
-        LAYOUT_FOLDER: layout_id(F.col("header_text")),
-        SOURCE_FOLDER: F.col("file_id"),
-        PART_FOLDER: floor_div("line_no", RECORDS_PER_FILE),
-    }
-    part = list(map(named, folders))
-    is_first = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
-    heading = F.when(is_first & (F.col("line_no") != 0), F.col("header_text"))
-    text = F.concat_ws("\n", heading, "line_text")
-    headed = records.withColumns(folders).withColumn("text", text)
-    lines = headed.sortWithinPartitions(*part, "line_no").select(*part, "text")
-    lines.write.partitionBy(*folders).mode("append").text(path)
+    layouts = headers.withColumn(LAYOUT_FOLDER, layout_id(F.col("header_text")))
+    part_no = floor_div("line_no", RECORDS_PER_FILE)
+    placed = lookup_join(records, layouts, ["file_id"]).withColumns(
+        {SOURCE_FOLDER: F.col("file_id"), PART_FOLDER: part_no}
+    )
+    folders = [LAYOUT_FOLDER, SOURCE_FOLDER, PART_FOLDER]
+    is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("line_no")) == 1
+    heading = F.when(is_first, F.col("header_text"))
+    body = F.when(F.col("line_no") != 0, as_column(text))
+    lines = placed.withColumn("text", F.concat_ws("\n", heading, body))
+    ordered = lines.sortWithinPartitions(*folders, "line_no").select(*folders, "text")
+    ordered.write.partitionBy(*folders).mode("append").text(path)
 
 
 def layout_id(header_text: Column) -> Column:
@@ -81,14 +84,14 @@ def _lines_by_block(spark: SparkSession, path: str) -> DataFrame:
     """Each line, whether its quotes are odd, and how many such lines precede it in its block."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        _relative_file_path(Location(spark, path)).alias("file_id"),
+        "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_block_length").alias("block_bytes"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
         (quotes % 2).alias("is_odd"),
     )
-    in_block = Window.partitionBy("file_id", "block").orderBy("position")
+    in_block = Window.partitionBy("block", "file_path").orderBy("position")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A block of n bytes holds at most n + 1 lines, so these numbers ascend through the file.
     line_no = 2 * F.col("block") + F.row_number().over(in_block) - 1
@@ -98,20 +101,20 @@ def _lines_by_block(spark: SparkSession, path: str) -> DataFrame:
 
 def _block_states(lines: DataFrame) -> DataFrame:
     """For each block, the odd lines in the blocks before it, and the verdict on its file."""
-    blocks = lines.groupBy("file_id", "block", "block_bytes").agg(F.sum("is_odd").alias("odd"))
-    in_file = Window.partitionBy("file_id")
+    blocks = lines.groupBy("file_path", "block", "block_bytes").agg(F.sum("is_odd").alias("odd"))
+    in_file = Window.partitionBy("file_path")
     carried = F.sum("odd").over(in_file.orderBy("block")) - F.col("odd")
     within_one_cell = (F.col("odd_carried") % 2 == 1) & (F.col("odd") == 0)
     swallowed = F.sum(F.when(within_one_cell, F.col("block_bytes")).otherwise(0)).over(in_file)
     pair_up = (F.sum("odd").over(in_file) % 2 == 0) & (swallowed < _IMPLAUSIBLE_CELL_BYTES)
     return blocks.withColumn("odd_carried", carried).select(
-        "file_id", "block", "odd_carried", pair_up.alias("quotes_pair_up")
+        "file_path", "block", "odd_carried", pair_up.alias("quotes_pair_up")
     )
 
 
-def _relative_file_path(root: Location) -> Column:
+def _relative_path(root: Location) -> Column:
     while not root.is_folder():
         root = root.parent
     scheme_and_root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{root.depth}}}/"
-    relative_url = F.regexp_replace("_metadata.file_path", scheme_and_root, "")
+    relative_url = F.regexp_replace("file_path", scheme_and_root, "")
     return F.url_decode(F.replace(relative_url, F.lit("+"), F.lit("%2B")))

@@ -20,7 +20,7 @@ PAYLOADS = {
     '{"a": {"x": "\\u00e9"}, "b": [1, 2]}': ('{"x":"é"}', "[1,2]"),
     '{"A": "1", "z": 2}': (None, None),
     '{"a": "1", "a": "2", "b": "1", "b": null}': ("2", None),
-    '{"corrupt": "1", "a": "1"}': ("1", None),
+    '{"_corrupt": "1", "a": "1"}': ("1", None),
     " {}\n": (None, None),
 }
 NO_PAYLOADS = [None, b"", b'{"a": "\xff"}', "null", "nope", '"a"', "{'a': '1'}", '[{"a": "1"}]']
