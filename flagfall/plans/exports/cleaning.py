@@ -24,6 +24,7 @@ from flagfall.sources.csv_records import (
     PART_FOLDER,
     SOURCE_FOLDER,
     layout_id,
+    list_csv_files,
     read_csv_records,
     write_csv_records,
 )
@@ -45,8 +46,8 @@ def clean_exports(spark: SparkSession, input_path: str, output_path: str) -> Dat
     with replacing_folder(spark, output_path) as staged, work_scope(spark):
         records = read_csv_records(spark, input_path)
         header = join_cells("clean_names")
-        report = file_headers(records).withColumn("layout", layout_id(header))
-        report.write.parquet(f"{staged}/{_REPORT}")
+        files = file_headers(list_csv_files(spark, input_path), records).hint("rebalance")
+        files.withColumn("layout", layout_id(header)).write.parquet(f"{staged}/{_REPORT}")
         accepted = _accepted(cleaning_report(spark, staged)).select(
             "file_id", header.alias("header_text"), F.size("clean_names").alias("width")
         )

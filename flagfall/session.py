@@ -22,21 +22,29 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start a session, or return the running one. Master and sizing come from `spark-submit`."""
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     spark = builder.getOrCreate()
-    if is_local(spark):
-        # Spark's defaults suit a cluster. One machine needs fewer tasks, and lists files faster
-        # than it can start a job to list them.
-        local_defaults = {
-            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
-        }
-        for key, value in local_defaults.items():
-            spark.conf.set(key, spark.conf.get(key, None) or value)
+    for key, value in unset_settings(spark, local_settings(spark)).items():
+        spark.conf.set(key, value)
     return spark
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits one machine better than Spark's defaults: fewer tasks, and no listing jobs."""
+    if not is_local(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
+
+
+def unset_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of some settings for which the user has not chosen a value."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

@@ -1,13 +1,14 @@
 """CSV files of any size and any headers, as one row per record.
 
 Spark's CSV reader wants one header for all files, and gives a file with quoted line breaks to a
-single task. Raw exports meet neither condition, so they are handled as records with the columns
+single task. Raw exports differ in header and may be huge, so they are handled as rows of
 
 - `file_id`: the file that the record is in,
 - `line_no`: its place there, 0 for the header and then ascending, possibly with gaps,
 - `line_text`: the record without its closing line break.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     In a file with a stray quote that count means nothing: there the further column
     `quotes_pair_up` is false, and each line is a record.
     """
-    lines = materialize(_lines_by_block(spark, str(path)))
+    lines = materialize(_lines_by_block(spark, path))
     blocks = _block_states(lines).withColumn("file_id", _relative_path(Location(spark, path)))
     placed = lookup_join(lines, blocks, ["file_path", "block"])
 
@@ -53,6 +54,13 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
 
 
+def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_id` of every file under a path, including empty files, which have no records."""
+    paths = pa.array(_text_lines(spark, path).inputFiles(), pa.string())
+    files = spark.createDataFrame(pa.table({"file_path": paths}))
+    return files.select(_relative_path(Location(spark, path)).alias("file_id"))
+
+
 def write_csv_records(
     records: DataFrame, headers: DataFrame, path: str, text: ColumnOrName = "line_text"
 ) -> None:
@@ -80,10 +88,14 @@ def layout_id(header_text: Column) -> Column:
     return F.substring(F.sha2(header_text, 256), 1, 16)
 
 
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
+
+
 def _lines_by_block(spark: SparkSession, path: str) -> DataFrame:
     """Each line, whether its quotes are odd, and how many such lines precede it in its block."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    lines = _text_lines(spark, path).select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_block_length").alias("block_bytes"),

@@ -60,7 +60,7 @@ class FolderTopic(Topic):
     """A topic within a folder of Parquet records, for running without a broker.
 
     The folder may hold several topics. Publishing is atomic and takes each stream batch once.
-    Offsets are unique as long as one process publishes to the topic at a time.
+    Offsets are unique as long as the folder has one publisher at a time.
     """
 
     def __init__(
@@ -73,7 +73,9 @@ class FolderTopic(Topic):
         super().__init__(spark, name)
         self._log = ParquetTable(spark, path)
         self._max_files_per_batch = max_files_per_batch
-        self._ends: dict[int, int] | None = None
+        # The end of each partition, apart from the records that this object published last.
+        self._ends: dict[int, int] = {}
+        self._last_published: DataFrame | None = None
 
     def create(self) -> None:
         Location(self.spark, self._log.path).make_folder()
@@ -96,25 +98,30 @@ class FolderTopic(Topic):
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> int:
         if self._log.holds(batch):
             return 0
-        before, self._ends = self._ends, None
-        if before is None:
-            before = _end_offsets(self.read()) if self._log.exists() else {}
         # Each task extends the topic partition of its own number, so nothing is shuffled.
         partition = F.spark_partition_id()
-        ends = [before.get(number, 0) for number in range(max(before, default=0) + 1)]
-        end = F.zeroifnull(F.get(F.from_json(F.lit(json.dumps(ends)), "array<bigint>"), partition))
+        ends = F.from_json(F.lit(json.dumps(self._end_offsets())), "array<bigint>")
         position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         records = messages.select(
-            (end + position).alias("record_offset"),
+            (F.zeroifnull(F.get(ends, partition)) + position).alias("record_offset"),
             partition.cast("bigint").alias("record_partition"),
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("binary").alias("record_key"),
             "record_value",
             F.current_timestamp().alias("record_timestamp"),
         )
-        self._log.append(records, batch)
-        self._ends = before | _end_offsets(self._log.last_added())
-        return sum(self._ends.values()) - sum(before.values())
+        sent = Observation()
+        self._log.append(records.observe(sent, F.count("*").alias("messages")), batch)
+        self._last_published = self._log.last_added()
+        return sent.get["messages"]
+
+    def _end_offsets(self) -> list[int]:
+        """The next offset of each partition. Only a first publish has to look at the whole log."""
+        unseen, self._last_published = self._last_published, None
+        if self._log.exists():
+            records = self.read() if unseen is None else unseen
+            self._ends |= _offsets(records, F.max("record_offset") + 1)
+        return [self._ends.get(number, 0) for number in range(max(self._ends, default=-1) + 1)]
 
 
 class KafkaTopic(Topic):
@@ -168,9 +175,5 @@ def records_from_kafka(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(names).to(RECORD_SCHEMA)
 
 
-def _end_offsets(records: DataFrame) -> dict[int, int]:
-    return _offsets(records, F.max("record_offset") + 1)
-
-
 def _offsets(records: DataFrame, offset: Column) -> dict[int, int]:
     return dict(records.groupBy("record_partition").agg(offset).collect())

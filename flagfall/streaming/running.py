@@ -1,7 +1,6 @@
 """Starting, watching and stopping streams that write to tables exactly once."""
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cache
 from threading import Event
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from flagfall.session import session_settings
+from flagfall.session import local_settings, session_settings, unset_settings
 from flagfall.sources.files import Location
 from flagfall.sources.tables import Batch, Table
 from flagfall.sources.workspace import materialize, new_work_folder, work_scope
@@ -21,9 +20,11 @@ BatchHandler = Callable[[DataFrame, Batch], None]
 ProgressHandler = Callable[[list[StreamingQueryProgress]], None]
 
 _POLL_SECONDS = 0.2
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# In RocksDB, state may outgrow the executors' memory.
 _STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -77,7 +78,8 @@ def start_stored_batches(stream: DataFrame, handle: BatchHandler, run: StreamRun
     def handle_stored(rows: DataFrame, batch: Batch) -> None:
         handle(materialize(rows, spark), batch)
 
-    with _state_on_disk(spark):
+    # A query keeps the settings that it starts with.
+    with session_settings(spark, unset_settings(spark, _STATE_ON_DISK | local_settings(spark))):
         return start_batches(stream, handle_stored, run)
 
 
@@ -126,8 +128,3 @@ def _finished_after(query: StreamingQuery, batch_id: int) -> list[StreamingQuery
     reports = query.recentProgress if latest.batchId > batch_id + 1 else [latest]
     # An idle stream reports too, under the number of the batch that it is waiting for.
     return [each for each in reports if each.batchId > batch_id and "addBatch" in each.durationMs]
-
-
-def _state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep state in RocksDB, where it may outgrow memory, unless the session chose a store."""
-    return session_settings(spark, {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK)

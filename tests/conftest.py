@@ -3,6 +3,7 @@ import pytest
 from flagfall.session import build_session, session_settings
 from flagfall.sources.workspace import work_scope
 from tests.awkward import write_awkward_dataset
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -31,12 +32,7 @@ def spark(session):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small inputs take the paths of large ones: salted joins, and many slices and tasks."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -35,6 +35,11 @@ TABLES = (
     "trip_telemetry",
     "community_areas",
 )
+# Makes small inputs take the paths of large ones: salted joins, and many slices and tasks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 NOON = datetime(2024, 1, 10, 12, tzinfo=UTC)
 
 BRONZE_SCHEMA = (

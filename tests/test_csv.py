@@ -113,6 +113,7 @@ def test_cleaning_keeps_values_and_rejects_unusable_headers(spark, tmp_path, cap
         collision="Trip ID,Trip-ID\n1,2\n",
         unnamed="Trip ID,%\n1,2\n",
         headless="\n1,2\n",
+        empty="",
         stray_quote='Trip ID\n5" tall\n6\n',
     )
     report = clean_exports(spark, exports, tmp_path / "out")
@@ -122,6 +123,7 @@ def test_cleaning_keeps_values_and_rejects_unusable_headers(spark, tmp_path, cap
         "collision.csv": "repeated_name",
         "unnamed.csv": "empty_name",
         "headless.csv": "no_header",
+        "empty.csv": "no_header",
         "stray_quote.csv": "unpaired_quotes",
     }
     assert "Rejected collision.csv: repeated_name" in caplog.text
