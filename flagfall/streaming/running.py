@@ -1,5 +1,6 @@
 """Starting, watching and stopping streams that write to tables exactly once."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
@@ -20,6 +21,9 @@ BatchHandler = Callable[[DataFrame, Batch], None]
 ProgressHandler = Callable[[list[StreamingQueryProgress]], None]
 
 _POLL_SECONDS = 0.2
+_STOP_POLL_SECONDS = 0.002
+# The status that Spark gives a query while it runs a batch.
+_BATCH_UNDER_WAY = "Processing new data"
 # In RocksDB, state may outgrow the executors' memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -104,21 +108,25 @@ def follow(
 
     Once `stop` is set, the batch under way is finished and the stream is stopped.
     """
-    last_reported = -1
+    last_reported, has_ended = -1, False
     try:
-        while True:
-            stop_requested = stop is not None and stop.is_set()
+        while not has_ended:
+            if stop is not None and stop.is_set():
+                _stop_between_batches(query)
             has_ended = query.awaitTermination(_POLL_SECONDS)
-            if finished := _finished_after(query, last_reported):
+            if on_progress and (finished := _finished_after(query, last_reported)):
                 last_reported = finished[-1].batchId
-                if on_progress:
-                    on_progress(finished)
-            if has_ended:
-                return
-            if stop_requested and (finished or not query.status["isTriggerActive"]):
-                query.stop()
+                on_progress(finished)
     finally:
-        query.stop()
+        if query.isActive:
+            query.stop()
+
+
+def _stop_between_batches(query: StreamingQuery) -> None:
+    """If the next batch has begun all the same, it commits nothing and a restart repeats it."""
+    while query.isActive and query.status["message"] == _BATCH_UNDER_WAY:
+        time.sleep(_STOP_POLL_SECONDS)
+    query.stop()
 
 
 def _finished_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
