@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flagfall.functions.columns import ColumnOrName, as_column
 from flagfall.functions.numbers import DECIMAL_PATTERN, finite, safe_numeric_cast
-from flagfall.functions.text import ColumnOrName, as_column
 
 EARTH_RADIUS_M = 6_371_000.0
 

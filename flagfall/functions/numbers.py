@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flagfall.functions.text import ColumnOrName, as_column
+from flagfall.functions.columns import ColumnOrName, as_column
 
 DECIMAL_PATTERN = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 

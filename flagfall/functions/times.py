@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flagfall.functions.columns import ColumnOrName, as_column
 from flagfall.functions.numbers import floor_div
-from flagfall.functions.text import ColumnOrName, as_column
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS

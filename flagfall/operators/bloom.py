@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.text import all_of
+from flagfall.functions.columns import all_of
 
 _WORDS = [f"_word_{number}" for number in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)

@@ -7,7 +7,7 @@ plans short and lets the job outlive its executors. Edges have the columns `sour
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from flagfall.operators.joins import lookup_join
+from flagfall.operators.joins import SaltedRows, lookup_join
 from flagfall.sources.workspace import materialize, materialize_measured
 
 # Steps chained into one Spark job before the state is stored and tested for convergence.
@@ -49,7 +49,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     leaving = nodes.select(F.col("node").alias("source"), "weight_out")
     share = (F.col("weight") / F.col("weight_out")).alias("weight")
     shares = lookup_join(edges, leaving, ["source"]).select("source", "target", share)
-    moves = materialize(shares.unionByName(_weightless_loops(nodes)))
+    moves = _moves(shares, nodes)
 
     # Jumps bring every node the same, so each step adds 1 and the scores are scaled to a sum of 1
     # at the end. Starting a pass with the total that this inflow sustains speeds convergence.
@@ -78,11 +78,10 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     `edges` has one row per ordered pair of nodes, with a whole `weight` of at least 0. `hops` is
     the fewest edges among the paths of least distance.
     """
-    edges = materialize(edges.select("source", "target", "weight"))
     start = F.struct(F.lit(0).cast("bigint").alias("distance"), F.lit(0).alias("hops"))
     state = materialize(origins.select("node", start.alias("best")))
     nodes = edges.select(F.col("target").alias("node")).union(state.select("node")).distinct()
-    moves = materialize(edges.unionByName(_weightless_loops(nodes)))
+    moves = _moves(edges, nodes)
 
     distance = F.try_add("best.distance", "weight")
     hops = F.col("best.hops") + (F.col("source") != F.col("target")).cast("int")
@@ -100,16 +99,16 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
             return state.where(F.col("best").isNotNull()).select("node", "best.*")
 
 
-def _follow(state: DataFrame, moves: DataFrame) -> GroupedData:
-    """Each node's state sent along its moves, grouped by the node where it arrives."""
-    sent = moves.join(state.withColumnRenamed("node", "source"), "source")
-    return sent.groupBy(F.col("target").alias("node"))
+def _moves(edges: DataFrame, nodes: DataFrame) -> SaltedRows:
+    """The edges and a weightless loop at each node, which keeps it without an outer join."""
+    loops = nodes.selectExpr("node AS source", "node AS target", "0 AS weight")
+    return SaltedRows(materialize(edges.select(loops.columns).union(loops)), ["source"])
 
 
-def _weightless_loops(nodes: DataFrame) -> DataFrame:
-    """A move from each node to itself, so that a step keeps every node without an outer join."""
-    node = F.col("node")
-    return nodes.select(node.alias("source"), node.alias("target"), F.lit(0).alias("weight"))
+def _follow(state: DataFrame, moves: SaltedRows) -> GroupedData:
+    """Each node's state sent along its moves, grouped by the node where it arrives."""
+    sent = moves.join(state.withColumnRenamed("node", "source"))
+    return sent.groupBy(F.col("target").alias("node"))
 
 
 def _node_weights(edges: DataFrame) -> DataFrame:

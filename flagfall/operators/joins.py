@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from flagfall.operators.bloom import prefilter
-from flagfall.sources.workspace import materialize, materialize_measured
+from flagfall.sources.workspace import materialize_measured
 
 _FIELD_BYTES = 8
 # Salts are hashed to tasks, so a hot key needs many small portions to come out even.
@@ -20,7 +20,7 @@ def lookup_join(
     """Join rows to a lookup that has one row per key.
 
     The lookup is computed and measured first. It is broadcast if it is within the session's
-    `spark.sql.autoBroadcastJoinThreshold`, and joined with `salted_join` otherwise. `how` is
+    `spark.sql.autoBroadcastJoinThreshold`, and joined through `SaltedRows` otherwise. `how` is
     'inner', 'left', 'left_semi' or 'left_anti'.
     """
     stored, is_small = _measure(lookup)
@@ -28,32 +28,43 @@ def lookup_join(
         return rows.join(F.broadcast(stored), list(on), how)
     if how == "left_semi":
         rows = prefilter(rows, stored.select(*on).to(rows.select(*on).schema.toNullable()))
-    return salted_join(rows, stored, on, how)
+    # Going by the compressed size alone, Spark might broadcast the lookup after all.
+    return SaltedRows(rows, on).join(stored, how, strategy="merge")
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """A shuffle join that deals the rows of each hot key out over several tasks.
+class SaltedRows:
+    """Rows prepared for shuffle joins, with those of each hot key dealt out over several tasks.
 
     A key is hot if it holds more than half a task's fair share of the rows, so there are fewer
     hot keys than twice the number of tasks. Only their lookup rows are replicated.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    portion = sizes.agg(F.sum("_rows") / (2 * tasks * _MIN_SALTS)).scalar()
-    salts_needed = sizes.select(*on, F.ceil(F.col("_rows") / portion).alias("_salts"))
-    hot_keys = F.broadcast(materialize(salts_needed.where(F.col("_salts") > _MIN_SALTS)))
-
-    salts = F.coalesce("_salts", F.lit(1))
-    # A retried task must salt its rows as before, so the salt is a hash, not a random number.
-    # The task's number is part of it in order to spread exact copies of a row.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    dealt = rows.withColumn("_salt", spread).join(hot_keys, list(on), "left")
-    dealt = dealt.withColumn("_salt", F.pmod("_salt", salts)).drop("_salts")
-    copies = lookup.join(hot_keys, list(on), "left")
-    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self._rows, self._on = rows, list(on)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+        portion = sizes.agg(F.sum("_rows") / (2 * tasks * _MIN_SALTS)).scalar()
+        needed = sizes.select(*on, F.ceil(F.col("_rows") / portion).alias("_salts"))
+        hot_keys, measured = materialize_measured(
+            needed.where(F.col("_salts") > _MIN_SALTS), keys=F.count("*")
+        )
+        self._hot_keys = F.broadcast(hot_keys) if measured["keys"] else None
+
+    def join(self, lookup: DataFrame, how: str = "inner", strategy: str | None = None) -> DataFrame:
+        """The rows joined to a lookup that has one row per key. `strategy` is a join hint."""
+        rows, keys = self._rows, self._on
+        if self._hot_keys is not None:
+            salts = F.coalesce("_salts", F.lit(1))
+            # A retried task must salt its rows as before, so the salt is a hash and not random.
+            # The task's number is part of it in order to spread exact copies of a row.
+            hashed = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), "*"))
+            rows = self._salted(hashed, F.pmod("_salt", salts))
+            lookup = self._salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys = [*keys, "_salt"]
+        return rows.join(lookup.hint(strategy) if strategy else lookup, keys, how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(self._hot_keys, self._on, "left").withColumn("_salt", salt).drop("_salts")
 
 
 def _measure(lookup: DataFrame) -> tuple[DataFrame, bool]:

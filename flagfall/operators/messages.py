@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StringType, StructType
 
+from flagfall.functions.columns import named
 from flagfall.functions.numbers import finite
-from flagfall.functions.text import named
 from flagfall.functions.times import clock_instant, format_stamp, stamp_date
 from flagfall.operators.projections import struct_flatten
 from flagfall.schemas import (

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
+from flagfall.functions.columns import ColumnOrName
 from flagfall.functions.numbers import to_number, to_whole_number
-from flagfall.functions.text import ColumnOrName, is_filled
+from flagfall.functions.text import is_filled
 from flagfall.schemas import TYPED_TRIP_SCHEMA
 
 _READERS = {LongType(): to_whole_number, DoubleType(): to_number}

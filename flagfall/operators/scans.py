@@ -6,14 +6,19 @@ through a window over the whole group.
 """
 
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.text import ColumnOrName, as_column
+from flagfall.functions.columns import ColumnOrName, as_column
+from flagfall.functions.numbers import floor_div
 from flagfall.operators.joins import lookup_join
 from flagfall.sources.workspace import materialize
 
+_NONE: Mapping[str, ColumnOrName] = MappingProxyType({})
+_OFFSETS_PER_SLICE = 100_000
+
 
 def scan_groups(
     rows: DataFrame,
@@ -21,9 +26,9 @@ def scan_groups(
     by: Sequence[str],
     order_by: Sequence[str],
     slice_by: ColumnOrName,
-    sum_before: Mapping[str, ColumnOrName] = {},
-    max_before: Mapping[str, ColumnOrName] = {},
-    sum_of_group: Mapping[str, ColumnOrName] = {},
+    sum_before: Mapping[str, ColumnOrName] = _NONE,
+    max_before: Mapping[str, ColumnOrName] = _NONE,
+    sum_of_group: Mapping[str, ColumnOrName] = _NONE,
 ) -> DataFrame:
     """Add aggregates over the earlier rows of each row's group, or over the whole group.
 
@@ -43,6 +48,7 @@ def scan_groups(
         *(fold(fold(name)).over(earlier_slices).alias(name) for name, fold in running.items()),
         *(F.sum(F.sum(name)).over(group).alias(name) for name in sum_of_group),
     )
+    carried = carried.dropna(how="all", subset=[*running, *sum_of_group])
 
     # What a slice inherits goes ahead of its rows as one more row, so no join is needed.
     seeded = sliced.withColumn("_is_row", F.lit(True)).unionByName(
@@ -58,6 +64,11 @@ def scan_groups(
     return scanned.where("_is_row").drop("_is_row", "_slice")
 
 
+def slice_by_offset() -> Column:
+    """A slice of one topic partition. Offsets are unique there, which bounds its records."""
+    return floor_div("record_offset", _OFFSETS_PER_SLICE)
+
+
 def slice_evenly(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Add `slice_no`, which cuts the ordered rows into runs of similar length, and `position`.
 

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.columns import ColumnOrName
 from flagfall.functions.numbers import to_number_or_infinity
-from flagfall.functions.text import ColumnOrName, blank_to_null
+from flagfall.functions.text import blank_to_null
 from flagfall.operators.scans import number_rows
 from flagfall.schemas import (
     PARTITION_COLUMNS,

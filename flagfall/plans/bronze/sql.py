@@ -20,9 +20,9 @@ ALL_ROWS = f"SELECT * REPLACE ({_RECORD_TIME} AS kafka_record_timestamp) FROM br
 
 SHORT_TRIP_MILES = f"SELECT trip_miles FROM bronze_trips WHERE {is_short('trip_seconds')}"
 
-SHORT_TRIPS_BY_COMPANY = f"""
+SHORT_TRIPS_BY_COMPANY = """
 SELECT company, count(*) AS short_trips
-FROM bronze_trips WHERE {is_short("trip_seconds")}
+FROM bronze_trips WHERE TRY_CAST(trip_seconds AS DOUBLE) < 100
 GROUP BY company ORDER BY short_trips DESC, company NULLS FIRST
 """
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.text import all_of, digest, is_filled
+from flagfall.functions.columns import all_of
+from flagfall.functions.text import digest, is_filled
 from flagfall.operators.graphs import connected_components
 from flagfall.operators.joins import lookup_join
 from flagfall.sources.datasets import load

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.columns import all_of
 from flagfall.functions.geo import is_usable
 from flagfall.functions.numbers import to_number
-from flagfall.functions.text import all_of
 from flagfall.functions.times import to_time
 from flagfall.schemas import LONGEST_TRIP_SECONDS
 from flagfall.sources.datasets import load

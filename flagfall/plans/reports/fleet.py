@@ -7,8 +7,9 @@ sorts a whole taxi in one task or pairs its trips with each other.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.columns import ColumnOrName
 from flagfall.functions.numbers import to_number
-from flagfall.functions.text import ColumnOrName, is_filled
+from flagfall.functions.text import is_filled
 from flagfall.functions.times import HOUR_SECONDS, to_time, utc_date
 from flagfall.operators.projections import has_required_ids, select_once
 from flagfall.operators.scans import scan_groups, slice_evenly

@@ -3,14 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.numbers import floor_div
-from flagfall.operators.scans import number_rows
+from flagfall.operators.scans import number_rows, slice_by_offset
 from flagfall.schemas import POSITION_COLUMNS
 from flagfall.sources.datasets import load
 
 _LOG = ("topic", "record_partition")
-# Offsets are unique within a partition, so this bounds the records that one task has to order.
-_OFFSETS_PER_SLICE = 100_000
 
 
 def count_records(records: DataFrame) -> DataFrame:
@@ -38,7 +35,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     each slice are compared across the partition.
     """
     record = F.struct("record_offset", "record_timestamp").alias("record")
-    slice_no = floor_div("record_offset", _OFFSETS_PER_SLICE).alias("slice_no")
+    slice_no = slice_by_offset().alias("slice_no")
     sliced = records.select(*_LOG, slice_no, record)
 
     in_slice = Window.partitionBy(*_LOG, "slice_no").orderBy("record.record_offset")

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.columns import ColumnOrName, as_column
 from flagfall.functions.numbers import floor_div
-from flagfall.functions.text import ColumnOrName, as_column
 from flagfall.operators.joins import lookup_join
 from flagfall.sources.csv_files import RECORDS_PER_FILE
 from flagfall.sources.files import Location

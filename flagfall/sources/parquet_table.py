@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
-from flagfall.functions.text import named
+from flagfall.functions.columns import named
 from flagfall.sources.files import Location
 from flagfall.sources.tables import Batch, Partition, Table
 from flagfall.sources.workspace import new_work_folder

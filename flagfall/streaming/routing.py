@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flagfall.functions.numbers import floor_div
 from flagfall.functions.times import HOUR_SECONDS, stamp_instant, to_time
 from flagfall.operators.messages import bronze_rows, date_partitions, ingestion_date, payload_fields
 from flagfall.operators.projections import has_required_ids
-from flagfall.operators.scans import scan_groups
+from flagfall.operators.scans import scan_groups, slice_by_offset
 from flagfall.schemas import (
     BRONZE_COLUMNS,
     PARTITION_COLUMNS,
@@ -24,9 +23,6 @@ from flagfall.sources.topics import Topic
 from flagfall.sources.workspace import materialize
 from flagfall.streaming.running import StreamRun, fresh_run, start_stored_batches
 
-# Offsets are unique within a partition, so this bounds the records that one task has to order.
-_OFFSETS_PER_SLICE = 100_000
-
 
 def start_quarantined_ingest(
     topic: Topic, bronze: Table, quarantine: Table, run: StreamRun
@@ -85,7 +81,7 @@ def start_late_routing(
             with_marks(records),
             by=["record_partition"],
             order_by=["record_offset"],
-            slice_by=floor_div("record_offset", _OFFSETS_PER_SLICE),
+            slice_by=slice_by_offset(),
             max_before={"high_water": "ended_at"},
         )
         judged = materialize(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators import graphs
 from flagfall.operators.bloom import build_bloom_filter, prefilter, probe_bloom_filter
-from flagfall.operators.joins import lookup_join, salted_join
+from flagfall.operators.joins import SaltedRows, lookup_join
 from flagfall.operators.quantiles import median_value, percentile_value, rank_values
 from flagfall.operators.scans import number_rows, scan_groups, slice_evenly
 from flagfall.operators.versions import greatest_per_key
@@ -45,7 +45,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
 
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, as_if_large):
     rows = spark.range(30_000).withColumn("key", F.expr("if(id < 20000, 0, id)"))
-    joined = salted_join(rows, spark.range(30_000).toDF("key"), ["key"])
+    joined = SaltedRows(rows, ["key"]).join(spark.range(30_000).toDF("key"))
     sizes = joined.groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.sum("count"), F.max("count") < 9000).first() == (30_000, True)
 
