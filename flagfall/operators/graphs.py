@@ -26,8 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")
     )
     links = materialize(ends.where(F.col("node") != F.col("parent")).distinct())
-    while not _are_stars(links):
-        links = _small_star(_large_star(links))
+    # Most components of real data are stars from the start, and need not take part in any pass.
+    stars, tangled = _split_off_stars(links)
+    while not _unsettled_nodes(tangled).isEmpty():
+        tangled = _small_star(_large_star(tangled))
+    links = stars.unionByName(tangled)
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).select("node", F.col("parent").alias("component"))
 
@@ -138,9 +141,19 @@ def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether each node that has a parent takes part in no other link."""
+def _unsettled_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have a parent and some other link. Without any, all components are stars."""
     ends = links.unpivot([], ["node", "parent"], "role", "member")
-    has_parent = F.bool_or(F.col("role") == "node")
-    members = ends.groupBy("member").agg((has_parent & (F.count("*") > 1)).alias("unsettled"))
-    return members.where("unsettled").isEmpty()
+    is_unsettled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+    nodes = ends.groupBy(F.col("member").alias("node")).agg(is_unsettled.alias("is_unsettled"))
+    return nodes.where("is_unsettled").select("node")
+
+
+def _split_off_stars(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links of components that are already stars, and all other links."""
+    from_unsettled = lookup_join(links, _unsettled_nodes(links), ["node"], "left_semi")
+    both_ends = F.explode(F.array("node", "parent")).alias("parent")
+    involved = from_unsettled.select(both_ends, F.lit(True).alias("is_tangled")).distinct()
+    marked = lookup_join(links, involved, ["parent"], "left")
+    stars, tangled = marked.where(F.col("is_tangled").isNull()), marked.where("is_tangled")
+    return stars.select(links.columns), materialize(tangled.select(links.columns))

@@ -142,6 +142,17 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert bag(components) == bag(expected.items())
 
 
+def test_components_of_a_random_graph(spark, as_if_large):
+    random = Random(4)
+    edges = [tuple(random.sample(range(600), 2)) for _ in range(250)]
+    groups = {node: {node} for edge in edges for node in edge}
+    for first, second in edges:
+        joined = groups[first] | groups[second]
+        groups |= dict.fromkeys(joined, joined)
+    components = graphs.connected_components(frame(spark, edges, "source int, target int"))
+    assert bag(components) == bag((node, min(group)) for node, group in groups.items())
+
+
 def test_shortest_paths_prefer_less_distance_then_fewer_hops(spark):
     edges = [(step, step + 1, 1) for step in range(9)]
     edges += [(0, 9, 10), (0, 2, 2), (9, 0, 1), (20, 0, 1)]
