@@ -6,6 +6,7 @@ from flagfall.cli.job import BRONZE, CSV, RESULT, TOPIC, Commands, Job, optional
 from flagfall.plans.bronze import maintenance
 from flagfall.plans.bronze.backfill import add_missing_trips
 from flagfall.plans.bronze.browsing import extract_days, ingestion_days
+from flagfall.plans.bronze.quarantine import release_uncleaned
 from flagfall.plans.quality import rules
 from flagfall.plans.silver import trips
 from flagfall.plans.topic.typed_messages import publish_typed_trips
@@ -67,6 +68,12 @@ def file_undated(job: Job) -> None:
     job.show(maintenance.file_undated_rows(job.bronze()).orderBy(*PARTITION_COLUMNS))
 
 
+@commands.add(BRONZE, required("--quarantine", "path of the quarantine table"))
+def release(job: Job) -> None:
+    """Move quarantined messages to bronze if uncleaned keys were their only fault."""
+    print(f"{release_uncleaned(job.table(job.options.quarantine), job.bronze())} messages released")
+
+
 @commands.add(_ANY_TABLE)
 def retired_files(job: Job) -> None:
     """List the files that a Parquet table no longer uses, and that may be deleted."""

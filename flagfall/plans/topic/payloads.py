@@ -1,5 +1,7 @@
 """What messages hold beyond the fixed schema, and trips that it would lose."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,17 @@ def key_types(records: DataFrame) -> DataFrame:
     return seen.withColumn("in_schema", F.col("field_name").isin(*TEXT_COLUMNS))
 
 
-def recover_uncleaned(records: DataFrame) -> DataFrame:
-    """The trips whose messages have raw CSV headers for keys, and so reach bronze as nulls."""
+def recover_uncleaned(records: DataFrame, keep: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
+    """The trips whose messages have raw CSV headers for keys, and so reach bronze as nulls.
+
+    `keep` goes ahead of the 24 text fields. It may name the log position and the record time.
+    """
     trip_columns, raw_keys = F.lit(list(TRIP_COLUMNS)), F.map_keys("payload")
     payloads = json_parse(envelope_decode(records, POSITION_COLUMNS), ANY_KEYS)
     unread = payloads.where(~F.arrays_overlap(raw_keys, trip_columns))
     cleaned = _last_entry_first(unread, F.transform(raw_keys, snake_case))
     return cleaned.where(F.arrays_overlap("keys", trip_columns)).select(
-        *POSITION_COLUMNS, *(_value_of(F.lit(name)).alias(name) for name in TEXT_COLUMNS)
+        *keep, *(_value_of(F.lit(name)).alias(name) for name in TEXT_COLUMNS)
     )
 
 

@@ -94,6 +94,10 @@ class Location:
             if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
                 raise FileExistsError(str(target)) from error
             raise
+        # On a local disk, losing a race for the target's name moves the source into the target.
+        if (inside := target / self.name).exists():
+            inside.move_to(self)
+            raise FileExistsError(str(target))
 
     def remove(self) -> None:
         """Delete with all content. Only for paths that the running process created itself."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.operators.messages import bronze_rows
-from flagfall.plans.topic.log import audit_positions
 from flagfall.schemas import PARTITION_COLUMNS, POSITION_COLUMNS, RECORD_TIME
 from flagfall.sources.datasets import bronze_copy, trip_topic
 from flagfall.sources.files import Location
@@ -82,12 +81,6 @@ def ingest_from_timestamp(
     return bronze.read().select(*POSITION_COLUMNS, RECORD_TIME, "trip_id", "ingestion_date")
 
 
-def ingest_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which records of each partition a rewound ingest stored, repeated or passed over."""
-    records = trip_topic(spark, data_dir).read()
-    return audit_positions(records, ingest_from_timestamp(spark, data_dir))
-
-
 def ingest_with_new_fields(
     spark: SparkSession, data_dir: str, fields: Sequence[str] = ("vehicle_type", "shared_ride")
 ) -> DataFrame:

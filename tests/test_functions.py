@@ -4,6 +4,7 @@ import csv
 import io
 import math
 from datetime import UTC, date, datetime
+from decimal import Decimal, InvalidOperation
 from random import Random
 
 import pytest
@@ -90,6 +91,24 @@ def test_values(spark, function):
     assert dict(rows_of(values.select("value", function("value")))) == CASES[function]
 
 
+def test_random_text_reads_like_exact_decimals(spark):
+    def exactly(value):
+        try:
+            number = Decimal(value)
+        except InvalidOperation:
+            return None, None
+        is_whole = -(2**63) <= number < 2**63 and number == number.to_integral_value()
+        return float(number) if math.isfinite(number) else None, int(number) if is_whole else None
+
+    random, pieces = Random(6), ["0", "00", "1", "5", "922337203", "6854775807", *".e-+ "]
+    values = {"".join(random.choices(pieces, k=random.randint(1, 6))) for _ in range(30_000)}
+    values = {value for value in values if len(value.partition("e")[2]) < 12}
+    read = frame(spark, [(value,) for value in values], "value string").select(
+        "value", numbers.to_number("value"), numbers.to_whole_number("value")
+    )
+    assert [row for row in rows_of(read) if row[1:] != exactly(row[0])] == []
+
+
 def test_column_names_clean_like_header_cells():
     assert {name: clean_name(name) for name in HEADER_NAMES} == HEADER_NAMES
 

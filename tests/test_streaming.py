@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from flagfall.plans.bronze.quarantine import release_uncleaned
 from flagfall.plans.exports.loading import load_exports
 from flagfall.plans.steps.sending import sent_trips
 from flagfall.schemas import PARTITION_COLUMNS, STAMP
@@ -111,6 +112,20 @@ def test_the_known_trip_check_survives_a_failure(spark, tmp_path, awkward_dir):
     assert difference_from_sql(stream.table().read(), sql.KNOWN_TRIP_LABELS, awkward_dir) is None
 
 
+def test_an_interrupted_release_from_quarantine_is_completed(spark, tmp_path, monkeypatch):
+    uncleaned = {"Trip ID": "t1", "Taxi ID": "x", STAMP: NOON.isoformat()}
+    stream = Stream(spark, tmp_path, routing.start_quarantined_ingest, PARTITION_COLUMNS, ())
+    stream.run([record(0, uncleaned), record(1, uncleaned | {"Taxi ID": ""}), record(2, "nope")])
+    bronze, interrupted = stream.table(0), stream.table(1)
+    monkeypatch.setattr(interrupted, "rewrite", lambda *_: None)
+
+    quarantines = interrupted, stream.table(1), stream.table(1)
+    assert [release_uncleaned(quarantine, bronze) for quarantine in quarantines] == [1, 1, 0]
+    released = bronze.read().select("trip_id", "record_offset", "ingestion_date")
+    assert rows_of(released) == [("t1", 0, NOON.date())]
+    assert sorted(row.record_offset for row in stream.table(1).read().collect()) == [1, 2]
+
+
 def test_a_late_message_joins_two_sessions_across_midnight(spark, tmp_path):
     def seen(*times):
         return [record(round(time), {"taxi_id": "a"}, minutes(time)) for time in times]
