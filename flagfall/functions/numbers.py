@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.columns import ColumnOrName, as_column
 
-DECIMAL_PATTERN = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+DECIMAL_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+"
 
-# The usual form of a number. It is quicker to match, and too short to overflow a double.
-_PLAIN_NUMBER = r"\A-?+[0-9]{1,99}+(?:\.[0-9]*+)?+\z"
-_NUMBER = rf"\A *{DECIMAL_PATTERN} *\z"
+_NUMBER = rf"\A *+{DECIMAL_PATTERN} *+\z"
 _NUMBER_OR_INFINITY = rf"\A *(?:{DECIMAL_PATTERN}|[+-]?(?i:inf|infinity)) *\z"
 _INTEGER = r"\A *[+-]?\d++ *\z"
 _INTEGER_WITH_ZERO_FRACTION = r"\A *[+-]?\d++(?:\.0*+)? *\z"
+_ZERO = rf"\A(?={_NUMBER})[ +-]*+[0.]++(?!\d)"
+# No whole number within 64 bits has more than 19 significant digits, or needs a long exponent.
+_FEW_DIGITS = rf"\A(?={_NUMBER})[ +-]*+[0.]*+(?:\d\.?){{1,19}}+[0.]*+(?:[eE][+-]?0*\d{{1,4}})? *\z"
 
 
 def safe_numeric_cast(text: ColumnOrName) -> Column:
@@ -28,23 +29,28 @@ def safe_numeric_cast(text: ColumnOrName) -> Column:
 
 def finite(value: ColumnOrName) -> Column:
     """The double unchanged, or null if it is NaN or infinite."""
-    return F.when(F.abs(value) < math.inf, as_column(value))
+    # Only a finite value survives as a remainder. Unlike a comparison, this computes it just once.
+    return F.nanvl(as_column(value) % math.inf, F.lit(None))
 
 
 def to_number(text: ColumnOrName) -> Column:
     """The number as a double; null for '', 'n/a', '1,200', '$5.25', 'NaN' and infinities."""
-    text, value = as_column(text), safe_numeric_cast(text)
-    return F.when(text.rlike(_PLAIN_NUMBER), value).when(text.rlike(_NUMBER), finite(value))
+    return F.when(as_column(text).rlike(_NUMBER), finite(safe_numeric_cast(text)))
+
+
+def is_number_or_infinity(text: ColumnOrName) -> Column:
+    """Whether the text is a number, or 'inf' or 'infinity' in any case, signed or not."""
+    return as_column(text).rlike(_NUMBER_OR_INFINITY)
 
 
 def to_number_or_infinity(text: ColumnOrName) -> Column:
-    """Like `to_number`, but 'inf' and 'infinity' are read too, in any case, signed or not."""
-    return F.when(as_column(text).rlike(_NUMBER_OR_INFINITY), safe_numeric_cast(text))
+    """Like `to_number`, but infinities are read too."""
+    return F.when(is_number_or_infinity(text), safe_numeric_cast(text))
 
 
 def to_displayed_number(text: ColumnOrName) -> Column:
     """Like `to_number`, after dropping thousands separators and dollar signs."""
-    return to_number(F.translate(text, ",$", ""))
+    return to_number(F.replace(F.replace(text, F.lit(",")), F.lit("$")))
 
 
 def to_integer(text: ColumnOrName) -> Column:
@@ -59,26 +65,15 @@ def to_whole_number(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     before_point = F.substring_index(text, ".", 1).try_cast("bigint")
-    return F.when(text.rlike(_INTEGER_WITH_ZERO_FRACTION), before_point).when(
-        text.rlike(_NUMBER), _whole_value(F.trim(text))
+    written_out = text.try_cast("decimal(38,19)").cast("string")
+    if_whole = F.regexp_extract(written_out, r"\A(-?[1-9]\d*)\.0+\z", 1).try_cast("bigint")
+    return (
+        F.when(text.rlike(_INTEGER_WITH_ZERO_FRACTION), before_point)
+        .when(text.rlike(_FEW_DIGITS), if_whole)
+        .when(text.rlike(_ZERO), 0)
     )
 
 
 def floor_div(value: ColumnOrName, divisor: int) -> Column:
     """An integer divided by a positive one and rounded down, exactly."""
     return F.call_function("div", as_column(value) - F.pmod(value, divisor), F.lit(divisor))
-
-
-def _whole_value(number: Column) -> Column:
-    """Cut the fraction off a number of any form, and keep the result if no digit was lost."""
-    digits = _significant_digits(number)
-    truncated = number.try_cast("decimal(38,19)").try_cast("bigint")
-    # The range test comes first, so that an absurd exponent never reaches the decimal cast.
-    in_range = F.abs(safe_numeric_cast(number)).between(1.0, 1e19)
-    return F.when(digits == "", F.lit(0).cast("bigint")).when(
-        in_range, F.when(digits == _significant_digits(truncated.cast("string")), truncated)
-    )
-
-
-def _significant_digits(number: Column) -> Column:
-    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))

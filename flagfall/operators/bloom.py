@@ -35,19 +35,30 @@ def probe_bloom_filter(
     Give it one row per key: distinct keys spread evenly over the blocks.
     """
     (blocks,) = bloom_filter.select("_blocks").first() or (1,)
-    probed = _hashed(rows, key, blocks).join(bloom_filter, "_block", "left")
-    return probed.select(*rows.columns, F.coalesce(_all_bits_set(), F.lit(False)).alias(result))
+    return _probe(rows, key, bloom_filter, blocks).withColumnRenamed("_may_match", result)
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop most rows that match none of `keys`, without a shuffle, to spare later steps work.
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of `keys`, and those that certainly do not, without a shuffle.
 
-    Every matching row stays. The filter that is broadcast has a fixed size, so the more keys
-    there are, the more other rows stay too. The key columns must have equal names and types.
+    The filter that is broadcast has a fixed size, so the more keys there are, the more rows
+    without a match are among the first. The key columns must have equal names and types.
     """
     bloom_filter = F.broadcast(_filled_blocks(keys, _PREFILTER_BLOCKS))
-    probed = _hashed(rows, keys.columns, _PREFILTER_BLOCKS).join(bloom_filter, "_block")
-    return probed.where(_all_bits_set()).select(*rows.columns)
+    probed = _probe(rows, keys.columns, bloom_filter, _PREFILTER_BLOCKS)
+    possible, ruled_out = probed.where("_may_match"), probed.where("NOT _may_match")
+    return possible.drop("_may_match"), ruled_out.drop("_may_match")
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most rows that match none of `keys`, to spare later steps work. Every match stays."""
+    return split_by_keys(rows, keys)[0]
+
+
+def _probe(rows: DataFrame, key: Sequence[str], bloom_filter: DataFrame, blocks: int) -> DataFrame:
+    all_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits()))
+    probed = _hashed(rows, key, blocks).join(bloom_filter, "_block", "left")
+    return probed.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias("_may_match"))
 
 
 def _filled_blocks(keys: DataFrame, blocks: int) -> DataFrame:
@@ -65,7 +76,3 @@ def _bits() -> list[Column]:
     """A key's bit in each word, chosen by six bits of its hash."""
     places = (f"int(shiftright(_bits, {6 * number}) & 63)" for number in range(len(_WORDS)))
     return [F.expr(f"shiftleft(1L, {place})") for place in places]
-
-
-def _all_bits_set() -> Column:
-    return all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits()))

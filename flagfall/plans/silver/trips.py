@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.functions.times import date_of_time, stamp_instant
+from flagfall.operators.bloom import split_by_keys
 from flagfall.operators.joins import lookup_join
 from flagfall.operators.projections import has_required_ids, required_ids, typed_trips
 from flagfall.operators.versions import greatest_per_key
@@ -45,8 +46,9 @@ def import_silver(trips: DataFrame, silver: Table) -> None:
 def merge_into_silver(bronze: DataFrame, silver: Table) -> None:
     """Insert new trips, and update those for which bronze has a later stamp than the stored one.
 
-    Only partitions that hold one of the incoming trips are rewritten. The column `outcome` tells
-    how a row got into the table: 'inserted' or 'updated' by a merge, else 'kept' or null.
+    Only partitions that hold one of the incoming trips are rewritten, and their other rows are
+    copied without a shuffle. The column `outcome` tells how a row got into the table: 'inserted'
+    or 'updated' by a merge, else 'kept' or null.
     """
     incoming = typed_trips(bronze.where(has_required_ids()))
     silver.add_columns(SILVER_SCHEMA)
@@ -58,7 +60,8 @@ def merge_into_silver(bronze: DataFrame, silver: Table) -> None:
     )
 
     def merge(stored: DataFrame) -> DataFrame:
-        both = stored.select(*TYPED_COLUMNS, "outcome", F.lit(True).alias("is_stored")).unionByName(
+        contested, bystanders = split_by_keys(stored, incoming.select("trip_id"))
+        both = contested.withColumn("is_stored", F.lit(True)).unionByName(
             incoming.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
         )
         outcome = (
@@ -67,7 +70,8 @@ def merge_into_silver(bronze: DataFrame, silver: Table) -> None:
             .otherwise("inserted")
         )
         newest = _newest(both, "is_stored", was_stored=F.bool_or("is_stored"))
-        return silver.clustered(_dated(newest.select(*TYPED_COLUMNS, outcome.alias("outcome"))))
+        winners = _dated(newest.select(*TYPED_COLUMNS, outcome.alias("outcome")))
+        return silver.clustered(winners).unionByName(bystanders)
 
     silver.rewrite(silver.partitions_of(affected), merge)
 

@@ -7,28 +7,33 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.text import snake_case
 from flagfall.operators.messages import ANY_KEYS, envelope_decode, json_parse
-from flagfall.operators.projections import select_once
 from flagfall.schemas import POSITION_COLUMNS, RECORD_TIME, TEXT_COLUMNS, TRIP_COLUMNS
 from flagfall.sources.datasets import trip_topic
 
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+")'
-# The type of a JSON value by the first character of its text, once strings begin with an s.
-_TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
+# The type of a JSON value by the first character of its text, after `_mark_strings`.
+_TYPE_BY_INITIAL = {" ": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def key_types(records: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in the payloads: how often and when it was seen."""
-    # Parsed as text, "12" and 12 look alike. So every string, keys included, gets a mark first.
-    marked = F.regexp_replace("json_payload", _JSON_STRING, '"s$1')
-    payloads = json_parse(envelope_decode(records).withColumn("json_payload", marked), ANY_KEYS)
-    messages = _last_entry_first(payloads.dropna(subset="payload"), F.map_keys("payload"))
-    entries = messages.withColumn("key", F.explode(F.array_distinct("keys")))
-    json_type = _json_type(_value_of(F.col("key"))).alias("json_type")
-    seen = entries.groupBy(F.substr("key", F.lit(2)).alias("field_name"), json_type).agg(
+    marked = envelope_decode(records).withColumn("json_payload", _mark_strings("json_payload"))
+    payloads = json_parse(marked, ANY_KEYS)
+    # Nearly all messages share a few shapes, so these are counted first and taken apart after.
+    initials = F.transform(F.map_values("payload"), lambda value: F.substring(value, 1, 1))
+    shapes = _last_entry_first(payloads, F.map_keys("payload"), initials).groupBy("keys", "values")
+    counted = shapes.agg(
         F.count("*").alias("messages"),
         F.min(RECORD_TIME).alias("first_seen"),
         F.max(RECORD_TIME).alias("last_seen"),
     )
+    entries = counted.withColumn("key", F.explode(F.array_distinct("keys")))
+    json_type = _json_type(_value_of(F.col("key"))).alias("json_type")
+    seen = entries.groupBy(F.substr("key", F.lit(2)).alias("field_name"), json_type).agg(
+        F.sum("messages").alias("messages"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
     return seen.withColumn("in_schema", F.col("field_name").isin(*TEXT_COLUMNS))
 
 
@@ -40,7 +45,7 @@ def recover_uncleaned(records: DataFrame, keep: Sequence[str] = POSITION_COLUMNS
     trip_columns, raw_keys = F.lit(list(TRIP_COLUMNS)), F.map_keys("payload")
     payloads = json_parse(envelope_decode(records, POSITION_COLUMNS), ANY_KEYS)
     unread = payloads.where(~F.arrays_overlap(raw_keys, trip_columns))
-    cleaned = _last_entry_first(unread, F.transform(raw_keys, snake_case))
+    cleaned = _last_entry_first(unread, F.transform(raw_keys, snake_case), F.map_values("payload"))
     return cleaned.where(F.arrays_overlap("keys", trip_columns)).select(
         *keep, *(_value_of(F.lit(name)).alias(name) for name in TEXT_COLUMNS)
     )
@@ -56,21 +61,24 @@ def uncleaned_payload_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover_uncleaned(trip_topic(spark, data_dir).read())
 
 
-def _last_entry_first(payloads: DataFrame, keys: Column) -> DataFrame:
-    """A payload as `keys` and `values`, reversed so that a search finds the entry that counts."""
-    others = payloads.drop("json_payload", "payload").columns
-    values = F.map_values("payload")
-    return select_once(
-        payloads, *others, F.reverse(keys).alias("keys"), F.reverse(values).alias("values")
-    )
+def _mark_strings(json_text: str) -> Column:
+    """Put a space at the start of every string, keys included, or "12" would read just like 12."""
+    # Without escapes each quote opens or closes a string, and a space after a string is harmless.
+    at_every_quote = F.replace(json_text, F.lit('"'), F.lit('" '))
+    at_openings = F.regexp_replace(json_text, _JSON_STRING, '" $1')
+    return F.when(F.col(json_text).contains("\\"), at_openings).otherwise(at_every_quote)
+
+
+def _last_entry_first(payloads: DataFrame, keys: Column, values: Column) -> DataFrame:
+    """A payload's `keys` and `values`, reversed so that a search finds the entry that counts."""
+    return payloads.withColumns({"keys": F.reverse(keys), "values": F.reverse(values)})
 
 
 def _value_of(key: Column) -> Column:
     return F.get("values", (F.array_position("keys", key) - 1).cast("int"))
 
 
-def _json_type(marked_value: Column) -> Column:
-    initial = F.substring(marked_value, 1, 1)
+def _json_type(initial: Column) -> Column:
     json_type = F.when(initial.isNull(), "null")
     for character, name in _TYPE_BY_INITIAL.items():
         json_type = json_type.when(initial == character, name)

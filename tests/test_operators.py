@@ -9,7 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.operators import graphs
-from flagfall.operators.bloom import build_bloom_filter, prefilter, probe_bloom_filter
+from flagfall.operators.bloom import (
+    build_bloom_filter,
+    prefilter,
+    probe_bloom_filter,
+    split_by_keys,
+)
 from flagfall.operators.joins import SaltedRows, lookup_join
 from flagfall.operators.quantiles import median_value, percentile_value, rank_values
 from flagfall.operators.scans import number_rows, scan_groups, slice_evenly
@@ -133,6 +138,13 @@ def test_the_prefilter_keeps_every_match(spark):
     assert kept.count() < 5020
 
 
+def test_a_split_by_keys_puts_each_row_on_one_side(spark):
+    rows = frame(spark, skewed_rows(), "key string, place int, value int")
+    possible, ruled_out = split_by_keys(rows, frame(spark, [("hot",), ("z",)], "key string"))
+    assert bag(possible) + bag(ruled_out) == bag(rows)
+    assert {row.key for row in ruled_out.collect()} == {None, "a", "b"}
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = Random(2).sample(range(100, 228), 128)
     edges = [*zip(chain, chain[1:]), *((99, spoke) for spoke in range(50, 99))]
