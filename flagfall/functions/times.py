@@ -66,11 +66,14 @@ def format_stamp(instant: ColumnOrName) -> Column:
     return F.when(as_column(instant).isNotNull(), text)
 
 
+def with_zone(time: datetime) -> datetime:
+    """The time itself, taken as UTC if it names no zone."""
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def clock_instant(clock: datetime | None) -> Column:
     """A fixed time (UTC if it names no zone), or else the start of the running query or batch."""
-    if clock is None:
-        return F.current_timestamp()
-    return F.lit(clock if clock.tzinfo else clock.replace(tzinfo=UTC))
+    return F.current_timestamp() if clock is None else F.lit(with_zone(clock))
 
 
 def utc_date(instant: ColumnOrName) -> Column:

@@ -28,7 +28,7 @@ from flagfall.sources.csv_records import (
     read_csv_records,
     write_csv_records,
 )
-from flagfall.sources.files import Location, replacing_folder
+from flagfall.sources.files import Location, file_stream_reader, replacing_folder
 from flagfall.sources.workspace import work_scope
 
 logger = logging.getLogger(__name__)
@@ -89,10 +89,7 @@ def stream_cleaned(
     spark: SparkSession, cleaned_path: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Like `read_cleaned`, as a stream."""
-    reader = spark.readStream
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _by_name(spark, reader, str(cleaned_path), None)
+    return _by_name(spark, file_stream_reader(spark, max_files_per_batch), str(cleaned_path), None)
 
 
 def _by_name(

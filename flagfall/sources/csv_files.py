@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.schemas import text_schema
-from flagfall.sources.files import replacing_folder
+from flagfall.sources.files import file_stream_reader, replacing_folder
 
 # A file that may hold quoted line breaks is read by one task, so written files are kept small.
 RECORDS_PER_FILE = 500_000
@@ -49,9 +49,7 @@ def csv_stream(
     `columns` defaults to the header of a file that is already there.
     """
     columns = columns or csv_scan_raw(spark, path, multi_line=multi_line).columns
-    reader = spark.readStream.schema(text_schema(columns))
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = file_stream_reader(spark, max_files_per_batch).schema(text_schema(columns))
     return reader.options(**_same_header_options(multi_line)).csv(str(path)).fillna("")
 
 

@@ -12,9 +12,12 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 logger = logging.getLogger(__name__)
 
+_ANY_AGE = "36500d"
+
 
 class Location:
     """A file or folder, reached through Hadoop so that local and cluster paths work alike."""
@@ -107,6 +110,18 @@ class Location:
         return getattr(self._spark._jvm, name)
 
 
+def file_stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every file that appears in a folder.
+
+    By default Spark passes over files that are dated a week before one it has read, as copies of
+    old exports often are.
+    """
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
+
+
 @contextmanager
 def replacing_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a folder to write to, which takes the place of `path` once the block has succeeded.

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.times import clock_instant
+from flagfall.functions.times import clock_instant, with_zone
 from flagfall.schemas import RECORD_SCHEMA, TRIP_TOPIC
-from flagfall.sources.files import Location
+from flagfall.sources.files import Location, file_stream_reader
 from flagfall.sources.parquet_table import ParquetTable
 from flagfall.sources.tables import Batch
 
@@ -30,6 +30,9 @@ _KAFKA_RECORDS_PER_TASK = 500_000
 class Topic(ABC):
     """One named topic."""
 
+    # Whether `read_stream` also takes a time to start at, and finds it without reading the topic.
+    has_time_index = False
+
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
@@ -84,10 +87,9 @@ class FolderTopic(Topic):
         return self._log.read().where(F.col("topic") == self.name)
 
     def read_stream(self, start: Offsets | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
-        if self._max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._max_files_per_batch)
-        records = reader.parquet(self._log.path).where(F.col("topic") == self.name)
+        reader = file_stream_reader(self.spark, self._max_files_per_batch).schema(RECORD_SCHEMA)
+        log = reader.parquet(self._log.path, recursiveFileLookup=True)
+        records = log.where(F.col("topic") == self.name)
         if not start:
             return records
         # One row per topic partition, which this process already holds in memory.
@@ -130,6 +132,8 @@ class KafkaTopic(Topic):
     Publishing is at least once: a task or batch that is retried sends its messages again.
     """
 
+    has_time_index = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -145,18 +149,23 @@ class KafkaTopic(Topic):
         reader = self.spark.read.format("kafka").options(**self.read_options())
         return records_from_kafka(reader.load())
 
-    def read_stream(self, start: Offsets | None = None) -> DataFrame:
+    def read_stream(self, start: Offsets | datetime | None = None) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
         return records_from_kafka(reader.load())
 
-    def read_options(self, start: Offsets | None = None) -> dict[str, str]:
+    def read_options(self, start: Offsets | datetime | None = None) -> dict[str, str]:
         """The connector options for reading. A batch read ignores the limit per batch."""
         options = {
             **self._connection,
             "subscribe": self.name,
-            "startingOffsets": json.dumps({self.name: start}) if start else "earliest",
             "maxRecordsPerPartition": str(_KAFKA_RECORDS_PER_TASK),
         }
+        if isinstance(start, datetime):
+            options["startingTimestamp"] = str(round(with_zone(start).timestamp() * 1000))
+            # A partition without so late a record begins at its end.
+            options["startingOffsetsByTimestampStrategy"] = "latest"
+        else:
+            options["startingOffsets"] = json.dumps({self.name: start}) if start else "earliest"
         if self._max_records_per_batch:
             options["maxOffsetsPerTrigger"] = str(self._max_records_per_batch)
         return options

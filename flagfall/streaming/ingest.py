@@ -1,6 +1,7 @@
 """The bronze ingest: every record of the trip topic appended to a date-partitioned raw table."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -38,7 +39,10 @@ def start_ingest(
     - `keep_position` stores each record's partition and offset.
     - `strict` stops the stream at a stamp without a date, instead of filing it under no date.
     """
-    records = topic.read_stream(starting_offsets(topic, run.checkpoint, start_time))
+    if topic.has_time_index:
+        records = topic.read_stream(start_time)
+    else:
+        records = topic.read_stream(starting_offsets(topic, run.checkpoint, start_time))
     rows = bronze_rows(
         measure_records(records),
         extra_fields=extra_fields,
@@ -58,7 +62,10 @@ def starting_offsets(topic: Topic, checkpoint: str, start_time: datetime | None)
     if not saved.exists():
         if start_time is None or (folder / "metadata").exists():
             return None
-        saved.write_json(sorted(topic.offsets_at(start_time).items()))
+        # A crash while writing must not leave half a file for the restart to read.
+        draft = folder / f"_staged-{uuid.uuid4().hex}"
+        draft.write_json(sorted(topic.offsets_at(start_time).items()))
+        draft.move_to(saved)
     offsets = dict(saved.read_json())
     logger.info("The partitions of %s are read from these offsets: %s", topic.name, offsets)
     return offsets

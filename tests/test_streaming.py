@@ -1,6 +1,7 @@
 """Streams across batches, stops and failures. The messages are made up."""
 
 import logging
+import os
 from datetime import date
 from pathlib import Path
 from threading import Event
@@ -218,6 +219,20 @@ def test_a_stopped_replay_resumes_and_a_fresh_one_repeats(spark, tmp_path, caplo
     assert "ended after 6 messages" in caplog.text
 
 
+def test_a_file_that_arrives_with_an_old_date_is_replayed(spark, tmp_path):
+    def arrive(name, modified):
+        file = tmp_path / f"{name}.csv"
+        file.write_text(f"trip_id\n{name}\n")
+        os.utime(file, (modified.timestamp(),) * 2)
+        file.rename(tmp_path / "csv" / file.name)
+
+    (tmp_path / "csv").mkdir()
+    topic, run = FolderTopic(spark, tmp_path / "log"), StreamRun(tmp_path / "checkpoint", None)
+    for name, modified in (("recent", NOON), ("archived", NOON.replace(year=2013))):
+        arrive(name, modified)
+        assert Replay(csv_stream(spark, tmp_path / "csv"), topic, run).wait() == 1
+
+
 def test_loading_exports_twice_loads_them_once(spark, tmp_path):
     (tmp_path / "export.csv").write_text("Trip ID,Trip Seconds\nt1,60\n")
     topic = FolderTopic(spark, tmp_path / "log")
