@@ -4,15 +4,21 @@ Each runs until its result stops changing, and stores its state between passes,
 plans short and lets the job outlive its executors. Edges have the columns `source` and `target`.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.joins import SaltedRows, lookup_join
-from flagfall.sources.workspace import materialize, materialize_measured
+from flagfall.session import derived_session
+from flagfall.sources.workspace import materialize, materialize_counted, materialize_measured
 
 # Steps chained into one Spark job before the state is stored and tested for convergence.
 _RANK_STEPS_PER_PASS = 8
 _PATH_STEPS_PER_PASS = 4
+_EDGES_PER_TASK = 1_000_000
+# So few links are not worth further passes, and are joined up in one step.
+_FEW_LINKS = 2000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,12 +31,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")
     )
-    links = materialize(ends.where(F.col("node") != F.col("parent")).distinct())
-    # Most components of real data are stars from the start, and need not take part in any pass.
-    stars, tangled = _split_off_stars(links)
-    while not _unsettled_nodes(tangled).isEmpty():
-        tangled = _small_star(_large_star(tangled))
-    links = stars.unionByName(tangled)
+    tangled, count = materialize_counted(ends.where(F.col("node") != F.col("parent")).distinct())
+    finished = []
+    while count > _FEW_LINKS:
+        # Most components become stars early, and need not wait for the longest chain.
+        stars, others = _split_off_stars(tangled)
+        finished.append(stars)
+        tangled, count = materialize_counted(others)
+        if count > _FEW_LINKS:
+            tangled = _small_star(_large_star(tangled))
+    links = reduce(DataFrame.unionByName, finished, materialize(_stars_of_few(tangled)))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).select("node", F.col("parent").alias("component"))
 
@@ -41,7 +51,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     `edges` has one row per ordered pair of nodes, with a positive `weight`. From a node without
     outgoing edges the walker jumps to any node.
     """
-    edges = materialize(edges)
+    spark = edges.sparkSession
+    edges, edge_count = materialize_counted(edges)
+    stepping = _stepping_session(spark, edge_count)
     is_dead_end = F.col("weight_out") == 0
     nodes, graph = materialize_measured(
         _node_weights(edges), nodes=F.count("*"), dead_ends=F.count_if(is_dead_end)
@@ -52,12 +64,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     leaving = nodes.select(F.col("node").alias("source"), "weight_out")
     share = (F.col("weight") / F.col("weight_out")).alias("weight")
     shares = lookup_join(edges, leaving, ["source"]).select("source", "target", share)
-    moves = _moves(shares, nodes)
+    moves = _moves(shares, nodes, stepping)
 
     # Jumps bring every node the same, so each step adds 1 and the scores are scaled to a sum of 1
     # at the end. Starting a pass with the total that this inflow sustains speeds convergence.
     arriving = (1 + damping * F.sum(F.col("score") * F.col("weight"))).alias("score")
-    state = nodes.withColumn("score", F.lit(1.0))
+    state = materialize(nodes.withColumn("score", F.lit(1.0)), stepping)
     total, stranded = graph["nodes"], graph["dead_ends"]
     while True:
         scale = graph["nodes"] / (total - damping * (total - stranded))
@@ -72,7 +84,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         )
         total, stranded = measured["total"], measured["stranded"]
         if measured["change"] <= tolerance * total:
-            return state.select(*nodes.columns, (F.col("score") / total).alias("score"))
+            ranks = state.select(*nodes.columns, (F.col("score") / total).alias("score"))
+            return materialize(ranks, spark)
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -81,10 +94,12 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     `edges` has one row per ordered pair of nodes, with a whole `weight` of at least 0. `hops` is
     the fewest edges among the paths of least distance.
     """
+    spark = edges.sparkSession
+    stepping = _stepping_session(spark, edges.count())
     start = F.struct(F.lit(0).cast("bigint").alias("distance"), F.lit(0).alias("hops"))
-    state = materialize(origins.select("node", start.alias("best")))
-    nodes = edges.select(F.col("target").alias("node")).union(state.select("node")).distinct()
-    moves = _moves(edges, nodes)
+    state = materialize(origins.select("node", start.alias("best")), stepping)
+    nodes = edges.select(F.col("target").alias("node")).union(origins.select("node")).distinct()
+    moves = _moves(edges, nodes, stepping)
 
     distance = F.try_add("best.distance", "weight")
     hops = F.col("best.hops") + (F.col("source") != F.col("target")).cast("int")
@@ -99,13 +114,27 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         improved = F.count_if(~F.col("best").eqNullSafe(F.col("earlier")))
         state, measured = materialize_measured(reached, improved=improved)
         if not measured["improved"]:
-            return state.where(F.col("best").isNotNull()).select("node", "best.*")
+            return materialize(state.dropna(subset="best").select("node", "best.*"), spark)
+
 
+def _stepping_session(spark: SparkSession, edge_count: int) -> SparkSession:
+    """A session in which every step has the same tasks, as many as the graph needs.
+
+    One step's result is then partitioned as the next one's join needs it, the edges are shuffled
+    once for a whole pass, and the pass is planned once instead of after every step.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(edge_count // _EDGES_PER_TASK + 1),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    return derived_session(spark, settings)
 
-def _moves(edges: DataFrame, nodes: DataFrame) -> SaltedRows:
+
+def _moves(edges: DataFrame, nodes: DataFrame, stepping: SparkSession) -> SaltedRows:
     """The edges and a weightless loop at each node, which keeps it without an outer join."""
     loops = nodes.selectExpr("node AS source", "node AS target", "0 AS weight")
-    return SaltedRows(materialize(edges.select(loops.columns).union(loops)), ["source"])
+    return SaltedRows(materialize(edges.select(loops.columns).union(loops), stepping), ["source"])
 
 
 def _follow(state: DataFrame, moves: SaltedRows) -> GroupedData:
@@ -156,4 +185,29 @@ def _split_off_stars(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     involved = from_unsettled.select(both_ends, F.lit(True).alias("is_tangled")).distinct()
     marked = lookup_join(links, involved, ["parent"], "left")
     stars, tangled = marked.where(F.col("is_tangled").isNull()), marked.where("is_tangled")
-    return stars.select(links.columns), materialize(tangled.select(links.columns))
+    return stars.select(links.columns), tangled.select(links.columns)
+
+
+def _stars_of_few(links: DataFrame) -> DataFrame:
+    """The stars that at most `_FEW_LINKS` links make.
+
+    Each node is labelled with its rank. Link by link, the greater of the labels at the two ends
+    is then replaced everywhere by the lesser.
+    """
+    nodes = F.col("nodes")
+
+    def ranks(some_nodes: Column) -> Column:
+        return F.transform(some_nodes, lambda node: F.array_position(nodes, node) - 1)
+
+    def relabel(labels: Column, link: Column) -> Column:
+        ends = labels[link[0]], labels[link[1]]
+        greater, lesser = F.greatest(*ends), F.least(*ends)
+        return F.transform(labels, lambda label: F.when(label == greater, lesser).otherwise(label))
+
+    def star_link(node: Column, label: Column) -> Column:
+        return F.struct(node.alias("node"), nodes[label].alias("parent"))
+
+    gathered = links.agg(F.collect_list(F.array("node", "parent")).alias("links"))
+    graph = gathered.withColumn("nodes", F.sort_array(F.array_distinct(F.flatten("links"))))
+    labels = F.aggregate(F.transform("links", ranks), ranks(nodes), relabel)
+    return graph.select(F.inline(F.zip_with(nodes, labels, star_link))).where("node <> parent")

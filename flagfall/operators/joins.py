@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from flagfall.operators.bloom import prefilter
-from flagfall.sources.workspace import materialize_measured
+from flagfall.sources.workspace import materialize_counted, materialize_measured
 
 _FIELD_BYTES = 8
 # Salts are hashed to tasks, so a hot key needs many small portions to come out even.
@@ -45,10 +45,8 @@ class SaltedRows:
         sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
         portion = sizes.agg(F.sum("_rows") / (2 * tasks * _MIN_SALTS)).scalar()
         needed = sizes.select(*on, F.ceil(F.col("_rows") / portion).alias("_salts"))
-        hot_keys, measured = materialize_measured(
-            needed.where(F.col("_salts") > _MIN_SALTS), keys=F.count("*")
-        )
-        self._hot_keys = F.broadcast(hot_keys) if measured["keys"] else None
+        hot_keys, count = materialize_counted(needed.where(F.col("_salts") > _MIN_SALTS))
+        self._hot_keys = F.broadcast(hot_keys) if count else None
 
     def join(self, lookup: DataFrame, how: str = "inner", strategy: str | None = None) -> DataFrame:
         """The rows joined to a lookup that has one row per key. `strategy` is a join hint."""

@@ -14,7 +14,7 @@ from flagfall.operators.projections import with_text_columns
 from flagfall.schemas import BRONZE_COLUMNS, RECORD_TIME, STAMP, TRIP_COLUMNS
 from flagfall.sources.datasets import FIXED_CLOCK, bronze_copy, load
 from flagfall.sources.tables import Table
-from flagfall.sources.workspace import materialize_measured
+from flagfall.sources.workspace import materialize_counted
 
 
 def reconcile(source: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -54,11 +54,11 @@ def add_missing_trips(source: DataFrame, bronze: Table, clock: datetime | None =
     clock = clock or datetime.now(UTC)
     landed = prefilter(bronze.read().select("trip_id"), _ids(source)).distinct()
     missing = lookup_join(_identified_text(source), landed, ["trip_id"], "left_anti").distinct()
-    missing, measured = materialize_measured(missing, count=F.count("*"))
-    if measured["count"]:
+    missing, count = materialize_counted(missing)
+    if count:
         stamped = stamp_ingestion(missing, clock).withColumn(RECORD_TIME, clock_instant(clock))
         bronze.append(date_partitions(ingestion_date(stamped)).select(*BRONZE_COLUMNS))
-    return measured["count"]
+    return count
 
 
 def source_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

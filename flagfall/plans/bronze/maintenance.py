@@ -1,49 +1,43 @@
 """Upkeep of a bronze table: compaction, retention, and filing rows that have no date.
 
-Each job makes one atomic change, touches only the partitions that need it, and does nothing when
-run again. Each returns a report on what it did.
+Each job changes the table atomically, touches only the partitions that need it, and does nothing
+when run again. Each returns a report on what it did.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.times import utc_date
-from flagfall.operators.joins import lookup_join
 from flagfall.operators.messages import date_partitions
 from flagfall.schemas import PARTITION_COLUMNS, RECORD_TIME
 from flagfall.sources.datasets import bronze_copy
-from flagfall.sources.tables import Table
+from flagfall.sources.tables import Partition, Table, partition_condition
 from flagfall.sources.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+_PARTITIONS_PER_COMMIT = 100
+
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge the small files of any table. Returns `files_before` and `files_after` per partition.
 
     A partition below the target size ends up in one file. A larger one is left alone while its
-    files average half the target, and is otherwise rewritten by as many tasks as it needs files.
+    files average half the target, and is otherwise rewritten without a shuffle, by as many tasks
+    as it needs files. Partitions are committed in groups, so an interrupted run keeps its work.
     """
     keys = table.partition_by
     needed = F.greatest(F.ceil(F.sum("file_bytes") / target_bytes), F.lit(1))
     files = table.data_files().groupBy(*keys)
     before = materialize(files.agg(F.count("*").alias("files_before"), needed.alias("_files")))
     crowded = before.where(F.col("files_before") >= 2 * F.col("_files"))
-    # The constant keeps the key valid for a table without partitions.
-    partition = F.struct(F.lit(0).alias("table"), *keys).alias("_partition")
-
-    def merged(rows: DataFrame) -> DataFrame:
-        tasks = crowded.agg(F.sum("_files")).first()[0]
-        spread = F.xxhash64(F.spark_partition_id(), "*").alias("_spread")
-        sizes = crowded.select(partition, "_files")
-        sized = lookup_join(rows.select("*", partition, spread), sizes, ["_partition"])
-        dealt = sized.repartition(tasks, "_partition", F.pmod("_spread", "_files"))
-        return dealt.drop("_partition", "_spread", "_files")
-
-    if partitions := table.partitions_of(crowded):
-        table.rewrite(partitions, merged)
+    wanted = [(tuple(row[: len(keys)]), row["_files"]) for row in crowded.collect()]
+    for first in range(0, len(wanted), _PARTITIONS_PER_COMMIT):
+        _merge_files(table, dict(wanted[first : first + _PARTITIONS_PER_COMMIT]))
     after = table.data_files().groupBy(*keys).agg(F.count("*").alias("files_after"))
     return _side_by_side(keys, before.drop("_files"), after)
 
@@ -115,6 +109,22 @@ def bronze_undated_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_undated_rows(bronze_copy(spark, data_dir))
 
 
+def _merge_files(table: Table, files: Mapping[Partition, int]) -> None:
+    """Rewrite some partitions in one commit, each into at most the given number of files."""
+    keys = table.partition_by
+    large = {partition: count for partition, count in files.items() if count > 1}
+
+    def merged(rows: DataFrame) -> DataFrame:
+        small = rows.where(f"NOT ({partition_condition(keys, large)})")
+        branches = (
+            rows.where(partition_condition(keys, [partition])).coalesce(count)
+            for partition, count in large.items()
+        )
+        return reduce(DataFrame.union, branches, small.repartition(len(files), *keys))
+
+    table.rewrite(files.keys(), merged)
+
+
 def _side_by_side(keys: list[str], left: DataFrame, right: DataFrame) -> DataFrame:
     """The counts of both sides summed per key, 0 where a side lacks it. Null is a key too."""
     both = left.unionByName(right, allowMissingColumns=True)

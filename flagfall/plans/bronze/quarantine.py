@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from flagfall.functions.times import stamp_instant
 from flagfall.operators.bloom import prefilter
 from flagfall.operators.messages import date_partitions, ingestion_date
-from flagfall.operators.projections import has_required_ids
+from flagfall.operators.projections import has_required_ids, select_once
 from flagfall.plans.topic.payloads import recover_uncleaned
 from flagfall.schemas import BRONZE_COLUMNS, POSITION_COLUMNS, RECORD_TIME, STAMP
 from flagfall.sources.tables import Table
-from flagfall.sources.workspace import materialize_measured
+from flagfall.sources.workspace import materialize_counted
 
 
 def release_uncleaned(quarantine: Table, bronze: Table) -> int:
@@ -21,10 +21,9 @@ def release_uncleaned(quarantine: Table, bronze: Table) -> int:
     unread = quarantine.read().where(F.col("verdict") == "no_trip_fields")
     records = unread.withColumnRenamed(RECORD_TIME, "record_timestamp")
     recovered = recover_uncleaned(records, keep=[*POSITION_COLUMNS, RECORD_TIME])
-    usable, measured = materialize_measured(
-        recovered.where(has_required_ids() & stamp_instant(STAMP).isNotNull()), count=F.count("*")
-    )
-    if measured["count"]:
+    is_usable = has_required_ids() & stamp_instant(STAMP).isNotNull()
+    usable, count = materialize_counted(select_once(recovered, "*").where(is_usable))
+    if count:
         released = usable.select(*POSITION_COLUMNS)
         present = prefilter(bronze.read().select(*POSITION_COLUMNS), released)
         new = date_partitions(ingestion_date(usable.join(present, released.columns, "left_anti")))
@@ -32,4 +31,4 @@ def release_uncleaned(quarantine: Table, bronze: Table) -> int:
         quarantine.rewrite(
             quarantine.partitions(), lambda held: held.join(released, released.columns, "left_anti")
         )
-    return measured["count"]
+    return count

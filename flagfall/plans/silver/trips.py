@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.functions.times import date_of_time, stamp_instant
-from flagfall.operators.bloom import split_by_keys
-from flagfall.operators.joins import lookup_join
+from flagfall.operators.bloom import prefilter, split_by_keys
 from flagfall.operators.projections import has_required_ids, required_ids, typed_trips
 from flagfall.operators.versions import greatest_per_key
 from flagfall.schemas import RECORD_TIME, STAMP, TEXT_COLUMNS, TYPED_COLUMNS, TYPED_TRIP_SCHEMA
@@ -51,16 +50,14 @@ def merge_into_silver(bronze: DataFrame, silver: Table) -> None:
     or 'updated' by a merge, else 'kept' or null.
     """
     incoming = typed_trips(bronze.where(has_required_ids()))
+    incoming_ids = incoming.select("trip_id")
     silver.add_columns(SILVER_SCHEMA)
-    affected = lookup_join(
-        silver.read().select("trip_id", *silver.partition_by),
-        incoming.select("trip_id").distinct(),
-        ["trip_id"],
-        "left_semi",
-    )
+    candidates = prefilter(silver.read().select("trip_id", *silver.partition_by), incoming_ids)
+    # Neither side has a trip twice, so this join has no hot key.
+    affected = candidates.join(incoming_ids.distinct().hint("merge"), "trip_id", "left_semi")
 
     def merge(stored: DataFrame) -> DataFrame:
-        contested, bystanders = split_by_keys(stored, incoming.select("trip_id"))
+        contested, bystanders = split_by_keys(stored, incoming_ids)
         both = contested.withColumn("is_stored", F.lit(True)).unionByName(
             incoming.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
         )

@@ -22,6 +22,7 @@ from flagfall.sources.workspace import materialize
 # The folder levels of written files. The hyphens keep them apart from any snake_case column.
 LAYOUT_FOLDER, SOURCE_FOLDER, PART_FOLDER = "csv-layout", "csv-source", "csv-part"
 
+_RECORD_COLUMNS = ("file_id", "line_no", "line_text", "quotes_pair_up")
 # Quoted text of this length lies between two stray quotes; it is not a cell.
 _IMPLAUSIBLE_CELL_BYTES = 64 * 2**20
 
@@ -30,27 +31,22 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of all files under a path. `file_id` is a file's path relative to it.
 
     Files are read as lines, in blocks. A line with an odd number of quotes opens or closes a
-    record of several lines, so counting such lines tells which record every line belongs to.
+    record of several lines, and only the lines of such records are shuffled to be joined up.
     In a file with a stray quote that count means nothing: there the further column
     `quotes_pair_up` is false, and each line is a record.
     """
-    lines = materialize(_lines_by_block(spark, path))
-    blocks = _block_states(lines).withColumn("file_id", _relative_path(Location(spark, path)))
-    placed = lookup_join(lines, blocks, ["file_path", "block"])
-
-    odd_before = F.col("odd_carried") + F.col("odd_before")
-    is_whole = ((odd_before % 2 == 0) & (F.col("is_odd") == 0)) | ~F.col("quotes_pair_up")
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    joined = (
-        placed.where(~is_whole)
-        .groupBy("file_id", "quotes_pair_up", floor_div(odd_before, 2).alias("record"))
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.array_join(pieces["line_text"], "\n").alias("line_text"),
-        )
-        .drop("record")
-    )
-    records = placed.where(is_whole).select(*joined.columns).unionByName(joined)
+    lines = _numbered_lines(spark, path)
+    is_edge = F.col("is_odd") & F.col("quotes_pair_up")
+    odd_in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line_no"))
+    record = floor_div(F.col("odd_before") + odd_in_block - 1, 2).alias("record")
+    pieces = materialize(lines.where(is_edge).select(*_RECORD_COLUMNS, record))
+    whole = lines.where(~is_edge).select(*_RECORD_COLUMNS)
+    between = _lines_between(pieces)
+    if not between.isEmpty():
+        marked = lookup_join(whole, between, ["file_id", "line_no"], "left")
+        whole = marked.where("record IS NULL").drop("record")
+        pieces = pieces.unionByName(materialize(marked.where("record IS NOT NULL")))
+    records = whole.unionByName(_join_lines(pieces))
     return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
 
 
@@ -92,36 +88,64 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
 
 
-def _lines_by_block(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, whether its quotes are odd, and how many such lines precede it in its block."""
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its `line_no`, whether its quotes are odd, and the state of its block."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = _text_lines(spark, path).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_block_length").alias("block_bytes"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-        (quotes % 2).alias("is_odd"),
+    # Stored, because another scan might cut the files into other blocks.
+    lines = materialize(
+        _text_lines(spark, path).select(
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_block_length").alias("block_bytes"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+            (quotes % 2 == 1).alias("is_odd"),
+        )
     )
-    in_block = Window.partitionBy("block", "file_path").orderBy("position")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # A block of n bytes holds at most n + 1 lines, so these numbers ascend through the file.
-    line_no = 2 * F.col("block") + F.row_number().over(in_block) - 1
-    odd_before = F.sum("is_odd").over(so_far) - F.col("is_odd")
-    return lines.withColumns({"line_no": line_no, "odd_before": odd_before}).drop("position")
+    blocks = _block_states(lines).withColumn("file_id", _relative_path(Location(spark, path)))
+    placed = lookup_join(lines, blocks, ["file_path", "block"])
+    return placed.withColumn("line_no", F.col("position") + F.col("shift"))
 
 
 def _block_states(lines: DataFrame) -> DataFrame:
-    """For each block, the odd lines in the blocks before it, and the verdict on its file."""
-    blocks = lines.groupBy("file_path", "block", "block_bytes").agg(F.sum("is_odd").alias("odd"))
+    """Per block: the `shift` from position to line, the odd lines before, its file's verdict."""
+    blocks = lines.groupBy("file_path", "block", "block_bytes").agg(
+        F.count("*").alias("lines"),
+        F.count_if("is_odd").alias("odd"),
+        F.max("position").alias("last_position"),
+    )
     in_file = Window.partitionBy("file_path")
-    carried = F.sum("odd").over(in_file.orderBy("block")) - F.col("odd")
-    within_one_cell = (F.col("odd_carried") % 2 == 1) & (F.col("odd") == 0)
+    so_far = in_file.orderBy("block")
+    carried = blocks.withColumns(
+        {
+            "shift": F.sum("lines").over(so_far) - 1 - F.col("last_position"),
+            "odd_before": F.sum("odd").over(so_far) - F.col("odd"),
+        }
+    )
+    within_one_cell = (F.col("odd_before") % 2 == 1) & (F.col("odd") == 0)
     swallowed = F.sum(F.when(within_one_cell, F.col("block_bytes")).otherwise(0)).over(in_file)
     pair_up = (F.sum("odd").over(in_file) % 2 == 0) & (swallowed < _IMPLAUSIBLE_CELL_BYTES)
-    return blocks.withColumn("odd_carried", carried).select(
-        "file_path", "block", "odd_carried", pair_up.alias("quotes_pair_up")
+    return carried.select(
+        "file_path", "block", "shift", "odd_before", pair_up.alias("quotes_pair_up")
+    )
+
+
+def _lines_between(edges: DataFrame) -> DataFrame:
+    """The `record` of each line that lies between an opening and a closing one."""
+    spans = edges.groupBy("file_id", "record").agg(
+        (F.min("line_no") + 1).alias("first"), (F.max("line_no") - 1).alias("last")
+    )
+    line_no = F.explode(F.sequence("first", "last")).alias("line_no")
+    return spans.where("first <= last").select("file_id", line_no, "record")
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    records = lines.groupBy("file_id", "quotes_pair_up", "record").agg(
+        F.min("line_no").alias("line_no"),
+        F.array_join(in_order["line_text"], "\n").alias("line_text"),
     )
+    return records.drop("record")
 
 
 def _relative_path(root: Location) -> Column:

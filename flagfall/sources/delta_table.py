@@ -1,7 +1,6 @@
 """Tables in Delta Lake. The session must have the Delta connector and its SQL extension."""
 
-from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from flagfall.session import session_settings
 from flagfall.sources.files import Location
-from flagfall.sources.tables import Batch, Partition, Table
+from flagfall.sources.tables import Batch, Partition, Table, partition_condition
 
 # The session settings that Delta Lake asks for.
 DELTA_SETTINGS = {
@@ -69,15 +68,3 @@ class DeltaTable(Table):
         if batch:
             writer = writer.options(txnAppId=batch.stream_id, txnVersion=batch.number)
         return writer
-
-
-def partition_condition(columns: Sequence[str], partitions: Collection[Partition]) -> str:
-    """A SQL condition that holds exactly for the rows of the given partitions."""
-
-    def equals(name: str, value: date | int | None) -> str:
-        if value is None:
-            return f"`{name}` IS NULL"
-        return f"`{name}` <=> " + (f"DATE'{value}'" if isinstance(value, date) else f"{value:d}")
-
-    each = (" AND ".join(map(equals, columns, values)) or "TRUE" for values in partitions)
-    return " OR ".join(f"({condition})" for condition in each) or "FALSE"

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from flagfall.session import is_local
 from flagfall.sources.files import Location
@@ -60,6 +61,12 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows in the same pass."""
+    stored, measured = materialize_measured(rows, rows_stored=F.count("*"))
+    return stored, measured["rows_stored"]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

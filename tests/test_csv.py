@@ -105,6 +105,13 @@ def test_records_are_put_together_across_block_boundaries(spark, tmp_path, line_
     assert ordered == [("one export+1.csv", list(row)) for row in rows]
 
 
+def test_records_are_numbered_by_their_first_line(spark, tmp_path):
+    write_files(tmp_path, export="a\n" + "plain\n" * 40 + '"one\ntwo\nthree"\n"x\ny"\nlast')
+    with session_settings(spark, SMALL_BLOCKS):
+        records = read_csv_records(spark, tmp_path)
+    assert sorted(row.line_no for row in records.collect()) == [*range(42), 44, 46]
+
+
 def test_cleaning_keeps_values_and_rejects_unusable_headers(spark, tmp_path, caplog):
     exports = write_files(
         tmp_path / "raw",

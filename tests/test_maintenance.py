@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall.plans.bronze import maintenance
 from flagfall.plans.bronze.backfill import add_missing_trips
 from flagfall.plans.bronze.maintenance import (
     compact,
@@ -65,6 +66,27 @@ def test_a_large_partition_is_compacted_into_several_files(spark):
     assert table.read().agg(F.count("*"), F.count_distinct("id")).first() == (40_000, 40_000)
 
 
+def test_an_interrupted_compaction_keeps_its_rows_and_its_work(spark, monkeypatch):
+    def commit_then_fail(*arguments):
+        type(table).rewrite(table, *arguments)
+        raise RuntimeError("lost")
+
+    table = work_table(spark, "mixed", ["day"])
+    days = "CASE WHEN id % 100 = 0 THEN 1 WHEN id % 100 = 1 THEN NULL ELSE 2 END AS day"
+    table.append(spark.range(0, 40_000, 1, 10).selectExpr("id", "sha1(string(id)) AS text", days))
+    before, size = bag(table.read()), table.data_files().agg(F.sum("file_bytes")).first()[0]
+    monkeypatch.setattr(maintenance, "_PARTITIONS_PER_COMMIT", 2)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="lost"):
+        patch.setattr(table, "rewrite", commit_then_fail)
+        compact(table, target_bytes=size // 2)
+    assert bag(table.read()) == before
+
+    report = compact(table, target_bytes=size // 2).collect()
+    assert sum(row.files_before == 10 for row in report) == 1
+    assert {row.day: row.files_after for row in report} == {1: 1, 2: 2, None: 1}
+    assert bag(table.read()) == before
+
+
 def test_a_purge_leaves_younger_partitions_alone(spark, bronze):
     misfiled = filed(3, ingestion_date=date(2024, 1, 9))
     bronze.append(bronze_frame(spark, [filed(4), filed(5), misfiled, undated(4), undated(5)]))

@@ -145,7 +145,9 @@ def test_a_split_by_keys_puts_each_row_on_one_side(spark):
     assert {row.key for row in ruled_out.collect()} == {None, "a", "b"}
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize("few_links", [0, 2000])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, monkeypatch, few_links):
+    monkeypatch.setattr(graphs, "_FEW_LINKS", few_links)
     chain = Random(2).sample(range(100, 228), 128)
     edges = [*zip(chain, chain[1:]), *((99, spoke) for spoke in range(50, 99))]
     edges += [(1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
@@ -154,7 +156,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert bag(components) == bag(expected.items())
 
 
-def test_components_of_a_random_graph(spark, as_if_large):
+@pytest.mark.parametrize("few_links", [0, 150, 2000])
+def test_components_of_a_random_graph(spark, as_if_large, monkeypatch, few_links):
+    monkeypatch.setattr(graphs, "_FEW_LINKS", few_links)
     random = Random(4)
     edges = [tuple(random.sample(range(600), 2)) for _ in range(250)]
     groups = {node: {node} for edge in edges for node in edge}
@@ -165,7 +169,13 @@ def test_components_of_a_random_graph(spark, as_if_large):
     assert bag(components) == bag((node, min(group)) for node, group in groups.items())
 
 
-def test_shortest_paths_prefer_less_distance_then_fewer_hops(spark):
+@pytest.fixture(params=[3, 1000])
+def edges_per_task(request, monkeypatch):
+    """Runs a test with the graph spread over several tasks, and with all of it in one."""
+    monkeypatch.setattr(graphs, "_EDGES_PER_TASK", request.param)
+
+
+def test_shortest_paths_prefer_less_distance_then_fewer_hops(spark, edges_per_task):
     edges = [(step, step + 1, 1) for step in range(9)]
     edges += [(0, 9, 10), (0, 2, 2), (9, 0, 1), (20, 0, 1)]
     graph = frame(spark, edges, "source int, target int, weight long")
@@ -187,7 +197,7 @@ def solved_page_rank(edges):
     return list(zip(nodes, leaving[:, 0], weights.sum(axis=0), close))
 
 
-def test_page_rank_with_dead_ends(spark):
+def test_page_rank_with_dead_ends(spark, edges_per_task):
     edges = [(1, 2, 3), (1, 3, 1), (2, 3, 1), (4, 1, 5), (2, 5, 2), (3, 1, 1), (3, 6, 4)]
     ranks = graphs.page_rank(frame(spark, edges, "source int, target int, weight long"))
     assert sorted(rows_of(ranks)) == solved_page_rank(edges)

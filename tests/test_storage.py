@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from flagfall.schemas import RECORD_SCHEMA, text_schema
 from flagfall.sources import parquet_table, workspace
-from flagfall.sources.delta_table import partition_condition
 from flagfall.sources.files import Location
 from flagfall.sources.parquet_table import ConcurrentChange, ParquetTable
-from flagfall.sources.tables import Batch
+from flagfall.sources.tables import Batch, partition_condition
 from flagfall.sources.topics import FolderTopic, KafkaTopic, records_from_kafka
 from tests.support import NOON, bag, deliver, frame, minutes, record, rows_of
 
@@ -172,6 +171,8 @@ def test_kafka_options_and_columns(spark):
         "maxOffsetsPerTrigger": "10",
     }
     assert json.loads(topic.read_options({0: 7})["startingOffsets"]) == {"trips": {"0": 7}}
+    by_time = topic.read_options(NOON.replace(tzinfo=None))
+    assert by_time["startingTimestamp"] == "1704888000000" and "startingOffsets" not in by_time
 
     columns = "key binary, value binary, topic string, partition int, offset long, "
     columns += "timestamp timestamp, timestampType int"
