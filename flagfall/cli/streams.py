@@ -1,6 +1,6 @@
 """Subcommands that keep further tables current from the topic."""
 
-from flagfall.cli.job import BRONZE, STREAM, Commands, Job, required
+from flagfall.cli.job import BRONZE, STREAM, Commands, Job, optional, required
 from flagfall.plans.silver.trips import SILVER_PARTITION
 from flagfall.streaming import monitors, resends, routing, silver, taxis
 
@@ -28,10 +28,13 @@ def stream_silver(job: Job) -> None:
     job.stream(silver.start_silver_merge, job.table(job.options.output, SILVER_PARTITION))
 
 
-@commands.add(_OUTPUT, *STREAM)
+@commands.add(
+    _OUTPUT, optional("--forget-after", "how long to remember a version, e.g. '30 days'"), *STREAM
+)
 def stream_dedup(job: Job) -> None:
     """Store each version of a trip once, dropping retried and replayed copies."""
-    job.stream(resends.start_resend_dedup, job.table(job.options.output))
+    versions = job.table(job.options.output)
+    job.stream(resends.start_resend_dedup, versions, forget_after=job.options.forget_after)
 
 
 @commands.add(BRONZE, _OUTPUT, *STREAM)

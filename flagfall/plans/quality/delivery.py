@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.text import digest, is_filled
 from flagfall.functions.times import date_of_time, stamp_instant, utc_date
+from flagfall.operators.joins import lookup_join
 from flagfall.operators.projections import select_once
 from flagfall.operators.quantiles import percentile_value, rank_values
 from flagfall.schemas import RECORD_TIME, STAMP, TRIP_COLUMNS
@@ -15,12 +16,15 @@ def duplicate_trips(bronze: DataFrame) -> DataFrame:
     """The trips with several rows, and the `kind` of repetition.
 
     A 'conflict' has rows that differ, a 'replay' was sent again under a new stamp, and a 'retry'
-    is one message delivered twice.
+    is one message delivered twice. Most trips come once, so the others are found by id first.
     """
-    trips = bronze.where(is_filled("trip_id")).groupBy("trip_id")
+    rows = bronze.where(is_filled("trip_id"))
+    repeated = rows.groupBy("trip_id").count().where("count > 1").select("trip_id")
+    sightings = rows.select("trip_id", digest(*TRIP_COLUMNS).alias("version"), STAMP, RECORD_TIME)
+    trips = lookup_join(sightings, repeated, ["trip_id"], "left_semi").groupBy("trip_id")
     counted = trips.agg(
         F.count("*").alias("copies"),
-        F.count_distinct(digest(*TRIP_COLUMNS)).alias("versions"),
+        F.count_distinct("version").alias("versions"),
         # The struct makes a null stamp count as a value.
         F.count_distinct(F.struct(STAMP)).alias("sendings"),
         F.min(RECORD_TIME).alias("first_record"),
@@ -31,7 +35,7 @@ def duplicate_trips(bronze: DataFrame) -> DataFrame:
         .when(F.col("sendings") > 1, "replay")
         .otherwise("retry")
     )
-    return counted.where(F.col("copies") > 1).withColumn("kind", kind)
+    return counted.withColumn("kind", kind)
 
 
 def ingest_lag(bronze: DataFrame) -> DataFrame:

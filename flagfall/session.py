@@ -13,6 +13,9 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM does not compile larger methods, which a projection that parses many columns makes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # An application runs one job, so its streams and batches may all share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column operation triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,15 +50,6 @@ def unset_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
-def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like the given one but for some SQL settings, which other jobs then do not see."""
-    session = spark.newSession()
-    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in {**changed_since_start, **settings}.items():
-        session.conf.set(key, value)
-    return session
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a `with` block."""

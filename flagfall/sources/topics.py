@@ -9,8 +9,9 @@ from collections.abc import Mapping
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flagfall.functions.times import clock_instant, with_zone
 from flagfall.schemas import RECORD_SCHEMA, TRIP_TOPIC
@@ -84,12 +85,12 @@ class FolderTopic(Topic):
         Location(self.spark, self._log.path).make_folder()
 
     def read(self) -> DataFrame:
-        return self._log.read().where(F.col("topic") == self.name)
+        if self._log.exists():
+            return self._log.read().where(F.col("topic") == self.name)
+        return self._all_files(self.spark.read)
 
     def read_stream(self, start: Offsets | None = None) -> DataFrame:
-        reader = file_stream_reader(self.spark, self._max_files_per_batch).schema(RECORD_SCHEMA)
-        log = reader.parquet(self._log.path, recursiveFileLookup=True)
-        records = log.where(F.col("topic") == self.name)
+        records = self._all_files(file_stream_reader(self.spark, self._max_files_per_batch))
         if not start:
             return records
         # One row per topic partition, which this process already holds in memory.
@@ -117,6 +118,10 @@ class FolderTopic(Topic):
         self._last_published = self._log.last_added()
         return sent.get["messages"]
 
+    def _all_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        log = reader.schema(RECORD_SCHEMA).parquet(self._log.path, recursiveFileLookup=True)
+        return log.where(F.col("topic") == self.name)
+
     def _end_offsets(self) -> list[int]:
         """The next offset of each partition. Only a first publish has to look at the whole log."""
         unseen, self._last_published = self._last_published, None

@@ -26,17 +26,31 @@ REVENUE_PARTITION = ("trip_date",)
 _DEDUP_SALTS = 1024
 
 
-def start_resend_dedup(topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
+def start_resend_dedup(
+    topic: Topic, table: Table, run: StreamRun, forget_after: str | None = None
+) -> StreamingQuery:
     """Append each version of a trip when it is first seen, however far apart its copies arrive.
 
     The state holds 32-byte digests instead of rows. Spark sends all copies of a key to one task,
     so copies are first dropped within salted groups, which leaves a bounded number of each.
+
+    `forget_after`, such as '30 days', bounds the state: a copy that arrives later than that may be
+    stored again. It runs on the time of arrival, so no record is ever dropped for being old.
     """
-    trips = _identified(topic, TRIP_COLUMNS).withColumns(
-        {"version": digest(*TRIP_COLUMNS), "salt": F.pmod(F.hash(*POSITION_COLUMNS), _DEDUP_SALTS)}
+    trips = _identified(topic, TRIP_COLUMNS).select(
+        *TRIP_COLUMNS,
+        digest(*TRIP_COLUMNS).alias("version"),
+        F.pmod(F.hash(*POSITION_COLUMNS), _DEDUP_SALTS).alias("salt"),
     )
-    thinned = trips.select(*TRIP_COLUMNS, "version", "salt").dropDuplicates(["version", "salt"])
-    first_seen = thinned.dropDuplicates(["version"]).select(*TRIP_COLUMNS)
+    if forget_after:
+        arrived = trips.withColumn("arrived_at", F.current_timestamp())
+        trips = arrived.withWatermark("arrived_at", forget_after)
+
+    def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+        return rows.dropDuplicatesWithinWatermark(key) if forget_after else rows.dropDuplicates(key)
+
+    thinned = drop_copies(trips, ["version", "salt"])
+    first_seen = drop_copies(thinned, ["version"]).select(*TRIP_COLUMNS)
     table.add_columns(first_seen.schema)
     return start_stored_batches(first_seen, table.append, run)
 

@@ -155,6 +155,13 @@ def test_offsets_of_a_folder_topic_continue_without_gaps(spark, tmp_path):
     assert sorted(rows_of(positions)) == [(p, offset, None) for p in (0, 1) for offset in range(9)]
 
 
+def test_a_new_folder_topic_reads_as_empty(spark, tmp_path):
+    topic = FolderTopic(spark, tmp_path / "log")
+    topic.create()
+    assert topic.read().schema == RECORD_SCHEMA
+    assert topic.offsets_at(NOON) == {}
+
+
 def test_a_time_maps_to_the_first_offset_reached_or_the_end(spark, tmp_path):
     late_comer = [record(5, "{}", minutes(-1)), record(7, "{}", NOON), record(8, "{}", minutes(-9))]
     deliver(tmp_path, [*late_comer, record(3, "{}", minutes(-1), record_partition=1)])

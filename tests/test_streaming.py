@@ -127,6 +127,16 @@ def test_an_interrupted_release_from_quarantine_is_completed(spark, tmp_path, mo
     assert sorted(row.record_offset for row in stream.table(1).read().collect()) == [1, 2]
 
 
+@pytest.mark.parametrize(("forget_after", "copies"), [("30 days", 1), ("0 seconds", 2)])
+def test_a_bounded_dedup_forgets_but_drops_no_old_record(spark, tmp_path, forget_after, copies):
+    stream = Stream(spark, tmp_path, resends.start_resend_dedup, ())
+    sent = [record(offset, {"trip_id": "t"}) for offset in range(3)]
+    straggler = record(3, {"trip_id": "old"}, NOON.replace(year=2013))
+    for delivery in (sent[:2], [sent[2], straggler]):
+        stream.run(delivery, forget_after=forget_after)
+    assert bag(stream.table().read().select("trip_id")) == {("t",): copies, ("old",): 1}
+
+
 def test_a_late_message_joins_two_sessions_across_midnight(spark, tmp_path):
     def seen(*times):
         return [record(round(time), {"taxi_id": "a"}, minutes(time)) for time in times]
