@@ -20,9 +20,9 @@ from flagfall.plans.bronze import browsing
 from flagfall.plans.exports.cleaning import clean_exports, is_cleaned_folder, stream_cleaned
 from flagfall.plans.exports.loading import load_exports
 from flagfall.schemas import SHORT_TRIP_SECONDS
-from flagfall.sources.csv_files import csv_scan_inferred, csv_stream
+from flagfall.sources.csv_files import csv_scan_inferred
 from flagfall.streaming.ingest import start_ingest
-from flagfall.streaming.replay import Replay
+from flagfall.streaming.replay import Replay, replay_csv
 from flagfall.streaming.running import StreamRun
 
 commands = Commands()
@@ -44,7 +44,7 @@ def clean(job: Job) -> None:
     CHECKPOINT,
     optional("--files-per-batch", "most files to send between two reports", type=int, default=1000),
     optional("--interval", "keep running, with this time between batches, e.g. '5 seconds'"),
-    switch("--single-line", "no cell holds a line break, so large plain files can be split"),
+    switch("--single-line", "no cell holds a line break, which lets large files be read faster"),
 )
 def replay(job: Job) -> None:
     """Send each row of cleaned CSV files to a topic as a stamped JSON message.
@@ -52,13 +52,14 @@ def replay(job: Job) -> None:
     Ctrl-C finishes the batch under way and stops. The same checkpoint resumes from there.
     """
     options, limit = job.options, job.options.files_per_batch
-    if is_cleaned_folder(job.spark, options.csv):
-        rows = stream_cleaned(job.spark, options.csv, max_files_per_batch=limit)
-    else:
-        multi_line = not options.single_line
-        rows = csv_stream(job.spark, options.csv, multi_line=multi_line, max_files_per_batch=limit)
+    topic, run = job.topic(), StreamRun(options.checkpoint, options.interval)
     with stop_on_signal() as stop:
-        Replay(rows, job.topic(), StreamRun(options.checkpoint, options.interval)).wait(stop)
+        if is_cleaned_folder(job.spark, options.csv):
+            sending = Replay(stream_cleaned(job.spark, options.csv, limit), topic, run)
+        else:
+            reading = {"multi_line": not options.single_line, "max_files_per_batch": limit}
+            sending = replay_csv(options.csv, topic, run, **reading)
+        sending.wait(stop)
 
 
 @commands.add(

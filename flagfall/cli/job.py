@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from flagfall.plans.bronze.browsing import PAGE_ROWS
 from flagfall.plans.exports.cleaning import is_cleaned_folder, read_cleaned
 from flagfall.schemas import PARTITION_COLUMNS, TRIP_TOPIC
-from flagfall.sources.csv_files import csv_scan_raw
 from flagfall.sources.delta_table import DeltaTable
 from flagfall.sources.files import replacing_folder
+from flagfall.sources.large_csv import scan_any_size
 from flagfall.sources.parquet_table import ParquetTable
 from flagfall.sources.tables import Table
 from flagfall.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -89,7 +89,7 @@ class Job:
     def csv(self) -> DataFrame:
         if is_cleaned_folder(self.spark, self.options.csv):
             return read_cleaned(self.spark, self.options.csv)
-        return csv_scan_raw(self.spark, self.options.csv)
+        return scan_any_size(self.spark, self.options.csv)
 
     def topic(self) -> Topic:
         log, name = self.options.log, self.options.topic

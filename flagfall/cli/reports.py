@@ -45,6 +45,7 @@ REPORTS = {
     "record-shapes": (audit.record_shapes, "exports"),
     "column-types": (audit.column_types, "exports"),
     "record-count": (log.count_records, "records"),
+    "partition-balance": (log.partition_balance, "records"),
     "progress-marks": (log.progress_marks, "records"),
     "offset-gaps": (log.offset_gaps, "records"),
     "positions": (log.audit_positions, "records", "bronze"),

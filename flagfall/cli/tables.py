@@ -9,6 +9,7 @@ from flagfall.plans.bronze.browsing import extract_days, ingestion_days
 from flagfall.plans.bronze.quarantine import release_uncleaned
 from flagfall.plans.quality import rules
 from flagfall.plans.silver import trips
+from flagfall.plans.topic.republishing import republish_rows
 from flagfall.plans.topic.typed_messages import publish_typed_trips
 from flagfall.schemas import PARTITION_COLUMNS
 from flagfall.sources.parquet_table import ParquetTable
@@ -19,20 +20,26 @@ commands = Commands()
 _ANY_TABLE = required("--table", "path of the table")
 _SILVER = required("--silver", "path of the silver table")
 _TRIPS = required("--trips", "path of a table of typed trips")
-_MEGABYTE = 2**20
-
-
-@commands.add(
-    BRONZE,
+_DAYS = (
     required("--first", "first ingestion day", type=date.fromisoformat),
     required("--last", "last ingestion day", type=date.fromisoformat),
-    required("--output", "folder for the CSV files"),
 )
+_MEGABYTE = 2**20
+
+
+@commands.add(BRONZE, *_DAYS, required("--output", "folder for the CSV files"))
 def extract(job: Job) -> None:
     """Export a range of ingestion days as CSV that can be shared or replayed."""
     extract_days(job.bronze().read(), job.options.first, job.options.last, job.options.output)
 
 
+@commands.add(BRONZE, *_DAYS, *TOPIC)
+def republish(job: Job) -> None:
+    """Send a range of ingestion days to a topic again, under their original stamps."""
+    days = ingestion_days(job.bronze().read(), job.options.first, job.options.last)
+    print(f"{republish_rows(days, job.topic())} messages sent")
+
+
 @commands.add(CSV, BRONZE)
 def backfill(job: Job) -> None:
     """Add the trips of cleaned CSV files that the bronze table lacks."""

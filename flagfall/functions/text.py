@@ -21,6 +21,11 @@ def blank_to_null(text: ColumnOrName) -> Column:
     return F.when(is_filled(text), as_column(text))
 
 
+def count_of(text: ColumnOrName, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def snake_case(name: ColumnOrName) -> Column:
     """A header or key in snake_case: ' Fare ($) ' gives 'fare'. Accents stay."""
     return F.btrim(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}_]+", "_"), F.lit("_"))

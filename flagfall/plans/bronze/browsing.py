@@ -20,7 +20,7 @@ from flagfall.schemas import (
 from flagfall.sources.csv_files import csv_scan_raw, csv_sink
 from flagfall.sources.datasets import bronze_copy, load, table_path
 from flagfall.sources.parquet_table import ParquetTable
-from flagfall.sources.workspace import new_work_folder
+from flagfall.sources.workspace import new_work_folder, work_scope
 
 BRONZE_VIEW = "bronze_trips"
 PAGE_ROWS = 20
@@ -156,5 +156,6 @@ def bronze_date_range_extract(
 ) -> DataFrame:
     """The content of the CSV files that a range of ingestion days was exported to."""
     output_path = new_work_folder(spark, "extract")
-    extract_days(bronze_copy(spark, data_dir).read(), first, last, output_path)
+    with work_scope(spark):
+        extract_days(bronze_copy(spark, data_dir).read(), first, last, output_path)
     return csv_scan_raw(spark, output_path)

@@ -15,6 +15,24 @@ def count_records(records: DataFrame) -> DataFrame:
     return records.groupBy("topic").agg(F.count("*").alias("records_sent"))
 
 
+def partition_balance(records: DataFrame) -> DataFrame:
+    """Per topic partition: its records, bytes and offsets, and its load against the topic's mean.
+
+    Senders choose the partition of a keyless message, and an overloaded one fills its broker first.
+    """
+    size = F.zeroifnull(F.octet_length("record_value"))
+    partitions = records.groupBy(*_LOG).agg(
+        F.count("*").alias("records"),
+        F.sum(size).alias("value_bytes"),
+        F.max(size).alias("largest_value"),
+        F.min("record_offset").alias("first_offset"),
+        F.max("record_offset").alias("last_offset"),
+        F.max("record_timestamp").alias("last_record"),
+    )
+    mean_records = F.avg("records").over(Window.partitionBy("topic"))
+    return partitions.withColumn("load_factor", F.col("records") / mean_records)
+
+
 def progress_marks(records: DataFrame, every: int = 1000) -> DataFrame:
     """When each topic's count of records reached each multiple of `every`, and its total."""
     order = ["record_timestamp", *POSITION_COLUMNS]
@@ -77,6 +95,11 @@ def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_records(load(spark, data_dir, "topic_records"))
 
 
+def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the records of the log are spread over each topic's partitions."""
+    return partition_balance(load(spark, data_dir, "topic_records"))
+
+
 def replay_progress_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A progress mark for every 1,000 records of each topic, and the final total."""
     return progress_marks(load(spark, data_dir, "topic_records"))

@@ -1,10 +1,22 @@
 """The reports on the message log stated in DuckDB SQL."""
 
-from flagfall.functions.sql import MESSAGES, TRIP_NAMES, each, snake_case, utc
+from flagfall.functions.sql import MESSAGES, TEXT, TRIP_NAMES, each, snake_case, utc
 from flagfall.schemas import TEXT_COLUMNS
 
 RECORD_COUNTS = "SELECT topic, count(*) AS records_sent FROM topic_records GROUP BY topic"
 
+REPUBLISHED_FIELDS = f"SELECT {TEXT} FROM bronze_trips"
+
+PARTITION_BALANCE = f"""
+SELECT topic, record_partition, count(*) AS records,
+       sum(size)::BIGINT AS value_bytes, max(size)::INTEGER AS largest_value,
+       min(record_offset) AS first_offset, max(record_offset) AS last_offset,
+       {utc("max(record_timestamp)")} AS last_record,
+       count(*) / avg(count(*)) OVER (PARTITION BY topic) AS load_factor
+FROM (SELECT *, coalesce(octet_length(record_value), 0) AS size FROM topic_records)
+GROUP BY topic, record_partition
+"""
+
 PROGRESS_MARKS = f"""
 SELECT topic,
        row_number() OVER (

@@ -9,11 +9,13 @@ single task. Raw exports differ in header and may be huge, so they are handled a
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flagfall.functions.columns import ColumnOrName, as_column
 from flagfall.functions.numbers import floor_div
+from flagfall.functions.text import count_of
 from flagfall.operators.joins import lookup_join
 from flagfall.sources.csv_files import RECORDS_PER_FILE
 from flagfall.sources.files import Location
@@ -28,14 +30,28 @@ _IMPLAUSIBLE_CELL_BYTES = 64 * 2**20
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all files under a path. `file_id` is a file's path relative to it.
+    """The records of all files under a path. `file_id` is a file's path relative to it."""
+    return assemble_records(read_lines(spark.read, path), Location(spark, path))
 
-    Files are read as lines, in blocks. A line with an odd number of quotes opens or closes a
-    record of several lines, and only the lines of such records are shuffled to be joined up.
-    In a file with a stray quote that count means nothing: there the further column
-    `quotes_pair_up` is false, and each line is a record.
+
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of all files under a path, each with the block of its file that it was read in."""
+    return reader.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_length").alias("block_bytes"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def assemble_records(lines: DataFrame, root: Location) -> DataFrame:
+    """The records in `read_lines` of the files under `root`, or in one batch of such a stream.
+
+    A line with an odd number of quotes opens or closes a record of several lines, and only the
+    lines of such records are shuffled to be joined up. In a file with a stray quote that count
+    means nothing: there the further column `quotes_pair_up` is false, and each line is a record.
     """
-    lines = _numbered_lines(spark, path)
+    lines = _numbered(lines, root)
     is_edge = F.col("is_odd") & F.col("quotes_pair_up")
     odd_in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line_no"))
     record = floor_div(F.col("odd_before") + odd_in_block - 1, 2).alias("record")
@@ -52,7 +68,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
 
 def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file_id` of every file under a path, including empty files, which have no records."""
-    paths = pa.array(_text_lines(spark, path).inputFiles(), pa.string())
+    paths = pa.array(read_lines(spark.read, path).inputFiles(), pa.string())
     files = spark.createDataFrame(pa.table({"file_path": paths}))
     return files.select(_relative_path(Location(spark, path)).alias("file_id"))
 
@@ -84,26 +100,14 @@ def layout_id(header_text: Column) -> Column:
     return F.substring(F.sha2(header_text, 256), 1, 16)
 
 
-def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _numbered(lines: DataFrame, root: Location) -> DataFrame:
     """Each line with its `line_no`, whether its quotes are odd, and the state of its block."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    is_odd = count_of("line_text", '"') % 2 == 1
+    marked = lines.withColumns({"position": F.monotonically_increasing_id(), "is_odd": is_odd})
     # Stored, because another scan might cut the files into other blocks.
-    lines = materialize(
-        _text_lines(spark, path).select(
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_block_length").alias("block_bytes"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-            (quotes % 2 == 1).alias("is_odd"),
-        )
-    )
-    blocks = _block_states(lines).withColumn("file_id", _relative_path(Location(spark, path)))
-    placed = lookup_join(lines, blocks, ["file_path", "block"])
+    stored = materialize(marked)
+    blocks = _block_states(stored).withColumn("file_id", _relative_path(root))
+    placed = lookup_join(stored, blocks, ["file_path", "block"])
     return placed.withColumn("line_no", F.col("position") + F.col("shift"))
 
 

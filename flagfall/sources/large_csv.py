@@ -1,0 +1,45 @@
+"""Headed CSV files that are too large for one task each, read as rows of text.
+
+Spark's CSV reader cannot split a file whose cells may hold line breaks. It is the faster reader,
+so the detour through `csv_records` is taken only when some file needs it.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flagfall.functions.csv_text import split_cells
+from flagfall.sources.csv_files import csv_scan_raw
+from flagfall.sources.csv_records import read_csv_records
+
+_ONE_TASK_BYTES = 512 * 2**20
+
+
+def has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether some file under a path is too large for one task. No file is opened."""
+    files = spark.read.format("binaryFile").load(str(path), recursiveFileLookup=True)
+    return not files.where(F.col("length") > _ONE_TASK_BYTES).isEmpty()
+
+
+def scan_any_size(spark: SparkSession, path: str) -> DataFrame:
+    """Like `csv_scan_raw`, but a large file is read by many tasks."""
+    rows = csv_scan_raw(spark, path)
+    if has_large_file(spark, path):
+        return records_as_rows(read_csv_records(spark, path), rows.columns)
+    return rows
+
+
+def records_as_rows(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The data records as text columns. The job fails if a file has another header."""
+    cells = split_cells("line_text")
+    header = F.lit([name.removeprefix("\N{BOM}") for name in columns])
+    complaint = F.format_string("%s has another header: %s", "file_id", "line_text")
+    is_data = (
+        F.when(F.col("line_no") != 0, F.col("line_text") != "")
+        .when(cells == header, False)
+        .otherwise(F.raise_error(complaint))
+    )
+    data = records.where(is_data).select(cells.alias("cells"))
+    padded = (F.coalesce(F.get("cells", place), F.lit("")) for place in range(len(columns)))
+    return data.select(*padded).toDF(*columns)

@@ -1,12 +1,17 @@
 """Historical trips sent to a topic as if they were happening now."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from threading import Event
 
 from pyspark.sql import DataFrame
 
 from flagfall.operators.messages import json_encode, stamp_ingestion
+from flagfall.sources.csv_files import csv_scan_raw, csv_stream
+from flagfall.sources.csv_records import assemble_records, read_lines
+from flagfall.sources.files import Location, file_stream_reader
+from flagfall.sources.large_csv import has_large_file, records_as_rows
 from flagfall.sources.tables import Batch
 from flagfall.sources.topics import Topic
 from flagfall.streaming.running import ProgressHandler, StreamRun, follow, start_batches
@@ -18,16 +23,22 @@ class Replay:
     """A running replay: each row of a stream becomes one stamped JSON message.
 
     Nothing is validated or dropped. A replay on the same checkpoint resumes where this one
-    stopped, and a replay on a new checkpoint sends everything again.
+    stopped, and a replay on a new checkpoint sends everything again. `to_rows` makes the rows out
+    of each batch, for a stream that cannot deliver them itself.
     """
 
     def __init__(
-        self, rows: DataFrame, topic: Topic, run: StreamRun, clock: datetime | None = None
+        self,
+        stream: DataFrame,
+        topic: Topic,
+        run: StreamRun,
+        clock: datetime | None = None,
+        to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.sent = 0
-        self._topic = topic
+        self._topic, self._clock, self._to_rows = topic, clock, to_rows
         topic.create()
-        self.query = start_batches(json_encode(stamp_ingestion(rows, clock)), self._send, run)
+        self.query = start_batches(stream, self._send, run)
 
     def wait(self, stop: Event | None = None, on_progress: ProgressHandler | None = None) -> int:
         """Wait until the input ends or `stop` is set. Returns the number that this run sent."""
@@ -37,7 +48,34 @@ class Replay:
             logger.info("Replay to %s ended after %d messages", self._topic.name, self.sent)
         return self.sent
 
-    def _send(self, messages: DataFrame, batch: Batch) -> None:
+    def _send(self, arrived: DataFrame, batch: Batch) -> None:
+        messages = json_encode(stamp_ingestion(self._to_rows(arrived), self._clock))
         # Messages count only once the topic has them, so a stop cannot lose a counted one.
         self.sent += self._topic.publish(messages, batch)
         logger.info("%d messages sent to %s so far", self.sent, self._topic.name)
+
+
+def replay_csv(
+    path: str,
+    topic: Topic,
+    run: StreamRun,
+    clock: datetime | None = None,
+    *,
+    multi_line: bool = True,
+    max_files_per_batch: int | None = None,
+) -> Replay:
+    """Start replaying the CSV files under a path, which share one header and may be of any size."""
+    spark = topic.spark
+    if not (multi_line and has_large_file(spark, path)):
+        rows = csv_stream(
+            spark, path, multi_line=multi_line, max_files_per_batch=max_files_per_batch
+        )
+        return Replay(rows, topic, run, clock)
+
+    columns, root = csv_scan_raw(spark, path).columns, Location(spark, path)
+
+    def to_rows(lines: DataFrame) -> DataFrame:
+        return records_as_rows(assemble_records(lines, root), columns)
+
+    reader = file_stream_reader(spark, max_files_per_batch)
+    return Replay(read_lines(reader, path), topic, run, clock, to_rows)

@@ -66,6 +66,8 @@ def test_one_table_through_all_maintenance(spark, run, tmp_path):
     assert "3 messages sent" in run("publish-typed --trips @/imported --log @/log --topic typed")
     run(f"extract --table @/bronze --first {today} --last {later} --output @/extract")
     assert "t4" in run("preview-csv --csv @/extract")
+    days = f"--first {today} --last {later}"
+    assert "4 messages sent" in run(f"republish --table @/bronze {days} --log @/log --topic again")
 
     run(f"purge --table @/bronze --before {later}")
     assert ParquetTable(spark, tmp_path / "bronze").read().isEmpty()

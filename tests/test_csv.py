@@ -1,6 +1,7 @@
 """Reading, writing and cleaning CSV files. Their content is made up, some of it malformed."""
 
 import csv
+import json
 from random import Random
 
 import pytest
@@ -12,10 +13,13 @@ from flagfall.functions.csv_text import split_cells
 from flagfall.plans.exports.audit import column_types
 from flagfall.plans.exports.cleaning import clean_exports, read_cleaned
 from flagfall.session import session_settings
-from flagfall.sources import csv_records
+from flagfall.sources import csv_records, large_csv
 from flagfall.sources.csv_files import csv_scan_inferred, csv_scan_raw, csv_sink
 from flagfall.sources.csv_records import read_csv_records
-from tests.support import bag, frame, rows_of
+from flagfall.sources.topics import FolderTopic
+from flagfall.streaming.replay import replay_csv
+from flagfall.streaming.running import StreamRun
+from tests.support import NOON, bag, frame, rows_of
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "8"}
 
@@ -112,6 +116,34 @@ def test_records_are_numbered_by_their_first_line(spark, tmp_path):
     assert sorted(row.line_no for row in records.collect()) == [*range(42), 44, 46]
 
 
+@pytest.mark.parametrize("one_task_bytes", [0, 2**20], ids=["in blocks", "whole"])
+def test_a_file_replays_alike_in_blocks_and_whole(spark, tmp_path, monkeypatch, one_task_bytes):
+    monkeypatch.setattr(large_csv, "_ONE_TASK_BYTES", one_task_bytes)
+    rows, file = tricky_rows(100), tmp_path / "trips.csv"
+    with open(file, "w", newline="") as output:
+        ragged = [("short",), (), ("1", "2", "3", "surplus")]
+        csv.writer(output, lineterminator="\n").writerows([("a.b", "c d", "e"), *rows, *ragged])
+    expected = [*rows, ("short", "", ""), ("1", "2", "3")]
+
+    topic, run = FolderTopic(spark, tmp_path / "log"), StreamRun(tmp_path / "checkpoint", None)
+    with session_settings(spark, SMALL_BLOCKS):
+        assert bag(large_csv.scan_any_size(spark, file)) == bag(expected)
+        assert [replay_csv(file, topic, run, NOON).wait() for _ in range(2)] == [len(expected), 0]
+    records = topic.read().collect()
+    messages = [json.loads(record.record_value) for record in records]
+    assert {tuple(message) for message in messages} == {("a.b", "c d", "e", "ingestion_timestamp")}
+    assert bag(tuple(message.values())[:3] for message in messages) == bag(expected)
+    sending_tasks = {record.record_partition for record in records}
+    assert (len(sending_tasks) > 1) == (one_task_bytes == 0)
+
+
+def test_large_files_must_share_one_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "_ONE_TASK_BYTES", 0)
+    write_files(tmp_path, one="a,b\n1,2\n", two="b,a\n2,1\n")
+    with pytest.raises(SparkRuntimeException, match="has another header"):
+        large_csv.scan_any_size(spark, tmp_path).collect()
+
+
 def test_cleaning_keeps_values_and_rejects_unusable_headers(spark, tmp_path, caplog):
     exports = write_files(
         tmp_path / "raw",
