@@ -116,11 +116,12 @@ def _merge_files(table: Table, files: Mapping[Partition, int]) -> None:
 
     def merged(rows: DataFrame) -> DataFrame:
         small = rows.where(f"NOT ({partition_condition(keys, large)})")
+        gathered = small.repartition(*keys) if keys else small.repartition(1)
         branches = (
             rows.where(partition_condition(keys, [partition])).coalesce(count)
             for partition, count in large.items()
         )
-        return reduce(DataFrame.union, branches, small.repartition(len(files), *keys))
+        return reduce(DataFrame.union, branches, gathered)
 
     table.rewrite(files.keys(), merged)
 

@@ -1,6 +1,6 @@
 """The silver table: one typed row per trip, built from bronze or brought up to date with it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,7 @@ from flagfall.schemas import RECORD_TIME, STAMP, TEXT_COLUMNS, TYPED_COLUMNS, TY
 from flagfall.sources.datasets import load
 from flagfall.sources.parquet_table import work_table
 from flagfall.sources.tables import Table
+from flagfall.sources.workspace import materialize
 
 SILVER_PARTITION = ("trip_date",)
 # `outcome` appears with the first import or merge.
@@ -45,32 +46,27 @@ def import_silver(trips: DataFrame, silver: Table) -> None:
 def merge_into_silver(bronze: DataFrame, silver: Table) -> None:
     """Insert new trips, and update those for which bronze has a later stamp than the stored one.
 
-    Only partitions that hold one of the incoming trips are rewritten, and their other rows are
-    copied without a shuffle. The column `outcome` tells how a row got into the table: 'inserted'
-    or 'updated' by a merge, else 'kept' or null.
+    Only partitions that hold an outdated trip are rewritten, so merging the same rows again
+    touches no file. The column `outcome` tells how a row got into the table: 'inserted' or
+    'updated' by a merge, else 'kept' or null.
     """
     incoming = typed_trips(bronze.where(has_required_ids()))
-    incoming_ids = incoming.select("trip_id")
     silver.add_columns(SILVER_SCHEMA)
-    candidates = prefilter(silver.read().select("trip_id", *silver.partition_by), incoming_ids)
-    # Neither side has a trip twice, so this join has no hot key.
-    affected = candidates.join(incoming_ids.distinct().hint("merge"), "trip_id", "left_semi")
+    known = materialize(_already_stored(incoming, silver))
+    is_outdated = F.col("is_outdated")
+    outdated_ids = known.where(is_outdated).select("trip_id")
+
+    compared = _newest(incoming).join(known.hint("merge"), "trip_id", "left")
+    outcome = F.when(is_outdated, "updated").when(is_outdated.isNull(), "inserted").alias("outcome")
+    winners = _dated(compared.select(*TYPED_COLUMNS, outcome).dropna(subset="outcome"))
 
     def merge(stored: DataFrame) -> DataFrame:
-        contested, bystanders = split_by_keys(stored, incoming_ids)
-        both = contested.withColumn("is_stored", F.lit(True)).unionByName(
-            incoming.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
-        )
-        outcome = (
-            F.when(F.col("is_stored"), F.col("outcome"))
-            .when(F.col("was_stored"), "updated")
-            .otherwise("inserted")
-        )
-        newest = _newest(both, "is_stored", was_stored=F.bool_or("is_stored"))
-        winners = _dated(newest.select(*TYPED_COLUMNS, outcome.alias("outcome")))
-        return silver.clustered(winners).unionByName(bystanders)
-
-    silver.rewrite(silver.partitions_of(affected), merge)
+        # Most rows of a rewritten day are bystanders, which are copied without a shuffle.
+        suspects, bystanders = split_by_keys(stored, outdated_ids)
+        spared = suspects.join(outdated_ids.hint("merge"), "trip_id", "left_anti")
+        return silver.clustered(winners.unionByName(spared)).unionByName(bystanders)
+
+    silver.rewrite(silver.partitions_of(known.where(is_outdated)), merge)
 
 
 def typed_trip_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +97,21 @@ def silver_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read().drop(*SILVER_PARTITION)
 
 
-def _newest(trips: DataFrame, *tie_breakers: str, **aggregates: Column) -> DataFrame:
+def _newest(trips: DataFrame) -> DataFrame:
     """The row of each trip with the latest stamp. Stamps that are not valid count as oldest."""
     timed = trips.withColumn("stamped_at", stamp_instant(STAMP))
-    newest = greatest_per_key(timed, ["trip_id"], ["stamped_at", *tie_breakers], **aggregates)
-    return newest.drop("stamped_at")
+    return greatest_per_key(timed, ["trip_id"], ["stamped_at"]).drop("stamped_at")
+
+
+def _already_stored(incoming: DataFrame, silver: Table) -> DataFrame:
+    """Id and partition of the incoming trips that silver holds, and if its row `is_outdated`."""
+    offered = incoming.groupBy("trip_id").agg(F.max(stamp_instant(STAMP)).alias("offered_at"))
+    candidates = prefilter(silver.read(), incoming.select("trip_id"))
+    # Neither side has a trip twice, so this join has no hot key.
+    matched = candidates.join(offered.hint("merge"), "trip_id")
+    offered_at = F.col("offered_at")
+    is_outdated = F.coalesce(offered_at > stamp_instant(STAMP), offered_at.isNotNull())
+    return matched.select("trip_id", *silver.partition_by, is_outdated.alias("is_outdated"))
 
 
 def _dated(trips: DataFrame) -> DataFrame:

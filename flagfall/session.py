@@ -1,7 +1,7 @@
 """The Spark session that the command line runs its jobs in."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +25,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start a session, or return the running one. Master and sizing come from `spark-submit`."""
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     spark = builder.getOrCreate()
-    for key, value in unset_settings(spark, local_settings(spark)).items():
+    for key, value in _unset(spark, local_settings(spark)).items():
         spark.conf.set(key, value)
     return spark
 
@@ -36,18 +36,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def local_settings(spark: SparkSession) -> dict[str, str]:
-    """What suits one machine better than Spark's defaults: fewer tasks, and no listing jobs."""
+    """What suits one machine better than Spark's defaults: a shuffle task for each core."""
     if not is_local(spark):
         return {}
-    return {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    }
-
-
-def unset_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    """Those of some settings for which the user has not chosen a value."""
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
 
 @contextmanager
@@ -64,3 +56,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def session_defaults(
+    spark: SparkSession, settings: Mapping[str, str]
+) -> AbstractContextManager[None]:
+    """Like `session_settings`, but a value that the user has chosen stays in force."""
+    return session_settings(spark, _unset(spark, settings))
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from flagfall.functions.columns import named
+from flagfall.session import session_defaults
 from flagfall.sources.files import Location
 from flagfall.sources.tables import Batch, Partition, Table
 from flagfall.sources.workspace import new_work_folder
@@ -32,6 +33,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 # Every so many commits list all live folders, so that opening a table reads few commit files.
 _FULL_LIST_EVERY = 50
+# Creating a small file takes longer than filling it, so even few rows are worth several tasks.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# Up to this many folders are listed sooner one by one than by a job with a task for each.
+_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 
 # A commit number, and the path of one partition within that commit.
 _Folder = tuple[int, str]
@@ -216,9 +221,11 @@ class ParquetTable(Table):
         """Write the rows, and return the partition folders that they went to."""
         if misfits := _types(rows.schema).items() - _types(schema).items():
             raise ValueError(f"{self.path} has no columns {sorted(misfits)}.")
-        rows.write.partitionBy(*self.partition_by).parquet(str(staged))
         if not self.partition_by:
+            rows.write.parquet(str(staged))
             return [""]
+        with session_defaults(rows.sparkSession, _SMALL_TASKS):
+            rows.write.partitionBy(*self.partition_by).parquet(str(staged))
         return staged.glob("/".join(f"{name}=*" for name in self.partition_by))
 
     def _publish(self, staged: Location, commit: dict, commit_no: int) -> bool:
@@ -238,7 +245,8 @@ class ParquetTable(Table):
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.format(file_format).schema(schema).option("basePath", self.path)
-        rows = reader.load([self._path_of(*folder) for folder in sorted(folders)])
+        with session_defaults(self.spark, _DIRECT_LISTING):
+            rows = reader.load([self._path_of(*folder) for folder in sorted(folders)])
         return rows.select(*map(named, schema.names))
 
     def _committed(self) -> _State:

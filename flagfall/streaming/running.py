@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from flagfall.session import local_settings, session_settings, unset_settings
+from flagfall.session import local_settings, session_defaults
 from flagfall.sources.files import Location
 from flagfall.sources.tables import Batch, Table
 from flagfall.sources.workspace import materialize, new_work_folder, work_scope
@@ -83,7 +83,7 @@ def start_stored_batches(stream: DataFrame, handle: BatchHandler, run: StreamRun
         handle(materialize(rows, spark), batch)
 
     # A query keeps the settings that it starts with.
-    with session_settings(spark, unset_settings(spark, _STATE_ON_DISK | local_settings(spark))):
+    with session_defaults(spark, _STATE_ON_DISK | local_settings(spark)):
         return start_batches(stream, handle_stored, run)
 
 

@@ -154,6 +154,22 @@ def test_a_merge_rewrites_only_affected_days_and_can_be_repeated(spark):
     assert untouched < files_of(silver)
 
 
+def test_a_merge_of_stale_and_equal_versions_touches_no_file(spark):
+    def versions(**stamps):
+        return [{"trip_id": name, "taxi_id": "x", STAMP: stamp} for name, stamp in stamps.items()]
+
+    noon = NOON.isoformat()
+    silver = work_table(spark, "silver", trips.SILVER_PARTITION)
+    trips.import_silver(typed_frame(spark, versions(a=noon, b=noon, c=None)), silver)
+    files = files_of(silver)
+    trips.merge_into_silver(bronze_frame(spark, versions(a=noon, b="bad", c="bad")), silver)
+    assert files_of(silver) == files
+
+    trips.merge_into_silver(bronze_frame(spark, versions(c=noon)), silver)
+    outcomes = silver.read().select("trip_id", "outcome")
+    assert dict(outcomes.collect()) == {"a": "kept", "b": "kept", "c": "updated"}
+
+
 def test_a_rebuild_replaces_the_silver_table_and_can_be_merged_into(spark):
     def only(trip_id):
         return bronze_frame(spark, [{"trip_id": trip_id, "taxi_id": "x"}])
