@@ -16,7 +16,7 @@ from flagfall.sources.workspace import materialize, materialize_counted, materia
 _RANK_STEPS_PER_PASS = 8
 _PATH_STEPS_PER_PASS = 4
 # So few links are not worth further passes, and are joined up in one step.
-_FEW_LINKS = 2000
+_FEW_LINKS = 1000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from flagfall.functions.columns import named
-from flagfall.session import session_defaults
+from flagfall.session import local_settings, session_defaults
 from flagfall.sources.files import Location
 from flagfall.sources.tables import Batch, Partition, Table
 from flagfall.sources.workspace import new_work_folder
@@ -35,8 +35,6 @@ _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint,
 _FULL_LIST_EVERY = 50
 # Creating a small file takes longer than filling it, so even few rows are worth several tasks.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-# Up to this many folders are listed sooner one by one than by a job with a task for each.
-_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 
 # A commit number, and the path of one partition within that commit.
 _Folder = tuple[int, str]
@@ -245,7 +243,7 @@ class ParquetTable(Table):
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.format(file_format).schema(schema).option("basePath", self.path)
-        with session_defaults(self.spark, _DIRECT_LISTING):
+        with session_defaults(self.spark, local_settings(self.spark)):
             rows = reader.load([self._path_of(*folder) for folder in sorted(folders)])
         return rows.select(*map(named, schema.names))
 

@@ -109,7 +109,7 @@ def test_records_are_put_together_across_block_boundaries(spark, tmp_path, line_
     assert ordered == [("one export+1.csv", list(row)) for row in rows]
 
 
-def test_records_are_numbered_by_their_first_line(spark, tmp_path):
+def test_records_are_numbered_by_their_first_line(spark, tmp_path, as_if_large):
     write_files(tmp_path, export="a\n" + "plain\n" * 40 + '"one\ntwo\nthree"\n"x\ny"\nlast')
     with session_settings(spark, SMALL_BLOCKS):
         records = read_csv_records(spark, tmp_path)
