@@ -6,7 +6,7 @@ plans short and lets the job outlive its executors. Edges have the columns `sour
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flagfall.operators.joins import SaltedRows, lookup_join
@@ -15,8 +15,6 @@ from flagfall.sources.workspace import materialize, materialize_counted, materia
 # Steps chained into one Spark job before the state is stored and tested for convergence.
 _RANK_STEPS_PER_PASS = 8
 _PATH_STEPS_PER_PASS = 4
-# So few links are not worth further passes, and are joined up in one step.
-_FEW_LINKS = 1000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,16 +27,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")
     )
-    tangled, count = materialize_counted(ends.where(F.col("node") != F.col("parent")).distinct())
+    tangled = materialize(ends.where(F.col("node") != F.col("parent")).distinct())
     finished = []
-    while count > _FEW_LINKS:
+    while True:
+        unsettled, count = materialize_counted(_unsettled_nodes(tangled))
+        if not count:
+            break
         # Most components become stars early, and need not wait for the longest chain.
-        stars, others = _split_off_stars(tangled)
+        stars, others = _split_off_stars(tangled, unsettled)
         finished.append(stars)
-        tangled, count = materialize_counted(others)
-        if count > _FEW_LINKS:
-            tangled = _small_star(_large_star(tangled))
-    links = reduce(DataFrame.unionByName, finished, materialize(_stars_of_few(tangled)))
+        tangled = _small_star(_large_star(others))
+    links = reduce(DataFrame.unionByName, finished, tangled)
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).select("node", F.col("parent").alias("component"))
 
@@ -157,36 +156,11 @@ def _unsettled_nodes(links: DataFrame) -> DataFrame:
     return nodes.where("is_unsettled").select("node")
 
 
-def _split_off_stars(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_off_stars(links: DataFrame, unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links of components that are already stars, and all other links."""
-    from_unsettled = lookup_join(links, _unsettled_nodes(links), ["node"], "left_semi")
+    from_unsettled = lookup_join(links, unsettled, ["node"], "left_semi")
     both_ends = F.explode(F.array("node", "parent")).alias("parent")
     involved = from_unsettled.select(both_ends, F.lit(True).alias("is_tangled")).distinct()
-    marked = lookup_join(links, involved, ["parent"], "left")
+    marked = materialize(lookup_join(links, involved, ["parent"], "left"))
     stars, tangled = marked.where(F.col("is_tangled").isNull()), marked.where("is_tangled")
     return stars.select(links.columns), tangled.select(links.columns)
-
-
-def _stars_of_few(links: DataFrame) -> DataFrame:
-    """The stars that at most `_FEW_LINKS` links make.
-
-    Each node is labelled with its rank. Link by link, the greater of the labels at the two ends
-    is then replaced everywhere by the lesser.
-    """
-    nodes = F.col("nodes")
-
-    def ranks(some_nodes: Column) -> Column:
-        return F.transform(some_nodes, lambda node: F.array_position(nodes, node) - 1)
-
-    def relabel(labels: Column, link: Column) -> Column:
-        ends = labels[link[0]], labels[link[1]]
-        greater, lesser = F.greatest(*ends), F.least(*ends)
-        return F.transform(labels, lambda label: F.when(label == greater, lesser).otherwise(label))
-
-    def star_link(node: Column, label: Column) -> Column:
-        return F.struct(node.alias("node"), nodes[label].alias("parent"))
-
-    gathered = links.agg(F.collect_list(F.array("node", "parent")).alias("links"))
-    graph = gathered.withColumn("nodes", F.sort_array(F.array_distinct(F.flatten("links"))))
-    labels = F.aggregate(F.transform("links", ranks), ranks(nodes), relabel)
-    return graph.select(F.inline(F.zip_with(nodes, labels, star_link))).where("node <> parent")

@@ -16,9 +16,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.session import is_local
+from flagfall.session import is_local, session_defaults
 from flagfall.sources.files import Location
 
+# Once rows are stored, nothing reads the shuffles behind them again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[list[str] | None] = ContextVar("work_folders", default=None)
 
 
@@ -46,11 +49,17 @@ def work_scope(spark: SparkSession) -> Iterator[None]:
             Location(spark, folder).remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows now, and return a scan of the result in their own or another session."""
+def materialize(
+    rows: DataFrame, folder: str | None = None, spark: SparkSession | None = None
+) -> DataFrame:
+    """Compute the rows now, and return a scan of the result in their own or another session.
+
+    They are written to `folder`, which must be new, or else to a work folder.
+    """
     spark = spark or rows.sparkSession
-    folder = new_work_folder(spark, "rows")
-    rows.write.parquet(folder)
+    folder = folder or new_work_folder(spark, "rows")
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -80,7 +80,7 @@ def start_stored_batches(stream: DataFrame, handle: BatchHandler, run: StreamRun
     spark = stream.sparkSession
 
     def handle_stored(rows: DataFrame, batch: Batch) -> None:
-        handle(materialize(rows, spark), batch)
+        handle(materialize(rows, spark=spark), batch)
 
     # A query keeps the settings that it starts with.
     with session_defaults(spark, _STATE_ON_DISK | local_settings(spark)):
