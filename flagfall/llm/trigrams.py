@@ -117,9 +117,10 @@ def build_levels(rows: Grams, plan: ShardPlan, smoothing: Smoothing) -> list[Lev
     shorter[order] = np.repeat(pair_chances, np.diff(runs))
     chances = np.r_[pair_chances, smoothing.blend(rows.count, contexts, shorter)]
 
-    # Both kinds are in order, so ordering by the middle word alone merges them.
+    # A context that was sent as a bigram keeps `ANY` as a child, so it need have no trigram here.
     nodes, contexts = pairs.then(rows), np.r_[pair_contexts, contexts]
-    kept = np.flatnonzero(np.r_[pairs.last != ANY, is_trigram])
+    kept = np.flatnonzero(np.r_[pairs.last != ANY, rows.first != ANY])
+    # Both kinds are in order, so ordering by the middle word alone merges them.
     kept = kept[np.argsort(nodes.middle[kept], kind="stable")]
     middle, first = nodes.middle[kept], nodes.first[kept]
     by_context = run_offsets(middle, first)
