@@ -27,14 +27,6 @@ from flagfall.schemas import (
     text_schema,
 )
 
-TABLES = (
-    "export_lines",
-    "cleaned_trips",
-    "topic_records",
-    "bronze_trips",
-    "trip_telemetry",
-    "community_areas",
-)
 # Makes small inputs take the paths of large ones: salted joins, and many slices and tasks.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -126,11 +118,10 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a dataset."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+                connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
