@@ -158,7 +158,7 @@ def _unsettled_nodes(links: DataFrame) -> DataFrame:
 
 def _split_off_stars(links: DataFrame, unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links of components that are already stars, and all other links."""
-    from_unsettled = lookup_join(links, unsettled, ["node"], "left_semi")
+    from_unsettled = links.join(unsettled, "node", "left_semi")
     both_ends = F.explode(F.array("node", "parent")).alias("parent")
     involved = from_unsettled.select(both_ends, F.lit(True).alias("is_tangled")).distinct()
     marked = materialize(lookup_join(links, involved, ["parent"], "left"))

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from flagfall.operators.bloom import prefilter
-from flagfall.sources.workspace import materialize_counted, materialize_measured
+from flagfall.sources.workspace import materialize, materialize_counted, materialize_measured
 
 _FIELD_BYTES = 8
 # Salts are hashed to tasks, so a hot key needs many small portions to come out even.
@@ -17,21 +16,31 @@ _MIN_SALTS = 16
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a lookup that has one row per key.
+    """Join rows to a lookup that has one row, or a few, per key.
 
     The lookup is computed and measured first. It is broadcast if it is within the session's
     `spark.sql.autoBroadcastJoinThreshold`, and joined through `SaltedRows` otherwise. `how` is
     'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    stored, is_small = _measure(lookup)
+    stored, is_small = measure_lookup(lookup)
     if is_small:
         return rows.join(F.broadcast(stored), list(on), how)
-    if how == "left_semi":
-        rows = prefilter(rows, stored.select(*on).to(rows.select(*on).schema.toNullable()))
     # Going by the compressed size alone, Spark might broadcast the lookup after all.
     return SaltedRows(rows, on).join(stored, how, strategy="merge")
 
 
+def adaptive_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a computed lookup, leaving hot keys to Spark's adaptive execution.
+
+    Spark splits a hot key only if both sides are shuffled for the join alone, so the lookup is
+    stored first and the result must not be grouped by the same key. Unlike `lookup_join`, this
+    needs no pass over the rows to find the hot keys.
+    """
+    return rows.join(materialize(lookup), list(on), how)
+
+
 class SaltedRows:
     """Rows prepared for shuffle joins, with those of each hot key dealt out over several tasks.
 
@@ -65,7 +74,7 @@ class SaltedRows:
         return side.join(self._hot_keys, self._on, "left").withColumn("_salt", salt).drop("_salts")
 
 
-def _measure(lookup: DataFrame) -> tuple[DataFrame, bool]:
+def measure_lookup(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """The stored lookup, and whether its uncompressed size allows a broadcast."""
     limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
     stored, measured = materialize_measured(lookup, size=F.sum(_row_bytes(lookup)))
