@@ -27,7 +27,7 @@ from flagfall.llm.batches import Columns, map_groups, unpack_rows
 from flagfall.llm.corpus import one_row_per_id, whole_rows
 from flagfall.llm.links import LINK_SCHEMA, link_components, summarize_tile
 from flagfall.llm.shingles import ordered_sets
-from flagfall.operators.joins import lookup_join
+from flagfall.operators.joins import adaptive_join
 from flagfall.sources.workspace import materialize
 
 # A chunk holds about this many members, or fewer if they have more than `_USUAL_SIZE` shingles.
@@ -67,7 +67,7 @@ def jaccard_components(
         )
     )
     homes, meetings = _homes_and_meetings(linkable.join(classes, "id", "left_semi"), min_percent)
-    members = lookup_join(classes, homes, ["group"]).select(
+    members = classes.join(homes, "group").select(
         "id",
         "group",
         "home",
@@ -84,7 +84,7 @@ def jaccard_components(
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
     )
     every_set = sets.select("id", "size", "group", "digest")
-    result = lookup_join(every_set, outcomes, ["group", "digest"], "left").select(
+    result = adaptive_join(every_set, outcomes, ["group", "digest"], "left").select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
@@ -111,7 +111,7 @@ def _homes_and_meetings(members: DataFrame, percent: int) -> tuple[DataFrame, Da
     entries = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
     entries = materialize(entries.select("shingle", "group", "members", "size", reach.alias("reach")))
     holders = entries.groupBy("shingle").agg(F.sum("members").alias("holders"))
-    entries = materialize(lookup_join(entries, holders.where("holders > 1"), ["shingle"]))
+    entries = materialize(adaptive_join(entries, holders.where("holders > 1"), ["shingle"]))
 
     leading = F.max_by("shingle", F.struct("holders", "shingle")).alias("home")
     homes = materialize(entries.groupBy("group").agg(leading))
@@ -120,7 +120,7 @@ def _homes_and_meetings(members: DataFrame, percent: int) -> tuple[DataFrame, Da
         .groupBy("shingle", F.col("home").alias("partner"))
         .agg(F.min("size").alias("least_size"), F.max("reach").alias("greatest_reach"))
     )
-    fitting = lookup_join(entries, offers, ["shingle"])
+    fitting = adaptive_join(entries, offers, ["shingle"])
     fitting = fitting.where("least_size <= reach AND size <= greatest_reach")
     return homes, materialize(fitting.select("group", "partner").distinct())
 
@@ -130,8 +130,7 @@ def _connect(
 ) -> DataFrame:
     """The `link_components` of the members. Unless all links are to be counted, some are not."""
     chunked = _chunked(members.withColumn("settled", F.lit(None).cast("long")))
-    links = verify(chunked, F.lit(count_links) | (F.col("chunk") == 0))
-    linked = link_components(links)
+    linked = materialize(link_components(verify(chunked, F.lit(count_links) | (F.col("chunk") == 0))))
     waiting = chunked.where("chunk > 0").select(members.columns)
     if count_links or waiting.isEmpty():
         return linked
@@ -140,15 +139,16 @@ def _connect(
     waiting = materialize(waiting.join(linked.drop("n_links"), "id", "left"))
     loads = waiting.groupBy("home", "component_id").agg(F.sum("load").alias("total"))
     large = loads.where("total >= 0.25").selectExpr("home", "component_id", "component_id AS settled")
-    waiting = lookup_join(waiting, large, ["home", "component_id"], "left").drop("component_id")
-    return link_components(links.unionByName(verify(_chunked(waiting), F.lit(True))))
+    waiting = adaptive_join(waiting, large, ["home", "component_id"], "left").drop("component_id")
+    further = verify(_chunked(waiting), F.lit(True))
+    return link_components(further.unionByName(linked.withColumnRenamed("component_id", "root")))
 
 
 def _chunked(members: DataFrame) -> DataFrame:
     """Put each member in a `cell`, by home and settled component, and in one of its `chunks`."""
     members = members.withColumn("cell", F.struct("home", "settled"))
     cells = members.groupBy("cell").agg(F.ceil(F.sum("load")).alias("chunks"))
-    sized = lookup_join(members, cells.where("chunks > 1"), ["cell"], "left").fillna({"chunks": 1})
+    sized = adaptive_join(members, cells.where("chunks > 1"), ["cell"], "left").fillna({"chunks": 1})
     return materialize(sized.withColumn("chunk", F.pmod(F.xxhash64("id", "chunks"), "chunks")))
 
 
@@ -157,10 +157,9 @@ def _verify(
 ) -> DataFrame:
     """Stored tile summaries. Members meet a partner's first chunk, or all if `meets_all` holds."""
     cells = members.selectExpr("home AS partner", "cell AS other", "chunks AS other_chunks")
-    partners = lookup_join(meetings, cells.distinct(), ["partner"]).drop("partner")
     last_chunk = F.when(meets_all, F.col("other_chunks") - 1).otherwise(0)
     visits = (
-        lookup_join(members, partners, ["group"])
+        adaptive_join(members.join(meetings, "group"), cells.distinct(), ["partner"])
         .where(F.coalesce(F.col("cell.settled") != F.col("other.settled"), F.lit(True)))
         .withColumn("other_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
     )
