@@ -17,10 +17,8 @@ _SHARES = ("night_share", "long_share", "short_share")
 _DAY_HOURS = (6, 19)
 _LONG_RIDE_MILES = 8
 
-# K-means can settle in a poor optimum. It is started afresh up to this many times, until the
-# clusters leave no more than this share of the spread unexplained.
-_ATTEMPTS = 10
-_GOOD_ENOUGH = 0.25
+# K-means can settle in a poor optimum, so it is started afresh this many times.
+_STARTS = 6
 
 
 def working_patterns(trips: DataFrame, min_trips: int = 10) -> DataFrame:
@@ -40,13 +38,13 @@ def working_patterns(trips: DataFrame, min_trips: int = 10) -> DataFrame:
 
 
 def behaviour_clusters(trips: DataFrame, clusters: int = 4, min_trips: int = 10) -> DataFrame:
-    """`working_patterns` with a `cluster` number from k-means on the three shares."""
+    """`working_patterns` with a `cluster` number: the best of six k-means fits to the shares."""
     spread = sum(F.var_pop(name) for name in _SHARES) * F.count("*")
     taxis, measured = materialize_measured(working_patterns(trips, min_trips), spread=spread)
     if not measured["spread"]:
         return taxis.withColumn("cluster", F.lit(0))
     points = taxis.withColumn("features", array_to_vector(F.array(*_SHARES)))
-    model = _best_fit(points, clusters, _GOOD_ENOUGH * measured["spread"])
+    model = _best_fit(points, clusters)
     return model.transform(points).drop("features")
 
 
@@ -55,10 +53,7 @@ def taxi_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour_clusters(load(spark, data_dir, "trip_telemetry"))
 
 
-def _best_fit(points: DataFrame, clusters: int, good_cost: float) -> KMeansModel:
-    fits = []
-    for seed in range(_ATTEMPTS):
-        fits.append(KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points))
-        if fits[-1].summary.trainingCost <= good_cost:
-            break
+def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
+    seeds = range(_STARTS)
+    fits = (KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points) for seed in seeds)
     return min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -2,6 +2,7 @@
 
 A forecast is the area's mean daily pickups times a factor for the weekday. Most areas have too
 few trips for their own weekday factors to be trusted, so these are pulled towards the city's.
+All earlier days are learnt from, and a day weighs less the older it is.
 """
 
 import logging
@@ -19,10 +20,12 @@ logger = logging.getLogger(__name__)
 
 # An area's own weekday factor weighs as much as the city's once it rests on this many trips.
 _PRIOR_TRIPS = 200
+# A day of this age weighs half as much as the latest, and one of twice the age a third.
+_HALF_WEIGHT_DAYS = 56
 
 
 def forecast_demand(
-    trips: DataFrame, areas: DataFrame, first_day: date, days: int = 14, history_weeks: int = 8
+    trips: DataFrame, areas: DataFrame, first_day: date, days: int = 14
 ) -> DataFrame:
     """Per area and day from `first_day`: the actual pickups, a baseline, and the forecast.
 
@@ -30,17 +33,17 @@ def forecast_demand(
     """
     day, first = F.col("trip_date"), F.lit(first_day)
     counts = daily_pickups(trips, areas).withColumn("weekday", F.weekday(day))
-
-    def last_weeks(weeks: int) -> DataFrame:
-        return counts.where((day >= first_day - timedelta(weeks=weeks)) & (day < first))
+    weight = 1 / (1 + F.date_diff(first, day) / _HALF_WEIGHT_DAYS)
+    history = counts.where(day < first).withColumn("weight", weight)
+    last_week = history.where(day >= first_day - timedelta(weeks=1))
 
     ahead = F.explode(F.sequence(first, F.date_add(first, days - 1))).alias("trip_date")
     grid = areas.select("area_id", ahead).withColumn("weekday", F.weekday(day))
-    baseline = last_weeks(1).select("area_id", "weekday", F.col("trips").alias("last_week"))
+    baseline = last_week.select("area_id", "weekday", F.col("trips").alias("last_week"))
     joined = (
         grid.join(counts, ["area_id", "trip_date", "weekday"], "left")
         .join(baseline, ["area_id", "weekday"], "left")
-        .join(_expected_pickups(last_weeks(history_weeks)), ["area_id", "weekday"], "left")
+        .join(_expected_pickups(history), ["area_id", "weekday"], "left")
     )
     return joined.select(
         "area_id",
@@ -75,8 +78,10 @@ def area_demand_forecast(
 
 def _expected_pickups(history: DataFrame) -> DataFrame:
     """The `expected` pickups per area and weekday. Days without any trip count as unobserved."""
-    city = history.groupBy("weekday").agg(
-        F.count_distinct("trip_date").alias("days"), F.sum("trips").alias("city_trips")
+    history = history.withColumn("trips", F.col("trips") * F.col("weight"))
+    days = history.groupBy("trip_date", "weekday", "weight").agg(F.sum("trips").alias("trips"))
+    city = days.groupBy("weekday").agg(
+        F.sum("weight").alias("days"), F.sum("trips").alias("city_trips")
     )
     weeks = history.groupBy("area_id").agg(F.sum("trips").alias("area_trips"))
     weeks = weeks.withColumn("weekday", F.explode(F.lit(list(range(7))))).join(city, "weekday")

@@ -131,3 +131,14 @@ def test_later_trips_do_not_move_the_forecast(spark):
     result = forecast.forecast_demand(trips, areas, date(2024, 1, 10), days=1)
     rounded = result.drop("trip_date").withColumn("forecast_trips", F.round("forecast_trips", 9))
     assert sorted(rows_of(rounded)) == [(1, 50, 4, 3.0), (2, 0, 0, 0.0)]
+
+
+def test_trips_of_any_age_move_the_forecast_and_recent_ones_more(spark):
+    def expected(*weekly_pickups):
+        starts = [time_text(week * 7 * 24 * 60) for week, n in weekly_pickups for _ in range(n)]
+        trips = [{"pickup_community_area": 1, "trip_start_timestamp": start} for start in starts]
+        areas, day = frame(spark, [(1,)], "area_id long"), date(2024, 1, 10)
+        return forecast.forecast_demand(typed_frame(spark, trips), areas, day, 1).first()[-1]
+
+    assert expected((-13, 6), (-10, 6)) == pytest.approx(6)
+    assert 2 < expected((-30, 10), (-1, 2)) < 6
