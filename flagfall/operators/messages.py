@@ -4,6 +4,7 @@ A message has a payload if its value is exactly one JSON object in UTF-8. Keys m
 last of a repeated key wins, and values that are not strings are read as compact JSON text.
 """
 
+import secrets
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -69,15 +70,20 @@ def envelope_decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def json_parse(messages: DataFrame, shape: StructType | MapType) -> DataFrame:
     """Add `payload`: the `json_payload` text read in a shape, or null if it is not one object."""
-    # `from_json` overlooks whatever follows the first value, and reads `null` like `{}`. Inside
-    # an array that has a known last element and a known key after it, both become visible.
-    wrapped = F.concat(F.lit('{"_values":['), "json_payload", F.lit(',null],"_ended":true}'))
-    wrapper = StructType().add("_values", ArrayType(shape)).add("_ended", "boolean")
-    parsed = F.from_json(wrapped, wrapper.add("_corrupt", "string"), _STRICT_JSON)
-    is_whole = F.col("_ended") & F.col("_corrupt").isNull() & (F.array_size("_values") == 2)
+    # `from_json` overlooks whatever follows the first value, and reads `null` like `{}`. Both show
+    # inside an array with a known last element. A message cannot forge that element or the
+    # array's key, because it cannot know the seal.
+    seal = f"_{secrets.token_hex(8)}"
+    is_map = isinstance(shape, MapType)
+    sealed = shape if is_map else StructType([*shape]).add(seal, "string")
+    wrapped = F.concat(F.lit(f'{{"{seal}":['), "json_payload", F.lit(f',{{"{seal}":""}}]}}'))
+    wrapper = StructType().add(seal, ArrayType(sealed)).add("_corrupt", "string")
+    parsed = F.from_json(wrapped, wrapper, _STRICT_JSON)
+    is_whole = F.col("_corrupt").isNull() & F.get(seal, 1)[seal].isNotNull()
+    payload = F.get(seal, 0) if is_map else F.get(seal, 0).dropFields(seal)
     # The generator keeps later filters from each getting their own copy of the parse.
     once = messages.select("*", F.inline(F.array(parsed)))
-    return once.withColumn("payload", F.when(is_whole, F.get("_values", 0))).drop(*wrapper.names)
+    return once.withColumn("payload", F.when(is_whole, payload)).drop(*wrapper.names)
 
 
 def payload_fields(

@@ -26,6 +26,8 @@ PAYLOADS = {
 NO_PAYLOADS = [None, b"", b'{"a": "\xff"}', "null", "nope", '"a"', "{'a': '1'}", '[{"a": "1"}]']
 NO_PAYLOADS += ['{"a": "1"} x', '{"a": "1"}, {"a": "2"}', '{"a": "1"}, {}]}', '{"a": "1"}]}']
 NO_PAYLOADS += ['{"a": NaN}', '{"a": [tru], "b": "1"}', '{"a": "1",}', '{"a": "1", "b":']
+NO_PAYLOADS += ['{}],"_values":[{"a":"y"}', '{"a":"x"},null],"_ended":true} junk']
+NO_PAYLOADS += ['{"a":"x"},{"a":""}]} junk', '{"a":"x"},null],"other":[1', '{"a":"x"},{"b":[1']
 
 
 def records_of(spark, values):
