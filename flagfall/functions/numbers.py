@@ -15,6 +15,7 @@ DECIMAL_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+"
 
 _NUMBER = rf"\A *+{DECIMAL_PATTERN} *+\z"
 _NUMBER_OR_INFINITY = rf"\A *(?:{DECIMAL_PATTERN}|[+-]?(?i:inf|infinity)) *\z"
+_DOUBLE = rf"\A *(?:{DECIMAL_PATTERN}[dDfF]?|[+-]?(?i:inf|infinity)) *\z"
 _INTEGER = r"\A *[+-]?\d++ *\z"
 _INTEGER_WITH_ZERO_FRACTION = r"\A *[+-]?\d++(?:\.0*+)? *\z"
 _ZERO = rf"\A(?={_NUMBER})[ +-]*+[0.]++(?!\d)"
@@ -43,9 +44,9 @@ def is_number_or_infinity(text: ColumnOrName) -> Column:
     return as_column(text).rlike(_NUMBER_OR_INFINITY)
 
 
-def to_number_or_infinity(text: ColumnOrName) -> Column:
-    """Like `to_number`, but infinities are read too."""
-    return F.when(is_number_or_infinity(text), safe_numeric_cast(text))
+def to_double(text: ColumnOrName) -> Column:
+    """Like `to_number`, but infinities are read too, and a final type letter as in '5d' or '5F'."""
+    return F.when(as_column(text).rlike(_DOUBLE), safe_numeric_cast(text))
 
 
 def to_displayed_number(text: ColumnOrName) -> Column:

@@ -41,7 +41,8 @@ def whole(text: str) -> str:
 
 
 def is_short(text: str) -> str:
-    return f"({number(text)} < 100 OR lower(trim({text}, ' ')) IN ('-inf', '-infinity'))"
+    bare = rf"regexp_replace({text}, '([0-9.])[dDfF] *$', '\1')"
+    return f"({number(bare)} < 100 OR lower(trim({text}, ' ')) IN ('-inf', '-infinity'))"
 
 
 def time(text: str) -> str:

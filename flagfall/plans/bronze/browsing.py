@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import ColumnOrName
-from flagfall.functions.numbers import to_number_or_infinity
+from flagfall.functions.numbers import to_double
 from flagfall.functions.text import blank_to_null
 from flagfall.operators.scans import number_rows
 from flagfall.schemas import (
@@ -51,7 +51,7 @@ def short_trips(
     columns: Sequence[str] = ("trip_miles",),
 ) -> DataFrame:
     """Some columns, as they are stored, of every row whose duration reads as below a bound."""
-    return bronze.where(to_number_or_infinity("trip_seconds") < max_seconds).select(*columns)
+    return bronze.where(to_double("trip_seconds") < max_seconds).select(*columns)
 
 
 def preview_rows(

@@ -38,7 +38,7 @@ HEADER_NAMES = {
 CASES = {
     numbers.to_number: {"60.0": 60, " 99 ": 99, "1e1": 10, "+45": 45, ".5": 0.5, "5.": 5, "-3": -3}
     | unreadable("n/a", "1,200", "$5", "NaN", "inf", "1e999", "9" * 400, "5d", "0x1p3", "5\n", "."),
-    numbers.to_number_or_infinity: {"-inf": -math.inf, " +INFINITY": math.inf, "7": 7}
+    numbers.to_double: {"-inf": -math.inf, " +INFINITY": math.inf, "7": 7, "5d": 5, "1e1F ": 10}
     | unreadable("NaN", "infin"),
     numbers.to_displayed_number: {"1,200": 1200, "-$5.25": -5.25} | unreadable("$", "5 USD"),
     numbers.safe_numeric_cast: {"60.5": 60.5, "5d": 5} | unreadable("1,200"),
