@@ -14,8 +14,6 @@ from flagfall.functions.columns import all_of
 
 _WORDS = [f"_word_{number}" for number in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
-# About 10 MB when every block is in use, which is enough for some ten million keys.
-_PREFILTER_BLOCKS = 2**17
 
 
 def build_bloom_filter(keys: DataFrame, capacity: int, bits_per_key: int = 20) -> DataFrame:
@@ -38,23 +36,6 @@ def probe_bloom_filter(
     return _probe(rows, key, bloom_filter, blocks).withColumnRenamed("_may_match", result)
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may match one of `keys`, and those that certainly do not, without a shuffle.
-
-    The filter that is broadcast has a fixed size, so the more keys there are, the more rows
-    without a match are among the first. The key columns must have equal names and types.
-    """
-    bloom_filter = F.broadcast(_filled_blocks(keys, _PREFILTER_BLOCKS))
-    probed = _probe(rows, keys.columns, bloom_filter, _PREFILTER_BLOCKS)
-    possible, ruled_out = probed.where("_may_match"), probed.where("NOT _may_match")
-    return possible.drop("_may_match"), ruled_out.drop("_may_match")
-
-
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop most rows that match none of `keys`, to spare later steps work. Every match stays."""
-    return split_by_keys(rows, keys)[0]
-
-
 def _probe(rows: DataFrame, key: Sequence[str], bloom_filter: DataFrame, blocks: int) -> DataFrame:
     all_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits()))
     probed = _hashed(rows, key, blocks).join(bloom_filter, "_block", "left")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.text import digest, is_filled
 from flagfall.functions.times import clock_instant, format_stamp
-from flagfall.operators.bloom import prefilter
 from flagfall.operators.joins import lookup_join
 from flagfall.operators.messages import date_partitions, ingestion_date, stamp_ingestion
 from flagfall.operators.projections import with_text_columns
@@ -28,7 +27,7 @@ def reconcile(source: DataFrame, bronze: DataFrame) -> DataFrame:
         digested = _identified_text(rows).select("trip_id", digest(*TRIP_COLUMNS).alias("version"))
         return digested.withColumn("is_source", F.lit(is_source))
 
-    both = versions(source, True).union(versions(prefilter(bronze, _ids(source)), False))
+    both = versions(source, True).union(versions(_with_ids_of(bronze, source), False))
     counted = both.groupBy("trip_id", "version").agg(
         F.count_if("is_source").alias("sent"), F.count_if(~F.col("is_source")).alias("landed")
     )
@@ -52,7 +51,7 @@ def add_missing_trips(source: DataFrame, bronze: Table, clock: datetime | None =
     They look as if they had been replayed at the clock's time. A second run adds nothing.
     """
     clock = clock or datetime.now(UTC)
-    landed = prefilter(bronze.read().select("trip_id"), _ids(source)).distinct()
+    landed = _with_ids_of(bronze.read().select("trip_id"), source).distinct()
     missing = lookup_join(_identified_text(source), landed, ["trip_id"], "left_anti").distinct()
     missing, count = materialize_counted(missing)
     if count:
@@ -77,8 +76,9 @@ def bronze_backfill_missing_trips(
     return bronze.read().where(F.col(STAMP) == format_stamp(clock_instant(clock)))
 
 
-def _ids(source: DataFrame) -> DataFrame:
-    return source.where(is_filled("trip_id")).select("trip_id")
+def _with_ids_of(rows: DataFrame, source: DataFrame) -> DataFrame:
+    ids = source.where(is_filled("trip_id")).select("trip_id").distinct()
+    return lookup_join(rows, ids, ["trip_id"], "left_semi")
 
 
 def _identified_text(rows: DataFrame) -> DataFrame:

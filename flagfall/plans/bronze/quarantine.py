@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from flagfall.functions.times import stamp_instant
-from flagfall.operators.bloom import prefilter
 from flagfall.operators.messages import date_partitions, ingestion_date
 from flagfall.operators.projections import has_required_ids, select_once
 from flagfall.plans.topic.payloads import recover_uncleaned
@@ -25,7 +24,7 @@ def release_uncleaned(quarantine: Table, bronze: Table) -> int:
     usable, count = materialize_counted(select_once(recovered, "*").where(is_usable))
     if count:
         released = usable.select(*POSITION_COLUMNS)
-        present = prefilter(bronze.read().select(*POSITION_COLUMNS), released)
+        present = bronze.read().join(released, released.columns, "left_semi")
         new = date_partitions(ingestion_date(usable.join(present, released.columns, "left_anti")))
         bronze.append(bronze.clustered(new.select(*BRONZE_COLUMNS, *POSITION_COLUMNS)))
         quarantine.rewrite(

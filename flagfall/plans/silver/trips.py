@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.functions.times import date_of_time, stamp_instant
-from flagfall.operators.bloom import prefilter, split_by_keys
 from flagfall.operators.projections import has_required_ids, required_ids, typed_trips
 from flagfall.operators.versions import greatest_per_key
 from flagfall.schemas import RECORD_TIME, STAMP, TEXT_COLUMNS, TYPED_COLUMNS, TYPED_TRIP_SCHEMA
@@ -61,10 +60,8 @@ def merge_into_silver(bronze: DataFrame, silver: Table) -> None:
     winners = _dated(compared.select(*TYPED_COLUMNS, outcome).dropna(subset="outcome"))
 
     def merge(stored: DataFrame) -> DataFrame:
-        # Most rows of a rewritten day are bystanders, which are copied without a shuffle.
-        suspects, bystanders = split_by_keys(stored, outdated_ids)
-        spared = suspects.join(outdated_ids.hint("merge"), "trip_id", "left_anti")
-        return silver.clustered(winners.unionByName(spared)).unionByName(bystanders)
+        spared = stored.join(outdated_ids, "trip_id", "left_anti")
+        return silver.clustered(winners.unionByName(spared))
 
     silver.rewrite(silver.partitions_of(known.where(is_outdated)), merge)
 
@@ -106,9 +103,8 @@ def _newest(trips: DataFrame) -> DataFrame:
 def _already_stored(incoming: DataFrame, silver: Table) -> DataFrame:
     """Id and partition of the incoming trips that silver holds, and if its row `is_outdated`."""
     offered = incoming.groupBy("trip_id").agg(F.max(stamp_instant(STAMP)).alias("offered_at"))
-    candidates = prefilter(silver.read(), incoming.select("trip_id"))
     # Neither side has a trip twice, so this join has no hot key.
-    matched = candidates.join(offered.hint("merge"), "trip_id")
+    matched = silver.read().join(materialize(offered), "trip_id")
     offered_at = F.col("offered_at")
     is_outdated = F.coalesce(offered_at > stamp_instant(STAMP), offered_at.isNotNull())
     return matched.select("trip_id", *silver.partition_by, is_outdated.alias("is_outdated"))
