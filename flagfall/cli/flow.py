@@ -17,12 +17,12 @@ from flagfall.cli.job import (
     switch,
 )
 from flagfall.plans.bronze import browsing
-from flagfall.plans.exports.cleaning import clean_exports, is_cleaned_folder, stream_cleaned
+from flagfall.plans.exports.cleaning import by_name_reader, clean_exports, is_cleaned_folder
 from flagfall.plans.exports.loading import load_exports
 from flagfall.schemas import SHORT_TRIP_SECONDS
-from flagfall.sources.csv_files import csv_scan_inferred
+from flagfall.sources.csv_files import csv_scan_inferred, shared_header_reader
 from flagfall.streaming.ingest import start_ingest
-from flagfall.streaming.replay import Replay, replay_csv
+from flagfall.streaming.replay import FILES_PER_BATCH, replay_csv
 from flagfall.streaming.running import StreamRun
 
 commands = Commands()
@@ -42,24 +42,29 @@ def clean(job: Job) -> None:
     CSV,
     *TOPIC,
     CHECKPOINT,
-    optional("--files-per-batch", "most files to send between two reports", type=int, default=1000),
+    optional(
+        "--files-per-batch", "most files to take up at once", type=int, default=FILES_PER_BATCH
+    ),
+    optional("--lines-per-step", "lines to send between two saved positions", type=int),
     optional("--interval", "keep running, with this time between batches, e.g. '5 seconds'"),
-    switch("--single-line", "no cell holds a line break, which lets large files be read faster"),
 )
 def replay(job: Job) -> None:
     """Send each row of cleaned CSV files to a topic as a stamped JSON message.
 
-    Ctrl-C finishes the batch under way and stops. The same checkpoint resumes from there.
+    Ctrl-C finishes the step under way and stops. The same checkpoint resumes from there.
     """
-    options, limit = job.options, job.options.files_per_batch
-    topic, run = job.topic(), StreamRun(options.checkpoint, options.interval)
+    options = job.options
+    is_cleaned = is_cleaned_folder(job.spark, options.csv)
     with stop_on_signal() as stop:
-        if is_cleaned_folder(job.spark, options.csv):
-            sending = Replay(stream_cleaned(job.spark, options.csv, limit), topic, run)
-        else:
-            reading = {"multi_line": not options.single_line, "max_files_per_batch": limit}
-            sending = replay_csv(options.csv, topic, run, **reading)
-        sending.wait(stop)
+        replay_csv(
+            options.csv,
+            job.topic(),
+            StreamRun(options.checkpoint, options.interval),
+            reader=by_name_reader if is_cleaned else shared_header_reader,
+            files_per_batch=options.files_per_batch,
+            lines_per_step=options.lines_per_step,
+            stop=stop,
+        ).wait()
 
 
 @commands.add(
@@ -69,6 +74,7 @@ def replay(job: Job) -> None:
     optional("--extra-field", "a further message key to store", action="append", default=[]),
     switch("--keep-position", "store each record's partition and offset"),
     switch("--strict", "stop at a malformed stamp"),
+    optional("--metrics", "path of a table that gets one row for each batch"),
 )
 def ingest(job: Job) -> None:
     """Stream a topic into the bronze table, partitioned by ingestion date."""
@@ -79,6 +85,7 @@ def ingest(job: Job) -> None:
         extra_fields=job.options.extra_field,
         keep_position=job.options.keep_position,
         strict=job.options.strict,
+        metrics=job.table(job.options.metrics) if job.options.metrics else None,
     )
 
 

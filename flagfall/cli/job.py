@@ -14,13 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from flagfall.plans.bronze.browsing import PAGE_ROWS
 from flagfall.plans.exports.cleaning import is_cleaned_folder, read_cleaned
 from flagfall.schemas import PARTITION_COLUMNS, TRIP_TOPIC
+from flagfall.sources.csv_files import csv_scan_raw
 from flagfall.sources.delta_table import DeltaTable
 from flagfall.sources.files import replacing_folder
-from flagfall.sources.large_csv import scan_any_size
 from flagfall.sources.parquet_table import ParquetTable
 from flagfall.sources.tables import Table
 from flagfall.sources.topics import FolderTopic, KafkaTopic, Topic
-from flagfall.streaming.metrics import metrics_recorder
 from flagfall.streaming.running import DEFAULT_INTERVAL, StreamRun, follow
 
 # A flag or positional name, and its settings for `argparse`.
@@ -65,7 +64,6 @@ STREAM = (
     optional("--interval", "time between batches", default=DEFAULT_INTERVAL),
     switch("--once", "take what is available, then stop"),
     optional("--batch-limit", "most records (Kafka) or files (folder) in one batch", type=int),
-    optional("--metrics", "path of a table that gets one row for each batch"),
 )
 RESULT = (
     optional("--rows", "number of result rows to show", type=int, default=PAGE_ROWS),
@@ -89,7 +87,7 @@ class Job:
     def csv(self) -> DataFrame:
         if is_cleaned_folder(self.spark, self.options.csv):
             return read_cleaned(self.spark, self.options.csv)
-        return scan_any_size(self.spark, self.options.csv)
+        return csv_scan_raw(self.spark, self.options.csv)
 
     def topic(self) -> Topic:
         log, name = self.options.log, self.options.topic
@@ -104,10 +102,9 @@ class Job:
         if not options.once:
             # A receiver that keeps running may be started before the first sender.
             topic.create()
-        record = metrics_recorder(self.table(options.metrics)) if options.metrics else None
         run = StreamRun(options.checkpoint, None if options.once else options.interval)
         with stop_on_signal() as stop:
-            follow(start(topic, *inputs, run, **settings), record, stop)
+            follow(start(topic, *inputs, run, **settings), stop)
 
     def show(self, result: DataFrame) -> None:
         """Print the first rows of a result, after saving all of it if that was asked for."""

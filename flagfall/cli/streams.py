@@ -1,12 +1,14 @@
 """Subcommands that keep further tables current from the topic."""
 
 from flagfall.cli.job import BRONZE, STREAM, Commands, Job, optional, required
-from flagfall.plans.silver.trips import SILVER_PARTITION
 from flagfall.streaming import monitors, resends, routing, silver, taxis
 
 commands = Commands()
 
 _OUTPUT = required("--output", "path of the table to keep")
+_BUCKETS = optional(
+    "--buckets", "parts per day for a new checkpoint; one per core if unset", type=int
+)
 
 
 @commands.add(BRONZE, required("--quarantine", "path of the quarantine table"), *STREAM)
@@ -22,10 +24,11 @@ def stream_late(job: Job) -> None:
     job.stream(routing.start_late_routing, job.bronze(), job.table(job.options.late), marks)
 
 
-@commands.add(_OUTPUT, *STREAM)
+@commands.add(_OUTPUT, _BUCKETS, *STREAM)
 def stream_silver(job: Job) -> None:
-    """Merge new and corrected trips into the silver table as they arrive."""
-    job.stream(silver.start_silver_merge, job.table(job.options.output, SILVER_PARTITION))
+    """Keep a table of typed trips, applying corrections as they arrive."""
+    trips = job.table(job.options.output, silver.SILVER_STREAM_PARTITION)
+    job.stream(silver.start_silver_merge, trips, buckets=job.options.buckets)
 
 
 @commands.add(
@@ -46,9 +49,9 @@ def stream_known(job: Job) -> None:
 @commands.add(_OUTPUT, *STREAM)
 def stream_revenue(job: Job) -> None:
     """Keep daily company revenue, letting corrections replace earlier amounts."""
-    trips = job.table(f"{job.options.checkpoint}/counted_trips", resends.REVENUE_PARTITION)
+    sums = job.table(f"{job.options.checkpoint}/exact_sums", resends.REVENUE_PARTITION)
     summary = job.table(job.options.output, resends.REVENUE_PARTITION)
-    job.stream(resends.start_corrected_revenue, trips, summary)
+    job.stream(resends.start_corrected_revenue, sums, summary)
 
 
 @commands.add(_OUTPUT, *STREAM)
@@ -64,10 +67,11 @@ def stream_demand(job: Job) -> None:
     job.stream(monitors.start_demand_windows, windows)
 
 
-@commands.add(_OUTPUT, *STREAM)
+@commands.add(_OUTPUT, _BUCKETS, *STREAM)
 def stream_sessions(job: Job) -> None:
     """Keep each taxi's spells of reporting, split by an hour of silence."""
-    job.stream(taxis.start_taxi_sessions, job.table(job.options.output, taxis.SESSION_PARTITION))
+    sessions = job.table(job.options.output, taxis.SESSION_PARTITION)
+    job.stream(taxis.start_taxi_sessions, sessions, buckets=job.options.buckets)
 
 
 @commands.add(_OUTPUT, *STREAM)

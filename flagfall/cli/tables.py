@@ -83,9 +83,9 @@ def release(job: Job) -> None:
 
 @commands.add(_ANY_TABLE)
 def retired_files(job: Job) -> None:
-    """List the files that a Parquet table no longer uses, and that may be deleted."""
-    for pattern in ParquetTable(job.spark, job.options.table).retired_paths():
-        print(pattern)
+    """List the folders that a Parquet table no longer uses, and that may be deleted."""
+    for folder in ParquetTable(job.spark, job.options.table).retired_paths():
+        print(folder)
 
 
 @commands.add(

@@ -51,13 +51,13 @@ def with_text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
 
-def typed_trips(rows: DataFrame) -> DataFrame:
-    """Trip text as the 22 typed fields. Unreadable values and absent columns give null."""
+def typed_trips(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Trip text as the 22 typed fields, then `keep`. What is unreadable or absent gives null."""
     fields = [
         _READERS.get(field.dataType, F.col)(field.name).alias(field.name)
         for field in TYPED_TRIP_SCHEMA
     ]
-    return with_text_columns(rows, TYPED_TRIP_SCHEMA.names).select(fields)
+    return with_text_columns(rows, TYPED_TRIP_SCHEMA.names).select(*fields, *keep)
 
 
 def has_required_ids() -> Column:

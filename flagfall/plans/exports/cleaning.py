@@ -1,68 +1,87 @@
 """Raw exports rewritten under snake_case headers, with every cell's text left as it is.
 
 The output has a folder for each distinct clean header, which any CSV reader can read as a whole,
-and the report on all exports:
+and the report on all exports. A part is numbered by the export's line that it begins with:
 
     csv-layout=<digest>/csv-source=<export's name>/csv-part=0/part-....txt
     _report/files/    Parquet: file_id, clean_names, rejection, layout
 """
 
 import logging
-from functools import partial, reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-
-from flagfall.functions.csv_text import fit_record, join_cells
-from flagfall.operators.projections import with_text_columns
-from flagfall.plans.exports.headers import file_headers, is_data, is_header
-from flagfall.schemas import TRIP_COLUMNS, text_schema
-from flagfall.sources.csv_files import READ_OPTIONS
-from flagfall.sources.csv_records import (
-    LAYOUT_FOLDER,
-    PART_FOLDER,
-    SOURCE_FOLDER,
-    layout_id,
-    list_csv_files,
-    read_csv_records,
-    write_csv_records,
-)
-from flagfall.sources.files import Location, file_stream_reader, replacing_folder
+
+from flagfall.functions.csv_text import fit_record, join_cells, split_cells
+from flagfall.operators.joins import lookup_join, measure_lookup
+from flagfall.plans.exports.headers import file_headers, is_data
+from flagfall.schemas import TRIP_COLUMNS
+from flagfall.sources.csv_files import RowReader, data_cells
+from flagfall.sources.csv_records import CsvFiles
+from flagfall.sources.files import Location, replacing_folder
 from flagfall.sources.workspace import work_scope
 
 logger = logging.getLogger(__name__)
 
+# The folder levels of cleaned files. The hyphens keep them apart from any snake_case column.
+_LAYOUT, _SOURCE, _PART = _FOLDERS = ("csv-layout", "csv-source", "csv-part")
 _REPORT = "_report/files"
 _REPORT_SCHEMA = "file_id string, clean_names array<string>, rejection string, layout string"
+_LOGGED_FILES = 1000
 
 
-def clean_exports(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Clean all CSV files under a path, replacing an earlier output. Returns the report.
+def clean_exports(
+    spark: SparkSession, input_path: str, output_path: str, chosen: Sequence[str] | None = None
+) -> DataFrame:
+    """Clean all CSV files under a path, or some `chosen` ones, replacing an earlier output.
 
-    A file whose header cannot be cleaned is rejected whole. In the others, empty records are
-    skipped and ragged ones are cut or padded to the width of the header.
+    A file whose header cannot be cleaned, or that ends inside a quoted cell, is rejected whole. In
+    the others, empty records are skipped and ragged ones are cut or padded to the width of the
+    header. Returns the report, whose first thousand files are also logged, rejected ones first.
     """
     with replacing_folder(spark, output_path) as staged, work_scope(spark):
-        records = read_csv_records(spark, input_path)
-        header = join_cells("clean_names")
-        files = file_headers(list_csv_files(spark, input_path), records).hint("rebalance")
-        files.withColumn("layout", layout_id(header)).write.parquet(f"{staged}/{_REPORT}")
-        accepted = _accepted(cleaning_report(spark, staged)).select(
-            "file_id", header.alias("header_text"), F.size("clean_names").alias("width")
-        )
-        kept = records.where(is_header() | is_data())
-        write_csv_records(kept, accepted, staged, text=fit_record("line_text", F.col("width")))
+        source = CsvFiles(spark, input_path, chosen)
+        layout = F.substring(F.sha2(join_cells("clean_names"), 256), 1, 16)
+        files = file_headers(source).withColumn("layout", layout)
+        files.hint("rebalance").write.parquet(f"{staged}/{_REPORT}")
+        lines = cleaned_lines(source.records(), cleaning_report(spark, staged))
+        lines.write.partitionBy(*_FOLDERS).mode("append").text(staged)
 
     report = cleaning_report(spark, output_path)
-    for file_id, clean_names, rejection, _ in report.toLocalIterator():
-        if rejection:
-            logger.warning("Rejected %s: %s", file_id, rejection)
+    for file in report.orderBy(F.isnull("rejection"), "file_id").take(_LOGGED_FILES):
+        if file.rejection:
+            logger.warning("Rejected %s: %s", file.file_id, file.rejection)
         else:
-            logger.info("Cleaned %s: %s", file_id, ", ".join(clean_names))
+            logger.info("Cleaned %s: %s", file.file_id, ", ".join(file.clean_names))
     return report
 
 
+def cleaned_lines(records: DataFrame, report: DataFrame) -> DataFrame:
+    """The text to write, in order, and its folders. Each part begins with the clean header.
+
+    Records stay in the task that read them, unless the headers are too many to broadcast.
+    """
+    accepted = report.where("rejection IS NULL").select(
+        "file_id",
+        F.col("layout").alias(_LAYOUT),
+        join_cells("clean_names").alias("header_text"),
+        F.size("clean_names").alias("width"),
+    )
+    headers, is_small = measure_lookup(accepted)
+    is_first = F.col("line_no") == F.col("part")
+    records = records.where(is_first | is_data())
+    if is_small:
+        placed = records.join(F.broadcast(headers), "file_id")
+    else:
+        placed = lookup_join(records, headers, ["file_id"]).repartition("file_id", "part")
+    heading = F.when(is_first, F.col("header_text"))
+    body = F.when(is_data(), fit_record("line_text", F.col("width")))
+    filed = placed.withColumnsRenamed({"file_id": _SOURCE}).withColumn(_PART, F.col("part"))
+    ordered = filed.sortWithinPartitions(*_FOLDERS, "line_no")
+    return ordered.select(*_FOLDERS, F.concat_ws("\n", heading, body).alias("text"))
+
+
 def cleaning_report(spark: SparkSession, cleaned_path: str) -> DataFrame:
     """The report that `clean_exports` left in its output."""
     return spark.read.schema(_REPORT_SCHEMA).parquet(f"{cleaned_path}/{_REPORT}")
@@ -76,42 +95,31 @@ def is_cleaned_folder(spark: SparkSession, path: str) -> bool:
 def read_cleaned(
     spark: SparkSession, cleaned_path: str, source_column: str | None = None
 ) -> DataFrame:
-    """The cleaned records as one table of text, with columns matched by name.
+    """The cleaned records as one table of text; see `by_name_reader`."""
+    source = CsvFiles(spark, cleaned_path)
+    return by_name_reader(source, source_column)(source.records())
+
+
+def by_name_reader(source: CsvFiles, source_column: str | None = None) -> RowReader:
+    """Reads cleaned files with any number of different headers in one scan, matching by name.
 
     The columns are the trip columns and any others that some file has, after the export's name
     if a `source_column` is asked for. An empty cell is the empty string, and a column that a
     file lacks is null.
     """
-    return _by_name(spark, spark.read, str(cleaned_path), source_column)
-
-
-def stream_cleaned(
-    spark: SparkSession, cleaned_path: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Like `read_cleaned`, as a stream."""
-    return _by_name(spark, file_stream_reader(spark, max_files_per_batch), str(cleaned_path), None)
-
-
-def _by_name(
-    spark: SparkSession,
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    source_column: str | None,
-) -> DataFrame:
-    """One scan per layout, each with its own header as schema, lined up by column name."""
-    layouts = _accepted(cleaning_report(spark, path)).select("layout", "clean_names").distinct()
-    reader = reader.options(**READ_OPTIONS)
-    scans = [
-        reader.schema(text_schema([*names, SOURCE_FOLDER])).csv(f"{path}/{LAYOUT_FOLDER}={layout}")
-        for layout, names in sorted(layouts.collect())
-    ] or [reader.schema(text_schema([SOURCE_FOLDER])).csv(path)]
-    line_up = partial(DataFrame.unionByName, allowMissingColumns=True)
-    rows = reduce(line_up, (scan.fillna("") for scan in scans)).drop(PART_FOLDER)
-
-    further = sorted(set(rows.columns) - {SOURCE_FOLDER, *TRIP_COLUMNS})
-    source = [F.col(SOURCE_FOLDER).alias(source_column)] if source_column else []
-    return with_text_columns(rows, TRIP_COLUMNS).select(*source, *TRIP_COLUMNS, *further)
-
-
-def _accepted(report: DataFrame) -> DataFrame:
-    return report.where(F.col("rejection").isNull())
+    headers = source.files.select("file_id", split_cells("header_text").alias("names"))
+    (names,) = headers.select(F.explode("names").alias("name")).agg(F.collect_set("name")).first()
+    columns = [*TRIP_COLUMNS, *sorted(set(names) - set(TRIP_COLUMNS))]
+    places = F.transform(F.lit(columns), lambda name: F.array_position("names", name) - 1)
+    folder = F.regexp_extract("file_id", f"{_SOURCE}=([^/]*)", 1)
+    export = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    files = headers.select(
+        "file_id", places.cast("array<int>").alias("places"), export.alias("export")
+    )
+
+    def to_rows(records: DataFrame) -> DataFrame:
+        cells = [F.get("cells", F.col("places")[n]).alias(name) for n, name in enumerate(columns)]
+        origin = [F.col("export").alias(source_column)] if source_column else []
+        return lookup_join(data_cells(records), files, ["file_id"]).select(*origin, *cells)
+
+    return to_rows

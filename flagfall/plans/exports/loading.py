@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from flagfall.plans.exports.cleaning import clean_exports, is_cleaned_folder, stream_cleaned
-from flagfall.sources.tables import Table
+from flagfall.plans.exports.cleaning import by_name_reader, clean_exports, is_cleaned_folder
+from flagfall.sources.files import Location
+from flagfall.sources.tables import Batch, Table
 from flagfall.sources.topics import Topic
 from flagfall.streaming.ingest import start_ingest
-from flagfall.streaming.replay import Replay
-from flagfall.streaming.running import StreamRun
+from flagfall.streaming.replay import FILES_PER_BATCH, replay_csv
+from flagfall.streaming.running import StreamRun, start_file_batches
 
 
 def load_exports(
@@ -15,14 +16,21 @@ def load_exports(
 ) -> int:
     """Clean the exports under a path, publish their records and ingest the topic into bronze.
 
-    The cleaned files and both checkpoints are kept under `state_path`. Running again with the
-    same path finishes an interrupted load and repeats nothing. Returns the messages sent.
+    The cleaned files and all checkpoints are kept under `state_path`. Running again with the same
+    path finishes an interrupted load, adds the exports that have arrived since, and repeats
+    nothing. Returns the messages sent.
     """
-    spark = topic.spark
-    cleaned_path = f"{state_path}/cleaned"
-    if not is_cleaned_folder(spark, cleaned_path):
-        clean_exports(spark, input_path, cleaned_path)
-    trips = stream_cleaned(spark, cleaned_path)
-    sent = Replay(trips, topic, StreamRun(f"{state_path}/replay", interval=None), clock).wait()
-    start_ingest(topic, bronze, StreamRun(f"{state_path}/ingest", interval=None)).awaitTermination()
+    spark, cleaned_path = topic.spark, f"{state_path}/cleaned"
+
+    def once(step: str) -> StreamRun:
+        return StreamRun(f"{state_path}/{step}", interval=None)
+
+    def clean(paths: list[str], batch: Batch) -> None:
+        if not is_cleaned_folder(spark, delivery := f"{cleaned_path}/delivery-{batch.number}"):
+            clean_exports(spark, input_path, delivery, paths)
+
+    Location(spark, cleaned_path).make_folder()
+    start_file_batches(spark, input_path, clean, once("clean"), FILES_PER_BATCH).awaitTermination()
+    sent = replay_csv(cleaned_path, topic, once("replay"), clock, reader=by_name_reader).wait()
+    start_ingest(topic, bronze, once("ingest")).awaitTermination()
     return sent

@@ -1,56 +1,72 @@
 """Headed UTF-8 CSV files, read and written without changing any cell's text."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flagfall.schemas import text_schema
-from flagfall.sources.files import file_stream_reader, replacing_folder
+from flagfall.functions.columns import named
+from flagfall.functions.csv_text import split_cells
+from flagfall.functions.numbers import is_number_or_infinity
+from flagfall.sources.csv_records import CsvFiles
+from flagfall.sources.files import replacing_folder
 
-# A file that may hold quoted line breaks is read by one task, so written files are kept small.
-RECORDS_PER_FILE = 500_000
+# Turns all or some of the records of CSV files into rows of text columns.
+RowReader = Callable[[DataFrame], DataFrame]
 
 # RFC 4180: a quote is escaped by doubling it, and a backslash is ordinary text.
-_DIALECT = {"header": True, "escape": '"'}
-READ_OPTIONS = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "multiLine": True}
 _WRITE_OPTIONS = {
-    **_DIALECT,
+    "header": True,
+    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": RECORDS_PER_FILE,
 }
+# A column gets the first of these types that all its cells fit.
+_INFERRED_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp")
 
 
-def csv_scan_raw(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
-    """Files that share one header, as text. Empty and missing cells are empty strings.
-
-    Pass `multi_line=False` if no cell holds a line break; Spark can then split large files. For
-    large files that do, and for files whose headers differ, see `read_csv_records`.
-    """
-    files = spark.read.options(**_same_header_options(multi_line)).csv(str(path))
-    return files.fillna("")
+def csv_scan_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Files that share one header, as text. See `shared_header_reader`."""
+    source = CsvFiles(spark, path)
+    return shared_header_reader(source)(source.records())
 
 
-def csv_scan_inferred(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
-    """Files that share one header, with the column types that Spark infers from all rows."""
-    return spark.read.options(**_same_header_options(multi_line), inferSchema=True).csv(str(path))
+def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Like `csv_scan_raw`, with column types inferred from all rows. Empty cells are null."""
+    rows = csv_scan_raw(spark, path)
+    cells = [F.nullif(named(name), F.lit("")) for name in rows.columns]
+    fits = rows.agg(*(F.bit_and(_fitting_types(cell)) for cell in cells)).first()
+    types = (
+        _INFERRED_TYPES[(bits & -bits).bit_length() - 1] if bits else "string" for bits in fits
+    )
+    return rows.select(*map(Column.cast, cells, types)).toDF(*rows.columns)
 
 
-def csv_stream(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str] | None = None,
-    *,
-    multi_line: bool = True,
-    max_files_per_batch: int | None = None,
-) -> DataFrame:
-    """Like `csv_scan_raw`, as a stream that also picks up files that arrive later.
+def shared_header_reader(source: CsvFiles) -> RowReader:
+    """Reads the records below one shared header as text columns.
 
-    `columns` defaults to the header of a file that is already there.
+    Blank lines are skipped, surplus cells dropped, and missing ones empty. Raises `ValueError` if
+    a file has no header or another one, or ends inside a quoted cell.
     """
-    columns = columns or csv_scan_raw(spark, path, multi_line=multi_line).columns
-    reader = file_stream_reader(spark, max_files_per_batch).schema(text_schema(columns))
-    return reader.options(**_same_header_options(multi_line)).csv(str(path)).fillna("")
+    names = split_cells("header_text")
+    header = F.struct(names.alias("names"), "file_id")
+    least, greatest, unclosed = source.files.agg(
+        F.min(header), F.max(header), F.min(F.when(~F.col("is_closed"), F.col("file_id")))
+    ).first()
+    if unclosed is not None:
+        raise ValueError(f"{unclosed} ends inside a quoted cell.")
+    if least is None or least.names == [""]:
+        raise ValueError(f"{least.file_id if least else 'The input'} does not begin with a header.")
+    if least.names != greatest.names:
+        raise ValueError(f"{greatest.file_id} has another header than {least.file_id}.")
+    padded = [F.coalesce(F.get("cells", place), F.lit("")) for place in range(len(least.names))]
+    return lambda records: data_cells(records).select(*padded).toDF(*least.names)
+
+
+def data_cells(records: DataFrame) -> DataFrame:
+    """The `file_id` and `cells` of each record that follows a header and is not empty."""
+    data = records.where("line_no <> 0 AND line_text <> ''")
+    return data.select("file_id", split_cells("line_text").alias("cells"))
 
 
 def csv_sink(rows: DataFrame, path: str) -> None:
@@ -62,7 +78,22 @@ def csv_sink(rows: DataFrame, path: str) -> None:
         writer.csv(staged)
 
 
-def _same_header_options(multi_line: bool) -> dict:
-    # Without `enforceSchema`, a file with another header fails instead of filling wrong columns.
-    checked = {"enforceSchema": False, "recursiveFileLookup": True}
-    return {**READ_OPTIONS, **checked, "multiLine": multi_line}
+def _fitting_types(cell: Column) -> Column:
+    """One bit for each of `_INFERRED_TYPES` that can hold the cell."""
+
+    def reads_as(kind: str) -> Column:
+        return cell.try_cast(kind).isNotNull()
+
+    def bits(*kinds: str) -> int:
+        return sum(1 << _INFERRED_TYPES.index(kind) for kind in kinds)
+
+    is_integer = cell.rlike(r"\A[+-]?\d+\z")
+    return (
+        F.when(is_integer & reads_as("int"), bits("int", "bigint", "double"))
+        .when(is_integer & reads_as("bigint"), bits("bigint", "double"))
+        .when(is_number_or_infinity(cell) | (cell == "NaN"), bits("double"))
+        .when(F.lower(cell).isin("true", "false"), bits("boolean"))
+        .when(cell.rlike(r"\A\d{4}-\d\d-\d\d\z") & reads_as("date"), bits("date", "timestamp"))
+        .when(cell.rlike(r"\A\d{4}-\d\d-\d\d[ T]") & reads_as("timestamp"), bits("timestamp"))
+        .when(cell.isNotNull(), 0)
+    )

@@ -1,160 +1,270 @@
-"""CSV files of any size and any headers, as one row per record.
+"""CSV files of any size and any headers, read in parallel as one row per record.
 
-Spark's CSV reader wants one header for all files, and gives a file with quoted line breaks to a
-single task. Raw exports differ in header and may be huge, so they are handled as rows of
+The rules are those of Python's `csv` module at every size: a quote opens a cell only at the cell's
+start, and LF, CRLF or CR ends a record only outside such a cell.
 
-- `file_id`: the file that the record is in,
-- `line_no`: its place there, 0 for the header and then ascending, possibly with gaps,
-- `line_text`: the record without its closing line break.
+Spark's own reader gives a file with quoted line breaks to a single task. Here every line is
+classified by whether it ends inside a quoted cell, for either state that it may begin in. A first
+pass folds that into one row per block, which tells each block the state it begins in. The second
+pass joins lines to records inside their block. Only a record that crosses blocks is shuffled.
 """
 
+import re
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote, urlsplit
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from flagfall.functions.columns import ColumnOrName, as_column
-from flagfall.functions.numbers import floor_div
-from flagfall.functions.text import count_of
-from flagfall.operators.joins import lookup_join
-from flagfall.sources.csv_files import RECORDS_PER_FILE
+from flagfall.functions.csv_text import ends_inside_quotes
 from flagfall.sources.files import Location
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import materialize, materialize_measured
+
+# The code that runs inside tasks travels with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BLOCK_SCHEMA = (
+    "file_id string, file_path string, block long, lines long, header_text string, "
+    "if_outside boolean, if_inside boolean"
+)
+_PIECE_SCHEMA = "file_id string, line_no long, part long, line_text string, begins boolean"
+_RECORD_COLUMNS = ("file_id", "line_no", "line_text", "part")
+
+
+class CsvFiles:
+    """The files under a path, or only some `chosen` ones of them.
+
+    `files` has one row for each file that is not empty: `file_id`, its path relative to the given
+    one; `header_text`, its first record; and `is_closed`, false if it ends inside a quoted cell.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, chosen: Sequence[str] | None = None):
+        root = Location(spark, path)
+        while not root.is_folder():
+            root = root.parent
+        self._spark, self._depth = spark, root.depth
+        self._lines = _read_lines(spark, str(path) if chosen is None else [*map(_literal, chosen)])
+
+        first_text = F.when(F.col("block") == 0, F.col("text"))
+        summarize = partial(_summarize_blocks, self._depth)
+        blocks = self._lines.withColumn("text", first_text).mapInArrow(summarize, _BLOCK_SCHEMA)
+        self._blocks, measured = materialize_measured(
+            _with_states(blocks),
+            crossings=F.count_if(F.col("begins_inside") & F.col("is_closed")),
+            line_count=F.zeroifnull(F.sum("lines")),
+        )
+        self.line_count: int = measured["line_count"]
+        self._crossing = self._crossing_records() if measured["crossings"] else None
+
+        files = self._blocks.where("block = 0").select("file_id", "header_text", "is_closed")
+        if self._crossing is not None:
+            long_headers = self._crossing.where("line_no = 0").select("file_id", "line_text")
+            files = files.join(long_headers, "file_id", "left")
+            files = files.withColumn("header_text", F.coalesce("header_text", "line_text"))
+        header = F.rtrim("header_text", F.lit("\r\n")).alias("header_text")
+        self.files = files.select("file_id", header, "is_closed")
 
-# The folder levels of written files. The hyphens keep them apart from any snake_case column.
-LAYOUT_FOLDER, SOURCE_FOLDER, PART_FOLDER = "csv-layout", "csv-source", "csv-part"
+    def file_ids(self) -> DataFrame:
+        """The `file_id` of every file, including the empty ones, from Spark's own listing."""
+        ids = [_file_id(path, self._depth) for path in self._lines.inputFiles()]
+        return self._spark.createDataFrame(pa.table({"file_id": pa.array(ids, pa.string())}))
 
-_RECORD_COLUMNS = ("file_id", "line_no", "line_text", "quotes_pair_up")
-# Quoted text of this length lies between two stray quotes; it is not a cell.
-_IMPLAUSIBLE_CELL_BYTES = 64 * 2**20
+    def lines_before(self) -> DataFrame:
+        """For each `file_id` of a bounded number, the lines of the files that sort before it."""
+        lines = F.sum("lines")
+        before = F.sum(lines).over(Window.orderBy("file_id")) - lines
+        return self._blocks.groupBy("file_id").agg(before.alias("lines_before"))
+
+    def records(self) -> DataFrame:
+        """The records, up to a quote that is never closed, in order within each `part`.
+
+        `line_no` is the record's first line within its `file_id`, 0 for the header, and `line_text`
+        the record without its closing line break. A part is a run of records that one task reads,
+        and has the `line_no` of the first of them.
+        """
+        records = self._pieces(F.lit(True), whole=True).select(*_RECORD_COLUMNS)
+        if self._crossing is not None:
+            records = records.unionByName(self._crossing)
+        return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r\n")))
+
+    def _pieces(self, wanted: Column, whole: bool) -> DataFrame:
+        """The whole records, or else the pieces of other records, of the `wanted` blocks."""
+        # Only a file that Spark has split has rows here: 18 bytes for each of its blocks.
+        states = self._blocks.where("is_split").select(
+            F.xxhash64("file_path", "block").alias("key"),
+            "first_line",
+            "begins_inside",
+            F.expr("is_closed AND (begins_inside OR ends_inside)").alias("is_crossed"),
+        )
+        keyed = self._lines.withColumn("key", F.xxhash64("file_path", "block"))
+        placed = keyed.join(F.broadcast(states), "key", "left").where(wanted)
+        return placed.mapInArrow(partial(_cut_blocks, self._depth, whole), _PIECE_SCHEMA)
+
+    def _crossing_records(self) -> DataFrame:
+        pieces = self._pieces(F.col("is_crossed"), whole=False)
+        so_far = Window.partitionBy("file_id").orderBy("line_no")
+        first_line = F.max(F.when(F.col("begins"), F.col("line_no"))).over(so_far)
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+        records = pieces.withColumn("part", first_line).groupBy("file_id", "part")
+        joined = records.agg(F.array_join(in_order["line_text"], "").alias("line_text"))
+        return materialize(joined.withColumn("line_no", F.col("part")))
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all files under a path. `file_id` is a file's path relative to it."""
-    return assemble_records(read_lines(spark.read, path), Location(spark, path))
+    """The `CsvFiles.records` under a path. Raises `ValueError` if a quote is never closed."""
+    source = CsvFiles(spark, path)
+    if unclosed := source.files.where("NOT is_closed").first():
+        raise ValueError(f"{unclosed.file_id} ends inside a quoted cell.")
+    return source.records()
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of all files under a path, each with the block of its file that it was read in."""
-    return reader.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_block_length").alias("block_bytes"),
-        F.col("value").alias("line_text"),
+def _read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each line's `text` with its line break, its block, and its end state for either beginning."""
+    # A scan is split by the settings of its own session. This one never changes them, so all
+    # passes see the same blocks, even if the cluster grows between them.
+    steady = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith(("spark.sql.files.", "spark.sql.sources.parallel", "fs.")):
+            steady.conf.set(key, value)
+    steady.conf.set("spark.sql.leafNodeDefaultParallelism", spark.sparkContext.defaultParallelism)
+    scan = steady.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        "_metadata.file_path", "_metadata.file_block_start", F.concat("value", F.lit("\n"))
     )
+    lines = spark.sql("SELECT '' AS file_path, 0L AS block, '' AS text LIMIT 0").union(scan)
 
+    text = F.col("text")
+    has_bare_return = F.replace(text, F.lit("\r\n")).contains("\r")
+    split = F.when(has_bare_return, F.split(text, r"(?<=\r)(?!\n)")).otherwise(F.array(text))
+    return lines.withColumn("text", F.explode(split)).withColumns(
+        {
+            "if_outside": text.contains('"') & ends_inside_quotes(text),
+            "if_inside": ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text)),
+        }
+    )
 
-def assemble_records(lines: DataFrame, root: Location) -> DataFrame:
-    """The records in `read_lines` of the files under `root`, or in one batch of such a stream.
 
-    A line with an odd number of quotes opens or closes a record of several lines, and only the
-    lines of such records are shuffled to be joined up. In a file with a stray quote that count
-    means nothing: there the further column `quotes_pair_up` is false, and each line is a record.
-    """
-    lines = _numbered(lines, root)
-    is_edge = F.col("is_odd") & F.col("quotes_pair_up")
-    odd_in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line_no"))
-    record = floor_div(F.col("odd_before") + odd_in_block - 1, 2).alias("record")
-    pieces = materialize(lines.where(is_edge).select(*_RECORD_COLUMNS, record))
-    whole = lines.where(~is_edge).select(*_RECORD_COLUMNS)
-    between = _lines_between(pieces)
-    if not between.isEmpty():
-        marked = lookup_join(whole, between, ["file_id", "line_no"], "left")
-        whole = marked.where("record IS NULL").drop("record")
-        pieces = pieces.unionByName(materialize(marked.where("record IS NOT NULL")))
-    records = whole.unionByName(_join_lines(pieces))
-    return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
-
-
-def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_id` of every file under a path, including empty files, which have no records."""
-    paths = pa.array(read_lines(spark.read, path).inputFiles(), pa.string())
-    files = spark.createDataFrame(pa.table({"file_path": paths}))
-    return files.select(_relative_path(Location(spark, path)).alias("file_id"))
-
-
-def write_csv_records(
-    records: DataFrame, headers: DataFrame, path: str, text: ColumnOrName = "line_text"
-) -> None:
-    """Add records to a folder as headed files, in order, in one job for all headers.
-
-    `headers` has the `header_text` of each `file_id` to write, and `text` may use its columns as
-    well as those of the records. A long file becomes several parts that each begin with the header.
+def _with_states(blocks: DataFrame) -> DataFrame:
+    """Add each block's `first_line` and its states at both ends, and whether its file `is_closed`.
+
+    A block sets the state, keeps it or flips it. So the state is the last one set, flipped as often
+    as blocks have done since.
     """
-    layouts = headers.withColumn(LAYOUT_FOLDER, layout_id(F.col("header_text")))
-    part_no = floor_div("line_no", RECORDS_PER_FILE)
-    placed = lookup_join(records, layouts, ["file_id"]).withColumns(
-        {SOURCE_FOLDER: F.col("file_id"), PART_FOLDER: part_no}
-    )
-    folders = [LAYOUT_FOLDER, SOURCE_FOLDER, PART_FOLDER]
-    is_first = F.row_number().over(Window.partitionBy(*folders).orderBy("line_no")) == 1
-    heading = F.when(is_first, F.col("header_text"))
-    body = F.when(F.col("line_no") != 0, as_column(text))
-    lines = placed.withColumn("text", F.concat_ws("\n", heading, body))
-    ordered = lines.sortWithinPartitions(*folders, "line_no").select(*folders, "text")
-    ordered.write.partitionBy(*folders).mode("append").text(path)
-
-
-def layout_id(header_text: Column) -> Column:
-    """The name that `write_csv_records` gives the folder of all files with this header."""
-    return F.substring(F.sha2(header_text, 256), 1, 16)
-
-
-def _numbered(lines: DataFrame, root: Location) -> DataFrame:
-    """Each line with its `line_no`, whether its quotes are odd, and the state of its block."""
-    is_odd = count_of("line_text", '"') % 2 == 1
-    marked = lines.withColumns({"position": F.monotonically_increasing_id(), "is_odd": is_odd})
-    # Stored, because another scan might cut the files into other blocks.
-    stored = materialize(marked)
-    blocks = _block_states(stored).withColumn("file_id", _relative_path(root))
-    placed = lookup_join(stored, blocks, ["file_path", "block"])
-    return placed.withColumn("line_no", F.col("position") + F.col("shift"))
-
-
-def _block_states(lines: DataFrame) -> DataFrame:
-    """Per block: the `shift` from position to line, the odd lines before, its file's verdict."""
-    blocks = lines.groupBy("file_path", "block", "block_bytes").agg(
-        F.count("*").alias("lines"),
-        F.count_if("is_odd").alias("odd"),
-        F.max("position").alias("last_position"),
-    )
-    in_file = Window.partitionBy("file_path")
+    in_file = Window.partitionBy("file_id")
     so_far = in_file.orderBy("block")
-    carried = blocks.withColumns(
+    flipped = F.count_if(F.col("if_outside") & ~F.col("if_inside")).over(so_far) % 2 == 1
+    blocks = blocks.withColumn("flipped", flipped)
+    sets = F.when(
+        F.col("if_outside") == F.col("if_inside"), F.col("if_outside") != F.col("flipped")
+    )
+    last_set = F.coalesce(F.last(sets, ignorenulls=True).over(so_far), F.lit(False))
+    return blocks.withColumn("ends_inside", last_set != F.col("flipped")).withColumns(
         {
-            "shift": F.sum("lines").over(so_far) - 1 - F.col("last_position"),
-            "odd_before": F.sum("odd").over(so_far) - F.col("odd"),
+            "first_line": F.sum("lines").over(so_far) - F.col("lines"),
+            "begins_inside": F.lag("ends_inside", 1, False).over(so_far),
+            "is_closed": ~F.max_by("ends_inside", "block").over(in_file),
+            "is_split": F.count("*").over(in_file) > 1,
         }
     )
-    within_one_cell = (F.col("odd_before") % 2 == 1) & (F.col("odd") == 0)
-    swallowed = F.sum(F.when(within_one_cell, F.col("block_bytes")).otherwise(0)).over(in_file)
-    pair_up = (F.sum("odd").over(in_file) % 2 == 0) & (swallowed < _IMPLAUSIBLE_CELL_BYTES)
-    return carried.select(
-        "file_path", "block", "shift", "odd_before", pair_up.alias("quotes_pair_up")
-    )
 
 
-def _lines_between(edges: DataFrame) -> DataFrame:
-    """The `record` of each line that lies between an opening and a closing one."""
-    spans = edges.groupBy("file_id", "record").agg(
-        (F.min("line_no") + 1).alias("first"), (F.max("line_no") - 1).alias("last")
-    )
-    line_no = F.explode(F.sequence("first", "last")).alias("line_no")
-    return spans.where("first <= last").select("file_id", line_no, "record")
+def _summarize_blocks(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (path, block), chunks in _by_block(batches):
+        count, ends, header, has_header = 0, [False, True], b"", False
+        for chunk in chunks:
+            states = [_end_states(chunk, state) for state in ends]
+            if block == 0 and not has_header:
+                has_header = not states[0].all()
+                last = np.argmin(states[0]) if has_header else len(chunk)
+                header += b"".join(chunk["text"][: last + 1].view(pa.binary()).to_pylist())
+            count, ends = count + len(chunk), [bool(each[-1]) for each in states]
+        header_text = pa.array([header if has_header else None], pa.binary()).view(pa.string())
+        columns = [
+            [_file_id(path, depth)], [path], [block], [count], header_text, ends[:1], ends[1:]
+        ]
+        yield pa.record_batch(columns, _names(_BLOCK_SCHEMA))
+
+
+def _cut_blocks(
+    depth: int, whole: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for (path, _), chunks in _by_block(batches):
+        file_id, part = _file_id(path, depth), None
+        for line_nos, texts, begins, ends in _join_lines(chunks):
+            if len(texts) and whole == (begins and ends):
+                part = int(line_nos[0]) if part is None else part
+                same = partial(pa.repeat, size=len(texts))
+                columns = [same(file_id), line_nos, same(part), texts, same(begins)]
+                yield pa.record_batch(columns, _names(_PIECE_SCHEMA))
+
+
+def _join_lines(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Runs of a block's pieces: first lines, texts, and whether they begin and end a record."""
+
+    def joined(lines: pa.Array, offsets: np.ndarray) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), lines), "")
 
+    waiting = None
+    for chunk in chunks:
+        if waiting is None:
+            line_no, inside = chunk["first_line"][0].as_py() or 0, chunk["begins_inside"][0].as_py()
+            waiting, begins = chunk["text"][:0], not inside
+        states = _end_states(chunk, bool(inside))
+        offsets = np.r_[0, len(waiting) + 1 + np.flatnonzero(~states)]
+        lines = pa.concat_arrays([waiting, chunk["text"]])
+        line_nos, texts = line_no + offsets[:-1], joined(lines, offsets)
+        continued = 0 if begins else 1
+        yield line_nos[:continued], texts[:continued], False, True
+        yield line_nos[continued:], texts[continued:], True, True
+        line_no, inside = line_no + offsets[-1], states[-1]
+        waiting, begins = lines[offsets[-1] :], begins or len(texts) > 0
+    if len(waiting):
+        yield np.array([line_no]), joined(waiting, np.array([0, len(waiting)])), begins, False
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    records = lines.groupBy("file_id", "quotes_pair_up", "record").agg(
-        F.min("line_no").alias("line_no"),
-        F.array_join(in_order["line_text"], "\n").alias("line_text"),
+
+def _end_states(lines: pa.RecordBatch, begins_inside: bool) -> np.ndarray:
+    """Whether each line ends inside a quoted cell. This is `_with_states` for lines."""
+    if_outside, if_inside = (
+        np.r_[begins_inside, lines[name].to_numpy(zero_copy_only=False)]
+        for name in ("if_outside", "if_inside")
     )
-    return records.drop("record")
+    flipped = np.logical_xor.accumulate(if_outside & ~if_inside)
+    last_set = np.maximum.accumulate(np.arange(len(flipped)) * (if_outside == if_inside))
+    return ((if_outside ^ flipped)[last_set] ^ flipped)[1:]
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each block's path and start, and its lines in chunks."""
+
+    def chunks() -> Iterator[tuple]:
+        for batch in filter(len, batches):
+            paths, blocks = batch["file_path"], batch["block"]
+            differs = pc.or_(
+                pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(blocks[1:], blocks[:-1])
+            )
+            starts = [0, *(index + 1 for index in pc.indices_nonzero(differs).to_pylist())]
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                yield (paths[start].as_py(), blocks[start].as_py()), batch[start:end]
+
+    for key, keyed in groupby(chunks(), itemgetter(0)):
+        yield key, map(itemgetter(1), keyed)
+
+
+def _literal(path: str) -> str:
+    """The path with the characters escaped that Spark would read as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _file_id(url: str, depth: int) -> str:
+    return unquote(urlsplit(url).path).split("/", depth + 1)[-1]
 
 
-def _relative_path(root: Location) -> Column:
-    while not root.is_folder():
-        root = root.parent
-    scheme_and_root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{root.depth}}}/"
-    relative_url = F.regexp_replace("file_path", scheme_and_root, "")
-    return F.url_decode(F.replace(relative_url, F.lit("+"), F.lit("%2B")))
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(",")]

@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from flagfall.session import session_settings
@@ -39,6 +40,9 @@ class DeltaTable(Table):
         size = F.col("_metadata.file_size").alias("file_bytes")
         return self.read().select(*self.partition_by, "_metadata.file_path", size).distinct()
 
+    def start_sink(self, writer: DataStreamWriter, is_new_stream: bool) -> StreamingQuery:
+        return writer.start(self.path, "delta", partitionBy=self.partition_by)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._writer(rows, batch).save(self.path, mode="append")
 

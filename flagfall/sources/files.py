@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import logging
 import uuid
@@ -16,6 +17,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 logger = logging.getLogger(__name__)
 
+# The columns of Spark's `binaryFile` source, which lists files without opening them.
+FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 _ANY_AGE = "36500d"
 
 
@@ -25,14 +29,18 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = str(path).rstrip("/") or "/"
-        self._path = self._java_class("org.apache.hadoop.fs.Path")(self._text)
+        self._path_class = self._java_class("org.apache.hadoop.fs.Path")
+        self._path = self._path_class(self._text)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self._text}/{name}")
+        below = copy.copy(self)
+        below._text = f"{self._text}/{name}".rstrip("/")
+        below._path = self._path_class(below._text)
+        return below
 
     @property
     def name(self) -> str:
@@ -65,6 +73,10 @@ class Location:
         paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-levels:]) for path in paths)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether `glob` would find anything."""
+        return bool(self._system.globStatus((self / pattern)._path))
+
     def read_json(self) -> Any:
         stream = self._system.open(self._path)
         try:
@@ -102,6 +114,18 @@ class Location:
             inside.move_to(self)
             raise FileExistsError(str(target))
 
+    def merge_into(self, target: Location) -> None:
+        """Rename, or move the content into a target folder that exists. What is gone stays so."""
+        if not self.exists():
+            return
+        if target.is_folder():
+            for name in self.glob("*"):
+                (self / name).merge_into(target / name)
+            return
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path) and self.exists():
+            raise OSError(f"{self} could not be moved to {target}.")
+
     def remove(self) -> None:
         """Delete with all content. Only for paths that the running process created itself."""
         self._system.delete(self._path, True)

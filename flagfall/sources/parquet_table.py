@@ -1,150 +1,85 @@
-"""Tables on stock Spark, for clusters without the Delta connector.
+"""Tables on stock Spark: an ordinary folder of partitioned Parquet files.
 
-Spark's streaming file sink admits one writer and no later changes, and its overwrite modes
-delete before they write. So here Spark writes each change to a hidden folder, and one rename
-makes it the table's next commit:
-
-    commit_no=0/ingestion_year=2024/ingestion_month=1/ingestion_day=5/part-....parquet
-    commit_no=0/_commit.json    the schema, and the folders that this commit adds and retires
-
-The file system must rename folders atomically, as HDFS and local disks do.
+An append-only stream writes there through Spark's own file sink. Any other change is written to a
+hidden folder first, and renaming that folder to `_pending` makes it final. Its files are then moved
+into place, by the writer or, if that was interrupted, by whoever uses the table next.
 """
 
-from __future__ import annotations
-
-import time
 import uuid
-from collections import deque
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from flagfall.functions.columns import named
 from flagfall.session import local_settings, session_defaults
-from flagfall.sources.files import Location
+from flagfall.sources.files import FILE_LISTING_SCHEMA, Location
 from flagfall.sources.tables import Batch, Partition, Table
 from flagfall.sources.workspace import new_work_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-# Every so many commits list all live folders, so that opening a table reads few commit files.
-_FULL_LIST_EVERY = 50
+_SINK_LOG, _SINK_PREFIX = "_spark_metadata", "part-"
 # Creating a small file takes longer than filling it, so even few rows are worth several tasks.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
-# A commit number, and the path of one partition within that commit.
-_Folder = tuple[int, str]
-
 
 class ConcurrentChange(RuntimeError):
-    """Another writer changed the same rows first. Nothing was committed; run the job again."""
-
-
-@dataclass(frozen=True)
-class _State:
-    """The table as of one commit."""
-
-    commit_no: int = -1
-    schema: StructType = field(default_factory=StructType)
-    partition_by: Sequence[str] = ()
-    last_batches: dict[str, int] = field(default_factory=dict)
-    folders: frozenset[_Folder] = frozenset()
-
-    def after(self, commit: dict) -> _State:
-        earlier = frozenset(map(tuple, commit["earlier"])) if "earlier" in commit else self.folders
-        added = {(self.commit_no + 1, path) for path in commit["added"]}
-        return _State(
-            self.commit_no + 1,
-            StructType.fromJson(commit["schema"]),
-            commit["partition_by"],
-            commit["last_batches"],
-            earlier.difference(map(tuple, commit["retired"])) | added,
-        )
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.last_batches.get(batch.stream_id, -1)
-
-    def partition_at(self, path: str) -> Partition:
-        values = []
-        for name, level in zip(self.partition_by, path.split("/")):
-            text = level.partition("=")[2]
-            parse = date.fromisoformat if self.schema[name].dataType == DateType() else int
-            values.append(None if text == _NULL_PARTITION else parse(text))
-        return tuple(values)
-
-    def folders_of(self, partitions: Collection[Partition] | None) -> frozenset[_Folder]:
-        if partitions is None:
-            return self.folders
-        wanted = set(partitions)
-        return frozenset(each for each in self.folders if self.partition_at(each[1]) in wanted)
+    """Another writer changed the same rows first. Nothing was changed; run the job again."""
 
 
 class ParquetTable(Table):
-    """A table of Parquet folders. Appends may run beside each other and beside a rewrite.
+    """A folder of Parquet files. A stream and appends may run beside one job that rewrites.
 
-    Retired files stay in place for readers that still use them; see `retired_paths`. A writer
-    that keeps running removes those it wrote itself once `keep_retired_seconds` have passed.
-    Plain Parquet data without commits can be read through this class, but not changed.
+    Replaced files are set aside under `_replaced`, unless this very object wrote them. A scan that
+    was planned before its files were replaced fails and must be run again. Parquet data from other
+    writers can be read through this class, but not changed.
     """
 
-    keep_retired_seconds = 3600
-
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path, partition_by)
         self._root = Location(spark, self.path)
-        self._known = _State()
-        self._own_commits: set[int] = set()
-        self._own_retired: deque[tuple[float, _Folder]] = deque()
+        self._own_prefix = f"rows-{uuid.uuid4().hex}"
 
     def exists(self) -> bool:
-        return self._latest().commit_no >= 0
+        return self._layout() is not None
 
     def holds(self, batch: Batch | None) -> bool:
-        """Whether this batch was committed before."""
-        return self._latest().holds(batch)
+        """Whether this batch, or a later one of its stream, was stored before."""
+        self._finish_changes()
+        return any(int(mark.rpartition("-")[2]) >= batch.number for mark in self._marks(batch))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         if partitions is None and not self.exists():
             return self.spark.read.parquet(self.path)
-        state = self._committed()
-        return self._scan(state.schema, state.folders_of(partitions))
-
-    def last_added(self) -> DataFrame:
-        """The rows that the latest commit wrote."""
-        state = self._committed()
-        newest = [folder for folder in state.folders if folder[0] == state.commit_no]
-        return self._scan(state.schema, newest)
+        schema, levels = self._required_layout()
+        return self._committed(schema, self._scanned_paths(levels, partitions), "parquet")
 
     def partitions(self) -> list[Partition]:
-        state = self._latest()
-        return [state.partition_at(path) for path in sorted({path for _, path in state.folders})]
+        return self.partitions_of(self.data_files()) if self.exists() else []
 
     def data_files(self) -> DataFrame:
-        state = self._committed()
-        partition = [state.schema[name] for name in state.partition_by]
-        listing = StructType([*StructType.fromDDL(_BINARY_FILE_COLUMNS), *partition])
-        files = self._scan(listing, state.folders, "binaryFile").drop("modificationTime", "content")
-        return files.withColumnsRenamed({"path": "file_path", "length": "file_bytes"})
+        return self._files(None)
 
     def retired_paths(self) -> list[str]:
-        """Patterns of the data files that are no longer part of the table."""
-        commits = map(self._read_commit, range(self._committed().commit_no + 1))
-        retired = (folder for commit in commits for folder in commit["retired"])
-        return [f"{self._path_of(*folder)}/*.parquet" for folder in retired]
+        """The folders of replaced files, which may be deleted."""
+        self._finish_changes()
+        return self._absolute(self._root.glob("_replaced/*"))
+
+    def start_sink(self, writer: DataStreamWriter, is_new_stream: bool) -> StreamingQuery:
+        # The sink would silently skip as many batches as the earlier stream has written.
+        if is_new_stream and self._root.glob(f"{_SINK_LOG}/[0-9]*"):
+            raise ValueError(f"{self.path} is written by a stream with another checkpoint.")
+        return writer.start(self.path, "parquet", partitionBy=self.partition_by)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        state = self._latest()
-        if not state.holds(batch):
-            self._commit(state, state.schema or rows.schema, rows, frozenset(), batch)
+        if not self.holds(batch):
+            self._change(rows, [], batch, None if self.exists() else rows.schema)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        state = self._latest()
-        if not state.holds(batch):
-            self._commit(state, rows.schema, rows, state.folders, batch)
+        if not self.holds(batch):
+            self._change(rows, self._root.glob("[!_.]*"), batch, rows.schema)
 
     def rewrite(
         self,
@@ -152,136 +87,145 @@ class ParquetTable(Table):
         change: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        state = self._committed()
-        if not state.holds(batch):
-            retired = state.folders_of(partitions)
-            rows = change(self._scan(state.schema, retired))
-            self._commit(state, state.schema, rows, retired, batch)
+        if not self.holds(batch):
+            schema, levels = self._required_layout()
+            listed = self._files(partitions).select("file_path").collect() if partitions else []
+            files = ["/".join(path.split("/")[-1 - len(levels) :]) for (path,) in listed]
+            stored = self._scan(schema, self._absolute(files), "parquet")
+            self._change(change(stored.select(*map(named, schema.names))), files, batch, None)
 
     def add_columns(self, columns: StructType) -> None:
-        state = self._latest()
-        new = [column for column in columns if column.name not in state.schema.names]
-        if new:
-            self._commit(state, StructType([*state.schema, *new]), None, frozenset(), None)
+        schema, _ = self._layout() or (StructType(), ())
+        if new := [column for column in columns if column.name not in schema.names]:
+            self._change(None, [], None, StructType([*schema, *new]))
 
-    def _commit(
+    def _change(
         self,
-        base: _State,
-        schema: StructType,
         rows: DataFrame | None,
-        retired: frozenset[_Folder],
+        replaced: list[str],
         batch: Batch | None,
+        new_schema: StructType | None,
     ) -> None:
-        self._check_layout(base, schema)
-        staged = self._root / f"_staged-{uuid.uuid4().hex}"
+        """Stage new rows, perhaps a schema and the mark of a batch, and swap them in."""
+        self._check_fit(rows, new_schema or self._required_layout()[0])
+        self._require_unchanged(replaced)
+        name = f"{self._own_prefix}-{uuid.uuid4().hex}"
+        staged, outdated = self._root / f"_staged-{name}", self._marks(batch)
         try:
-            added = [] if rows is None else self._write(rows, schema, staged)
-            while not (state := self._latest()).holds(batch):
-                reshaped = _types(state.schema) not in (_types(base.schema), _types(schema))
-                if reshaped or not retired <= state.folders:
-                    raise ConcurrentChange(f"{self.path} was changed by another writer.")
-                commit = {
-                    "schema": schema.toNullable().jsonValue(),
-                    "partition_by": self.partition_by,
-                    "last_batches": state.last_batches | dict([batch] if batch else []),
-                    "added": added,
-                    "retired": sorted(retired),
+            if rows is not None:
+                writer = rows.write.option("mapreduce.output.basename", self._own_prefix)
+                with session_defaults(rows.sparkSession, _SMALL_TASKS if self.partition_by else {}):
+                    writer.parquet(f"{staged}/new", partitionBy=self.partition_by)
+                (staged / "new/_SUCCESS").remove()
+            if new_schema is not None:
+                layout = {
+                    "schema": new_schema.toNullable().jsonValue(), "levels": self.partition_by
                 }
-                if (state.commit_no + 1) % _FULL_LIST_EVERY == 0:
-                    commit["earlier"] = sorted(state.folders)
-                if self._publish(staged, commit, state.commit_no + 1):
-                    self._known = state.after(commit)
-                    self._own_commits.add(self._known.commit_no)
-                    self._expire_own_files(retired)
-                    return
+                (staged / f"new/_layout/{name}").write_json(layout)
+                outdated += self._root.glob("_layout/*")
+            if batch:
+                mark = f"_batches/{batch.stream_id}/{self._own_prefix}-{batch.number}"
+                (staged / f"new/{mark}").write_json(None)
+            (staged / "replaced.json").write_json(replaced + outdated)
+            self._require_unchanged(replaced)
+            staged.merge_into(self._root / f"_pending/{name}")
         finally:
             staged.remove()
-
-    def _expire_own_files(self, newly_retired: frozenset[_Folder]) -> None:
-        now, waiting = time.monotonic(), self._own_retired
-        waiting.extend((now, folder) for folder in newly_retired if folder[0] in self._own_commits)
-        while waiting and now - waiting[0][0] >= self.keep_retired_seconds:
-            folder = Location(self.spark, self._path_of(*waiting.popleft()[1]))
-            for name in folder.glob("*.parquet"):
-                (folder / name).remove()
-
-    def _check_layout(self, base: _State, schema: StructType) -> None:
-        if base.commit_no < 0:
-            if any(not name.startswith("commit_no=") for name in self._root.glob("[!_.]*")):
-                raise ValueError(f"{self.path} holds other files; a table needs its own folder.")
-        elif list(base.partition_by) != self.partition_by:
-            raise ValueError(f"{self.path} is partitioned by {base.partition_by}.")
+        self._finish_changes()
+
+    def _finish_changes(self) -> None:
+        """Move the files of pending changes. Each step can be repeated after an interruption."""
+        for path in self._root.glob("_pending/*"):
+            change = self._root / path
+            aside, is_own = self._root / f"_replaced/{change.name}", self._own_prefix in change.name
+            # The list goes before the new files come, as these may take the same folder names.
+            if (listing := change / "replaced.json").exists():
+                for old in listing.read_json():
+                    if self._own_prefix in old:
+                        (self._root / old).remove()
+                    elif not (aside / old).exists():
+                        (self._root / old).merge_into(aside / old)
+                listing.merge_into(change / "done.json")
+            (change / "new").merge_into(self._root)
+            if is_own:
+                change.remove()
+            else:
+                change.merge_into(aside / "_change")
+
+    def _require_unchanged(self, paths: list[str]) -> None:
+        self._finish_changes()
+        if not all((self._root / path).exists() for path in paths):
+            raise ConcurrentChange(f"{self.path} was changed by another writer.")
+
+    def _check_fit(self, rows: DataFrame | None, schema: StructType) -> None:
+        layout = self._layout()
+        if layout is None and self._root.glob("[!_.]*"):
+            raise ValueError(f"{self.path} holds other files; a table needs its own folder.")
+        if layout is not None and layout[1] != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {layout[1]}.")
         for name in self.partition_by:
             if not isinstance(schema[name].dataType, (IntegralType, DateType)):
                 raise ValueError(f"Partition column {name} must be an integer or a date.")
-
-    def _write(self, rows: DataFrame, schema: StructType, staged: Location) -> list[str]:
-        """Write the rows, and return the partition folders that they went to."""
-        if misfits := _types(rows.schema).items() - _types(schema).items():
+        if rows is not None and (misfits := _types(rows.schema) - _types(schema)):
             raise ValueError(f"{self.path} has no columns {sorted(misfits)}.")
-        if not self.partition_by:
-            rows.write.parquet(str(staged))
-            return [""]
-        with session_defaults(rows.sparkSession, _SMALL_TASKS):
-            rows.write.partitionBy(*self.partition_by).parquet(str(staged))
-        return staged.glob("/".join(f"{name}=*" for name in self.partition_by))
-
-    def _publish(self, staged: Location, commit: dict, commit_no: int) -> bool:
-        """Move a staged folder into place, unless another writer took that commit number."""
-        (staged / "_commit.json").write_json(commit)
-        try:
-            staged.move_to(self._commit_folder(commit_no))
-        except FileExistsError:
-            (staged / "_commit.json").remove()
-            return False
-        return True
-
-    def _scan(
-        self, schema: StructType, folders: Collection[_Folder], file_format: str = "parquet"
-    ) -> DataFrame:
-        if not folders:
+
+    def _files(self, partitions: Collection[Partition] | None) -> DataFrame:
+        schema, levels = self._required_layout()
+        columns = [*StructType.fromDDL(FILE_LISTING_SCHEMA), *(schema[name] for name in levels)]
+        paths = self._scanned_paths(levels, partitions)
+        files = self._committed(StructType(columns), paths, "binaryFile")
+        return files.select("path", "length", *levels).toDF("file_path", "file_bytes", *levels)
+
+    def _committed(self, schema: StructType, paths: list[str], file_format: str) -> DataFrame:
+        """A scan without the files of batches that the file sink has not finished.
+
+        Spark reads the root of a sink by its log alone, and anything below it by listing.
+        """
+        if not paths or not (self._root / _SINK_LOG).exists():
+            return self._scan(schema, paths, file_format).select(*map(named, schema.names))
+        name, files = F.col("_metadata.file_name"), StructType.fromDDL(FILE_LISTING_SCHEMA)
+        logged = self.spark.read.load(self.path, "binaryFile", ignoreMissingFiles=True).select(name)
+        rows = self._scan(schema, paths, file_format)
+        present = self._scan(files, paths, "binaryFile").where(name.startswith(_SINK_PREFIX))
+        unfinished = [row.file_name for row in present.select(name).exceptAll(logged).collect()]
+        rows = rows.where(~name.isin(unfinished)) if unfinished else rows
+        return rows.select(*map(named, schema.names))
+
+    def _scan(self, schema: StructType, paths: list[str], file_format: str) -> DataFrame:
+        if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.format(file_format).schema(schema).option("basePath", self.path)
         with session_defaults(self.spark, local_settings(self.spark)):
-            rows = reader.load([self._path_of(*folder) for folder in sorted(folders)])
-        return rows.select(*map(named, schema.names))
+            return reader.load(paths)
 
-    def _committed(self) -> _State:
-        state = self._latest()
-        if state.commit_no < 0:
-            raise FileNotFoundError(f"No table was committed at {self.path}.")
-        return state
-
-    def _latest(self) -> _State:
-        state = self._known
-        latest = self._last_commit_no(state.commit_no)
-        last_full_list = latest - latest % _FULL_LIST_EVERY
-        if last_full_list > state.commit_no:
-            state = _State(last_full_list - 1)
-        while state.commit_no < latest:
-            state = state.after(self._read_commit(state.commit_no + 1))
-        self._known = state
-        return state
-
-    def _last_commit_no(self, present: int) -> int:
-        """Commit numbers have no gaps, so a few probes find the last without listing them all."""
-        step = 1
-        while step:
-            if self._commit_folder(present + step).exists():
-                present, step = present + step, step * 2
-            else:
-                step //= 2
-        return present
+    def _scanned_paths(
+        self, levels: list[str], partitions: Collection[Partition] | None
+    ) -> list[str]:
+        if partitions is None or (partitions and not levels):
+            pattern = f"{levels[0]}=*" if levels else "*.parquet"
+            return self._absolute([pattern] if self._root.has_match(pattern) else [])
+        folders = {_folder_of(levels, partition) for partition in partitions}
+        return self._absolute([folder for folder in folders if (self._root / folder).exists()])
+
+    def _absolute(self, paths: list[str]) -> list[str]:
+        return [f"{self._root}/{path}" for path in sorted(paths)]
 
-    def _read_commit(self, commit_no: int) -> dict:
-        return (self._commit_folder(commit_no) / "_commit.json").read_json()
+    def _marks(self, batch: Batch | None) -> list[str]:
+        return self._root.glob(f"_batches/{batch.stream_id}/*") if batch else []
 
-    def _commit_folder(self, commit_no: int) -> Location:
-        return Location(self.spark, self._path_of(commit_no))
+    def _layout(self) -> tuple[StructType, list[str]] | None:
+        """The schema and partition columns. They are saved so that an empty table has them too."""
+        self._finish_changes()
+        for path in self._root.glob("_layout/*"):
+            layout = (self._root / path).read_json()
+            return StructType.fromJson(layout["schema"]), layout["levels"]
+        return None
 
-    def _path_of(self, commit_no: int, partition_path: str = "") -> str:
-        return f"{self._root}/commit_no={commit_no}/{partition_path}".rstrip("/")
+    def _required_layout(self) -> tuple[StructType, list[str]]:
+        if (layout := self._layout()) is None:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return layout
 
 
 def work_table(spark: SparkSession, purpose: str, partition_by: Sequence[str] = ()) -> Table:
@@ -289,5 +233,10 @@ def work_table(spark: SparkSession, purpose: str, partition_by: Sequence[str] =
     return ParquetTable(spark, new_work_folder(spark, purpose), partition_by)
 
 
-def _types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def _folder_of(levels: Sequence[str], partition: Partition) -> str:
+    values = (_NULL_PARTITION if value is None else value for value in partition)
+    return "".join(f"{name}={value}/" for name, value in zip(levels, values))
+
+
+def _types(schema: StructType) -> set[tuple[str, str]]:
+    return {(column.name, column.dataType.simpleString()) for column in schema}

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 # The values of the partition columns, in order. They are integers, dates or None.
@@ -21,7 +22,7 @@ class Batch(NamedTuple):
 
 
 class Table(ABC):
-    """A table at a path. Readers see every change wholly or not at all.
+    """A table at a path. An interrupted change takes effect wholly or not at all.
 
     `partition_by` lays out a new table, and must match when an existing one is written to.
     """
@@ -47,6 +48,10 @@ class Table(ABC):
     def data_files(self) -> DataFrame:
         """One row per live data file: the partition columns, `file_path` and `file_bytes`."""
 
+    @abstractmethod
+    def start_sink(self, writer: DataStreamWriter, is_new_stream: bool) -> StreamingQuery:
+        """Start an append-only stream into the table, through the format's own sink."""
+
     @abstractmethod
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. Columns they lack are null; columns the table lacks are an error."""
@@ -77,7 +82,8 @@ class Table(ABC):
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that some rows belong to."""
-        return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
+        found = map(tuple, rows.select(*self.partition_by).distinct().collect())
+        return sorted(found, key=lambda values: [(value is None, value) for value in values])
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
         """Store rows in place of those with the same key, which must decide their partition."""

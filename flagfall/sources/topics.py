@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -24,6 +24,8 @@ Offsets = Mapping[int, int]
 
 # The bits of `monotonically_increasing_id` that count the rows within a task.
 _ROW_IN_TASK = 2**33 - 1
+# A folder topic has at most this many partitions, and so many tasks publish to it at once.
+_MAX_PARTITIONS = 4096
 # Without a bound, Spark reads each Kafka partition in one task, however large its backlog.
 _KAFKA_RECORDS_PER_TASK = 500_000
 
@@ -57,13 +59,14 @@ class Topic(ABC):
         """Each partition's lowest offset recorded at or after a time, or else its end."""
         offset = F.col("record_offset")
         reached = F.min(F.when(F.col("record_timestamp") >= clock_instant(time), offset))
-        return _offsets(self.read(), F.coalesce(reached, F.max(offset) + 1))
+        partitions = self.read().groupBy("record_partition")
+        return dict(partitions.agg(F.coalesce(reached, F.max(offset) + 1)).collect())
 
 
 class FolderTopic(Topic):
     """A topic within a folder of Parquet records, for running without a broker.
 
-    The folder may hold several topics. Publishing is atomic and takes each stream batch once.
+    The folder may hold several topics. Publishing takes each stream batch exactly once.
     Offsets are unique as long as the folder has one publisher at a time.
     """
 
@@ -77,16 +80,14 @@ class FolderTopic(Topic):
         super().__init__(spark, name)
         self._log = ParquetTable(spark, path)
         self._max_files_per_batch = max_files_per_batch
-        # The end of each partition, apart from the records that this object published last.
+        # The end of each partition within the files that were looked at.
         self._ends: dict[int, int] = {}
-        self._last_published: DataFrame | None = None
+        self._seen_until = 0
 
     def create(self) -> None:
         Location(self.spark, self._log.path).make_folder()
 
     def read(self) -> DataFrame:
-        if self._log.exists():
-            return self._log.read().where(F.col("topic") == self.name)
         return self._all_files(self.spark.read)
 
     def read_stream(self, start: Offsets | None = None) -> DataFrame:
@@ -105,7 +106,7 @@ class FolderTopic(Topic):
         partition = F.spark_partition_id()
         ends = F.from_json(F.lit(json.dumps(self._end_offsets())), "array<bigint>")
         position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-        records = messages.select(
+        records = messages.coalesce(_MAX_PARTITIONS).select(
             (F.zeroifnull(F.get(ends, partition)) + position).alias("record_offset"),
             partition.cast("bigint").alias("record_partition"),
             F.lit(self.name).alias("topic"),
@@ -115,7 +116,6 @@ class FolderTopic(Topic):
         )
         sent = Observation()
         self._log.append(records.observe(sent, F.count("*").alias("messages")), batch)
-        self._last_published = self._log.last_added()
         return sent.get["messages"]
 
     def _all_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
@@ -124,10 +124,15 @@ class FolderTopic(Topic):
 
     def _end_offsets(self) -> list[int]:
         """The next offset of each partition. Only a first publish has to look at the whole log."""
-        unseen, self._last_published = self._last_published, None
         if self._log.exists():
-            records = self.read() if unseen is None else unseen
-            self._ends |= _offsets(records, F.max("record_offset") + 1)
+            written = F.unix_millis("_metadata.file_modification_time")
+            recent = self._all_files(self.spark.read).where(written >= self._seen_until)
+            ends = recent.groupBy("record_partition").agg(
+                F.max("record_offset") + 1, F.max(written)
+            )
+            for partition, end, last_written in ends.collect():
+                self._ends[partition] = end
+                self._seen_until = max(self._seen_until, last_written)
         return [self._ends.get(number, 0) for number in range(max(self._ends, default=-1) + 1)]
 
 
@@ -187,7 +192,3 @@ def records_from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source with the names and types of `RECORD_SCHEMA`."""
     names = {name.removeprefix("record_"): name for name in RECORD_SCHEMA.names}
     return rows.withColumnsRenamed(names).to(RECORD_SCHEMA)
-
-
-def _offsets(records: DataFrame, offset: Column) -> dict[int, int]:
-    return dict(records.groupBy("record_partition").agg(offset).collect())

@@ -1,9 +1,9 @@
 """The bronze ingest: every record of the trip topic appended to a date-partitioned raw table."""
 
 import logging
-import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from flagfall.operators.messages import bronze_rows
 from flagfall.schemas import PARTITION_COLUMNS, POSITION_COLUMNS, RECORD_TIME
 from flagfall.sources.datasets import bronze_copy, trip_topic
-from flagfall.sources.files import Location
 from flagfall.sources.parquet_table import work_table
 from flagfall.sources.tables import Table
 from flagfall.sources.topics import Offsets, Topic
-from flagfall.streaming.metrics import measure_records, metrics_recorder
-from flagfall.streaming.running import StreamRun, follow, fresh_run, start_appends
+from flagfall.streaming.metrics import start_measured_appends
+from flagfall.streaming.running import StreamRun, fixed_setting, fresh_run, start_appends
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +30,7 @@ def start_ingest(
     extra_fields: Sequence[str] = (),
     keep_position: bool = False,
     strict: bool = False,
+    metrics: Table | None = None,
 ) -> StreamingQuery:
     """Stream a topic into a bronze table, one row per record, without a shuffle.
 
@@ -38,18 +38,17 @@ def start_ingest(
     - `extra_fields` are further message keys to store. An existing table is widened for them.
     - `keep_position` stores each record's partition and offset.
     - `strict` stops the stream at a stamp without a date, instead of filing it under no date.
+    - `metrics` gets a row for every batch. A checkpoint is always run with it or always without.
     """
     if topic.has_time_index:
         records = topic.read_stream(start_time)
     else:
         records = topic.read_stream(starting_offsets(topic, run.checkpoint, start_time))
-    rows = bronze_rows(
-        measure_records(records),
-        extra_fields=extra_fields,
-        keep=POSITION_COLUMNS if keep_position else (),
-        strict=strict,
-    )
-    return start_appends(rows, bronze, run)
+    keep = POSITION_COLUMNS if keep_position else ()
+    to_rows = partial(bronze_rows, extra_fields=extra_fields, keep=keep, strict=strict)
+    if metrics is None:
+        return start_appends(to_rows(records), bronze, run)
+    return start_measured_appends(records, to_rows, bronze, metrics, run)
 
 
 def starting_offsets(topic: Topic, checkpoint: str, start_time: datetime | None) -> Offsets | None:
@@ -57,16 +56,12 @@ def starting_offsets(topic: Topic, checkpoint: str, start_time: datetime | None)
 
     This is decided when the checkpoint is new and saved in it, so a restart cannot move it.
     """
-    folder = Location(topic.spark, checkpoint)
-    saved = folder / "starting_offsets.json"
-    if not saved.exists():
-        if start_time is None or (folder / "metadata").exists():
-            return None
-        # A crash while writing must not leave half a file for the restart to read.
-        draft = folder / f"_staged-{uuid.uuid4().hex}"
-        draft.write_json(sorted(topic.offsets_at(start_time).items()))
-        draft.move_to(saved)
-    offsets = dict(saved.read_json())
+    spark, run = topic.spark, StreamRun(checkpoint)
+    rewinds = start_time is not None and run.is_new(spark)
+    wanted = sorted(topic.offsets_at(start_time).items()) if rewinds else None
+    if (saved := fixed_setting(spark, run, "starting_offsets", wanted)) is None:
+        return None
+    offsets = dict(saved)
     logger.info("The partitions of %s are read from these offsets: %s", topic.name, offsets)
     return offsets
 
@@ -102,6 +97,6 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, offsets, duration and throughput of each batch of an ingest of the trip topic."""
     bronze = work_table(spark, "bronze", PARTITION_COLUMNS)
     metrics = work_table(spark, "batch-metrics")
-    record = metrics_recorder(metrics)
-    follow(start_ingest(trip_topic(spark, data_dir), bronze, fresh_run(spark)), record)
+    topic, run = trip_topic(spark, data_dir), fresh_run(spark)
+    start_ingest(topic, bronze, run, metrics=metrics).awaitTermination()
     return metrics.read()

@@ -1,74 +1,56 @@
-"""A table with one row for each batch that a stream has finished."""
+"""An ingest that keeps a table with one row for each of its batches."""
 
-from datetime import datetime
+import time
+from collections.abc import Callable
+from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.listener import StreamingQueryProgress
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.functions.times import clock_instant
 from flagfall.sources.tables import Batch, Table
-from flagfall.streaming.running import ProgressHandler
+from flagfall.streaming.running import StreamRun, start_batches
 
-_OBSERVATION = "records"
 
-METRICS_SCHEMA = (
-    StructType()
-    .add("stream_id", "string")
-    .add("batch_id", "long")
-    .add("started_at", "timestamp")
-    .add("input_rows", "long")
-    .add("value_bytes", "long")
-    .add("lowest_offset", "long")
-    .add("highest_offset", "long")
-    .add("start_position", "string")
-    .add("end_position", "string")
-    .add("duration_ms", "long")
-    .add("write_ms", "long")
-    .add("rows_per_second", "double")
-)
+def start_measured_appends(
+    records: DataFrame,
+    to_rows: Callable[[DataFrame], DataFrame],
+    table: Table,
+    metrics: Table,
+    run: StreamRun,
+) -> StreamingQuery:
+    """Append the rows of each batch of topic records to one table, and its measures to another.
 
-
-def measure_records(records: DataFrame) -> DataFrame:
-    """Have every batch report the number, size and offsets of its records, at no extra pass."""
-    return records.observe(
-        _OBSERVATION,
-        F.count("*").alias("input_rows"),
-        F.zeroifnull(F.sum(F.octet_length("record_value"))).alias("value_bytes"),
-        F.min("record_offset").alias("lowest_offset"),
-        F.max("record_offset").alias("highest_offset"),
-    )
-
-
-def metrics_recorder(table: Table) -> ProgressHandler:
-    """A progress handler for `follow` that appends each finished batch to a table.
-
-    The two positions are the source's own: on Kafka, the offsets of every partition as JSON.
+    Both are written within the batch and under its number, so after any failure each batch has
+    exactly one row of measures. Its times are those of the attempt that completed it.
     """
-    table.add_columns(METRICS_SCHEMA)
 
-    def record(reports: list[StreamingQueryProgress]) -> None:
-        measured = pa.Table.from_pylist([*map(_metrics, reports)], to_arrow_schema(METRICS_SCHEMA))
-        rows = table.spark.createDataFrame(measured, METRICS_SCHEMA)
-        table.append(table.clustered(rows), Batch(str(reports[-1].id), reports[-1].batchId))
+    def append(arrived: DataFrame, batch: Batch) -> None:
+        started_at, start = datetime.now(UTC), time.monotonic()
+        table.append(to_rows(arrived), batch)
+        metrics.append(_measures(arrived, batch, started_at, time.monotonic() - start), batch)
 
-    return record
+    table.add_columns(to_rows(records).schema)
+    metrics.add_columns(_measures(records, Batch("", 0), datetime.now(UTC), 1).schema)
+    return start_batches(records, append, run)
 
 
-def _metrics(report: StreamingQueryProgress) -> dict:
-    observed = report.observedMetrics.get(_OBSERVATION)
-    measures = observed.asDict() if observed else {"input_rows": report.numInputRows}
-    source = report.sources[0]
-    return {
-        "stream_id": str(report.id),
-        "batch_id": report.batchId,
-        "started_at": datetime.fromisoformat(report.timestamp),
-        **measures,
-        "start_position": source.startOffset if report.batchId else None,
-        "end_position": source.endOffset,
-        "duration_ms": report.batchDuration,
-        "write_ms": report.durationMs["addBatch"],
-        "rows_per_second": 1000 * measures["input_rows"] / max(report.batchDuration, 1),
-    }
+def _measures(records: DataFrame, batch: Batch, started_at: datetime, seconds: float) -> DataFrame:
+    partitions = records.groupBy("record_partition").agg(
+        F.count("*").alias("records"),
+        F.min("record_offset").alias("lowest_offset"),
+        F.max("record_offset").alias("highest_offset"),
+        F.sum(F.octet_length("record_value")).alias("bytes"),
+    )
+    rows, offsets = F.zeroifnull(F.sum("records")), F.struct(*partitions.drop("bytes").columns)
+    return partitions.agg(
+        F.lit(batch.stream_id).alias("stream_id"),
+        F.lit(batch.number).cast("long").alias("batch_id"),
+        clock_instant(started_at).alias("started_at"),
+        rows.alias("input_rows"),
+        F.zeroifnull(F.sum("bytes")).alias("value_bytes"),
+        F.sort_array(F.collect_list(offsets)).alias("partition_offsets"),
+        F.lit(round(1000 * seconds)).cast("long").alias("duration_ms"),
+        (rows / seconds).alias("rows_per_second"),
+    )

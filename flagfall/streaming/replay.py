@@ -5,77 +5,112 @@ from collections.abc import Callable
 from datetime import datetime
 from threading import Event
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flagfall.functions.numbers import floor_div
+from flagfall.operators.joins import lookup_join
 from flagfall.operators.messages import json_encode, stamp_ingestion
-from flagfall.sources.csv_files import csv_scan_raw, csv_stream
-from flagfall.sources.csv_records import assemble_records, read_lines
-from flagfall.sources.files import Location, file_stream_reader
-from flagfall.sources.large_csv import has_large_file, records_as_rows
+from flagfall.sources.csv_files import RowReader, shared_header_reader
+from flagfall.sources.csv_records import CsvFiles
 from flagfall.sources.tables import Batch
 from flagfall.sources.topics import Topic
-from flagfall.streaming.running import ProgressHandler, StreamRun, follow, start_batches
+from flagfall.sources.workspace import materialize
+from flagfall.streaming.running import StreamRun, fixed_setting, follow, start_file_batches
 
 logger = logging.getLogger(__name__)
 
+FILES_PER_BATCH = 1000
+MESSAGES_PER_MARK = 1000
+_STEP_LINES_PER_CORE = 100_000
 
-class Replay:
-    """A running replay: each row of a stream becomes one stamped JSON message.
 
-    Nothing is validated or dropped. A replay on the same checkpoint resumes where this one
-    stopped, and a replay on a new checkpoint sends everything again. `to_rows` makes the rows out
-    of each batch, for a stream that cannot deliver them itself.
-    """
+class _StopRequested(Exception):
+    """Leaves a batch unfinished, so that Spark offers it again."""
+
+
+class Replay:
+    """A running replay; see `replay_csv`. `sent` and `marks` count what this run has reported."""
 
     def __init__(
         self,
-        stream: DataFrame,
+        path: str,
         topic: Topic,
         run: StreamRun,
         clock: datetime | None = None,
-        to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        *,
+        reader: Callable[[CsvFiles], RowReader] = shared_header_reader,
+        files_per_batch: int = FILES_PER_BATCH,
+        lines_per_step: int | None = None,
+        stop: Event | None = None,
+        on_sent: Callable[[int], None] = lambda total: None,
     ):
-        self.sent = 0
-        self._topic, self._clock, self._to_rows = topic, clock, to_rows
+        spark = topic.spark
+        usual_step = _STEP_LINES_PER_CORE * spark.sparkContext.defaultParallelism
+        self._step_lines = fixed_setting(spark, run, "lines_per_step", lines_per_step or usual_step)
+        self._path, self._topic, self._clock, self._reader = path, topic, clock, reader
+        self._stop, self._on_sent, self._was_cut_short = stop or Event(), on_sent, False
+        self._positions = run.folder(spark) / "sent_steps"
+        self.sent = self.marks = 0
         topic.create()
-        self.query = start_batches(stream, self._send, run)
+        self.query = start_file_batches(spark, path, self._send, run, files_per_batch)
 
-    def wait(self, stop: Event | None = None, on_progress: ProgressHandler | None = None) -> int:
-        """Wait until the input ends or `stop` is set. Returns the number that this run sent."""
+    def wait(self) -> int:
+        """Wait until the input ends or a stop is requested. Returns the number this run sent."""
         try:
-            follow(self.query, on_progress, stop)
+            follow(self.query, self._stop)
+        except StreamingQueryException:
+            if not self._was_cut_short:
+                raise
         finally:
             logger.info("Replay to %s ended after %d messages", self._topic.name, self.sent)
         return self.sent
 
-    def _send(self, arrived: DataFrame, batch: Batch) -> None:
-        messages = json_encode(stamp_ingestion(self._to_rows(arrived), self._clock))
-        # Messages count only once the topic has them, so a stop cannot lose a counted one.
-        self.sent += self._topic.publish(messages, batch)
-        logger.info("%d messages sent to %s so far", self.sent, self._topic.name)
+    def _send(self, paths: list[str], batch: Batch) -> None:
+        source = CsvFiles(self._topic.spark, self._path, paths)
+        if not source.line_count:
+            return
+        to_rows, steps = self._reader(source), range(-(-source.line_count // self._step_lines))
+        records = self._with_steps(source) if len(steps) > 1 else source.records()
+        done = set(self._positions.glob(f"{batch.number}/*"))
+        for step in steps:
+            if (position := f"{batch.number}/{step}") in done:
+                continue
+            if self._stop.is_set():
+                self._was_cut_short = True
+                raise _StopRequested("The replay was asked to stop, and will resume from here.")
+            rows = to_rows(records.where(F.col("step") == step) if len(steps) > 1 else records)
+            messages = json_encode(stamp_ingestion(rows, self._clock))
+            count = self._topic.publish(messages, Batch(batch.stream_id, batch.number << 32 | step))
+            if step != steps[-1]:
+                (self._positions / position).write_json(count)
+            self._report(count)
 
+    def _with_steps(self, source: CsvFiles) -> DataFrame:
+        """The records stored with their `step`, so that a step reads only its own."""
+        placed = lookup_join(source.records(), source.lines_before(), ["file_id"])
+        step = floor_div(F.col("lines_before") + F.col("line_no"), self._step_lines)
+        return materialize(placed.withColumn("step", step))
 
-def replay_csv(
-    path: str,
-    topic: Topic,
-    run: StreamRun,
-    clock: datetime | None = None,
-    *,
-    multi_line: bool = True,
-    max_files_per_batch: int | None = None,
-) -> Replay:
-    """Start replaying the CSV files under a path, which share one header and may be of any size."""
-    spark = topic.spark
-    if not (multi_line and has_large_file(spark, path)):
-        rows = csv_stream(
-            spark, path, multi_line=multi_line, max_files_per_batch=max_files_per_batch
-        )
-        return Replay(rows, topic, run, clock)
+    def _report(self, count: int) -> None:
+        """Messages count only once the topic has them, so no report is ever ahead of it."""
+        self.sent += count
+        while (self.marks + 1) * MESSAGES_PER_MARK <= self.sent:
+            self.marks += 1
+            logger.info("%d messages sent to %s", self.marks * MESSAGES_PER_MARK, self._topic.name)
+        self._on_sent(self.sent)
 
-    columns, root = csv_scan_raw(spark, path).columns, Location(spark, path)
 
-    def to_rows(lines: DataFrame) -> DataFrame:
-        return records_as_rows(assemble_records(lines, root), columns)
+def replay_csv(
+    path: str, topic: Topic, run: StreamRun, clock: datetime | None = None, **settings: object
+) -> Replay:
+    """Start sending each row of the CSV files under a path as one stamped JSON message.
 
-    reader = file_stream_reader(spark, max_files_per_batch)
-    return Replay(read_lines(reader, path), topic, run, clock, to_rows)
+    Nothing is validated or dropped. Files are taken `files_per_batch` at a time, and sent in steps
+    of `lines_per_step` lines, however large they are. After each step the position is saved,
+    progress is logged, `on_sent` gets the total so far, and the replay ends if `stop` is set. A
+    replay on the same checkpoint resumes there; one on a new checkpoint sends everything again.
+    `reader` turns records into rows; by default the files must share one header.
+    """
+    return Replay(path, topic, run, clock, **settings)

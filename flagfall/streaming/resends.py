@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,18 +11,27 @@ from flagfall.functions.text import blank_to_null, digest, is_filled
 from flagfall.functions.times import date_of_time
 from flagfall.operators.joins import lookup_join
 from flagfall.operators.messages import payload_fields
-from flagfall.operators.versions import greatest_per_key
 from flagfall.schemas import POSITION_COLUMNS, RECORD_TIME, TRIP_COLUMNS
 from flagfall.sources.datasets import load, trip_topic
 from flagfall.sources.parquet_table import ParquetTable, work_table
 from flagfall.sources.tables import Batch, Table
 from flagfall.sources.topics import Topic
 from flagfall.sources.workspace import materialize
-from flagfall.streaming.running import StreamRun, fresh_run, start_stored_batches
+from flagfall.streaming.changes import winning_versions
+from flagfall.streaming.running import (
+    StreamRun,
+    fixed_setting,
+    fresh_run,
+    require_own_table,
+    start_appends,
+    start_stored_batches,
+)
 
 # Both revenue tables are filed by trip date, so that a batch rewrites only the days it changes.
 REVENUE_PARTITION = ("trip_date",)
 
+# Amounts are summed exactly within bands of so many powers of ten; the usual one begins at 0.001.
+_BAND_DIGITS, _USUAL_BAND_START, _LOWEST_BAND = 9, -3, -34
 _DEDUP_SALTS = 1024
 
 
@@ -51,27 +60,30 @@ def start_resend_dedup(
 
     thinned = drop_copies(trips, ["version", "salt"])
     first_seen = drop_copies(thinned, ["version"]).select(*TRIP_COLUMNS)
-    table.add_columns(first_seen.schema)
-    return start_stored_batches(first_seen, table.append, run)
+    return start_appends(first_seen, table, run)
 
 
 def start_known_trip_check(
-    topic: Topic, history: DataFrame, table: Table, run: StreamRun
+    topic: Topic, history: DataFrame, table: Table, run: StreamRun, bucket_rows: int = 200_000
 ) -> StreamingQuery:
     """Label each message 'new', 'resent' or 'changed' against bronze rows that do not change.
 
-    A new checkpoint reduces the history to ids and digests once, and keeps that index, so no
-    batch has to read the wide rows again.
+    A new checkpoint reduces the history to ids and digests once, filed by id in buckets of about
+    `bucket_rows` rows. A batch reads only the buckets of its own ids, however long the history.
     """
-    version = digest(*TRIP_COLUMNS).alias("version")
-    index = ParquetTable(table.spark, f"{run.checkpoint}/history_index")
+    spark, version = table.spark, digest(*TRIP_COLUMNS).alias("version")
+    index = ParquetTable(spark, f"{run.checkpoint}/history_index", ["bucket"])
+    needed = None if index.exists() else history.count() // bucket_rows + 1
+    buckets = fixed_setting(spark, run, "history_buckets", needed)
+    bucket = F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).alias("bucket")
     if not index.exists():
-        index.append(history.where(is_filled("trip_id")).groupBy("trip_id", version).count())
-    versions = index.read()
+        versions = history.where(is_filled("trip_id")).groupBy(bucket, "trip_id", version).count()
+        index.append(index.clustered(versions))
 
     def label(messages: DataFrame, batch: Batch) -> None:
+        nearby = index.read(index.partitions_of(messages.select(bucket))).drop("bucket")
         ids = messages.select("trip_id").distinct()
-        known = materialize(lookup_join(versions, ids, ["trip_id"], "left_semi"))
+        known = materialize(lookup_join(nearby, ids, ["trip_id"], "left_semi"))
         by_id = known.groupBy("trip_id").agg(F.sum("count").alias("history_rows"))
         matched = lookup_join(messages, by_id, ["trip_id"], "left")
         matched = lookup_join(matched, known.drop("trip_id"), ["version"], "left")
@@ -84,39 +96,40 @@ def start_known_trip_check(
 
 
 def start_corrected_revenue(
-    topic: Topic, trips: Table, summary: Table, run: StreamRun
+    topic: Topic, sums: Table, summary: Table, run: StreamRun
 ) -> StreamingQuery:
     """Keep daily company revenue, counting only the latest message of each trip.
 
-    The state holds that message and the dates the trip ever had. A batch replaces its trips on
-    those dates of `trips`, then sums the dates afresh. Nothing is ever subtracted, so no error
-    builds up, and a group that loses its last trip is simply gone.
+    The state holds what each trip counts as. A batch adds its new amounts to the few rows of `sums`
+    and subtracts those they replace, so no stored trip is read again. The sums are decimals, so no
+    error builds up, and a group that loses its last trip is gone.
     """
-    fields = ["trip_id", "trip_start_timestamp", "company", "trip_total"]
-    order = [RECORD_TIME, *POSITION_COLUMNS]
-    versions = _identified(topic, fields).select(
+    counted = ["trip_date", "company", "trip_total"]
+    versions = _identified(topic, ["trip_id", "trip_start_timestamp", *counted[1:]]).select(
         "trip_id",
         date_of_time("trip_start_timestamp").alias("trip_date"),
         blank_to_null("company").alias("company"),
         to_number("trip_total").alias("trip_total"),
-        *order,
+        F.unix_micros(RECORD_TIME).alias("recorded"),
+        *POSITION_COLUMNS,
     )
-    # The struct keeps a null date in the set.
-    dates_ever = F.collect_set(F.struct("trip_date"))
-    latest = greatest_per_key(versions, ["trip_id"], order, dates_ever=dates_ever).drop(*order)
+    order = [F.col(name) for name in ("recorded", *POSITION_COLUMNS)]
+    changes = winning_versions(versions, "trip_id", order, counted).select(*counted, "replaced")
 
     def apply_batch(changed: DataFrame, batch: Batch) -> None:
-        def replace(stored: DataFrame) -> DataFrame:
-            kept = stored.join(changed, "trip_id", "left_anti")
-            return trips.clustered(kept.unionByName(changed.drop("dates_ever")))
+        def add(stored: DataFrame) -> DataFrame:
+            return sums.clustered(_add_up(stored.unionByName(steps)).where("trips > 0"))
 
-        dates = trips.partitions_of(changed.select(F.inline("dates_ever")))
-        trips.rewrite(dates, replace, batch)
-        summary.rewrite(dates, lambda _: summary.clustered(_revenue(trips.read(dates))), batch)
+        replaced = changed.where("replaced IS NOT NULL").select("replaced.*")
+        steps = _signed(changed, 1).unionByName(_signed(replaced, -1))
+        dates = sums.partitions_of(steps)
+        sums.rewrite(dates, add, batch)
+        summary.rewrite(dates, lambda _: summary.clustered(_revenue(sums.read(dates))), batch)
 
-    trips.add_columns(latest.drop("dates_ever").schema)
-    summary.add_columns(_revenue(trips.read([])).schema)
-    return start_stored_batches(latest, apply_batch, run)
+    require_own_table(sums, run)
+    sums.add_columns(_signed(changes, 1).schema)
+    summary.add_columns(_revenue(sums.read([])).schema)
+    return start_stored_batches(changes, apply_batch, run)
 
 
 def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +170,29 @@ def _labelled(matched: DataFrame) -> DataFrame:
     return matched.select(*POSITION_COLUMNS, "trip_id", history_rows, status.alias("status"))
 
 
-def _revenue(trips: DataFrame) -> DataFrame:
-    return trips.groupBy("trip_date", "company").agg(
-        F.count("*").alias("trips"), F.sum("trip_total").alias("revenue")
+def _signed(trips: DataFrame, sign: int) -> DataFrame:
+    """What trips add to the sums, or take from them. A huge amount cannot swallow small ones."""
+    total = F.col("trip_total")
+    band = F.zeroifnull(F.floor((F.log10(F.abs(total)) - _USUAL_BAND_START) / _BAND_DIGITS))
+    banded = trips.withColumn("band", F.greatest(band, F.lit(_LOWEST_BAND)))
+    return banded.select(
+        "trip_date",
+        "company",
+        F.when(total.isNotNull(), F.col("band")).alias("band"),
+        F.lit(sign).cast("long").alias("trips"),
+        (sign * total / _band_unit()).cast("decimal(38,20)").alias("amount"),
     )
+
+
+def _add_up(sums: DataFrame) -> DataFrame:
+    groups = sums.groupBy("trip_date", "company", "band")
+    return groups.agg(F.sum("trips").alias("trips"), F.sum("amount").alias("amount"))
+
+
+def _revenue(sums: DataFrame) -> DataFrame:
+    revenue = F.sum(F.col("amount").cast("double") * _band_unit()).alias("revenue")
+    return sums.groupBy("trip_date", "company").agg(F.sum("trips").alias("trips"), revenue)
+
+
+def _band_unit() -> Column:
+    return F.pow(10.0, F.col("band") * _BAND_DIGITS)

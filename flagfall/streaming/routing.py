@@ -20,8 +20,8 @@ from flagfall.sources.datasets import trip_topic
 from flagfall.sources.parquet_table import work_table
 from flagfall.sources.tables import Batch, Table
 from flagfall.sources.topics import Topic
-from flagfall.sources.workspace import materialize
-from flagfall.streaming.running import StreamRun, fresh_run, start_stored_batches
+from flagfall.sources.workspace import materialize, materialize_measured
+from flagfall.streaming.running import StreamRun, fresh_run, require_own_table, start_stored_batches
 
 
 def start_quarantined_ingest(
@@ -65,38 +65,58 @@ def start_late_routing(
     """Ingest a topic, setting aside the records whose trip ended long before earlier ones did.
 
     A record's high water is the latest trip end at a lower offset of its partition. Unlike a
-    watermark it does not depend on where batches begin. `marks` carries it from batch to batch.
+    watermark it does not depend on where batches begin. `marks` carries it from batch to batch,
+    with the last offset seen. If a later batch brings a lower offset, the stream stops rather than
+    misjudge it. Kafka never does that; a folder log does if its files are older out of order.
     """
     rows = bronze_rows(topic.read_stream(), keep=POSITION_COLUMNS)
     timed = rows.withColumn("ended_at", to_time("trip_end_timestamp"))
     behind = F.unix_seconds("high_water") - F.unix_seconds("ended_at")
     is_late = F.coalesce(F.col("seconds_behind") > allowed_seconds, F.lit(False))
 
-    def with_marks(records: DataFrame) -> DataFrame:
-        # A mark has no offset, so it sorts ahead of its partition's records.
-        return records.unionByName(marks.read(), allowMissingColumns=True)
+    def numbered(batch_no: int) -> Column:
+        return F.lit(batch_no).cast("long").alias("batch_no")
 
     def route(records: DataFrame, batch: Batch) -> None:
+        # A mark has the offset of an earlier record, so it sorts ahead of its partition's records.
+        with_marks = records.unionByName(marks.read(), allowMissingColumns=True)
+        is_mark, offset = F.col("batch_no").isNotNull(), F.col("record_offset")
+        goes_back = F.min(F.when(~is_mark, offset)) <= F.max(F.when(is_mark, offset))
+        reached, seen = materialize_measured(
+            with_marks.groupBy("record_partition").agg(
+                *(F.max(name).alias(name) for name in ("record_offset", "ended_at", "batch_no")),
+                goes_back.alias("goes_back"),
+            ),
+            last_batch=F.max("batch_no"),
+            disordered=F.min(F.when(F.col("goes_back"), F.col("record_partition"))),
+        )
+        if seen["last_batch"] == batch.number:
+            return
+        if seen["disordered"] is not None:
+            raise ValueError(
+                f"Partition {seen['disordered']} of {topic.name} did not arrive in offset order."
+            )
         scanned = scan_groups(
-            with_marks(records),
+            with_marks,
             by=["record_partition"],
             order_by=["record_offset"],
             slice_by=slice_by_offset(),
             max_before={"high_water": "ended_at"},
         )
-        judged = materialize(
-            scanned.where(F.col("record_offset").isNotNull()).withColumn("seconds_behind", behind)
-        )
+        judged = materialize(scanned.where(~is_mark).drop("batch_no"))
+        judged = judged.withColumn("seconds_behind", behind)
         late.append(late.clustered(judged.where(is_late)), batch)
         on_time.append(judged.where(~is_late).select(rows.columns), batch)
         # The marks move last, so that a repeated batch is judged against the same ones.
-        reached = with_marks(records).groupBy("record_partition")
-        marks.overwrite(reached.agg(F.max("ended_at").alias("ended_at")), batch)
+        marks.overwrite(
+            reached.drop("goes_back").withColumn("batch_no", numbered(batch.number)), batch
+        )
 
+    require_own_table(marks, run)
     on_time.add_columns(rows.schema)
     late_rows = timed.withColumn("high_water", F.col("ended_at"))
     late.add_columns(late_rows.withColumn("seconds_behind", behind).schema)
-    marks.add_columns(timed.select("record_partition", "ended_at").schema)
+    marks.add_columns(timed.select(*POSITION_COLUMNS, "ended_at", numbered(0)).schema)
     return start_stored_batches(timed, route, run)
 
 

@@ -1,24 +1,25 @@
 """Starting, watching and stopping streams that write to tables exactly once."""
 
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 from threading import Event
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flagfall.session import local_settings, session_defaults
-from flagfall.sources.files import Location
+from flagfall.sources.files import FILE_LISTING_SCHEMA, Location, file_stream_reader
 from flagfall.sources.tables import Batch, Table
 from flagfall.sources.workspace import materialize, new_work_folder, work_scope
 
 DEFAULT_INTERVAL = "5 seconds"
 
 BatchHandler = Callable[[DataFrame, Batch], None]
-ProgressHandler = Callable[[list[StreamingQueryProgress]], None]
 
 _POLL_SECONDS = 0.2
 _STOP_POLL_SECONDS = 0.002
@@ -43,12 +44,42 @@ class StreamRun:
     checkpoint: str
     interval: str | None = DEFAULT_INTERVAL
 
+    def folder(self, spark: SparkSession) -> Location:
+        return Location(spark, self.checkpoint)
+
+    def is_new(self, spark: SparkSession) -> bool:
+        """Whether no stream has been started on the checkpoint."""
+        return not (self.folder(spark) / "metadata").exists()
+
 
 def fresh_run(spark: SparkSession) -> StreamRun:
     """A run over the available input, with a new checkpoint in a work folder."""
     return StreamRun(new_work_folder(spark, "checkpoint"), interval=None)
 
 
+def fixed_setting(spark: SparkSession, run: StreamRun, name: str, value: Any) -> Any:
+    """A setting that must not change during a checkpoint's life: the first value given stays."""
+    saved = run.folder(spark) / f"{name}.json"
+    if not saved.exists():
+        # A crash while writing must not leave half a file for the restart to read.
+        draft = run.folder(spark) / f"_staged-{uuid.uuid4().hex}"
+        draft.write_json(value)
+        draft.merge_into(saved)
+    return saved.read_json()
+
+
+def key_bucket(spark: SparkSession, run: StreamRun, key: str, buckets: int | None) -> Column:
+    """The bucket of a key, out of as many as the checkpoint began with; by default one per core."""
+    count = fixed_setting(spark, run, "buckets", buckets or spark.sparkContext.defaultParallelism)
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+
+def require_own_table(table: Table, run: StreamRun) -> None:
+    """Refuse a new checkpoint for a filled table, whose rows its state would not know."""
+    if run.is_new(table.spark) and table.exists() and not table.read().isEmpty():
+        raise ValueError(f"{table.path} was not filled from the checkpoint {run.checkpoint}.")
+
+
 def start_batches(stream: DataFrame, handle: BatchHandler, run: StreamRun) -> StreamingQuery:
     """Call `handle` with the rows of each micro-batch.
 
@@ -60,15 +91,32 @@ def start_batches(stream: DataFrame, handle: BatchHandler, run: StreamRun) -> St
     @cache
     def stream_id() -> str:
         # Unlike the checkpoint's path, this id changes when a checkpoint is started afresh.
-        return (Location(spark, run.checkpoint) / "metadata").read_json()["id"]
+        return (run.folder(spark) / "metadata").read_json()["id"]
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         with work_scope(spark):
             handle(rows, Batch(stream_id(), number))
 
-    trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", str(run.checkpoint)).start()
+    return _writer(stream, run, "handler").outputMode("update").foreachBatch(handle_batch).start()
+
+
+def start_file_batches(
+    spark: SparkSession,
+    path: str,
+    handle: Callable[[list[str], Batch], None],
+    run: StreamRun,
+    files_per_batch: int,
+) -> StreamingQuery:
+    """Call `handle` with the paths of the files that appear under a path, so many at a time."""
+
+    def handle_files(files: DataFrame, batch: Batch) -> None:
+        if paths := [row.path for row in files.collect()]:
+            handle(paths, batch)
+
+    reader = file_stream_reader(spark, files_per_batch).format("binaryFile")
+    files = reader.load(str(path), schema=FILE_LISTING_SCHEMA, recursiveFileLookup=True)
+    with session_defaults(spark, local_settings(spark)):
+        return start_batches(files.select("path"), handle_files, run)
 
 
 def start_stored_batches(stream: DataFrame, handle: BatchHandler, run: StreamRun) -> StreamingQuery:
@@ -88,9 +136,11 @@ def start_stored_batches(stream: DataFrame, handle: BatchHandler, run: StreamRun
 
 
 def start_appends(stream: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Append each batch of a stream without state to a table, creating or widening it first."""
+    """Append a stream to a table through the format's own sink, creating or widening it first."""
+    spark = stream.sparkSession
     table.add_columns(stream.schema)
-    return start_batches(stream, table.append, run)
+    with session_defaults(spark, _STATE_ON_DISK | local_settings(spark)):
+        return table.start_sink(_writer(stream, run, "sink"), run.is_new(spark))
 
 
 def start_upserts(
@@ -101,38 +151,27 @@ def start_upserts(
     return start_stored_batches(stream, lambda rows, batch: table.upsert(rows, key, batch), run)
 
 
-def follow(
-    query: StreamingQuery, on_progress: ProgressHandler | None = None, stop: Event | None = None
-) -> None:
-    """Wait for a stream to end, passing on the reports of the batches that it finishes.
-
-    Once `stop` is set, the batch under way is finished and the stream is stopped.
-    """
-    last_reported, has_ended = -1, False
+def follow(query: StreamingQuery, stop: Event | None = None) -> None:
+    """Wait for a stream to end. Once `stop` is set, it is stopped after the batch under way."""
     try:
-        while not has_ended:
+        while not query.awaitTermination(_POLL_SECONDS):
             if stop is not None and stop.is_set():
                 _stop_between_batches(query)
-            has_ended = query.awaitTermination(_POLL_SECONDS)
-            if on_progress and (finished := _finished_after(query, last_reported)):
-                last_reported = finished[-1].batchId
-                on_progress(finished)
     finally:
         if query.isActive:
             query.stop()
 
 
+def _writer(stream: DataFrame, run: StreamRun, output: str) -> DataStreamWriter:
+    # A sink and a handler each know only the batches that they have written themselves.
+    if fixed_setting(stream.sparkSession, run, "output", output) != output:
+        raise ValueError(f"{run.checkpoint} belongs to a stream that writes in another way.")
+    trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", str(run.checkpoint))
+
+
 def _stop_between_batches(query: StreamingQuery) -> None:
     """If the next batch has begun all the same, it commits nothing and a restart repeats it."""
     while query.isActive and query.status["message"] == _BATCH_UNDER_WAY:
         time.sleep(_STOP_POLL_SECONDS)
     query.stop()
-
-
-def _finished_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
-    latest = query.lastProgress
-    if latest is None:
-        return []
-    reports = query.recentProgress if latest.batchId > batch_id + 1 else [latest]
-    # An idle stream reports too, under the number of the batch that it is waiting for.
-    return [each for each in reports if each.batchId > batch_id and "addBatch" in each.durationMs]

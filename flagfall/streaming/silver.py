@@ -1,29 +1,69 @@
 """The silver table kept current straight from the topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.functions.times import date_of_time, stamp_instant
 from flagfall.operators.messages import payload_fields
-from flagfall.plans.silver.trips import SILVER_PARTITION, SILVER_SCHEMA, merge_into_silver
+from flagfall.operators.projections import has_required_ids, typed_trips
+from flagfall.schemas import POSITION_COLUMNS, RECORD_TIME, STAMP
 from flagfall.sources.datasets import trip_topic
 from flagfall.sources.parquet_table import work_table
-from flagfall.sources.tables import Table
+from flagfall.sources.tables import Batch, Table
 from flagfall.sources.topics import Topic
-from flagfall.streaming.running import StreamRun, fresh_run, start_stored_batches
+from flagfall.streaming.changes import winning_versions
+from flagfall.streaming.running import (
+    StreamRun,
+    fresh_run,
+    key_bucket,
+    require_own_table,
+    start_stored_batches,
+)
 
+SILVER_STREAM_PARTITION = ("trip_date", "id_bucket")
 
-def start_silver_merge(topic: Topic, silver: Table, run: StreamRun) -> StreamingQuery:
-    """Merge each batch of messages into the silver table, by the rules of `merge_into_silver`.
 
-    Merging a batch twice changes nothing, so the stream needs no state and no batch numbers.
+def start_silver_merge(
+    topic: Topic, silver: Table, run: StreamRun, buckets: int | None = None
+) -> StreamingQuery:
+    """Keep one typed row per trip: that of the latest stamp, then record time, partition, offset.
+
+    The state holds each trip's rank and date, so the table is never searched. New trips are
+    appended, and a correction rewrites just one of the `buckets` of the day that its trip was on.
     """
-    silver.add_columns(SILVER_SCHEMA)
-    messages = payload_fields(topic.read_stream())
-    return start_stored_batches(messages, lambda rows, _: merge_into_silver(rows, silver), run)
+    arrival = [RECORD_TIME, *POSITION_COLUMNS]
+    messages = payload_fields(topic.read_stream(), keep=POSITION_COLUMNS).where(has_required_ids())
+    trips = typed_trips(messages, arrival).withColumn(
+        "trip_date", date_of_time("trip_start_timestamp")
+    )
+    times = [F.unix_micros(stamp_instant(STAMP)), F.unix_micros(RECORD_TIME)]
+    winners = winning_versions(
+        trips, "trip_id", [*times, *map(F.col, POSITION_COLUMNS)], ["trip_date"]
+    )
+    is_update = F.col("replaced").isNotNull()
+    require_own_table(silver, run)
+    changes = winners.drop(*arrival).withColumns(
+        {
+            "outcome": F.when(is_update, "updated").otherwise("inserted"),
+            "id_bucket": key_bucket(silver.spark, run, "trip_id", buckets),
+        }
+    )
+
+    def apply_batch(changed: DataFrame, batch: Batch) -> None:
+        def replace(stored: DataFrame) -> DataFrame:
+            kept = stored.join(updates, "trip_id", "left_anti")
+            return silver.clustered(kept.unionByName(changed.drop("replaced")))
+
+        updates = changed.where(is_update).select("trip_id", "replaced.trip_date", "id_bucket")
+        silver.rewrite(silver.partitions_of(updates), replace, batch)
+
+    silver.add_columns(changes.drop("replaced").schema)
+    return start_stored_batches(changes, apply_batch, run)
 
 
 def stream_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed version with the latest stamp of every trip on the trip topic."""
-    silver = work_table(spark, "silver", SILVER_PARTITION)
+    silver = work_table(spark, "silver", SILVER_STREAM_PARTITION)
     start_silver_merge(trip_topic(spark, data_dir), silver, fresh_run(spark)).awaitTermination()
-    return silver.read().drop("outcome")
+    return silver.read().drop("outcome", "id_bucket")

@@ -17,7 +17,6 @@ from flagfall.functions.sql import (
     usable,
     whole,
 )
-from flagfall.schemas import TYPED_COLUMNS
 
 _NEWEST_RECORD_FIRST = "record_timestamp DESC, record_partition DESC, record_offset DESC"
 
@@ -145,11 +144,13 @@ QUALIFY row_number() OVER (PARTITION BY taxi_id ORDER BY ended_at DESC, {_NEWEST
 """
 
 NEWEST_TYPED_TRIPS = f"""
-WITH {MESSAGES}, typed AS (SELECT {TYPED} FROM messages WHERE {HAS_IDS})
-SELECT *, ({STARTED_AT})::DATE AS trip_date FROM typed
-QUALIFY row_number() OVER (
-    PARTITION BY trip_id
-    ORDER BY {stamp_micros("ingestion_timestamp")} DESC NULLS LAST,
-             {each("{0} DESC NULLS LAST", TYPED_COLUMNS)}
-) = 1
+WITH {MESSAGES},
+newest AS (
+    FROM messages WHERE {HAS_IDS}
+    QUALIFY row_number() OVER (
+        PARTITION BY trip_id
+        ORDER BY {stamp_micros("ingestion_timestamp")} DESC NULLS LAST, {_NEWEST_RECORD_FIRST}
+    ) = 1
+)
+SELECT *, ({STARTED_AT})::DATE AS trip_date FROM (SELECT {TYPED} FROM newest)
 """

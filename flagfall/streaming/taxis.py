@@ -1,6 +1,8 @@
 """What each taxi is doing, kept current from the topic: its sessions and its last position."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,36 +16,54 @@ from flagfall.operators.versions import greatest_per_key
 from flagfall.schemas import POSITION_COLUMNS, RECORD_TIME
 from flagfall.sources.datasets import trip_topic
 from flagfall.sources.parquet_table import work_table
-from flagfall.sources.tables import Batch, Table
+from flagfall.sources.tables import Batch, Partition, Table
 from flagfall.sources.topics import Topic
-from flagfall.streaming.running import StreamRun, fresh_run, start_stored_batches, start_upserts
+from flagfall.sources.workspace import materialize
+from flagfall.streaming.running import (
+    StreamRun,
+    fresh_run,
+    key_bucket,
+    start_stored_batches,
+    start_upserts,
+)
 
-# Sessions are filed by their end, so that a batch leaves those that ended before it alone.
-SESSION_PARTITION = ("last_seen_date",)
+# Sessions are filed by the days they span, so a message's day tells which ones it can reach.
+SESSION_PARTITION = ("last_seen_date", "days_before", "taxi_bucket")
 
 
 def start_taxi_sessions(
-    topic: Topic, table: Table, run: StreamRun, gap_seconds: int = HOUR_SECONDS
+    topic: Topic,
+    table: Table,
+    run: StreamRun,
+    gap_seconds: int = HOUR_SECONDS,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep each taxi's spells of reporting, split where it is silent for more than the gap.
 
-    The table is the state: each batch is merged with the stored sessions that it can reach, so a
-    message of any age extends or joins them.
+    The table is the state, so a message of any age extends or joins sessions. A batch reads only
+    the days that its messages reach, in the `buckets` of its taxis, merges only those taxis, and
+    rewrites only the partitions in which they have a session.
     """
     messages = payload_fields(topic.read_stream(), ["taxi_id"]).where(is_filled("taxi_id"))
     sightings = messages.select("taxi_id", RECORD_TIME)
+    bucket = key_bucket(table.spark, run, "taxi_id", buckets)
+    first_day, last_day = utc_date("first_seen"), utc_date("last_seen")
+    filing = dict(zip(SESSION_PARTITION, (last_day, F.date_diff(last_day, first_day), bucket)))
 
     def merge_batch(rows: DataFrame, batch: Batch) -> None:
         def merge(stored: DataFrame) -> DataFrame:
-            both = stored.drop(*SESSION_PARTITION).unionByName(_spells(rows, gap_seconds))
-            return table.clustered(_join_spells(both, gap_seconds))
+            own = stored.join(spells, "taxi_id", "left_semi").drop(*SESSION_PARTITION)
+            merged = _join_spells(own.unionByName(spells), gap_seconds).withColumns(filing)
+            return table.clustered(stored.join(spells, "taxi_id", "left_anti").unionByName(merged))
 
-        reach = F.timestamp_seconds(F.unix_seconds(F.min(RECORD_TIME)) - gap_seconds)
-        if first_date := rows.select(utc_date(reach)).first()[0]:
-            table.rewrite([day for day in table.partitions() if day >= (first_date,)], merge, batch)
+        spells = materialize(_spells(rows, gap_seconds))
+        nearby = table.read(_reachable(table, spells, bucket, gap_seconds))
+        table.rewrite(
+            table.partitions_of(nearby.join(spells, "taxi_id", "left_semi")), merge, batch
+        )
 
     no_sightings = table.spark.createDataFrame([], sightings.schema)
-    table.add_columns(_join_spells(_spells(no_sightings, gap_seconds), gap_seconds).schema)
+    table.add_columns(_spells(no_sightings, gap_seconds).withColumns(filing).schema)
     return start_stored_batches(sightings, merge_batch, run)
 
 
@@ -80,6 +100,20 @@ def stream_taxi_latest_position(spark: SparkSession, data_dir: str) -> DataFrame
     return table.read()
 
 
+def _reachable(
+    table: Table, spells: DataFrame, bucket: Column, gap_seconds: int
+) -> list[Partition]:
+    """The partitions whose days some spell of their bucket comes within the gap of."""
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    reach = F.sequence(utc_date(F.col("first_seen") - gap), utc_date(F.col("last_seen") + gap))
+    days = set(map(tuple, spells.select(bucket, F.explode(reach)).distinct().collect()))
+    return [
+        (last, span, number)
+        for last, span, number in table.partitions()
+        if any((number, last - timedelta(back)) in days for back in range(span + 1))
+    ]
+
+
 def _spells(sightings: DataFrame, gap_seconds: int) -> DataFrame:
     """One row per taxi and stretch of time as long as the gap, which no session break can be in.
 
@@ -106,4 +140,4 @@ def _join_spells(spells: DataFrame, gap_seconds: int) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
         F.sum("messages").alias("messages"),
     )
-    return sessions.drop("session_no").withColumn("last_seen_date", utc_date("last_seen"))
+    return sessions.drop("session_no")

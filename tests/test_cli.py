@@ -71,7 +71,7 @@ def test_one_table_through_all_maintenance(spark, run, tmp_path):
 
     run(f"purge --table @/bronze --before {later}")
     assert ParquetTable(spark, tmp_path / "bronze").read().isEmpty()
-    assert "ingestion_day=" in run("retired-files --table @/bronze")
+    assert "bronze/_replaced/" in run("retired-files --table @/bronze")
 
 
 @pytest.mark.parametrize(

@@ -1,25 +1,25 @@
 """Reading, writing and cleaning CSV files. Their content is made up, some of it malformed."""
 
 import csv
+import io
 import json
+import re
 from random import Random
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from flagfall.functions.csv_text import split_cells
 from flagfall.plans.exports.audit import column_types
-from flagfall.plans.exports.cleaning import clean_exports, read_cleaned
+from flagfall.plans.exports.cleaning import clean_exports, cleaned_lines, read_cleaned
 from flagfall.session import session_settings
-from flagfall.sources import csv_records, large_csv
 from flagfall.sources.csv_files import csv_scan_inferred, csv_scan_raw, csv_sink
 from flagfall.sources.csv_records import read_csv_records
 from flagfall.sources.topics import FolderTopic
 from flagfall.streaming.replay import replay_csv
 from flagfall.streaming.running import StreamRun
-from tests.support import NOON, bag, frame, rows_of
+from tests.support import NOON, bag, frame, plan_of, rows_of
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "8"}
 
@@ -58,10 +58,9 @@ def test_empty_cells_of_a_single_column_stay_records(spark, tmp_path):
     assert bag(csv_scan_raw(spark, tmp_path / "out")) == bag([("",), ("",), (" ",)])
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_raw_scan_pads_and_cuts_ragged_records(spark, tmp_path, multi_line):
+def test_raw_scan_pads_and_cuts_ragged_records(spark, tmp_path):
     write_files(tmp_path, trips='a,b,c\n1,,""\n2,"x ""q"", y",NA\n\n4\n05,a,b,extra\n')
-    assert rows_of(csv_scan_raw(spark, tmp_path, multi_line=multi_line)) == [
+    assert rows_of(csv_scan_raw(spark, tmp_path)) == [
         ("1", "", ""),
         ("2", 'x "q", y', "NA"),
         ("4", "", ""),
@@ -71,7 +70,7 @@ def test_raw_scan_pads_and_cuts_ragged_records(spark, tmp_path, multi_line):
 
 def test_raw_scan_refuses_files_with_different_headers(spark, tmp_path):
     write_files(tmp_path, one="a,b\n1,2\n", two="b,a\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(ValueError, match="has another header"):
         csv_scan_raw(spark, tmp_path).collect()
 
 
@@ -116,32 +115,68 @@ def test_records_are_numbered_by_their_first_line(spark, tmp_path, as_if_large):
     assert sorted(row.line_no for row in records.collect()) == [*range(42), 44, 46]
 
 
-@pytest.mark.parametrize("one_task_bytes", [0, 2**20], ids=["in blocks", "whole"])
-def test_a_file_replays_alike_in_blocks_and_whole(spark, tmp_path, monkeypatch, one_task_bytes):
-    monkeypatch.setattr(large_csv, "_ONE_TASK_BYTES", one_task_bytes)
-    rows, file = tricky_rows(100), tmp_path / "trips.csv"
-    with open(file, "w", newline="") as output:
-        ragged = [("short",), (), ("1", "2", "3", "surplus")]
-        csv.writer(output, lineterminator="\n").writerows([("a.b", "c d", "e"), *rows, *ragged])
-    expected = [*rows, ("short", "", ""), ("1", "2", "3")]
+def messy_files():
+    """Files that a reader which counts quotes, or changes line breaks, gets wrong."""
+    tricky, header = io.StringIO(), "trip_id,company,fare"
+    ragged = [("short",), (), ("1", "2", "3", "surplus")]
+    csv.writer(tricky, lineterminator="\n").writerows([*tricky_rows(60), *ragged])
+    plain = "".join(f"{number},cab,1\n" for number in range(98))
+    return {
+        "tricky": f"{header}\n{tricky.getvalue()}",
+        "inch_marks": f'{header}\na,17" rims,1\n{plain}z,18" rims,1\n',
+        "inch_mark_and_break": f'{header}\na,17" rims,1\nb,"two\nlines",2\nc,"x"y"z,3\n',
+        "crlf [1]": f'{header}\r\nd,"a\r\nb",4\r\n',
+        "cr": f'{header}\re,"a\rb",5\rf,,6',
+    }
+
+
+@pytest.mark.parametrize("blocks", [SMALL_BLOCKS, {}], ids=["tiny blocks", "default blocks"])
+def test_scan_clean_and_replay_read_like_python(spark, tmp_path, blocks):
+    folder, columns = write_files(tmp_path / "csv", **messy_files()), ["trip_id", "company", "fare"]
+    records = [row for file in folder.iterdir() for row in read_file(file)[1:] if row]
+    expected = bag((*row, "", "")[:3] for row in records)
 
     topic, run = FolderTopic(spark, tmp_path / "log"), StreamRun(tmp_path / "checkpoint", None)
-    with session_settings(spark, SMALL_BLOCKS):
-        assert bag(large_csv.scan_any_size(spark, file)) == bag(expected)
-        assert [replay_csv(file, topic, run, NOON).wait() for _ in range(2)] == [len(expected), 0]
-    records = topic.read().collect()
-    messages = [json.loads(record.record_value) for record in records]
-    assert {tuple(message) for message in messages} == {("a.b", "c d", "e", "ingestion_timestamp")}
-    assert bag(tuple(message.values())[:3] for message in messages) == bag(expected)
-    sending_tasks = {record.record_partition for record in records}
-    assert (len(sending_tasks) > 1) == (one_task_bytes == 0)
-
-
-def test_large_files_must_share_one_header(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_csv, "_ONE_TASK_BYTES", 0)
-    write_files(tmp_path, one="a,b\n1,2\n", two="b,a\n2,1\n")
-    with pytest.raises(SparkRuntimeException, match="has another header"):
-        large_csv.scan_any_size(spark, tmp_path).collect()
+    with session_settings(spark, blocks):
+        assert bag(csv_scan_raw(spark, folder)) == expected
+        clean_exports(spark, folder, tmp_path / "out")
+        assert [replay_csv(folder, topic, run, NOON).wait() for _ in range(2)] == [len(records), 0]
+    assert bag(read_cleaned(spark, tmp_path / "out").select(columns)) == expected
+    messages = [json.loads(record.record_value) for record in topic.read().collect()]
+    assert {tuple(message) for message in messages} == {(*columns, "ingestion_timestamp")}
+    assert bag(tuple(message.values())[:3] for message in messages) == expected
+
+
+def test_any_mix_of_quotes_and_breaks_is_read_like_python(spark, tmp_path):
+    random = Random(7)
+    # The ending closes a quoted cell if one is open.
+    texts = {f"f{n}": "".join(random.choices('a,,"""\n\n\r', k=300)) + 'a"a' for n in range(20)}
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with session_settings(spark, SMALL_BLOCKS | small_batches):
+        records = read_csv_records(spark, write_files(tmp_path, **texts))
+        found = sorted(rows_of(records.select("file_id", "line_no", split_cells("line_text"))))
+    files = sorted(tmp_path.iterdir())
+    expected = [(file.name, row or ("",)) for file in files for row in read_file(file)]
+    assert [(name, tuple(cells)) for name, _, cells in found] == expected
+
+
+@pytest.mark.parametrize(
+    ("text", "reason"),
+    [("\na\n1\n", "does not begin with a header"), ('a\n"1\n2\n', "ends inside a quoted cell")],
+)
+def test_an_unreadable_file_is_refused_with_its_reason(spark, tmp_path, text, reason):
+    with pytest.raises(ValueError, match=f"trips.csv {reason}"):
+        csv_scan_raw(spark, write_files(tmp_path, trips=text))
+
+
+def test_many_headers_need_one_scan_and_no_record_is_shuffled(spark, tmp_path):
+    texts = {f"export{n}": f"Trip ID,Note {n}\n{n},x\n" for n in range(200)}
+    report = clean_exports(spark, write_files(tmp_path / "raw", **texts), tmp_path / "out")
+    writing = cleaned_lines(read_csv_records(spark, tmp_path / "raw"), report)
+    cleaned = read_cleaned(spark, tmp_path / "out")
+    for plan in map(plan_of, (writing, cleaned)):
+        assert plan.count("FileScan text") == 1 and not re.search(r"\bExchange", plan)
+    assert rows_of(cleaned.where("note_77 = 'x'").select("trip_id", "note_5")) == [("77", None)]
 
 
 def test_cleaning_keeps_values_and_rejects_unusable_headers(spark, tmp_path, caplog):
@@ -153,7 +188,7 @@ def test_cleaning_keeps_values_and_rejects_unusable_headers(spark, tmp_path, cap
         unnamed="Trip ID,%\n1,2\n",
         headless="\n1,2\n",
         empty="",
-        stray_quote='Trip ID\n5" tall\n6\n',
+        open_quote='Trip ID\n"5 tall\n6\n',
     )
     report = clean_exports(spark, exports, tmp_path / "out")
     assert {row.file_id: row.rejection for row in report.collect()} == {
@@ -163,7 +198,7 @@ def test_cleaning_keeps_values_and_rejects_unusable_headers(spark, tmp_path, cap
         "unnamed.csv": "empty_name",
         "headless.csv": "no_header",
         "empty.csv": "no_header",
-        "stray_quote.csv": "unpaired_quotes",
+        "open_quote.csv": "unclosed_quote",
     }
     assert "Rejected collision.csv: repeated_name" in caplog.text
 
@@ -174,12 +209,15 @@ def test_cleaning_keeps_values_and_rejects_unusable_headers(spark, tmp_path, cap
     assert bag(cleaned) == bag((*row, None) for row in [*good, ("8", "9", None)])
 
 
-def test_a_long_export_becomes_headed_parts_in_order(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "RECORDS_PER_FILE", 40)
+def test_a_long_export_becomes_headed_parts_in_order(spark, tmp_path, as_if_large):
     write_files(tmp_path / "raw", long="Trip ID\n" + "".join(f"{n}\n" for n in range(100)))
-    clean_exports(spark, tmp_path / "raw", tmp_path / "out")
-    parts = [read_file(path) for path in sorted(tmp_path.glob("out/*/*/*/part-*"))]
-    assert [part[0] for part in parts] == [("trip_id",)] * 3
+    with session_settings(spark, SMALL_BLOCKS):
+        clean_exports(spark, tmp_path / "raw", tmp_path / "out")
+    paths = {
+        int(path.parent.name.split("=")[1]): path for path in tmp_path.glob("out/*/*/*/part-*")
+    }
+    parts = [read_file(paths[first_line]) for first_line in sorted(paths)]
+    assert [part[0] for part in parts] == [("trip_id",)] * 4
     assert [int(cell) for part in parts for (cell,) in part[1:]] == list(range(100))
 
 

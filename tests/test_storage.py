@@ -2,14 +2,18 @@
 
 import json
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.schemas import RECORD_SCHEMA, text_schema
-from flagfall.sources import parquet_table, workspace
+from flagfall.sources import workspace
+from flagfall.sources.delta_table import DeltaTable
 from flagfall.sources.files import Location
 from flagfall.sources.parquet_table import ConcurrentChange, ParquetTable
 from flagfall.sources.tables import Batch, partition_condition
@@ -38,25 +42,26 @@ def test_a_batch_is_taken_once_per_stream(days, reopen):
 def test_a_rewrite_touches_only_its_partitions(days, reopen):
     table = reopen()
     table.append(days((MONDAY, "stays"), (None, "moves"), (TUESDAY, "goes")))
-    earlier_reader, files = table.read(), set(table.read([(MONDAY,)]).inputFiles())
-    table.rewrite(
+    files = set(table.read([(MONDAY,)]).inputFiles())
+    reopen().rewrite(
         [(None,), (TUESDAY,)],
         lambda rows: rows.where("name = 'moves'").withColumn("day", F.lit(MONDAY)),
     )
     assert bag(reopen().read()) == bag([(MONDAY, "stays"), (MONDAY, "moves")])
     assert reopen().partitions() == [(MONDAY,)]
     assert files < set(table.read().inputFiles())
-    assert earlier_reader.count() == 3
-    assert len(table.retired_paths()) == 2
+    (retired,) = table.retired_paths()
+    assert bag(table.spark.read.parquet(retired).select("name")) == bag([("moves",), ("goes",)])
 
 
 def test_a_failed_change_leaves_no_trace(days, reopen, tmp_path):
     reopen().append(days((MONDAY, "a")))
+    before = set(tmp_path.glob("table/**/*"))
     failing = days((MONDAY, "b")).withColumn("name", F.raise_error("lost").cast("string"))
     with pytest.raises(SparkRuntimeException):
         reopen().overwrite(failing)
     assert rows_of(reopen().read()) == [(MONDAY, "a")]
-    assert [path.name for path in (tmp_path / "table").iterdir()] == ["commit_no=0"]
+    assert set(tmp_path.glob("table/**/*")) == before
 
 
 def test_an_append_during_a_rewrite_is_kept(days, reopen):
@@ -80,34 +85,60 @@ def test_two_rewrites_of_one_partition_conflict(days, reopen):
     assert rows_of(reopen().read()) == [(MONDAY, "first")]
 
 
-def test_the_loser_of_a_race_takes_the_next_commit(days, reopen, monkeypatch):
-    def overtaken(staged, target):
-        monkeypatch.undo()
-        reopen().append(days((MONDAY, "winner")))
-        staged.move_to(target)
+@pytest.mark.parametrize("moves_done", range(7))
+def test_a_change_that_dies_between_two_moves_is_whole_or_absent(
+    days, reopen, monkeypatch, moves_done
+):
+    def move_or_die(source, target):
+        if next(moves) == moves_done:
+            raise RuntimeError("lost")
+        merge_into(source, target)
 
-    monkeypatch.setattr(Location, "move_to", overtaken)
-    reopen().append(days((MONDAY, "loser")))
-    assert bag(reopen().read()) == bag([(MONDAY, "winner"), (MONDAY, "loser")])
+    old, new = [(MONDAY, "old"), (TUESDAY, "old")], [(MONDAY, "new"), (None, "new")]
+    reopen().append(days(*old))
+    merge_into, moves = Location.merge_into, count()
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="lost"):
+        patch.setattr(Location, "merge_into", move_or_die)
+        reopen().overwrite(days(*new), Batch("stream", 0))
+    assert bag(reopen().read()) == bag(new if moves_done else old)
+    assert reopen().holds(Batch("stream", 0)) == bool(moves_done)
 
 
-def test_a_long_history_opens_from_its_last_full_list(days, reopen, tmp_path, monkeypatch):
-    monkeypatch.setattr(parquet_table, "_FULL_LIST_EVERY", 3)
-    table = reopen()
-    for number in range(8):
-        (table.overwrite if number == 3 else table.append)(days((MONDAY, str(number))))
-    (tmp_path / "table/commit_no=5/_commit.json").unlink()
-    assert sorted(row.name for row in reopen().read().collect()) == list("34567")
-
-
-def test_a_writer_removes_only_retired_files_of_its_own(days, reopen, tmp_path):
+def test_a_writer_removes_only_replaced_files_of_its_own(spark, days, reopen):
     reopen().append(days((MONDAY, "another writer's")))
     table = reopen()
-    table.keep_retired_seconds = 0
-    for name in ("own, then retired", "live"):
-        table.overwrite(days((MONDAY, name)))
-    commits = {file.parts[-3] for file in tmp_path.glob("table/*/*/*.parquet")}
-    assert commits == {"commit_no=0", "commit_no=2"}
+    table.rewrite([(MONDAY,)], lambda _: days((MONDAY, "own, then replaced")))
+    table.rewrite([(MONDAY,)], lambda _: days((MONDAY, "live")))
+    assert rows_of(table.read()) == [(MONDAY, "live")]
+    assert rows_of(spark.read.parquet(*table.retired_paths())) == [("another writer's", MONDAY)]
+
+
+def test_delta_changes_carry_the_options_that_make_them_atomic(spark, days, tmp_path, monkeypatch):
+    def remember(writer, *arguments, **options):
+        calls.append(options | ({"arguments": arguments} if arguments else {}))
+        return writer
+
+    def options_of(change, *arguments):
+        calls.clear()
+        change(*arguments)
+        return [call["arguments"] for call in calls if "arguments" in call], {
+            key: value for call in calls for key, value in call.items() if key != "arguments"
+        }
+
+    calls, rows, table = [], days((MONDAY, "a")), DeltaTable(spark, tmp_path, ["day"])
+    for method in ("format", "partitionBy", "options", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, remember)
+    monkeypatch.setattr(DataStreamWriter, "start", remember)
+    monkeypatch.setattr(table, "read", lambda partitions: rows)
+
+    target, once = [("delta",), ("day",), (table.path,)], {"txnAppId": "s", "txnVersion": 7}
+    assert options_of(table.append, rows, Batch("s", 7)) == (target, once | {"mode": "append"})
+    assert options_of(table.overwrite, rows)[1] == {"mode": "overwrite", "overwriteSchema": True}
+    assert options_of(table.add_columns, rows.schema)[1] == {"mode": "append", "mergeSchema": True}
+    rewritten = options_of(table.rewrite, [(None,)], lambda stored: stored, Batch("s", 7))[1]
+    assert rewritten == once | {"mode": "overwrite", "replaceWhere": "(`day` IS NULL)"}
+    sink = options_of(table.start_sink, spark.readStream.format("rate").load().writeStream, True)
+    assert sink == ([(table.path, "delta")], {"partitionBy": ["day"]})
 
 
 def test_columns_are_added_without_rewriting(days, reopen):

@@ -11,22 +11,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from flagfall.plans.bronze.maintenance import compact
 from flagfall.plans.bronze.quarantine import release_uncleaned
 from flagfall.plans.exports.loading import load_exports
 from flagfall.plans.steps.sending import sent_trips
 from flagfall.schemas import PARTITION_COLUMNS, STAMP
-from flagfall.sources.csv_files import csv_stream
+from flagfall.session import session_settings
 from flagfall.sources.datasets import load
 from flagfall.sources.parquet_table import ParquetTable
 from flagfall.sources.topics import FolderTopic
 from flagfall.streaming import monitors, resends, routing, silver, sql, taxis
 from flagfall.streaming.ingest import start_ingest, starting_offsets, stream_batch_metrics
-from flagfall.streaming.metrics import metrics_recorder
-from flagfall.streaming.replay import Replay
+from flagfall.streaming.replay import replay_csv
 from flagfall.streaming.running import StreamRun, follow
 from tests.support import (
     NOON,
     bag,
+    bronze_frame,
     deliver,
     difference_from_sql,
     minutes,
@@ -40,8 +41,8 @@ from tests.support import (
 class FailingTable(ParquetTable):
     """Commits a batch and then fails, as if the process had died before the checkpoint moved."""
 
-    def _commit(self, base, schema, rows, retired, batch):
-        super()._commit(base, schema, rows, retired, batch)
+    def _change(self, rows, replaced, batch, new_schema):
+        super()._change(rows, replaced, batch, new_schema)
         if batch:
             raise RuntimeError("lost after the commit")
 
@@ -55,14 +56,22 @@ class Stream:
     def table(self, number=0, kind=ParquetTable):
         return kind(self.spark, self.folder / f"table-{number}", self.layouts[number])
 
-    def run(self, *deliveries, failing=None, on_progress=None, **settings):
+    def run(self, *deliveries, failing=None, **settings):
         for records in deliveries:
             deliver(self.folder / "log", records)
         kinds = [FailingTable if n == failing else ParquetTable for n in range(len(self.layouts))]
         tables = [self.table(number, kind) for number, kind in enumerate(kinds)]
         topic = FolderTopic(self.spark, self.folder / "log", max_files_per_batch=1)
         run = StreamRun(str(self.folder / "checkpoint"), interval=None)
-        follow(self.start(topic, *tables, run, **settings), on_progress)
+        follow(self.start(topic, *tables, run, **settings))
+
+    def forget_batch(self, number):
+        """Make Spark take a finished batch for unfinished, and offer it again."""
+        for commit in (self.folder / "checkpoint/commits").glob(f"*{number}*"):
+            commit.unlink()
+
+    def files(self):
+        return set(self.folder.glob("table-*/[!_]*/**/*.parquet"))
 
 
 QUARANTINED = f"""
@@ -76,6 +85,7 @@ STREAMS = {
     routing.start_late_routing: ([PARTITION_COLUMNS, (), ()], 1, sql.LATE_RECORDS),
     resends.start_resend_dedup: ([()], 0, sql.DISTINCT_VERSIONS),
     resends.start_corrected_revenue: ([resends.REVENUE_PARTITION] * 2, 1, sql.CORRECTED_REVENUE),
+    silver.start_silver_merge: ([silver.SILVER_STREAM_PARTITION], 0, sql.NEWEST_TYPED_TRIPS),
     monitors.start_health_monitor: ([()], 0, sql.HOURLY_HEALTH),
     monitors.start_demand_windows: ([monitors.DEMAND_PARTITION], 0, sql.DEMAND_WINDOWS),
     taxis.start_taxi_sessions: ([taxis.SESSION_PARTITION], 0, sql.TAXI_SESSIONS),
@@ -86,8 +96,12 @@ STREAMS = {
 def run_in_thirds_with_a_failure(stream, data_dir):
     records = pq.read_table(Path(data_dir) / "topic_records.parquet").to_pylist()
     stream.run(records[:150])
-    with pytest.raises(StreamingQueryException, match="lost after the commit"):
-        stream.run(records[150:300], failing=0)
+    if (stream.folder / "table-0/_spark_metadata").exists():
+        stream.run(records[150:300])
+        stream.forget_batch(1)
+    else:
+        with pytest.raises(StreamingQueryException, match="lost after the commit"):
+            stream.run(records[150:300], failing=0)
     stream.run(records[300:])
 
 
@@ -143,7 +157,7 @@ def test_a_late_message_joins_two_sessions_across_midnight(spark, tmp_path):
 
     stream = Stream(spark, tmp_path, taxis.start_taxi_sessions, taxis.SESSION_PARTITION)
     stream.run(seen(690, 810, 870.001), seen(750))
-    assert sorted(rows_of(stream.table().read().drop("last_seen_date"))) == [
+    assert sorted(rows_of(stream.table().read().drop(*taxis.SESSION_PARTITION))) == [
         ("a", minutes(690), minutes(810), 3),
         ("a", minutes(870.001), minutes(870.001), 1),
     ]
@@ -165,11 +179,9 @@ def test_the_silver_stream_applies_corrections_through_a_failure(spark, tmp_path
         trip = {"trip_id": "t", "taxi_id": "x", "fare": number}
         return [record(number, trip | {STAMP: minutes(stamp_minute).isoformat()})]
 
-    stream = Stream(spark, tmp_path, silver.start_silver_merge, silver.SILVER_PARTITION)
+    stream = Stream(spark, tmp_path, silver.start_silver_merge, silver.SILVER_STREAM_PARTITION)
     stream.run(version(1, 0), version(2, 5))
-    # Without this file, Spark takes the last batch for unfinished and offers it again.
-    for commit in (tmp_path / "checkpoint/commits").glob("*1*"):
-        commit.unlink()
+    stream.forget_batch(1)
     stream.run(version(3, -5))
     assert rows_of(stream.table().read().select("fare", "outcome")) == [(2.0, "updated")]
 
@@ -194,14 +206,22 @@ def test_a_strict_ingest_commits_nothing_of_a_batch_with_a_bad_stamp(spark, tmp_
     assert stream.table().partitions() == [(2024, 1, 5), (None, None, None)]
 
 
-def test_each_batch_gets_a_row_of_metrics(spark, tmp_path):
+def test_each_batch_gets_a_row_of_metrics_despite_a_failure(spark, tmp_path):
     stream = Stream(spark, tmp_path, start_ingest, PARTITION_COLUMNS)
     metrics = ParquetTable(spark, tmp_path / "metrics")
-    batches = [record(4, "{}"), record(5, None)], [record(9, "abc")]
-    stream.run(*batches, on_progress=metrics_recorder(metrics))
-    counts = ["batch_id", "input_rows", "value_bytes", "lowest_offset", "highest_offset"]
+    first = [record(4, "{}"), record(5, None), record(70, "", record_partition=1)]
+    with pytest.raises(StreamingQueryException, match="lost after the commit"):
+        stream.run(first, failing=0, metrics=metrics)
+    stream.run([record(9, "abc")], metrics=metrics)
+    counts = ["batch_id", "input_rows", "value_bytes", "partition_offsets"]
     measured = metrics.read().where("duration_ms > 0 AND rows_per_second > 0").select(counts)
-    assert sorted(rows_of(measured)) == [(0, 2, 2, 4, 5), (1, 1, 3, 9, 9)]
+    assert sorted(measured.collect()) == [
+        (0, 3, 2, [(0, 2, 4, 5), (1, 1, 70, 70)]),
+        (1, 1, 3, [(0, 1, 9, 9)]),
+    ]
+    assert stream.table().read().count() == 4
+    with pytest.raises(ValueError, match="writes in another way"):
+        stream.run()
 
 
 def test_the_metrics_account_for_the_whole_topic(spark, awkward_dir):
@@ -210,9 +230,9 @@ def test_the_metrics_account_for_the_whole_topic(spark, awkward_dir):
 
 
 def test_a_stopped_replay_resumes_and_a_fresh_one_repeats(spark, tmp_path, caplog):
-    def replay(checkpoint, interval=None):
-        rows = csv_stream(spark, tmp_path / "csv", max_files_per_batch=2)
-        return Replay(rows, topic, StreamRun(tmp_path / checkpoint, interval), NOON)
+    def replay(checkpoint, **settings):
+        run = StreamRun(tmp_path / checkpoint, None)
+        return replay_csv(tmp_path / "csv", topic, run, NOON, files_per_batch=2, **settings)
 
     (tmp_path / "csv").mkdir()
     for name in "abc":
@@ -220,7 +240,7 @@ def test_a_stopped_replay_resumes_and_a_fresh_one_repeats(spark, tmp_path, caplo
     topic, stop = FolderTopic(spark, tmp_path / "log"), Event()
     caplog.set_level(logging.INFO, "flagfall")
 
-    assert replay("first", "365 days").wait(stop, on_progress=lambda _: stop.set()) == 4
+    assert replay("first", stop=stop, on_sent=lambda _: stop.set()).wait() == 4
     assert topic.read().count() == 4
     assert [replay(name).wait() for name in ("first", "first", "second")] == [2, 0, 6]
     sent = sent_trips(topic).select("trip_id", STAMP)
@@ -240,14 +260,145 @@ def test_a_file_that_arrives_with_an_old_date_is_replayed(spark, tmp_path):
     topic, run = FolderTopic(spark, tmp_path / "log"), StreamRun(tmp_path / "checkpoint", None)
     for name, modified in (("recent", NOON), ("archived", NOON.replace(year=2013))):
         arrive(name, modified)
-        assert Replay(csv_stream(spark, tmp_path / "csv"), topic, run).wait() == 1
+        assert replay_csv(tmp_path / "csv", topic, run).wait() == 1
 
 
-def test_loading_exports_twice_loads_them_once(spark, tmp_path):
-    (tmp_path / "export.csv").write_text("Trip ID,Trip Seconds\nt1,60\n")
+def test_one_file_reports_progress_stops_partway_and_resumes(spark, tmp_path):
+    def watch(total):
+        reports.append((total, topic.read().count()))
+        if len(reports) == 2:
+            stop.set()
+
+    file, reports, stop = tmp_path / "trips.csv", [], Event()
+    file.write_text("trip_id,company\n" + "".join(f'{n},"two\nlines"\n' for n in range(4000)))
+    topic, run = FolderTopic(spark, tmp_path / "log"), StreamRun(tmp_path / "checkpoint", None)
+    first = replay_csv(file, topic, run, lines_per_step=2400, stop=stop, on_sent=watch)
+    assert (first.wait(), first.marks, reports) == (2400, 2, [(1200, 1200), (2400, 2400)])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20001"}):
+        assert replay_csv(file, topic, run, lines_per_step=7).wait() == 1600
+    sent = sent_trips(topic).select("trip_id", "company")
+    assert bag(sent) == bag((str(n), "two\nlines") for n in range(4000))
+
+
+def test_a_repeated_load_adds_only_new_exports(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports/first.csv").write_text("Trip ID,Trip Seconds\nt1,60\n")
     topic = FolderTopic(spark, tmp_path / "log")
     bronze = ParquetTable(spark, tmp_path / "bronze", PARTITION_COLUMNS)
-    arguments = tmp_path / "export.csv", topic, bronze, tmp_path / "state", NOON
+    arguments = tmp_path / "exports", topic, bronze, tmp_path / "state", NOON
     assert [load_exports(*arguments) for _ in range(2)] == [1, 0]
+    (tmp_path / "exports/second.csv").write_text("Fare,Trip ID\n5,t2\n")
+    assert load_exports(*arguments) == 1
     loaded = bronze.read().select("trip_id", "trip_seconds", "fare", "ingestion_date")
-    assert rows_of(loaded) == [("t1", "60", None, date(2024, 1, 10))]
+    day = date(2024, 1, 10)
+    assert sorted(rows_of(loaded)) == [("t1", "60", None, day), ("t2", None, "5", day)]
+
+
+def test_the_file_sink_and_maintenance_share_one_table(spark, tmp_path):
+    def trip(number):
+        return [record(number, {"trip_id": number, STAMP: NOON.isoformat()})]
+
+    stream = Stream(spark, tmp_path, start_ingest, PARTITION_COLUMNS)
+    stream.run(trip(0))
+    top_level, (written,) = set((tmp_path / "table-0").iterdir()), stream.files()
+    stream.run(trip(1), trip(2))
+    assert set((tmp_path / "table-0").iterdir()) == top_level
+    assert spark.read.parquet(stream.table().path).count() == 3
+
+    # A made-up file, like one that a task leaves behind when it dies.
+    written.with_name("part-00000-lost.c000.snappy.parquet").write_bytes(b"cut off")
+    stream.table().append(stream.table().read().where("trip_id = '0'"))
+    assert compact(stream.table()).first()[-2:] == (4, 1)
+    stream.run(trip(3))
+    assert sorted(row.trip_id for row in stream.table().read().collect()) == [*"00123"]
+
+    topic, other_run = FolderTopic(spark, tmp_path / "log"), StreamRun(tmp_path / "other", None)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start_ingest(topic, stream.table(), other_run)
+
+
+def test_late_routing_stops_at_offsets_that_arrive_out_of_order(spark, tmp_path):
+    stream = Stream(spark, tmp_path, routing.start_late_routing, PARTITION_COLUMNS, (), ())
+    ends = {5: time_text(600), 1: time_text(0)}
+    with pytest.raises(StreamingQueryException, match="did not arrive in offset order"):
+        stream.run(*([record(n, {"trip_end_timestamp": end})] for n, end in ends.items()))
+    assert stream.table(1).read().isEmpty()
+
+
+def test_a_forged_wrapper_is_quarantined_as_no_object(spark, tmp_path):
+    stream = Stream(spark, tmp_path, routing.start_quarantined_ingest, PARTITION_COLUMNS, ())
+    forged = ['{}],"_values":[{"trip_id":"y"}', '{"trip_id":"x"},null],"_ended":true} junk']
+    stream.run([record(*numbered) for numbered in enumerate(forged)])
+    refused = stream.table(1).read().select("verdict", "trip_id")
+    assert rows_of(refused) == [("not_object", None)] * 2
+
+
+def test_of_equal_stamps_the_later_record_wins_in_any_batch(spark, tmp_path):
+    def version(offset, trip_id, fare):
+        trip = {"trip_id": trip_id, "taxi_id": "x", "fare": fare, STAMP: NOON.isoformat()}
+        return record(offset, trip)
+
+    stream = Stream(spark, tmp_path, silver.start_silver_merge, silver.SILVER_STREAM_PARTITION)
+    together = [version(0, "together", 9), version(1, "together", 5)]
+    first = [*together, version(2, "apart", 9), version(9, "overtaken", 5)]
+    stream.run(first, [version(3, "apart", 5), version(4, "overtaken", 9)])
+    fares = dict(stream.table().read().select("trip_id", "fare").collect())
+    assert fares == dict.fromkeys(["together", "apart", "overtaken"], 5.0)
+
+
+def test_a_corrected_huge_amount_leaves_no_error_behind(spark, tmp_path):
+    def totals(offset, **amounts):
+        trips = ({"trip_id": name, "trip_total": total} for name, total in amounts.items())
+        return [record(number, trip) for number, trip in enumerate(trips, offset)]
+
+    layouts = [resends.REVENUE_PARTITION] * 2
+    stream = Stream(spark, tmp_path, resends.start_corrected_revenue, *layouts)
+    stream.run(totals(0, a="0.1", b="1e300", c="5e-324"), totals(5, b="0.2", c="n/a"))
+    assert rows_of(stream.table(1).read()) == [(None, None, 3, 0.3)]
+
+
+def daily_trip(offset, number, total):
+    """Trip `number` of a history with ten trips a day, each by another taxi."""
+    start = number // 10 * 24 * 60
+    trip = {"trip_id": number, "taxi_id": number % 10, "trip_start_timestamp": time_text(start)}
+    return record(offset, trip | {"trip_total": total}, minutes(start))
+
+
+def rows_read(monkeypatch, action):
+    """How many stored rows the scans that an action makes could reach."""
+
+    def counting_scan(table, schema, paths, file_format):
+        rows = scan(table, schema, paths, file_format)
+        if file_format == "parquet":
+            counts.extend(pq.read_metadata(file).num_rows for file in rows.inputFiles())
+        return rows
+
+    counts, scan = [], ParquetTable._scan
+    with monkeypatch.context() as patch:
+        patch.setattr(ParquetTable, "_scan", counting_scan)
+        action()
+    return sum(counts)
+
+
+@pytest.mark.parametrize(
+    "start", [resends.start_corrected_revenue, silver.start_silver_merge, taxis.start_taxi_sessions]
+)
+def test_one_old_message_costs_a_few_rows_of_a_long_history(spark, tmp_path, monkeypatch, start):
+    settings = {} if start is resends.start_corrected_revenue else {"buckets": 4}
+    stream = Stream(spark, tmp_path, start, *STREAMS[start][0])
+    stream.run([daily_trip(number, number, 1) for number in range(300)], **settings)
+    before, correction = stream.files(), [daily_trip(300, 15, 2)]
+    assert rows_read(monkeypatch, lambda: stream.run(correction)) < 10
+    written = stream.files() - before
+    assert 1 <= len(written) == len(before - stream.files()) <= 2
+    assert sum(pq.read_metadata(file).num_rows for file in written) < 5
+
+
+def test_one_message_is_looked_up_in_one_bucket_of_the_history(spark, tmp_path, monkeypatch):
+    def start(topic, table, run):
+        return resends.start_known_trip_check(topic, history, table, run, bucket_rows=50)
+
+    history = bronze_frame(spark, ({"trip_id": str(number)} for number in range(1000)))
+    stream, resent = Stream(spark, tmp_path, start, ()), [record(0, {"trip_id": "7"})]
+    assert rows_read(monkeypatch, lambda: stream.run(resent)) < 100
+    assert rows_of(stream.table().read().select("history_rows", "status")) == [(1, "resent")]
