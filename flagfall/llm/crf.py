@@ -49,7 +49,8 @@ class SpanTagger:
         for _ in range(steps):
             signs = np.sign(gradient(values))
             agreement = signs * last_signs
-            strides = np.minimum(strides * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)
+            growth = np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1)
+            strides = np.minimum(strides * growth, 1)
             last_signs = np.where(agreement < 0, 0, signs)
             values += last_signs * strides
         return cls(pd.Index(features), values[:-2], float(values[-2]), float(values[-1]))
@@ -63,7 +64,7 @@ class SpanTagger:
 
 
 def term_features(terms: Terms) -> tuple[np.ndarray, np.ndarray]:
-    """Each term's number among the distinct terms, and a column of feature hashes for each of those.
+    """Each term's number among the distinct terms, and a column of feature hashes for each.
 
     The rows are the whole term, its beginning at each of `PREFIX_LENGTHS`, and its ending. A hash
     is that of the letters plus the number of its row.
@@ -72,7 +73,9 @@ def term_features(terms: Terms) -> tuple[np.ndarray, np.ndarray]:
     examples = np.empty(len(distinct), np.int64)
     examples[kinds] = np.arange(len(terms))
     starts, ends = terms.starts[examples], terms.ends[examples]
-    beginnings = [terms.hash_stretches(starts, np.minimum(starts + n, ends)) for n in PREFIX_LENGTHS]
+    beginnings = [
+        terms.hash_stretches(starts, np.minimum(starts + n, ends)) for n in PREFIX_LENGTHS
+    ]
     ending = terms.hash_stretches(np.maximum(starts, ends - _SUFFIX_LENGTH), ends)
     hashes = np.stack([distinct, *beginnings, ending])
     return kinds, hashes + np.arange(len(hashes))[:, None]

@@ -109,7 +109,9 @@ def _homes_and_meetings(members: DataFrame, percent: int) -> tuple[DataFrame, Da
     rest = F.col("n_shared") - F.col("position")
     reach = F.floor(rest * (100 + percent) / percent) - F.col("size")
     entries = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    entries = materialize(entries.select("shingle", "group", "members", "size", reach.alias("reach")))
+    entries = materialize(
+        entries.select("shingle", "group", "members", "size", reach.alias("reach"))
+    )
     holders = entries.groupBy("shingle").agg(F.sum("members").alias("holders"))
     entries = materialize(adaptive_join(entries, holders.where("holders > 1"), ["shingle"]))
 
@@ -130,7 +132,8 @@ def _connect(
 ) -> DataFrame:
     """The `link_components` of the members. Unless all links are to be counted, some are not."""
     chunked = _chunked(members.withColumn("settled", F.lit(None).cast("long")))
-    linked = materialize(link_components(verify(chunked, F.lit(count_links) | (F.col("chunk") == 0))))
+    meets_all = F.lit(count_links) | (F.col("chunk") == 0)
+    linked = materialize(link_components(verify(chunked, meets_all)))
     waiting = chunked.where("chunk > 0").select(members.columns)
     if count_links or waiting.isEmpty():
         return linked
@@ -138,7 +141,9 @@ def _connect(
     # Small components are not worth chunks of their own, and stay together as unsettled.
     waiting = materialize(waiting.join(linked.drop("n_links"), "id", "left"))
     loads = waiting.groupBy("home", "component_id").agg(F.sum("load").alias("total"))
-    large = loads.where("total >= 0.25").selectExpr("home", "component_id", "component_id AS settled")
+    large = loads.where("total >= 0.25").selectExpr(
+        "home", "component_id", "component_id AS settled"
+    )
     waiting = adaptive_join(waiting, large, ["home", "component_id"], "left").drop("component_id")
     further = verify(_chunked(waiting), F.lit(True))
     return link_components(further.unionByName(linked.withColumnRenamed("component_id", "root")))
@@ -148,7 +153,9 @@ def _chunked(members: DataFrame) -> DataFrame:
     """Put each member in a `cell`, by home and settled component, and in one of its `chunks`."""
     members = members.withColumn("cell", F.struct("home", "settled"))
     cells = members.groupBy("cell").agg(F.ceil(F.sum("load")).alias("chunks"))
-    sized = adaptive_join(members, cells.where("chunks > 1"), ["cell"], "left").fillna({"chunks": 1})
+    sized = adaptive_join(
+        members, cells.where("chunks > 1"), ["cell"], "left"
+    ).fillna({"chunks": 1})
     return materialize(sized.withColumn("chunk", F.pmod(F.xxhash64("id", "chunks"), "chunks")))
 
 

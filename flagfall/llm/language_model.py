@@ -94,7 +94,9 @@ class LanguageModel:
         with work_scope(spark):
             corpus = HashedCorpus(docs, learns, sizes.block_bytes)
             materialize(corpus.vocabulary(), f"{folder}/vocabulary")
-            Location(spark, f"{folder}/layout.json").write_json({"shard_tokens": sizes.shard_tokens})
+            Location(spark, f"{folder}/layout.json").write_json(
+                {"shard_tokens": sizes.shard_tokens}
+            )
             model = cls(spark, folder)
             blocks = model._encode(corpus, blocks_folder)
         model._write_tries(blocks, smoothing)
@@ -111,7 +113,9 @@ class LanguageModel:
         spark = docs.sparkSession
         blocks_folder = new_work_folder(spark, "tokens")
         with work_scope(spark):
-            blocks = self._encode(HashedCorpus(docs, F.lit(False), sizes.block_bytes), blocks_folder)
+            blocks = self._encode(
+                HashedCorpus(docs, F.lit(False), sizes.block_bytes), blocks_folder
+            )
         return self._score_blocks(blocks, sizes.waves)
 
     def _encode(self, corpus: HashedCorpus, folder: str) -> DataFrame:
@@ -143,7 +147,9 @@ class LanguageModel:
         queries = map_slices(tokens, partial(_ask, self._plan), _QUERY_SCHEMA, by="tokens")
         # Any task can map any shard, so Spark may split the queries of a popular one.
         dealt = queries.hint("rebalance", "shard").sortWithinPartitions("shard")
-        costs = map_slices(dealt, partial(_answer, self._plan, self.folder), _COST_SCHEMA, by="last")
+        costs = map_slices(
+            dealt, partial(_answer, self._plan, self.folder), _COST_SCHEMA, by="last"
+        )
         documents = blocks.select("block", *_DOCUMENT_FIELDS)
         return map_cogroups(documents, costs, "block", _add_costs, _SCORE_SCHEMA)
 
@@ -185,7 +191,9 @@ def _pack_grams(plan: ShardPlan, grams: Grams, shards: np.ndarray) -> Columns:
     offsets = run_offsets(shards)
     return {
         "shard": shards[offsets[:-1]],
-        **{name: pack_rows(ids, offsets, plan.unigrams.id_bytes) for name, ids in zip(_WORDS, grams)},
+        **{name: pack_rows(
+            ids, offsets, plan.unigrams.id_bytes
+        ) for name, ids in zip(_WORDS, grams)},
         "count": pack_rows(grams.count, offsets, _COUNT_BYTES),
     }
 
@@ -226,7 +234,9 @@ def _answer(plan: ShardPlan, folder: str, queries: pa.RecordBatch) -> Columns:
     """For each row of queries, the cost that its trigrams add to each of its documents."""
     shards, costs = queries["shard"].to_numpy(), []
     for start, end in pairwise(run_offsets(shards)):
-        words = (unpack_rows(queries[name][start:end], plan.unigrams.id_bytes)[0] for name in _WORDS)
+        words = (
+            unpack_rows(queries[name][start:end], plan.unigrams.id_bytes)[0] for name in _WORDS
+        )
         levels = open_trie(_trie_path(folder, shards[start]))
         costs.append(look_up_costs(levels, plan.unigrams, *words))
     documents, offsets = unpack_rows(queries["documents"], _DOCUMENT_BYTES)

@@ -110,7 +110,9 @@ def _scan(
             is_taken[first : last + 1] = True
             row = np.searchsorted(terms.offsets, first, "right") - 1
             origin = terms.text_offsets[row]
-            matches[row].append((name, dice, terms.starts[first] - origin, terms.ends[last] - origin))
+            matches[row].append(
+                (name, dice, terms.starts[first] - origin, terms.ends[last] - origin)
+            )
     return {"doc_id": docs["doc_id"], "matches": matches}
 
 

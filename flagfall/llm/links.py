@@ -1,8 +1,8 @@
 """From verified tiles of a similarity join to one row per item, without listing any pairs.
 
 A tile compares a bounded set of items with another. It reports, for each item with a link, how many
-links that is and the least item that it reaches within the tile. Those rows span the same components
-as all the pairs would, and are no more than the items that went in.
+links that is and the least item that it reaches within the tile. Those rows span the same
+components as all the pairs would, and are no more than the items that went in.
 """
 
 import numpy as np

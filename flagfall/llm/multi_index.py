@@ -38,7 +38,8 @@ class MultiIndex:
 
         trials = spread[random.integers(len(spread), size=_TRIAL_PAIRS)]
         linked = np.flatnonzero(~is_first)[:_TRIAL_PAIRS]
-        pairs = (trials, _turned(trials, threshold, random)), (sample[linked], sample[firsts[linked]])
+        at_threshold = trials, _turned(trials, threshold, random)
+        pairs = at_threshold, (sample[linked], sample[firsts[linked]])
         return replace(grid, probes=max(grid._visits_needed(*pair, recall) for pair in pairs))
 
     @property
@@ -68,7 +69,7 @@ class MultiIndex:
             frontier[each, row] = of_rows[each, row] + of_columns[each, column + 1]
 
     def _visits_needed(self, ones: np.ndarray, others: np.ndarray, recall: float) -> int:
-        """The steps until, for `recall` of the pairs, either vector has reached the other's cell."""
+        """The steps until, for `recall` of the pairs, one vector has reached the other's cell."""
         home, other_home = next(self.traverse(ones)), next(self.traverse(others))
         met = np.zeros(len(ones), bool)
         for step, (cell, other_cell) in enumerate(zip(self.traverse(ones), self.traverse(others))):

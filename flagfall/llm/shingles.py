@@ -1,8 +1,9 @@
 """Each document's shingle set in one corpus-wide order, rarest first, as a prefix join needs it.
 
-Documents are dealt into blocks of a few megabytes, and shingle hashes into buckets of a few million.
-A block sends each bucket its counts in one row, and the bucket answers with the totals of the hashes
-that occur more than once. A shingle thus travels once per block, however many documents hold it.
+Documents are dealt into blocks of a few megabytes, and shingle hashes into buckets of about a
+million. A block sends each bucket its counts in one row, and the bucket answers with the totals of
+the hashes that occur more than once. A shingle thus travels once per block, however many documents
+hold it.
 
 Counts are kept under part of a hash. Shingles that agree in that part get the sum of their counts,
 which is still one order for all documents, and never makes a repeated shingle look unique.
@@ -46,7 +47,9 @@ def ordered_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) ->
     """
     blocks = portions(docs.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
     buckets = portions(blocks, _BLOCKS_PER_BUCKET)
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text")
+    dealt = docs.select(
+        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), "doc_id", "text"
+    )
     counts = map_groups(dealt, ["block"], partial(_count_block, width, buckets), _COUNT_SCHEMA)
     totals = map_groups(counts, ["bucket"], _total_bucket, _COUNT_SCHEMA)
     order = partial(_order_block, width, buckets, percent)

@@ -60,7 +60,9 @@ class TokenEncoder:
         ids, offsets = _encode(self._tokenizer, words.strings(examples[new]).to_pylist())
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         self._entries = np.insert(self._entries, places[new], entries[new])
-        self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)], dtype=np.int32)
+        self._offsets = np.concatenate(
+            [self._offsets, offsets[1:] + len(self._ids)], dtype=np.int32
+        )
         self._ids = np.concatenate([self._ids, ids])
         return entries
 

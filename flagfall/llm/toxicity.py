@@ -78,7 +78,8 @@ def fit_tagger(passages: DataFrame, max_passages: int = 8000) -> SpanTagger:
     terms, spans = Terms(table["text"]), pc.list_flatten(table["spans"])
     origins = terms.text_offsets[pc.list_parent_indices(table["spans"]).to_numpy()]
     starts, ends = (origins + pc.struct_field(spans, name).to_numpy() for name in ("start", "end"))
-    firsts, lasts = np.searchsorted(terms.ends, starts, "right"), np.searchsorted(terms.starts, ends)
+    firsts = np.searchsorted(terms.ends, starts, "right")
+    lasts = np.searchsorted(terms.starts, ends)
     return SpanTagger.fit(terms, covered(firsts, lasts, len(terms)))
 
 

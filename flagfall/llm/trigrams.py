@@ -1,8 +1,8 @@
 """Where each trigram lives, how its probability is smoothed, and how it is looked up.
 
 A trigram is three word ids: `first`, `middle` and `last`. Its shard is that of its middle word,
-which also holds the two bigrams that smoothing needs. A word that is too frequent for one shard gets
-a square of shards, with a row for its first word and a column for its last. The counts of its
+which also holds the two bigrams that smoothing needs. A word that is too frequent for one shard
+gets a square of shards, with a row for its first word and a column for its last. The counts of its
 bigrams are then copied along their row or column.
 
 A shard's trie has the levels middle, first and last. The id `ANY` as the first word leads to the
@@ -87,7 +87,8 @@ class ShardPlan:
         split = np.flatnonzero(self.is_split(middle))
         words = middle[split]
         side = self._sides[words]
-        places[split] = words + self._origins[words] + first[split] % side * side + last[split] % side
+        row, column = first[split] % side, last[split] % side
+        places[split] = words + self._origins[words] + row * side + column
         return places % self.shards
 
     def copies(self, bigrams: Grams) -> tuple[Grams, np.ndarray]:

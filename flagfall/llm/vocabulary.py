@@ -94,7 +94,7 @@ class HashedCorpus:
         self._entries = (measured["word_bytes"] or 0) // 8
 
     def vocabulary(self) -> DataFrame:
-        """The `word` hash, `count` and `id` of every token of the documents that are learnt from."""
+        """The `word` hash, `count` and `id` of every token that is learnt from."""
         rows = self._by_bucket(portions(self._entries, _BUCKET_WORDS))
         counts = materialize(map_groups(rows, ["bucket"], _count_words, "word long, count long"))
         ranked = number_rows(counts, [F.col("count").desc(), "word"])
@@ -122,7 +122,9 @@ class HashedCorpus:
 
 def _hash_block(docs: pa.RecordBatch) -> Columns:
     words = Words(pc.ascii_lower(docs["text"]))
-    tokens, hashes = pd.factorize(np.insert(words.hashes(), words.offsets[1:], _END_HASH), sort=True)
+    tokens, hashes = pd.factorize(
+        np.insert(words.hashes(), words.offsets[1:], _END_HASH), sort=True
+    )
     is_learnt = np.repeat(docs["learns"].to_numpy(zero_copy_only=False), words.counts + 1)
     counts = np.bincount(tokens[is_learnt], minlength=len(hashes))
     return {

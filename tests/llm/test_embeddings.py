@@ -28,7 +28,8 @@ def test_nearly_all_links_at_the_threshold_are_found_and_none_below_it(spark):
     result = materialize(embedding_components(embeddings, settings=IndexSettings(cell_size=8)))
 
     found = np.array([row.n_links for row in sorted(result.collect())])
-    assert 1000 < exact.sum() < 3000 and np.all(found <= exact) and found.sum() >= 0.97 * exact.sum()
+    assert 1000 < exact.sum() < 3000 and np.all(found <= exact)
+    assert found.sum() >= 0.97 * exact.sum()
     recall = link_recall(embeddings, result, block_size=150)
     assert recall == pytest.approx(found[::20].sum() / exact[::20].sum())
 
@@ -48,7 +49,8 @@ def test_a_crowded_cell_is_split_without_losing_or_repeating_a_link(spark, as_if
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1.1e-300], [1.0, 1.0, 0.0], [2.0], [3.0], [-1.0]]
-    rows = sorted(rows_of(embedding_components(table(spark, with_odd_ids([*enumerate(usable + unusable)])))))
+    embeddings = table(spark, with_odd_ids([*enumerate(usable + unusable)]))
+    rows = sorted(rows_of(embedding_components(embeddings)))
     linked = [(0, 2, 0, True), (1, 2, 0, False), (2, 2, 0, False), (3, 0, 3, True)]
     assert rows[:6] == [*linked, (4, 1, 4, True), (5, 1, 4, False)]
     assert rows[6:] == [(i, 0, i, True) for i in range(6, 19)]

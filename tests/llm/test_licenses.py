@@ -20,12 +20,15 @@ def scanned(spark, texts, **settings):
 
 def test_every_template_is_recognised_inside_a_comment(spark):
     texts = [f"{prose(1, 40)}\n" + text.upper().replace("\n", "\n * ") for _, text in TEMPLATES]
-    found = [[(match.license, match.dice) for match in row.matches] for row in scanned(spark, texts)]
+    found = [
+        [(match.license, match.dice) for match in row.matches] for row in scanned(spark, texts)
+    ]
     assert found == [[(name, 1.0)] for name, _ in TEMPLATES]
 
 
 def test_matches_have_their_places_and_mere_mentions_are_none(spark):
-    notice, changed = "Released under the “MIT” licence", edited(" ".join(LONGEST["ISC"].split()), 1, 5)
+    notice = "Released under the “MIT” licence"
+    changed = edited(" ".join(LONGEST["ISC"].split()), 1, 5)
     texts = [
         f"😀 {prose(2, 30_000)} {notice}. {prose(3, 9)} All rights reserved",
         changed,
@@ -53,7 +56,9 @@ def test_the_size_bounds_lose_no_passage(spark):
         best = max((dice(words[i:j]) for j in range(len(words) + 1) for i in range(j)), default=0)
         assert bool(row.matches) == (best >= 0.7)
         for match in row.matches:
-            assert match.dice == pytest.approx(dice(re.findall(r"\w", text[match.start : match.end])))
+            assert match.dice == pytest.approx(
+                dice(re.findall(r"\w", text[match.start : match.end]))
+            )
     assert 10 < sum(bool(row.matches) for row in rows) < 290
 
 

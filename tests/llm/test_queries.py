@@ -22,5 +22,7 @@ def test_a_query_equals_its_sql_on_given_and_odd_documents(spark, tmp_path, quer
     table = arrow_table(rows, StructType.fromDDL(DOCUMENT_SCHEMA))
     pq.write_table(table, tmp_path / "documents.parquet")
     statement, folder = STATEMENTS[query], str(tmp_path)
-    result = query(spark, folder).select(run_sql(f"FROM ({statement}) LIMIT 0", folder).column_names)
+    result = query(spark, folder).select(
+        run_sql(f"FROM ({statement}) LIMIT 0", folder).column_names
+    )
     assert difference_from_sql(result, statement, folder) is None
