@@ -4,13 +4,11 @@ Each runs until its result stops changing, and stores its state between passes,
 plans short and lets the job outlive its executors. Edges have the columns `source` and `target`.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flagfall.operators.joins import SaltedRows, lookup_join
-from flagfall.sources.workspace import materialize, materialize_counted, materialize_measured
+from flagfall.sources.workspace import materialize, materialize_measured
 
 # Steps chained into one Spark job before the state is stored and tested for convergence.
 _RANK_STEPS_PER_PASS = 8
@@ -20,26 +18,18 @@ _PATH_STEPS_PER_PASS = 4
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` linked to another, with `component`, the least node it can reach.
 
-    Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a chain's
-    length, and the number of edges never grows.
+    Every link points from a node to a lesser one, its parent. In a pass, the link to a node's least
+    parent skips ahead to that one's least parent, and its other links are moved up to join the
+    parents with each other, until all components are stars. This is connect, shortcut and alter of
+    Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019). The
+    passes grow with the logarithm of a chain's length, and the number of links never grows.
     """
-    ends = edges.select(
-        F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent")
-    )
-    tangled = materialize(ends.where(F.col("node") != F.col("parent")).distinct())
-    finished = []
+    links = materialize(_pointing_down(edges, F.col("source"), F.col("target")))
     while True:
-        unsettled, count = materialize_counted(_unsettled_nodes(tangled))
-        if not count:
-            break
-        # Most components become stars early, and need not wait for the longest chain.
-        stars, others = _split_off_stars(tangled, unsettled)
-        finished.append(stars)
-        tangled = _small_star(_large_star(others))
-    links = reduce(DataFrame.unionByName, finished, tangled)
-    roots = links.select(F.col("parent").alias("node"), "parent").distinct()
-    return links.unionByName(roots).select("node", F.col("parent").alias("component"))
+        nodes, measured = materialize_measured(_nodes(links), unsettled=F.count_if("is_unsettled"))
+        if not measured["unsettled"]:
+            return nodes.select("node", F.coalesce("least", "node").alias("component"))
+        links = materialize(_moved_up(links, nodes.where("is_unsettled")))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -130,37 +120,25 @@ def _node_weights(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point every link past its parent, at the least of the parent's own parents."""
-    above = _least_parents(links).withColumnRenamed("node", "parent")
-    moved = lookup_join(links, above, ["parent"], "left")
-    return materialize(moved.select("node", F.coalesce("least", "parent").alias("parent")))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Leave each node only its least parent, and hang its other parents below that one."""
-    child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    moved = lookup_join(links, _least_parents(links), ["node"])
-    return materialize(moved.select(child.alias("node"), F.col("least").alias("parent")).distinct())
+def _pointing_down(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
+    return rows.where(one != other).select(*ends)
 
 
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each node's `least` parent. It `is_unsettled` if it has a child or another parent too."""
+    ends = links.unionByName(links.selectExpr("parent AS node"), allowMissingColumns=True)
+    least, has_child = F.min("parent"), F.bool_or(F.col("parent").isNull())
+    is_unsettled = least.isNotNull() & (has_child | (least != F.max("parent")))
+    return ends.groupBy("node").agg(least.alias("least"), is_unsettled.alias("is_unsettled"))
 
 
-def _unsettled_nodes(links: DataFrame) -> DataFrame:
-    """The nodes that have a parent and some other link. Without any, all components are stars."""
-    ends = links.unpivot([], ["node", "parent"], "role", "member")
-    is_unsettled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
-    nodes = ends.groupBy(F.col("member").alias("node")).agg(is_unsettled.alias("is_unsettled"))
-    return nodes.where("is_unsettled").select("node")
-
-
-def _split_off_stars(links: DataFrame, unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links of components that are already stars, and all other links."""
-    from_unsettled = links.join(unsettled, "node", "left_semi")
-    both_ends = F.explode(F.array("node", "parent")).alias("parent")
-    involved = from_unsettled.select(both_ends, F.lit(True).alias("is_tangled")).distinct()
-    marked = materialize(lookup_join(links, involved, ["parent"], "left"))
-    stars, tangled = marked.where(F.col("is_tangled").isNull()), marked.where("is_tangled")
-    return stars.select(links.columns), tangled.select(links.columns)
+def _moved_up(links: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """One pass. All sides of these joins are stored, so adaptive execution splits a hub's links."""
+    own = unsettled.selectExpr("node", "least AS own_least")
+    above = unsettled.selectExpr("node AS parent", "least AS least_above")
+    joined = links.join(own, "node", "left").join(above, "parent", "left")
+    lower_end = F.when(F.col("own_least") != F.col("parent"), F.col("own_least"))
+    return _pointing_down(
+        joined, lower_end.otherwise(F.col("node")), F.coalesce("least_above", "parent")
+    )
