@@ -130,7 +130,8 @@ def test_later_trips_do_not_move_the_forecast(spark):
     areas = frame(spark, [(1,), (2,)], "area_id long")
     result = forecast.forecast_demand(trips, areas, date(2024, 1, 10), days=1)
     rounded = result.drop("trip_date").withColumn("forecast_trips", F.round("forecast_trips", 9))
-    assert sorted(rows_of(rounded)) == [(1, 50, 4, 3.0), (2, 0, 0, 0.0)]
+    # The two earlier weeks weigh 8/10 and 8/9.
+    assert sorted(rows_of(rounded)) == [(1, 50, 4, round(58 / 19, 9)), (2, 0, 0, 0.0)]
 
 
 def test_trips_of_any_age_move_the_forecast_and_recent_ones_more(spark):
