@@ -27,7 +27,14 @@ from flagfall.llm.arrays import (
     sort_order,
     window_hashes,
 )
-from flagfall.llm.batches import Columns, list_rows, map_cogroups, map_groups, pack_rows, unpack_rows
+from flagfall.llm.batches import (
+    Columns,
+    list_rows,
+    map_cogroups,
+    map_groups,
+    pack_rows,
+    unpack_rows,
+)
 from flagfall.llm.corpus import portions
 from flagfall.llm.words import Words
 
