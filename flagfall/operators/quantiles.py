@@ -17,6 +17,8 @@ from flagfall.operators.scans import scan_groups
 
 # Slices grow with the values they hold: each spans about a thousandth of its lower bound.
 _SLICES_PER_LOG_UNIT = 1024
+# But none spans more than this, which bounds the distinct whole numbers in a crowded band.
+_WIDEST_SLICE = 1_000_000
 
 
 def rank_values(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -25,11 +27,12 @@ def rank_values(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     A null value may be among them, as long as its `value_rows` is 0.
     """
     magnitude = F.log1p(F.abs(F.col(value).cast("double")))
+    band = F.floor(F.signum(value) * magnitude * _SLICES_PER_LOG_UNIT)
     return scan_groups(
         counts,
         by=by,
         order_by=[value],
-        slice_by=F.floor(F.signum(value) * magnitude * _SLICES_PER_LOG_UNIT),
+        slice_by=F.struct(band, F.rint(F.col(value) / _WIDEST_SLICE)),
         sum_before={"rows_below": "value_rows"},
         sum_of_group={"group_rows": "value_rows"},
     )
