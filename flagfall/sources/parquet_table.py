@@ -118,9 +118,8 @@ class ParquetTable(Table):
                     writer.parquet(f"{staged}/new", partitionBy=self.partition_by)
                 (staged / "new/_SUCCESS").remove()
             if new_schema is not None:
-                layout = {
-                    "schema": new_schema.toNullable().jsonValue(), "levels": self.partition_by
-                }
+                columns = new_schema.toNullable().jsonValue()
+                layout = {"schema": columns, "levels": self.partition_by}
                 (staged / f"new/_layout/{name}").write_json(layout)
                 outdated += self._root.glob("_layout/*")
             if batch:
