@@ -114,7 +114,7 @@ class FMIndex:
 def _sort_suffixes(text: np.ndarray, is_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array by prefix doubling, and the length that each two neighbours in it share.
 
-    Row ends all differ from each other, so the rounds depend on the longest row alone.
+    Row ends all differ from each other, so the doublings depend on the longest row alone.
     """
     keys, levels = (text, np.cumsum(is_end) * is_end), []
     while True:
