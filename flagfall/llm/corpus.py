@@ -1,6 +1,8 @@
 """What the operators share: the identity of a document, its words and its lines."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +49,11 @@ def word_count(text: ColumnOrName) -> Column:
 
 def single_spaced(text: ColumnOrName) -> Column:
     """The words of a text, joined by one space."""
-    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
+    # Searching for a few characters is much faster than a pattern, which most texts do not need.
+    flat = F.replace(text, F.lit("\n"), F.lit(" "))
+    odd_spaces = [flat.contains("  "), *map(as_column(text).contains, "\t\v\f\r")]
+    collapsed = F.regexp_replace(text, r"\s+", " ")
+    return F.trim(F.when(reduce(or_, odd_spaces), collapsed).otherwise(flat))
 
 
 def split_lines(text: ColumnOrName) -> Column:

@@ -24,8 +24,8 @@ from flagfall.llm.corpus import (
     whole_rows,
     without_lines,
 )
-from flagfall.operators.joins import lookup_join
-from flagfall.sources.workspace import materialize
+from flagfall.operators.joins import adaptive_join
+from flagfall.sources.workspace import materialize, new_work_folder, work_scope
 
 # Segment lengths are rounded down to a multiple of this, so that similar lines mostly use one.
 _SEGMENT_STEP = 4
@@ -61,35 +61,49 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
 
 
 def _repeats(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """The stored repeats. All other work files are removed before the texts are shuffled again."""
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and less than min_words.")
-    signed = materialize(_signatures(docs, max_edits, min_words))
-    distinct = materialize(
-        signed.groupBy("digest").agg(
-            F.min("place").alias("place"), F.count("*").alias("n"), F.first("keys").alias("keys")
-        )
-    )
-    firsts = distinct.where("n > 1").select("digest", F.col("place").alias("earlier"))
-    copies = _skew_safe_join(signed, firsts, "digest", "inner").where("earlier < place")
+    folder = new_work_folder(docs.sparkSession, "repeats")
+    with work_scope(docs.sparkSession):
+        return materialize(_find_repeats(docs, max_edits, min_words), folder)
 
-    suspects = _with_shared_key(distinct.select("place", F.explode("keys").alias("key")))
+
+def _find_repeats(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    signed = materialize(_signatures(docs, max_edits, min_words))
+    keyed = signed.select("place", "digest", F.explode("keys").alias("key"))
+    differs = F.min("digest.first") != F.max("digest.first")
+    suspects = _sharing(keyed, differs).groupBy("digest").agg(F.min("place").alias("place"))
     lines = materialize(_words_at(docs, suspects.select("place.*")))
     similar = _verified(_candidates(lines, max_edits), lines, max_edits)
-    repeats = copies.select("place", "earlier", F.lit(0).alias("edits")).unionByName(similar)
-    return repeats.select("place.*", "earlier", "edits")
+    return _copies(signed).unionByName(similar).select("place.*", "earlier", "edits")
+
+
+def _copies(signed: DataFrame) -> DataFrame:
+    """Each `place` whose line equals that of an `earlier` one."""
+    keyed = signed.select("place", "digest", F.col("digest.first").alias("key"))
+    repeated = materialize(_sharing(keyed, F.count("*") > 1))
+    firsts = repeated.groupBy("digest").agg(F.min("place").alias("earlier"))
+    copies = adaptive_join(repeated, firsts, ["digest"]).where("earlier < place")
+    return materialize(copies.select("place", "earlier", F.lit(0).alias("edits")))
 
 
 def _signatures(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
-    """The `place`, `digest` and segment `keys` of each line that has a word."""
+    """The `place`, 128-bit `digest` and segment `keys` of each line that has a word."""
     line = F.col("line")
     lines = docs.select("doc_id", F.posexplode(split_lines("text")).alias("line_no", "raw"))
     # As a generator, the normalisation is not repeated by the filter below.
-    lines = lines.select("doc_id", "line_no", F.explode(F.array(single_spaced("raw"))).alias("line"))
+    lines = lines.select(
+        "doc_id", "line_no", F.explode(F.array(single_spaced("raw"))).alias("line")
+    )
     words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
-    keys = let(words, lambda n: F.when(n >= min_words, _segment_keys(line, n, max_edits, min_words)))
+    keys = let(
+        words, lambda n: F.when(n >= min_words, _segment_keys(line, n, max_edits, min_words))
+    )
+    halves = [F.xxhash64(F.lit(name), line).alias(name) for name in ("first", "second")]
     return lines.where(line != "").select(
         F.struct("doc_id", "line_no").alias("place"),
-        F.unhex(F.md5(line)).alias("digest"),
+        F.struct(*halves).alias("digest"),
         keys.alias("keys"),
     )
 
@@ -144,7 +158,7 @@ def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
 
     # A gap that both lines have is one replaced word, and any other gap one inserted word.
     sides = materialize(
-        _with_shared_key(variants).select(
+        _sharing(variants, F.count("*") > 1).select(
             "place", "key", F.size("gaps").alias("n"), F.explode(_subsets("gaps")).alias("common")
         )
     )
@@ -152,7 +166,7 @@ def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
         F.min("place").alias("earlier")
     )
     edits = F.col("n") + F.col("earlier_n") - F.size("common")
-    pairs = lookup_join(sides, earliest, ["key", "common"]).where(edits <= max_edits)
+    pairs = adaptive_join(sides, earliest, ["key", "common"]).where(edits <= max_edits)
     return pairs.where("earlier < place").select("place", "earlier").distinct()
 
 
@@ -160,15 +174,16 @@ def _running_hashes(words: str, shift: int) -> Column:
     """Element i is the XOR of the first i words, each hashed with its position less `shift`.
 
     Two elements give the hash of any stretch of a variant, so a variant costs the same however
-    long its line is. The running XOR is taken in rounds of doubling reach.
+    long its line is. The running XOR is taken in steps of doubling reach.
     """
 
     def double_reach(sums: Column, step: Column) -> Column:
-        reach = _power_of_two(step)
-        return F.transform(sums, lambda own, i: own.bitwiseXOR(F.zeroifnull(F.get(sums, i - reach))))
+        zeros = F.array_repeat(F.lit(0).cast("long"), _power_of_two(step))
+        moved = F.slice(F.concat(zeros, sums), 1, F.size(sums))
+        return F.zip_with(sums, moved, lambda own, earlier: own.bitwiseXOR(earlier))
 
     hashes = F.transform(words, lambda word, position: F.xxhash64(word, position - shift))
-    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(words))).cast("int"))
+    steps = F.sequence(F.lit(0), F.length(F.bin(F.size(words) - 1)) - 1)
     return F.aggregate(steps, F.array_prepend(hashes, F.lit(0).cast("long")), double_reach)
 
 
@@ -226,15 +241,10 @@ def _word_distance(words: Column, others: Column, bound: int) -> Column:
     return let(middles, distance)
 
 
-def _with_shared_key(rows: DataFrame) -> DataFrame:
-    """The rows whose `key` some other row has too."""
-    shared = rows.groupBy("key").count().where("count > 1").select("key")
-    return _skew_safe_join(rows, materialize(shared), "key", "left_semi")
-
-
-def _skew_safe_join(rows: DataFrame, stored_lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """Both sides are shuffled for this join alone, so adaptive execution splits its hot keys."""
-    return rows.join(stored_lookup.hint("shuffle_hash"), key, how)
+def _sharing(rows: DataFrame, is_shared: Column) -> DataFrame:
+    """The rows of each `key` for which an aggregate holds. Adaptive execution splits hot keys."""
+    keys = rows.groupBy("key").agg(is_shared.alias("is_shared")).where("is_shared").select("key")
+    return rows.join(materialize(keys).hint("shuffle_hash"), "key", "left_semi")
 
 
 def _line_numbers(places: DataFrame) -> DataFrame:
