@@ -49,11 +49,12 @@ def word_count(text: ColumnOrName) -> Column:
 
 def single_spaced(text: ColumnOrName) -> Column:
     """The words of a text, joined by one space."""
-    # Searching for a few characters is much faster than a pattern, which most texts do not need.
-    flat = F.replace(text, F.lit("\n"), F.lit(" "))
-    odd_spaces = [flat.contains("  "), *map(as_column(text).contains, "\t\v\f\r")]
-    collapsed = F.regexp_replace(text, r"\s+", " ")
-    return F.trim(F.when(reduce(or_, odd_spaces), collapsed).otherwise(flat))
+    return _single_spaced(as_column(text), F.replace(text, F.lit("\n"), F.lit(" ")))
+
+
+def single_spaced_line(line: ColumnOrName) -> Column:
+    """Like `single_spaced`, and faster, for a text that has no line feed."""
+    return _single_spaced(as_column(line), as_column(line))
 
 
 def split_lines(text: ColumnOrName) -> Column:
@@ -80,3 +81,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def portions(total: int | None, each: int) -> int:
     """How many portions of at most `each` a total makes, and at least one."""
     return max(1, -(-(total or 0) // each))
+
+
+def _single_spaced(text: Column, on_one_line: Column) -> Column:
+    # Searching for a few characters is much faster than a pattern, which most texts do not need.
+    odd_spaces = [on_one_line.contains("  "), *map(text.contains, "\t\v\f\r")]
+    collapsed = F.regexp_replace(text, r"\s+", " ")
+    return F.trim(F.when(reduce(or_, odd_spaces), collapsed).otherwise(on_one_line))

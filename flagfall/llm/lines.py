@@ -11,15 +11,16 @@ at most k different gaps (Bocek et al., "Fast Similarity Search in Large Diction
 4. The edit distance of each candidate pair is computed from the two texts.
 """
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.text import count_of
 from flagfall.llm.corpus import (
     let,
     one_row_per_id,
-    single_spaced,
+    single_spaced_line,
     split_lines,
     whole_rows,
     without_lines,
@@ -29,6 +30,8 @@ from flagfall.sources.workspace import materialize, new_work_folder, work_scope
 
 # Segment lengths are rounded down to a multiple of this, so that similar lines mostly use one.
 _SEGMENT_STEP = 4
+# Longer segments rule out more lines, but have to be searched for in all of them.
+_LONGEST_SEGMENT = 8
 # The first of the million code points that hold no surrogates.
 _FIRST_LETTER = 0x10000
 
@@ -94,9 +97,11 @@ def _signatures(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(split_lines("text")).alias("line_no", "raw"))
     # As a generator, the normalisation is not repeated by the filter below.
     lines = lines.select(
-        "doc_id", "line_no", F.explode(F.array(single_spaced("raw"))).alias("line")
+        "doc_id", "line_no", F.explode(F.array(single_spaced_line("raw"))).alias("line")
     )
-    words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+    # From this many words on, a line's segments no longer depend on how many it has.
+    plenty = max(min_words, (max_edits + 1) * _LONGEST_SEGMENT + max_edits)
+    words = count_of(_take_words(line, F.lit(plenty)), " ") + 1
     keys = let(
         words, lambda n: F.when(n >= min_words, _segment_keys(line, n, max_edits, min_words))
     )
@@ -118,24 +123,25 @@ def _segment_keys(line: Column, words: Column, max_edits: int, min_words: int) -
     def segment_length(missing: int) -> Column:
         length = F.floor(F.greatest(words - missing, F.lit(min_words)) / (max_edits + 1))
         rounded = F.when(length < _SEGMENT_STEP, length).otherwise(length - length % _SEGMENT_STEP)
-        return rounded.cast("int")
-
-    def take_words(text: Column, count: Column) -> Column:
-        return F.call_function("substring_index", text, F.lit(" "), count)
+        return F.least(rounded, F.lit(_LONGEST_SEGMENT)).cast("int")
 
     def keys(length: Column) -> Column:
-        heads = [
-            (number, take_words(line, (number + 1) * length + shift))
-            for number in range(max_edits)
-            for shift in range(-number, number + 1)
-        ]
-        ends = [*heads, (max_edits, line)]
-        return F.array(*(F.xxhash64(F.lit(n), take_words(text, -length)) for n, text in ends))
+        segments = [(max_edits, _take_words(line, -length))]
+        for number in range(max_edits):
+            for shift in range(-number, number + 1):
+                head = _take_words(line, (number + 1) * length + shift)
+                segments.append((number, _take_words(head, -length) if number else head))
+        return F.array(*(F.xxhash64(F.lit(number), segment) for number, segment in segments))
 
     lengths = F.array_distinct(F.array(*map(segment_length, range(max_edits + 1))))
     return F.flatten(F.transform(lengths, keys))
 
 
+def _take_words(line: Column, count: Column) -> Column:
+    """The first words of a single-spaced line, or the last ones if the count is negative."""
+    return F.call_function("substring_index", line, F.lit(" "), count)
+
+
 def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The `place` and `words` of some lines."""
 
@@ -145,16 +151,13 @@ def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     wanted = docs.join(_line_numbers(places), "doc_id")
     return wanted.select("doc_id", F.inline(let(split_lines("text"), chosen))).select(
         F.struct("doc_id", "line_no").alias("place"),
-        F.split(single_spaced("raw"), " ").alias("words"),
+        F.split(single_spaced_line("raw"), " ").alias("words"),
     )
 
 
 def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
     """Each `place` with the `earlier` lines that have one of its variants, with fitting gaps."""
-    names = [f"running_{shift}" for shift in range(max_edits + 1)]
-    running = [_running_hashes("words", shift).alias(name) for shift, name in enumerate(names)]
-    neighbourhood = _variants([F.col(name) for name in names], F.lit(0).cast("long"), F.lit(0), [])
-    variants = materialize(lines.select("place", *running).select("place", F.inline(neighbourhood)))
+    variants = materialize(_variants(lines, max_edits))
 
     # A gap that both lines have is one replaced word, and any other gap one inserted word.
     sides = materialize(
@@ -170,43 +173,48 @@ def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
     return pairs.where("earlier < place").select("place", "earlier").distinct()
 
 
-def _running_hashes(words: str, shift: int) -> Column:
-    """Element i is the XOR of the first i words, each hashed with its position less `shift`.
+def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The `place`, `key` and `gaps` of each way to delete up to `max_edits` words from a line.
 
-    Two elements give the hash of any stretch of a variant, so a variant costs the same however
-    long its line is. The running XOR is taken in steps of doubling reach.
+    A key is the XOR of the variant's words, each hashed with its position. A gap is a position in
+    the variant, so the gaps of a variant never descend.
+    """
+    whole = F.aggregate(_placed_hashes(0), F.lit(0).cast("long"), _xor)
+    changes = {f"changes_{n}": _key_changes(n) for n in range(max_edits)}
+    levels = [lines.withColumns({"key": whole, "gaps": F.array().cast("array<int>"), **changes})]
+    for name in changes:
+        deletions = levels[-1].select("*", F.posexplode(name).alias("gap", "change"))
+        onward = deletions.where(F.col("gap") >= F.zeroifnull(F.array_max("gaps")))
+        shortened = {
+            "key": _xor(F.col("key"), F.col("change")),
+            "gaps": F.array_append("gaps", F.col("gap")),
+        }
+        levels.append(onward.withColumns(shortened).drop("gap", "change"))
+    return reduce(DataFrame.union, (level.select("place", "key", "gaps") for level in levels))
+
+
+def _key_changes(deleted: int) -> Column:
+    """Element i is what a gap at i does to the key, after so many words were `deleted` before it.
+
+    Every position from the gap on gets the next word in place of its own. The XOR over those
+    positions is taken in steps of doubling reach, so a variant of a very long line is cheap too.
     """
+    size = F.size("words")
 
     def double_reach(sums: Column, step: Column) -> Column:
-        zeros = F.array_repeat(F.lit(0).cast("long"), _power_of_two(step))
-        moved = F.slice(F.concat(zeros, sums), 1, F.size(sums))
-        return F.zip_with(sums, moved, lambda own, earlier: own.bitwiseXOR(earlier))
+        return F.zip_with(sums, F.slice(sums, _power_of_two(step) + 1, size), _xor)
 
-    hashes = F.transform(words, lambda word, position: F.xxhash64(word, position - shift))
-    steps = F.sequence(F.lit(0), F.length(F.bin(F.size(words) - 1)) - 1)
-    return F.aggregate(steps, F.array_prepend(hashes, F.lit(0).cast("long")), double_reach)
+    own, following = (F.slice(_placed_hashes(n), n + 1, size) for n in (deleted, deleted + 1))
+    steps = F.sequence(F.lit(0), F.length(F.bin(size - 1)) - 1)
+    return F.aggregate(steps, F.zip_with(own, following, _xor), double_reach)
 
 
-def _variants(running: Sequence[Column], head: Column, start: Column, gaps: list[Column]) -> Column:
-    """The `key` and `gaps` of all variants that delete further words only from `start` on.
+def _placed_hashes(shift: int) -> Column:
+    return F.transform("words", lambda word, position: F.xxhash64(word, position - shift))
 
-    `head` is the hash of the words kept before `start`. A gap is a position in the variant.
-    """
-    sums, size = running[len(gaps)], F.size(running[0]) - 1
-
-    def hash_up_to(end: Column) -> Column:
-        return head.bitwiseXOR(sums[start]).bitwiseXOR(sums[end])
 
-    def deleting(position: Column) -> Column:
-        return _variants(running, hash_up_to(position), position + 1, [*gaps, position - len(gaps)])
-
-    as_it_is = F.array(
-        F.struct(hash_up_to(size).alias("key"), F.array(*gaps).cast("array<int>").alias("gaps"))
-    )
-    if len(gaps) == len(running) - 1:
-        return as_it_is
-    positions = F.slice(F.sequence(start, size), 1, size - start)
-    return F.concat(as_it_is, F.flatten(F.transform(positions, deleting)))
+def _xor(one: Column, other_or_null: Column) -> Column:
+    return one.bitwiseXOR(F.coalesce(other_or_null, F.lit(0).cast("long")))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:

@@ -51,6 +51,18 @@ def test_repeats_equal_those_of_all_pairs(spark, as_if_large, bound):
     assert bag(map(tuple, found)) == bag(brute_force(texts, bound, 4))
 
 
+def test_one_edit_is_found_at_every_place_in_lines_of_every_length(spark):
+    texts = []
+    for size in range(9, 27):
+        for place in range(size):
+            words = prose((size, place), size).split()
+            shorter, changed = ([*words[:place], *new, *words[place + 1 :]] for new in ([], ["x"]))
+            texts.append("\n".join(map(" ".join, [words, shorter, changed])))
+    found = repeated_lines(documents(spark, enumerate(texts))).collect()
+    expected = [(n, line_no, (n, 0), 1) for n in range(len(texts)) for line_no in (1, 2)]
+    assert bag(map(tuple, found)) == bag(expected)
+
+
 def test_texts_lose_their_repeated_lines_without_any_python(spark):
     long, drone = prose(1, 20_000), "la " * 5000
     texts = [f"{long}\n\nend\n{drone}", f"new\n\n{edited(long, 1, 1)}\nend", f"{drone}la", None]
