@@ -153,9 +153,8 @@ def _chunked(members: DataFrame) -> DataFrame:
     """Put each member in a `cell`, by home and settled component, and in one of its `chunks`."""
     members = members.withColumn("cell", F.struct("home", "settled"))
     cells = members.groupBy("cell").agg(F.ceil(F.sum("load")).alias("chunks"))
-    sized = adaptive_join(
-        members, cells.where("chunks > 1"), ["cell"], "left"
-    ).fillna({"chunks": 1})
+    crowded = cells.where("chunks > 1")
+    sized = adaptive_join(members, crowded, ["cell"], "left").fillna({"chunks": 1})
     return materialize(sized.withColumn("chunk", F.pmod(F.xxhash64("id", "chunks"), "chunks")))
 
 

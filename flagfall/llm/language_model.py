@@ -188,12 +188,10 @@ def _pack_grams(plan: ShardPlan, grams: Grams, shards: np.ndarray) -> Columns:
     """One row per shard, with equal n-grams added up."""
     grams, order, runs = grams.summed(shards)
     shards = shards[order[runs[:-1]]]
-    offsets = run_offsets(shards)
+    offsets, width = run_offsets(shards), plan.unigrams.id_bytes
     return {
         "shard": shards[offsets[:-1]],
-        **{name: pack_rows(
-            ids, offsets, plan.unigrams.id_bytes
-        ) for name, ids in zip(_WORDS, grams)},
+        **{name: pack_rows(ids, offsets, width) for name, ids in zip(_WORDS, grams)},
         "count": pack_rows(grams.count, offsets, _COUNT_BYTES),
     }
 
