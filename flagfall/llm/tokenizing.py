@@ -1,5 +1,6 @@
 """Token ids of whole texts, with each distinct word sent through the tokenizer only once."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import chain
 from pathlib import Path
@@ -14,6 +15,7 @@ from flagfall.llm.words import Words
 
 # A worker forgets its words when it has this many, which take about 100 MB.
 _REMEMBERED_WORDS = 3_000_000
+_WORDS_PER_CALL = 64
 _PROBE = "It's  one probe,\tof 12 words\n\n(or so) . "
 
 
@@ -57,7 +59,7 @@ class TokenEncoder:
         new = np.flatnonzero((self._hashes[places] != hashes) | (entries < 0))
         entries[new] = len(self._offsets) - 1 + np.arange(len(new))
 
-        ids, offsets = _encode(self._tokenizer, words.strings(examples[new]).to_pylist())
+        ids, offsets = _encode_words(self._tokenizer, words.strings(examples[new]).to_pylist())
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         self._entries = np.insert(self._entries, places[new], entries[new])
         self._offsets = np.concatenate(
@@ -84,3 +86,17 @@ def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> tuple[np.ndarray, np.
     rows = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     lengths = np.fromiter(map(len, rows), np.int64, len(rows))
     return np.fromiter(chain.from_iterable(rows), np.int32), offsets_of(lengths)
+
+
+def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_encode`, in half the time: words go in as lines, and tokens say where they began."""
+    ids, ends = [], [0]
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        line = words[first : first + _WORDS_PER_CALL]
+        encoding = tokenizer.encode(" ".join(line), add_special_tokens=False)
+        starts, word_end = [start for start, _ in encoding.offsets], -1
+        for word in line:
+            word_end += 1 + len(word)
+            ends.append(len(ids) + bisect_left(starts, word_end))
+        ids += encoding.ids
+    return np.array(ids, np.int32), np.array(ends, np.int64)

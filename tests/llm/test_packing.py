@@ -1,4 +1,5 @@
 import os
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from random import Random
@@ -44,6 +45,19 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(name, monkeypatch):
         assert found == plain_ids([*texts, *ODD_TEXTS], path)
 
 
+def test_words_keep_their_own_ids_when_normalising_merges_or_splits_their_letters():
+    letters = [chr(point) for point in range(1, 0x3100)]
+    kinds = [unicodedata.combining, unicodedata.decomposition, str.isspace, str.isascii]
+    pools = [[*filter(kind, letters)] for kind in kinds] + ["\u0344\u0f73\u1100\u1161\u0130"]
+    random, path = Random(2), default_tokenizer()
+    words = [
+        "".join(map(random.choice, random.choices(pools, k=random.randint(1, 5))))
+        for _ in range(30_000)
+    ]
+    ids, offsets = tokenizing.TokenEncoder(path).encode(pa.array(words))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(words, path)
+
+
 def test_a_piece_goes_to_the_pack_with_the_most_room():
     patterns = shortest_pack_first({7: 1, 6: 2, 3: 1, 1: 1}, capacity=10)
     assert [(p.parts, p.count) for p in patterns] == [
