@@ -27,12 +27,16 @@ _TRAVERSAL_ROWS = 1024
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The `recall` to aim for, and the vectors in the fitting sample, a cell and a tile's side."""
+    """The `recall` to aim for, and the vectors in the fitting sample, a cell and a tile's side.
+
+    `trial_size` further vectors are held out of the fit, to find how many cells a search needs.
+    """
 
     recall: float = 0.99
     sample_size: int = 16_000
     cell_size: int = 32
     tile_size: int = 1500
+    trial_size: int = 4000
 
 
 def embedding_components(
@@ -124,10 +128,11 @@ def _is_usable() -> Column:
 
 def _links(vectors: DataFrame, count: int, threshold: float, settings: IndexSettings) -> DataFrame:
     """The tile summaries of `count` distinct vectors of one length."""
-    sample = vectors.orderBy("digest").limit(settings.sample_size).select("id", "embedding")
+    drawn = settings.sample_size + settings.trial_size
+    sample = vectors.orderBy("digest").limit(drawn).select("id", "embedding")
     side = math.isqrt(count // settings.cell_size)
     examples = _unit_vectors(sample.toArrow().sort_by("id")["embedding"])
-    index = MultiIndex.fit(examples, side, threshold, settings.recall)
+    index = MultiIndex.fit(examples, side, threshold, settings.recall, settings.trial_size / drawn)
     located = materialize(vectors.select("id", "copies", "embedding", _visited_cells(index)))
 
     region_cells = max(1, settings.tile_size * index.side**2 // (2 * count))

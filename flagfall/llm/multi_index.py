@@ -21,25 +21,33 @@ class MultiIndex:
     probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, side: int, threshold: float, recall: float) -> "MultiIndex":
+    def fit(
+        cls, sample: np.ndarray, side: int, threshold: float, recall: float, held_out: float = 0.2
+    ) -> "MultiIndex":
         """Learn up to `side` codes per half, and the visits that find `recall` of all links.
 
-        The visits are enough both for the links within the sample and for neighbours placed right
-        at the threshold, which are the hardest to find.
+        Codes lie closer to the vectors they were learnt from than to any others, so the visits are
+        set on a `held_out` share of the sample. They are enough both for its links and for
+        neighbours placed right at the threshold, which are the hardest to find, and also for the
+        links of the whole sample. If no vector can be held out, all cells are visited.
         """
         random = np.random.default_rng(0)
         # Learning from one vector of each tight cluster keeps codes from splitting the cluster.
         firsts = _first_neighbours(sample, threshold)
         is_first = firsts == np.arange(len(sample))
-        spread = sample[is_first]
-        side = max(1, min(side, len(spread) // 4))
-        halves = np.array_split(spread, 2, axis=1)
+        spread = random.permutation(np.flatnonzero(is_first))
+        unseen, training = np.split(spread, [int(held_out * len(spread))])
+        side = max(1, min(side, len(training) // 4))
+        halves = np.array_split(sample[training], 2, axis=1)
         grid = cls(tuple(_k_means(half, side, random) for half in halves), side * side)
-
-        trials = spread[random.integers(len(spread), size=_TRIAL_PAIRS)]
-        linked = np.flatnonzero(~is_first)[:_TRIAL_PAIRS]
-        at_threshold = trials, _turned(trials, threshold, random)
-        pairs = at_threshold, (sample[linked], sample[firsts[linked]])
+        if not len(unseen):
+            return grid
+
+        trials = sample[np.resize(unseen, max(len(unseen), _TRIAL_PAIRS))]
+        pairs = [(trials, _turned(trials, threshold, random))]
+        linked = random.permutation(np.flatnonzero(~is_first))
+        for links in (linked, linked[~np.isin(firsts[linked], training)]):
+            pairs.append((sample[links[:_TRIAL_PAIRS]], sample[firsts[links[:_TRIAL_PAIRS]]]))
         return replace(grid, probes=max(grid._visits_needed(*pair, recall) for pair in pairs))
 
     @property
@@ -72,9 +80,11 @@ class MultiIndex:
         """The steps until, for `recall` of the pairs, one vector has reached the other's cell."""
         home, other_home = next(self.traverse(ones)), next(self.traverse(others))
         met = np.zeros(len(ones), bool)
+        # Two standard errors more, so that the share also holds for the pairs that were not tried.
+        wanted = min(len(met), recall * len(met) + 2 * np.sqrt(recall * (1 - recall) * len(met)))
         for step, (cell, other_cell) in enumerate(zip(self.traverse(ones), self.traverse(others))):
             met |= (cell == other_home) | (other_cell == home)
-            if met.sum() >= recall * len(met):
+            if met.sum() >= wanted:
                 return step + 1
         return self.probes
 

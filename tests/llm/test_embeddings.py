@@ -34,6 +34,16 @@ def test_nearly_all_links_at_the_threshold_are_found_and_none_below_it(spark):
     assert recall == pytest.approx(found[::20].sum() / exact[::20].sum())
 
 
+def test_recall_holds_in_a_table_far_larger_than_the_fitting_sample(spark):
+    random, cosine = np.random.default_rng(3), 0.9501
+    seeds, ways = np.linalg.qr(random.normal(size=(5000, 64, 2))).Q.transpose(2, 0, 1)
+    vectors = np.concatenate([seeds, cosine * seeds + math.sqrt(1 - cosine**2) * ways])
+    # Each half gets 50 codes, and each code only four vectors to learn from.
+    settings = IndexSettings(sample_size=200, cell_size=4)
+    found = embedding_components(table(spark, enumerate(vectors.tolist())), settings=settings)
+    assert found.where("n_links = 1").count() >= settings.recall * len(vectors)
+
+
 def test_a_crowded_cell_is_split_without_losing_or_repeating_a_link(spark, as_if_large):
     random = np.random.default_rng(2)
     others = random.normal(size=(600, 16))
