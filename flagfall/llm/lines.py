@@ -9,8 +9,12 @@ at most k different gaps (Bocek et al., "Fast Similarity Search in Large Diction
 3. Each remaining line emits all its variants as hashes, and equal hashes are joined. One side of
    that join is reduced to the earliest line per hash, so no group is ever paired with itself.
 4. The edit distance of each candidate pair is computed from the two texts.
+
+One word is too much of a short line, so two short lines are `spelled`: they take the same steps
+with their characters in the place of words.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,26 +36,28 @@ from flagfall.sources.workspace import materialize, new_work_folder, work_scope
 _SEGMENT_STEP = 4
 # Longer segments rule out more lines, but have to be searched for in all of them.
 _LONGEST_SEGMENT = 8
+_LONGEST_SPELLED_SEGMENT = 64
 # The first of the million code points that hold no surrogates.
 _FIRST_LETTER = 0x10000
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
     """One row per line that repeats an earlier line: `doc_id`, `line_no`, `earlier`, `edits`.
 
-    Lines are ordered by `doc_id`, then by `line_no`, counted from 0, and compared by their words.
-    An edit inserts, deletes or replaces one word. A line repeats an earlier one, kept or not, if
-    their words are equal, or if both have `min_words` and are at most `max_edits` apart. `earlier`
-    is the place of the first equal line, or else of the first similar one.
+    Lines are ordered by `doc_id`, then by `line_no`, counted from 0, and read as single-spaced. A
+    line repeats an earlier one, kept or not, if they are at most `max_edits` apart. An edit
+    inserts, deletes or replaces one word if either line has `min_words`, and else one character.
+    The edits must leave something in common, so "{" does not repeat "}". `earlier` is the place of
+    the first equal line, or else of the first similar one.
 
-    Blank lines and null texts repeat nothing. A line of n words has about n ** `max_edits`
-    variants, so keep the bound at 1 unless lines are short. Ids are read by `one_row_per_id`;
-    other columns are ignored.
+    Blank lines and null texts repeat nothing. A line of n words, or a short one of n characters,
+    has about n ** `max_edits` variants, so keep the bound at 1 unless n is small. Ids are read by
+    `one_row_per_id`; other columns are ignored.
     """
     return _repeats(one_row_per_id(docs.select("doc_id", "text")), max_edits, min_words)
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
     """Every document with all its columns, and its text less the `repeated_lines`.
 
     A text that loses all its lines becomes empty, and a null text stays null.
@@ -77,7 +83,7 @@ def _find_repeats(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     keyed = signed.select("place", "digest", F.explode("keys").alias("key"))
     differs = F.min("digest.first") != F.max("digest.first")
     suspects = _sharing(keyed, differs).groupBy("digest").agg(F.min("place").alias("place"))
-    lines = materialize(_words_at(docs, suspects.select("place.*")))
+    lines = materialize(_words_at(docs, suspects.select("place.*"), max_edits, min_words))
     similar = _verified(_candidates(lines, max_edits), lines, max_edits)
     return _copies(signed).unionByName(similar).select("place.*", "earlier", "edits")
 
@@ -102,35 +108,49 @@ def _signatures(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     # From this many words on, a line's segments no longer depend on how many it has.
     plenty = max(min_words, (max_edits + 1) * _LONGEST_SEGMENT + max_edits)
     words = count_of(_take_words(line, F.lit(plenty)), " ") + 1
-    keys = let(
-        words, lambda n: F.when(n >= min_words, _segment_keys(line, n, max_edits, min_words))
-    )
+
+    def keys(n: Column) -> Column:
+        fewest, none = min_words - max_edits, F.array().cast("array<long>")
+        of_words = _segment_keys(line, _take_words, n, max_edits, fewest, _LONGEST_SEGMENT)
+        of_characters = _segment_keys(
+            line, _take_characters, F.length(line), max_edits, 1, _LONGEST_SPELLED_SEGMENT
+        )
+        of_short_line = F.concat(of_characters, F.when(n >= fewest, of_words).otherwise(none))
+        return F.when(n >= min_words, of_words).otherwise(of_short_line)
+
     halves = [F.xxhash64(F.lit(name), line).alias(name) for name in ("first", "second")]
     return lines.where(line != "").select(
         F.struct("doc_id", "line_no").alias("place"),
         F.struct(*halves).alias("digest"),
-        keys.alias("keys"),
+        let(words, keys).alias("keys"),
     )
 
 
-def _segment_keys(line: Column, words: Column, max_edits: int, min_words: int) -> Column:
+def _segment_keys(
+    line: Column,
+    take: Callable[[Column, Column], Column],
+    size: Column,
+    max_edits: int,
+    fewest: int,
+    longest: int,
+) -> Column:
     """Hashes of which a line has one in common with every line within the edit bound.
 
-    The segments fit into the shorter line of a pair. The last one ends the line; the others
-    follow its start, and the i-th of them may have moved by i words.
+    The segments fit into the shorter line of a pair, whose size is at least `fewest`. The last one
+    ends the line; the others follow its start, and the i-th of them may have moved by i places.
     """
 
     def segment_length(missing: int) -> Column:
-        length = F.floor(F.greatest(words - missing, F.lit(min_words)) / (max_edits + 1))
+        length = F.floor(F.greatest(size - missing, F.lit(fewest)) / (max_edits + 1))
         rounded = F.when(length < _SEGMENT_STEP, length).otherwise(length - length % _SEGMENT_STEP)
-        return F.least(rounded, F.lit(_LONGEST_SEGMENT)).cast("int")
+        return F.least(rounded, F.lit(longest)).cast("int")
 
     def keys(length: Column) -> Column:
-        segments = [(max_edits, _take_words(line, -length))]
+        segments = [(max_edits, take(line, -length))]
         for number in range(max_edits):
             for shift in range(-number, number + 1):
-                head = _take_words(line, (number + 1) * length + shift)
-                segments.append((number, _take_words(head, -length) if number else head))
+                head = take(line, (number + 1) * length + shift)
+                segments.append((number, take(head, -length) if number else head))
         return F.array(*(F.xxhash64(F.lit(number), segment) for number, segment in segments))
 
     lengths = F.array_distinct(F.array(*map(segment_length, range(max_edits + 1))))
@@ -142,17 +162,31 @@ def _take_words(line: Column, count: Column) -> Column:
     return F.call_function("substring_index", line, F.lit(" "), count)
 
 
-def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The `place` and `words` of some lines."""
+def _take_characters(line: Column, count: Column) -> Column:
+    """The first characters of a line, or the last ones if the count is negative."""
+    return F.when(count < 0, F.right(line, -count)).otherwise(F.left(line, count))
+
+
+def _words_at(docs: DataFrame, places: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """The `place` and `words` of some lines, once for each way in which they are compared.
+
+    A line just short of `min_words` is compared with longer ones by words, and `spelled` for the
+    rest. In either way, a pair counts only if one of its lines `is_long`.
+    """
 
     def chosen(lines: Column) -> Column:
         return F.transform("numbers", lambda n: F.struct(n.alias("line_no"), lines[n].alias("raw")))
 
     wanted = docs.join(_line_numbers(places), "doc_id")
-    return wanted.select("doc_id", F.inline(let(split_lines("text"), chosen))).select(
-        F.struct("doc_id", "line_no").alias("place"),
-        F.split(single_spaced_line("raw"), " ").alias("words"),
+    lines = wanted.select("doc_id", F.inline(let(split_lines("text"), chosen))).select(
+        F.struct("doc_id", "line_no").alias("place"), single_spaced_line("raw").alias("line")
     )
+    count, spelled = count_of(F.col("line"), " ") + 1, F.col("spelled")
+    ways = F.array(F.when(count >= min_words - max_edits, False), F.when(count < min_words, True))
+    words = F.when(spelled, F.split("line", "")).otherwise(F.split("line", " "))
+    lines = lines.withColumn("spelled", F.explode(F.array_compact(ways))).withColumn("words", words)
+    is_long = F.size("words") >= F.when(spelled, max_edits + 1).otherwise(min_words)
+    return lines.select("place", "spelled", "words", is_long.alias("is_long"))
 
 
 def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -160,17 +194,16 @@ def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
     variants = materialize(_variants(lines, max_edits))
 
     # A gap that both lines have is one replaced word, and any other gap one inserted word.
-    sides = materialize(
-        _sharing(variants, F.count("*") > 1).select(
-            "place", "key", F.size("gaps").alias("n"), F.explode(_subsets("gaps")).alias("common")
-        )
-    )
-    earliest = sides.groupBy("key", "common", F.col("n").alias("earlier_n")).agg(
-        F.min("place").alias("earlier")
-    )
+    gaps = {"n": F.size("gaps"), "common": F.explode(_subsets("gaps"))}
+    sides = materialize(_sharing(variants, F.count("*") > 1).withColumns(gaps).drop("gaps"))
+    on = ["key", "spelled", "common"]
+    earliest = sides.groupBy(
+        *on, F.col("n").alias("earlier_n"), F.col("is_long").alias("earlier_is_long")
+    ).agg(F.min("place").alias("earlier"))
     edits = F.col("n") + F.col("earlier_n") - F.size("common")
-    pairs = adaptive_join(sides, earliest, ["key", "common"]).where(edits <= max_edits)
-    return pairs.where("earlier < place").select("place", "earlier").distinct()
+    pairs = adaptive_join(sides, earliest, on).where(edits <= max_edits)
+    pairs = pairs.where("earlier < place AND (is_long OR earlier_is_long)")
+    return pairs.select("place", "spelled", "earlier").distinct()
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -190,7 +223,8 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
             "gaps": F.array_append("gaps", F.col("gap")),
         }
         levels.append(onward.withColumns(shortened).drop("gap", "change"))
-    return reduce(DataFrame.union, (level.select("place", "key", "gaps") for level in levels))
+    columns = ["place", "spelled", "is_long", "key", "gaps"]
+    return reduce(DataFrame.union, (level.select(columns) for level in levels))
 
 
 def _key_changes(deleted: int) -> Column:
@@ -219,8 +253,8 @@ def _xor(one: Column, other_or_null: Column) -> Column:
 
 def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """For each `place`, the first `earlier` candidate that is within the bound, and its `edits`."""
-    earlier_lines = lines.select(F.col("place").alias("earlier"), F.col("words").alias("others"))
-    texts = pairs.join(earlier_lines, "earlier").join(lines, "place")
+    earlier_lines = lines.selectExpr("place AS earlier", "spelled", "words AS others")
+    texts = pairs.join(earlier_lines, ["earlier", "spelled"]).join(lines, ["place", "spelled"])
     edits = _word_distance(F.col("words"), F.col("others"), max_edits)
     match = let(edits, lambda n: F.when(n >= 0, F.struct("earlier", n.alias("edits"))))
     firsts = texts.groupBy("place").agg(F.min(match).alias("match"))

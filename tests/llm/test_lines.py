@@ -26,9 +26,12 @@ def brute_force(texts, bound, min_words):
                 yield doc_id, line_no, firsts[words], 0
             elif words:
                 for other, place in firsts.items():
-                    shorter, longer = sorted([len(words), len(other)])
-                    if min_words <= shorter >= longer - bound and distance(words, other) <= bound:
-                        yield doc_id, line_no, place, distance(words, other)
+                    pair = words, other
+                    if max(map(len, pair)) < min_words:
+                        pair = " ".join(words), " ".join(other)
+                    shorter, longer = sorted(map(len, pair))
+                    if shorter >= longer - bound > 0 and distance(*pair) <= bound:
+                        yield doc_id, line_no, place, distance(*pair)
                         break
                 firsts[words] = doc_id, line_no
 
@@ -63,6 +66,26 @@ def test_one_edit_is_found_at_every_place_in_lines_of_every_length(spark):
     assert bag(map(tuple, found)) == bag(expected)
 
 
+def test_short_lines_repeat_by_one_word_and_the_shortest_by_one_character(spark):
+    # All lines are made up for this test.
+    repeats = [
+        ("Le lechaux dans un anètion de euxque.", "Le lechaux dans ençen anètion de euxque."),
+        (prose(1, 8), prose(1, 7)),
+        (prose(2, 5), edited(prose(2, 5), 1, 1)),
+        (prose(3, 5), prose(3, 4)),
+        (prose(4, 4), prose(4, 5)),
+        ("Share this page now", "Share this pagé now"),
+        ("Sign up", "Signup"),
+        ("ok 😀", "ok 🚕"),
+        ("no", "no!"),
+        ("ab" * 3000, "ab" * 1500 + "b" + "ab" * 1499),
+    ]
+    others = [("Terms of use", "Terms of sale"), ("Home", "News"), ("{", "}")]
+    texts = map("\n".join, repeats + others)
+    found = repeated_lines(documents(spark, enumerate(texts))).collect()
+    assert bag(map(tuple, found)) == bag((n, 1, (n, 0), 1) for n in range(len(repeats)))
+
+
 def test_texts_lose_their_repeated_lines_without_any_python(spark):
     long, drone = prose(1, 20_000), "la " * 5000
     texts = [f"{long}\n\nend\n{drone}", f"new\n\n{edited(long, 1, 1)}\nend", f"{drone}la", None]
