@@ -61,8 +61,9 @@ def source_curriculum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of documents that have 85% of their four-word shingles in common."""
-    return jaccard_components(load(spark, data_dir, "documents"), width=4, min_percent=85)
+    """Every document's group and number of links, by 85% of four-word shingles in common."""
+    docs = load(spark, data_dir, "documents")
+    return jaccard_components(docs, width=4, min_percent=85, count_links=True)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ reached AS (
     SELECT doc_id, other FROM reached JOIN links ON member = one
 )
 SELECT doc_id, (SELECT count(*) FROM sets WHERE sets.doc_id = reached.doc_id) AS n_shingles,
-    min(member) AS component_id
+    min(member) AS component_id,
+    (SELECT count(*) FROM links WHERE one = reached.doc_id AND other <> one) AS n_links
 FROM reached GROUP BY doc_id
 """
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from flagfall.llm import queries, sql
-from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, documents, edited, prose
 from tests.support import arrow_table, dataset, difference_from_sql, run_sql
 
 STATEMENTS = {
@@ -26,3 +26,12 @@ def test_a_query_equals_its_sql_on_given_and_odd_documents(spark, tmp_path, quer
         run_sql(f"FROM ({statement}) LIMIT 0", folder).column_names
     )
     assert difference_from_sql(result, statement, folder) is None
+
+
+def test_similar_documents_come_with_their_number_of_direct_links(spark, tmp_path):
+    chain, other = [prose(1, words) for words in (200, 180, 160)], prose(2, 200)
+    texts = [*chain, other, other, edited(other, 1, 1), prose(3, 200), None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.similar_documents(spark, str(tmp_path)).collect())
+    assert [row.component_id for row in found] == [0, 0, 0, 3, 3, 3, 6, 7]
+    assert [row.n_links for row in found] == [1, 2, 1, 2, 2, 2, 0, 0]
