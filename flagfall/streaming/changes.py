@@ -1,5 +1,6 @@
 """A stream of versions turned into a stream of changes, by keeping each key's winner as state."""
 
+import json
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -12,28 +13,40 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # The code that runs inside tasks travels with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A hundred million keys then make groups of about 3,000.
+STATE_GROUPS = 2**15
+
 
 def winning_versions(
-    versions: DataFrame, key: str, order_by: Sequence[Column], remember: Sequence[str]
+    versions: DataFrame,
+    key: str,
+    order_by: Sequence[Column],
+    remember: Sequence[str],
+    groups: int = STATE_GROUPS,
 ) -> DataFrame:
     """Each batch's rows that outrank all earlier rows of their text `key`, at most one per key.
 
     `order_by` are whole numbers, of which nulls rank lowest; of equal rows the first stays. The
-    struct `replaced` has the columns `remember` of the row that won before, or is null. A batch
-    touches only the state of its own keys, and a late row is never dropped for its age.
+    struct `replaced` has the columns `remember` of the row that won before, or is null. A late row
+    is never dropped for its age.
+
+    Spark calls Python once per entry of state, which costs far more than comparing a row. So keys
+    are hashed into `groups` that each share one entry, and a batch touches only the groups of its
+    own keys. Their number must not change during a checkpoint's life.
     """
     rank = F.concat_ws(",", *map(_sortable, order_by))
     packed = versions.select(
+        F.pmod(F.xxhash64(key), F.lit(groups)).alias("group"),
         F.col(key).alias("key"),
         rank.alias("rank"),
         F.to_json(F.struct("*")).alias("row"),
         F.to_json(F.struct(*remember)).alias("memo"),
     )
-    changes = packed.mapInPandas(_best_of_each_chunk, packed.schema).groupBy("key")
+    changes = packed.mapInPandas(_best_of_each_chunk, packed.schema).groupBy("group")
     changes = changes.applyInPandasWithState(
         _advance,
         "row string, replaced string",
-        "rank string, memo string",
+        "winners string",
         "update",
         GroupStateTimeout.NoTimeout,
     )
@@ -57,10 +70,20 @@ def _best_of_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 
 def _advance(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    rank, row, memo = max(max(zip(chunk["rank"], chunk["row"], chunk["memo"])) for chunk in chunks)
-    earlier_rank, earlier_memo = state.get if state.exists else ("", None)
-    if rank > earlier_rank:
-        state.update((rank, memo))
-        yield pd.DataFrame([(row, earlier_memo)], columns=["row", "replaced"])
+    """A group's state is a JSON object with the rank and memo of each of its keys."""
+    winners = json.loads(state.get[0]) if state.exists else {}
+    best = {}
+    for chunk in chunks:
+        for _, key, *version in chunk.to_numpy().tolist():
+            best[key] = max(version, best.get(key, version))
+    changes = []
+    for key, (rank, row, memo) in best.items():
+        earlier_rank, earlier_memo = winners.get(key, ("", None))
+        if rank > earlier_rank:
+            winners[key] = rank, memo
+            changes.append((row, earlier_memo))
+    if changes:
+        state.update((json.dumps(winners),))
+        yield pd.DataFrame(changes, columns=["row", "replaced"])

@@ -17,7 +17,7 @@ from flagfall.sources.parquet_table import ParquetTable, work_table
 from flagfall.sources.tables import Batch, Table
 from flagfall.sources.topics import Topic
 from flagfall.sources.workspace import materialize
-from flagfall.streaming.changes import winning_versions
+from flagfall.streaming.changes import STATE_GROUPS, winning_versions
 from flagfall.streaming.running import (
     StreamRun,
     fixed_setting,
@@ -96,13 +96,15 @@ def start_known_trip_check(
 
 
 def start_corrected_revenue(
-    topic: Topic, sums: Table, summary: Table, run: StreamRun
+    topic: Topic, sums: Table, summary: Table, run: StreamRun, state_groups: int = STATE_GROUPS
 ) -> StreamingQuery:
     """Keep daily company revenue, counting only the latest message of each trip.
 
     The state holds what each trip counts as. A batch adds its new amounts to the few rows of `sums`
     and subtracts those they replace, so no stored trip is read again. The sums are decimals, so no
     error builds up, and a group that loses its last trip is gone.
+
+    The state is divided into as many `state_groups` as the checkpoint began with.
     """
     counted = ["trip_date", "company", "trip_total"]
     versions = _identified(topic, ["trip_id", "trip_start_timestamp", *counted[1:]]).select(
@@ -114,7 +116,10 @@ def start_corrected_revenue(
         *POSITION_COLUMNS,
     )
     order = [F.col(name) for name in ("recorded", *POSITION_COLUMNS)]
-    changes = winning_versions(versions, "trip_id", order, counted).select(*counted, "replaced")
+    require_own_table(sums, run)
+    groups = fixed_setting(sums.spark, run, "state_groups", state_groups)
+    winners = winning_versions(versions, "trip_id", order, counted, groups)
+    changes = winners.select(*counted, "replaced")
 
     def apply_batch(changed: DataFrame, batch: Batch) -> None:
         def add(stored: DataFrame) -> DataFrame:
@@ -126,7 +131,6 @@ def start_corrected_revenue(
         sums.rewrite(dates, add, batch)
         summary.rewrite(dates, lambda _: summary.clustered(_revenue(sums.read(dates))), batch)
 
-    require_own_table(sums, run)
     sums.add_columns(_signed(changes, 1).schema)
     summary.add_columns(_revenue(sums.read([])).schema)
     return start_stored_batches(changes, apply_batch, run)

@@ -63,7 +63,9 @@ class Stream:
         tables = [self.table(number, kind) for number, kind in enumerate(kinds)]
         topic = FolderTopic(self.spark, self.folder / "log", max_files_per_batch=1)
         run = StreamRun(str(self.folder / "checkpoint"), interval=None)
-        follow(self.start(topic, *tables, run, **settings))
+        query = self.start(topic, *tables, run, **settings)
+        follow(query)
+        return query
 
     def forget_batch(self, number):
         """Make Spark take a finished batch for unfinished, and offer it again."""
@@ -402,3 +404,24 @@ def test_one_message_is_looked_up_in_one_bucket_of_the_history(spark, tmp_path,
     stream, resent = Stream(spark, tmp_path, start, ()), [record(0, {"trip_id": "7"})]
     assert rows_read(monkeypatch, lambda: stream.run(resent)) < 100
     assert rows_of(stream.table().read().select("history_rows", "status")) == [(1, "resent")]
+
+
+def state_entries(query):
+    """For each batch, the entries of state that it wrote and those that there were after it."""
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    return [(state.numRowsUpdated, state.numRowsTotal) for state in states]
+
+
+def test_trips_that_share_state_are_counted_and_corrected_separately(spark, tmp_path):
+    def total(offset, number, amount):
+        return record(offset, {"trip_id": f'"é{number}', "trip_total": amount})
+
+    layouts = [resends.REVENUE_PARTITION] * 2
+    stream = Stream(spark, tmp_path, resends.start_corrected_revenue, *layouts)
+    first = [total(100 + n, n, 1) for n in range(60)] + [total(n, n, 500) for n in range(60)]
+    # The two versions of a trip then reach the state in different chunks.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert state_entries(stream.run(first, state_groups=3)) == [(3, 3)]
+    corrected, stale = [total(200, 7, 10)], [total(99, 8, 500)]
+    assert state_entries(stream.run(corrected, stale, state_groups=50)) == [(1, 3), (0, 3)]
+    assert rows_of(stream.table(1).read()) == [(None, None, 60, 69.0)]
