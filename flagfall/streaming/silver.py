@@ -12,9 +12,10 @@ from flagfall.sources.datasets import trip_topic
 from flagfall.sources.parquet_table import work_table
 from flagfall.sources.tables import Batch, Table
 from flagfall.sources.topics import Topic
-from flagfall.streaming.changes import winning_versions
+from flagfall.streaming.changes import STATE_GROUPS, winning_versions
 from flagfall.streaming.running import (
     StreamRun,
+    fixed_setting,
     fresh_run,
     key_bucket,
     require_own_table,
@@ -25,12 +26,18 @@ SILVER_STREAM_PARTITION = ("trip_date", "id_bucket")
 
 
 def start_silver_merge(
-    topic: Topic, silver: Table, run: StreamRun, buckets: int | None = None
+    topic: Topic,
+    silver: Table,
+    run: StreamRun,
+    buckets: int | None = None,
+    state_groups: int = STATE_GROUPS,
 ) -> StreamingQuery:
     """Keep one typed row per trip: that of the latest stamp, then record time, partition, offset.
 
     The state holds each trip's rank and date, so the table is never searched. New trips are
     appended, and a correction rewrites just one of the `buckets` of the day that its trip was on.
+
+    The state is divided into as many `state_groups` as the checkpoint began with.
     """
     arrival = [RECORD_TIME, *POSITION_COLUMNS]
     messages = payload_fields(topic.read_stream(), keep=POSITION_COLUMNS).where(has_required_ids())
@@ -38,11 +45,12 @@ def start_silver_merge(
         "trip_date", date_of_time("trip_start_timestamp")
     )
     times = [F.unix_micros(stamp_instant(STAMP)), F.unix_micros(RECORD_TIME)]
+    require_own_table(silver, run)
+    groups = fixed_setting(silver.spark, run, "state_groups", state_groups)
     winners = winning_versions(
-        trips, "trip_id", [*times, *map(F.col, POSITION_COLUMNS)], ["trip_date"]
+        trips, "trip_id", [*times, *map(F.col, POSITION_COLUMNS)], ["trip_date"], groups
     )
     is_update = F.col("replaced").isNotNull()
-    require_own_table(silver, run)
     changes = winners.drop(*arrival).withColumns(
         {
             "outcome": F.when(is_update, "updated").otherwise("inserted"),

@@ -425,3 +425,15 @@ def test_trips_that_share_state_are_counted_and_corrected_separately(spark, tmp_
     corrected, stale = [total(200, 7, 10)], [total(99, 8, 500)]
     assert state_entries(stream.run(corrected, stale, state_groups=50)) == [(1, 3), (0, 3)]
     assert rows_of(stream.table(1).read()) == [(None, None, 60, 69.0)]
+
+
+def test_silver_trips_that_share_state_move_only_when_corrected(spark, tmp_path):
+    stream = Stream(spark, tmp_path, silver.start_silver_merge, silver.SILVER_STREAM_PARTITION)
+    history = [daily_trip(number, number, 1) for number in range(30)]
+    assert state_entries(stream.run(history, buckets=2, state_groups=1)) == [(1, 1)]
+    moved = record(30, {"trip_id": 4, "taxi_id": 4, "trip_total": 2})
+    assert state_entries(stream.run([moved, daily_trip(31, 30, 3), history[5]])) == [(1, 1)]
+    unchanged = [(str(n), date(2024, 1, 10 + n // 10), 1, "inserted") for n in range(30) if n != 4]
+    changed = [("4", None, 2, "updated"), ("30", date(2024, 1, 13), 3, "inserted")]
+    stored = stream.table().read().select("trip_id", "trip_date", "trip_total", "outcome")
+    assert bag(stored) == bag(unchanged + changed)
