@@ -2,12 +2,13 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.text import digest, is_filled
 from flagfall.functions.times import clock_instant, format_stamp
-from flagfall.operators.joins import lookup_join
+from flagfall.operators.bloom import build_bloom_filter, probe_bloom_filter
+from flagfall.operators.joins import lookup_join, measure_lookup
 from flagfall.operators.messages import date_partitions, ingestion_date, stamp_ingestion
 from flagfall.operators.projections import with_text_columns
 from flagfall.schemas import BRONZE_COLUMNS, RECORD_TIME, STAMP, TRIP_COLUMNS
@@ -15,6 +16,9 @@ from flagfall.sources.datasets import FIXED_CLOCK, bronze_copy, load
 from flagfall.sources.tables import Table
 from flagfall.sources.workspace import materialize_counted
 
+# About one in a hundred other ids passes a Bloom filter of this size.
+_SCREEN_BITS_PER_ID = 10
+
 
 def reconcile(source: DataFrame, bronze: DataFrame) -> DataFrame:
     """For each trip id of the source: 'missing' from bronze, 'differs', 'surplus' or 'matched'.
@@ -22,12 +26,10 @@ def reconcile(source: DataFrame, bronze: DataFrame) -> DataFrame:
     A CSV cannot tell null from the empty string, so the two count as equal. Both sides are
     reduced to digests and counted together; no rows are paired.
     """
-
-    def versions(rows: DataFrame, is_source: bool) -> DataFrame:
-        digested = _identified_text(rows).select("trip_id", digest(*TRIP_COLUMNS).alias("version"))
-        return digested.withColumn("is_source", F.lit(is_source))
-
-    both = versions(source, True).union(versions(_with_ids_of(bronze, source), False))
+    version = digest(*TRIP_COLUMNS).alias("version")
+    sent = _identified_text(source).select("trip_id", version, F.lit(True).alias("is_source"))
+    landed = _with_ids_of(_identified_text(bronze), source, version)
+    both = sent.union(landed.withColumn("is_source", F.lit(False)))
     counted = both.groupBy("trip_id", "version").agg(
         F.count_if("is_source").alias("sent"), F.count_if(~F.col("is_source")).alias("landed")
     )
@@ -76,9 +78,18 @@ def bronze_backfill_missing_trips(
     return bronze.read().where(F.col(STAMP) == format_stamp(clock_instant(clock)))
 
 
-def _with_ids_of(rows: DataFrame, source: DataFrame) -> DataFrame:
-    ids = source.where(is_filled("trip_id")).select("trip_id").distinct()
-    return lookup_join(rows, ids, ["trip_id"], "left_semi")
+def _with_ids_of(rows: DataFrame, source: DataFrame, *columns: Column) -> DataFrame:
+    """The trip id and `columns` of the rows whose id the source has. Nothing else is shuffled.
+
+    A Bloom filter of the ids can be broadcast long after the ids cannot. It keeps most other rows
+    out of the exact join.
+    """
+    ids, count = materialize_counted(_identified_text(source).select("trip_id").distinct())
+    screen, is_small = measure_lookup(build_bloom_filter(ids, count, _SCREEN_BITS_PER_ID))
+    if is_small:
+        rows = probe_bloom_filter(rows, ["trip_id"], F.broadcast(screen), "likely").where("likely")
+    # Spark would move a semi join below the projection, and so shuffle whole rows.
+    return lookup_join(rows.select("trip_id", *columns), ids, ["trip_id"], "inner")
 
 
 def _identified_text(rows: DataFrame) -> DataFrame:

@@ -8,13 +8,16 @@ import pytest
 from flagfall.operators.messages import bronze_rows, json_encode, stamp_ingestion
 from flagfall.operators.projections import has_required_ids, typed_trips
 from flagfall.plans.bronze import browsing
+from flagfall.plans.bronze.backfill import reconcile
 from flagfall.plans.exports.headers import export_header_report
 from flagfall.plans.quality.delivery import ingest_lag
 from flagfall.plans.reports import fleet
 from flagfall.plans.silver.repairs import missing_area_fill
 from flagfall.plans.silver.trips import latest_trips
+from flagfall.session import session_settings
 from flagfall.sources.datasets import bronze_copy, load, trip_topic
-from tests.support import plan_of
+from flagfall.sources.workspace import materialize
+from tests.support import bronze_frame, plan_of
 
 
 @pytest.fixture
@@ -79,3 +82,33 @@ def test_overlaps_are_counted_without_a_join(bronze):
 def test_nearest_areas_neither_shuffle_trips_nor_try_every_area(spark, awkward_dir):
     plan = plan_of(missing_area_fill(spark, awkward_dir))
     assert not re.search(r"\bExchange|NestedLoop|Cartesian", plan)
+
+
+def shuffles(plan):
+    """The rows and bytes of each shuffle of a plan that was run without adaptive execution."""
+    if plan.nodeName() == "Exchange":
+        yield [plan.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "dataSize")]
+    for number in range(plan.children().size()):
+        yield from shuffles(plan.children().apply(number))
+
+
+# 500 bytes allow a broadcast of the filter of the source's ids, but not of the ids.
+@pytest.mark.parametrize(("broadcast_bytes", "most_rows"), [("-1", 2000), ("500", 400)])
+def test_reconciliation_shuffles_digests_of_likely_rows(spark, broadcast_bytes, most_rows):
+    def trips(numbers, letter):
+        return [{"trip_id": str(number), "company": letter * 2000} for number in numbers]
+
+    source = bronze_frame(spark, trips(range(-1, 99), "a") + trips([99], "b"))
+    bronze = bronze_frame(spark, trips([0, *range(1999)], "a"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes,
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        report = reconcile(materialize(source), materialize(bronze))
+        statuses = {row.trip_id: row.status for row in report.collect()}
+    unusual = {"-1": "missing", "0": "surplus", "99": "differs"}
+    assert statuses == {str(number): "matched" for number in range(1, 99)} | unusual
+    shuffled = list(shuffles(report._jdf.queryExecution().executedPlan()))
+    assert max(rows for rows, _ in shuffled) <= most_rows
+    assert max(size / rows for rows, size in shuffled) < 200
